@@ -9,8 +9,7 @@ from rigtally.operators.cleaning import clean_tickets, in_ledger_scope, scope_le
 from rigtally.operators.intervals import operating_days
 from rigtally.operators.profiling import profile
 from rigtally.schemas import JOURNAL, LEDGER, TICKETS
-from rigtally.sources.csv_files import write_csv
-from rigtally.sources.datasets import CSV, CommitLog
+from rigtally.sources.datasets import CSV, publish
 from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load
 
@@ -45,8 +44,7 @@ def build_revenue_matrix(spark: SparkSession, input_dir: str, output_dir: str) -
     revenue = materialize(monthly.ledger_revenue(scope_ledger(load(spark, input_dir, LEDGER))))
     geounits = monthly.matrix_columns(revenue)
     wide = monthly.wide_matrix(revenue, "month_end", "ledger_revenue", geounits)
-    with CommitLog(spark, f"{output_dir}/{REVENUE_MATRIX}").writing(CSV) as folder:
-        write_csv(wide.orderBy("month_end"), folder)
+    publish(wide.orderBy("month_end"), output_dir, REVENUE_MATRIX, CSV)
     return JobResult(monthly.matrix_cells(revenue, "month_end", "ledger_revenue", geounits))
 
 

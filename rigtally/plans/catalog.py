@@ -16,6 +16,7 @@ from rigtally.plans import (
     profiles,
     reconciliation,
     revenue,
+    updates,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +31,7 @@ _MODULES = (
     profiles,
     deliveries,
     ledger,
+    updates,
     forecasts,
 )
 

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rigtally.functions import named
 from rigtally.functions.text import MISSING_TOKENS, null_if_missing
@@ -34,7 +35,7 @@ def read_written_csv(spark: SparkSession, folders: list[str], table: Table) -> D
     """Read back exactly what ``write_csv`` wrote: text such as ``N/A`` stays text."""
     text = spark.read.options(**_DIALECT).csv(
         folders,
-        schema=", ".join(f"`{name}` string" for name in table.columns),
+        schema=StructType([StructField(name, StringType()) for name in table.columns]),
         multiLine=True,
         lineSep="\n",
         nullValue=_UNUSED_NULL_VALUE,

@@ -10,9 +10,10 @@ ever deleted or overwritten, so a reader keeps its snapshot while a job replaces
 one writer at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.functions import named
-from rigtally.schemas import Table
+from rigtally.schemas import Field, Table
 from rigtally.sources import filesystem
 from rigtally.sources.csv_files import read_written_csv, write_csv
 
+logger = logging.getLogger(__name__)
+
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 CSV, PARQUET = "csv", "parquet"
 
@@ -32,6 +35,7 @@ CSV, PARQUET = "csv", "parquet"
 COMPACT_AFTER = 64
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
+_COMPACTION = "compaction"
 _DELETED = "_deleted"
 
 
@@ -76,6 +80,7 @@ class CommitLog:
         name = f"{number:08d}.{mode}.{file_format}.{uuid.uuid4().hex[:8]}.{label}"
         yield f"{self.location}/{name}"
         filesystem.touch(self.spark, f"{self.location}/_commits/{name}")
+        logger.info("Stored %s/%s", self.location, name)
 
 
 class Dataset:
@@ -101,6 +106,10 @@ class Dataset:
         """Whether the last finished write has this label."""
         return any(commit.label == label for commit in self.log.commits()[-1:])
 
+    def was_rebuilt(self) -> bool:
+        """Whether the content was ever replaced, other than by its own compaction."""
+        return any(c.mode == REPLACE and c.label != _COMPACTION for c in self.log.commits())
+
     def replace(self, rows: DataFrame, label: str = "run", file_format: str = PARQUET) -> None:
         """Make these rows the whole content."""
         self._write(self._declared(rows), file_format, REPLACE, label)
@@ -123,27 +132,32 @@ class Dataset:
             deleted = (F.lit(False) if delete_if is None else delete_if).alias(_DELETED)
             self._write(self._declared(rows, deleted), PARQUET, UPSERT, label)
 
-    def compact(self, after: int = COMPACT_AFTER) -> None:
-        """Rewrite the content as one snapshot if it is spread over more than ``after`` writes."""
-        if len(_live(self.log.commits())) > after:
-            self.replace(self.read(), "compaction")
+    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the content as one snapshot, optionally condensed, if it has many writes."""
+        if len(_live(self.log.commits())) > COMPACT_AFTER:
+            self.replace(condense(self.read()) if condense else self.read(), _COMPACTION)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The content now, or as it was after the last write labelled ``as_of``."""
+        live = _live(self._history(as_of))
+        if self.table.key and len(live) > 1:
+            return self._merge(live[0], live[1:])
+        return self._rows(live)
+
+    def read_written(self, label: str) -> DataFrame:
+        """The rows that the last write with this label added or changed."""
+        return self._rows(self._history(label)[-1:])
+
+    def _history(self, as_of: str | None) -> list[Commit]:
         commits = self.log.commits()
         while as_of is not None and commits and commits[-1].label != as_of:
             commits.pop()
         if not commits:
-            wanted = f"as of {as_of!r} " if as_of else ""
+            wanted = f"under the label {as_of!r} " if as_of else ""
             raise FileNotFoundError(f"Nothing is stored {wanted}at {self.log.location}")
-        live = _live(commits)
-        upserts = [commit for commit in live if commit.mode == UPSERT]
-        if not upserts or len(live) == 1:
-            return self.read_commits(live)
-        return self._merge(live[0], live[1:])
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that these writes added, without merging them by key."""
+        return commits
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
         parts = []
         if csv := [commit.folder for commit in commits if commit.file_format == CSV]:
             parts.append(read_written_csv(self.spark, csv, self.table))
@@ -157,7 +171,7 @@ class Dataset:
         # Folder names start with the number of the write, so a later path is a later write.
         newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
         latest = changes.groupBy(*key).agg(newest).select("row.*")
-        untouched = self.read_commits([base]).join(changes, key, "left_anti")
+        untouched = self._rows([base]).join(changes, key, "left_anti")
         return self._surviving(latest).unionByName(untouched)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -185,6 +199,14 @@ class Dataset:
                 rows.write.partitionBy(*self.table.partition_by).parquet(folder)
 
 
+def publish(rows: DataFrame, root: str, name: str, file_format: str = PARQUET) -> DataFrame:
+    """Store a result that has no declared schema at ``<root>/<name>``, and read it back."""
+    table = Table(name, tuple(Field(column, type_name) for column, type_name in rows.dtypes))
+    dataset = Dataset(rows.sparkSession, root, table)
+    dataset.replace(rows, file_format=file_format)
+    return dataset.read()
+
+
 def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
     """The writes that make up the content: the last replacement and all after it."""
     starts = [index for index, commit in enumerate(commits) if commit.mode == REPLACE]
