@@ -70,6 +70,7 @@ COMMANDS: dict[str, Callable[..., JobResult | None]] = {
     "backtest": forecasts.backtest_geounits,
     "tune": forecasts.tune_forecast,
     "score": forecasts.score_facts,
+    "profile": reports.profile_file,
     "stream": run_stream,
     "query": run_query,
 }
@@ -83,10 +84,11 @@ def _raw_table(name: str) -> Table:
 
 
 # A command takes those of these arguments that its function has a parameter for.
-_ARGUMENTS = {
+ARGUMENTS = {
     "query": ("query", {"choices": QUERIES, "metavar": "NAME"}),
     "stream": ("stream", {"choices": STREAMS}),
     "table": ("table", {"type": _raw_table, "help": "tickets, journal, ledger or capacity"}),
+    "location": ("location", {"help": "a .csv or Parquet file or folder"}),
     "input_dir": ("--input", {"required": True, "help": "folder of the input tables"}),
     "output_dir": ("--output", {"required": True, "help": "folder of the stored datasets"}),
     "facts_dir": ("--facts", {"required": True, "help": "output folder of the facts job"}),
@@ -94,6 +96,7 @@ _ARGUMENTS = {
     "delivery": ("--delivery", {"required": True, "help": "a name that no other delivery has"}),
     "save_to": ("--output", {"help": "folder to store the whole result in"}),
     "file_format": ("--format", {"choices": (CSV, PARQUET), "default": CSV}),
+    "edition": ("--edition", {"default": "1", "help": "a new name rebuilds finished stages too"}),
     "target": ("--target", {"choices": regional.SETTINGS, "default": regional.REVENUE}),
     "interval": ("--interval", {"help": "keep running and look this often, like '5 minutes'"}),
 }
@@ -127,8 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
         for parameter in inspect.signature(function).parameters:
-            if parameter in _ARGUMENTS:
-                flag, options = _ARGUMENTS[parameter]
+            if parameter in ARGUMENTS:
+                flag, options = ARGUMENTS[parameter]
                 destination = {} if flag == parameter else {"dest": parameter}
                 command.add_argument(flag, **options, **destination)
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")

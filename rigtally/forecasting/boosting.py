@@ -113,7 +113,9 @@ def _add_leg(
 
 
 def _rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
+    """The error after each round, to nine digits so that rounding noise does not pass for gain."""
+    squared_errors = model.evaluateEachIteration(rows, "squared")
+    return [float(f"{math.sqrt(error):.9g}") for error in squared_errors]
 
 
 def _assemble(

@@ -27,17 +27,20 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """How facts become feature vectors. A feature that is ``constant`` in training is zeroed."""
+    """How facts become feature vectors.
+
+    A feature is ``ignored``, and always 0, if it or the target had a single value in training.
+    """
 
     features: Sequence[str]
-    constant: Sequence[str]
+    ignored: Sequence[str]
     encoder: TargetEncoder
 
     def vectorize(self, facts: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add the column ``features``."""
         encoded = {name: encoded_name(name) for name in self.encoder.columns}
         values = [
-            F.lit(0.0) if name in self.constant else _steady(F.col(encoded.get(name, name)))
+            F.lit(0.0) if name in self.ignored else _steady(F.col(encoded.get(name, name)))
             for name in self.features
         ]
         return (
@@ -84,7 +87,7 @@ class Forecaster:
         description = {
             "target": self.target,
             "features": list(self.space.features),
-            "constant": list(self.space.constant),
+            "ignored": list(self.space.ignored),
             "encoded": list(encoder.columns),
             "settings": asdict(self.settings),
             "train_rows": self.train_rows,
@@ -105,7 +108,7 @@ class Forecaster:
         encoder = TargetEncoder(saved["encoded"], saved["train_mean"], book)
         return cls(
             saved["target"],
-            FeatureSpace(saved["features"], saved["constant"], encoder),
+            FeatureSpace(saved["features"], saved["ignored"], encoder),
             BoostSettings(**saved["settings"]),
             BoostedTrees(GBTRegressionModel.load(f"{folder}/trees")),
             saved["train_rows"],
@@ -133,15 +136,14 @@ def prepare(
     train: DataFrame, validation: DataFrame | None, features: Sequence[str], target: str
 ) -> TrainingSet | None:
     """Learn the encodings from the training facts and apply them; None if there are no such facts."""
-    train_rows, mean, *varying = train.agg(
-        F.count("*"), F.avg(target), *map(varies, features)
-    ).first()
+    informative = [varies(name) & varies(target) for name in features]
+    train_rows, mean, *usable = train.agg(F.count("*"), F.avg(target), *informative).first()
     if not train_rows:
         return None
-    constant = [name for name, does_vary in zip(features, varying) if not does_vary]
-    text = [name for name in features if name in text_columns(train) and name not in constant]
+    ignored = [name for name, is_usable in zip(features, usable) if not is_usable]
+    text = [name for name in features if name in text_columns(train) and name not in ignored]
     fold = F.pmod(_row_hash(), F.lit(FOLDS)).cast("int")
-    space = FeatureSpace(features, constant, TargetEncoder.fit(train, text, target, mean, fold))
+    space = FeatureSpace(features, ignored, TargetEncoder.fit(train, text, target, mean, fold))
 
     def validation_side() -> tuple[DataFrame | None, int]:
         rows = 0 if validation is None else validation.count()

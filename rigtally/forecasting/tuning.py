@@ -181,6 +181,13 @@ def selection_table(spark: SparkSession, selection: Selection) -> DataFrame:
     )
 
 
+def importance_table(spark: SparkSession, model: Forecaster | None) -> DataFrame:
+    """The model's features ranked by importance; no rows without a model."""
+    ranked = model.importances().items() if model else ()
+    rows = [(feature, share, rank_no) for rank_no, (feature, share) in enumerate(ranked, start=1)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank_no int")
+
+
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per trial, numbered from 1."""
     rows = [

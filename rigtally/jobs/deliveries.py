@@ -42,14 +42,14 @@ def read_rejected(spark: SparkSession, output_dir: str, table: Table) -> DataFra
 
 
 def exports_to_facts(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV
+    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, edition: str = "1"
 ) -> JobResult:
     """Go from delivered journal and ticket files to the stored fact table.
 
     Each stage labels its output with the version of the input. A restart skips the stages that
-    carry the current one, and a changed delivery runs them all again.
+    carry the current one, and a changed delivery or a new ``edition`` runs them all again.
     """
-    version = f"{file_format}-{fingerprint(spark, [locate_deliveries(spark, input_dir)])}"
+    version = f"{edition}-{file_format}-{fingerprint(spark, locate_deliveries(spark, input_dir))}"
 
     def stale(table: Table) -> bool:
         return not Dataset(spark, output_dir, table).is_at(version)

@@ -59,17 +59,17 @@ def tune_forecast(
     """
     facts = time_split(Dataset(spark, facts_dir, FACTS).read(), GLOBAL_SPLIT)
     model = tuning.fit_tuned(facts, search)
-    importances, settings = dict.fromkeys(tuning.FEATURES, 0.0), {}
+    features, settings = tuning.FEATURES, {}
     if model:
         model.save(f"{model_dir}/{GLOBAL_MODEL}")
-        importances, settings = model.importances(), {**vars(model.settings), "rounds": model.rounds}
+        features, settings = model.space.features, {**vars(model.settings), "rounds": model.rounds}
 
     scored = score(model, facts, tuning.TARGET)
     shown = {"rounds": "int", "learning_rate": "double", "tree_depth": "int", "subsample": "double"}
     summary = evaluation.holdout_metrics(scored).select(
         "train_rows",
         "test_rows",
-        F.lit(",".join(sorted(importances))).alias("features"),
+        F.lit(",".join(sorted(features))).alias("features"),
         *[F.lit(settings.get(name)).cast(kind).alias(name) for name, kind in shown.items()],
         "test_rmse",
         "test_r2",
@@ -79,7 +79,7 @@ def tune_forecast(
         "tuned forecast",
         summary,
         periods=evaluation.period_totals(scored).orderBy("period_kind", "period_label"),
-        importances=spark.createDataFrame([*importances.items()], "feature string, importance double"),
+        importances=tuning.importance_table(spark, model),
     )
 
 

@@ -88,17 +88,18 @@ def merge_journal(journal: DataFrame, output_dir: str, label: str) -> None:
     A late row may split or join chains anywhere in its activity. Day summaries can be merged in
     any order, so they are all that has to be kept of the earlier rows.
     """
-    log = Dataset(journal.sparkSession, output_dir, JOURNAL_DAYS)
+    arrived = Dataset(journal.sparkSession, output_dir, JOURNAL_DAYS)
     activities = _merged_into(journal.sparkSession, output_dir, ACTIVITIES)
     if activities.has(label):
         return
-    log.append(intervals.summarize_days(journal), label)
-    summaries = log.read()
-    if activities.exists():
-        summaries = _matching(summaries, _distinct(log.read_written(label), "activity_id"))
-    activities.upsert(intervals.activities_from_days(intervals.merge_days(summaries)), label)
+    arrived.append(intervals.summarize_days(journal), label)
+    summaries = arrived.read()
+    if len(arrived.log.commits()) > 1:
+        touched = _distinct(arrived.read_written(label), "activity_id")
+        summaries = intervals.merge_days(_matching(summaries, touched))
+    activities.upsert(intervals.activities_from_days(summaries), label)
     activities.compact()
-    log.compact(intervals.merge_days)
+    arrived.compact(intervals.merge_days)
 
 
 def merge_tickets(
@@ -112,14 +113,14 @@ def merge_tickets(
 
     A new ticket lowers the share of days of every other ticket of its activity, in any month.
     """
-    log = Dataset(tickets.sparkSession, output_dir, TICKET_LINES)
+    arrived = Dataset(tickets.sparkSession, output_dir, TICKET_LINES)
     stored = _merged_into(tickets.sparkSession, output_dir, FACTS)
     if stored.has(label):
         return
-    log.append(facts.ticket_lines(tickets), label)
-    lines = counted = log.read()
+    arrived.append(facts.ticket_lines(tickets), label)
+    lines = counted = arrived.read()
     if stored.exists():
-        touched = log.read_written(label).select("activity_id")
+        touched = arrived.read_written(label).select("activity_id")
         if changed_activities is not None:
             touched = touched.union(changed_activities.select("activity_id"))
         affected = _distinct(_matching(counted, _distinct(touched, "activity_id")), *FACT_KEYS)
@@ -130,7 +131,7 @@ def merge_tickets(
     shared = facts.with_day_shares(lines, activities, facts.tickets_per_activity(counted))
     stored.upsert(facts.roll_up(shared), label)
     stored.compact()
-    log.compact()
+    arrived.compact()
 
 
 def merge_ledger_files(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:

@@ -11,14 +11,12 @@ from rigtally.operators.cleaning import clean_tickets, scope_ledger
 from rigtally.operators.facts import ticket_facts
 from rigtally.operators.intervals import SOURCE_ORDER, operating_days
 from rigtally.operators.monthly import unreadable_months
-from rigtally.operators.ordering import top_rows
 from rigtally.operators.panel import monthly_panel
 from rigtally.operators.profiling import profile
 from rigtally.presets import SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH
 from rigtally.schemas import (
     ACTIVITIES,
     CAPACITY,
-    FACT_KEYS,
     FACT_MEASURES,
     FACTS,
     JOURNAL,
@@ -31,8 +29,6 @@ from rigtally.schemas import (
 from rigtally.sources.datasets import CSV, Dataset
 from rigtally.sources.tables import load
 
-PREVIEW_ROWS = 5
-
 PANEL = Table(
     "monthly_panel",
     (
@@ -89,7 +85,6 @@ def store_facts(
         revenue=audits.revenue_conservation(cleaned, facts),
         zero_revenue=audits.zero_revenue_facts(facts).agg(F.count("*").alias("zero_groups")),
         summary=profile(facts.select(*FACT_MEASURES), statistics=True),
-        preview=top_rows(facts, FACT_KEYS, PREVIEW_ROWS, "row_no"),
         spot_check=audits.period_total(facts, SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH),
     )
     if zero_groups := result.reports["zero_revenue"][0].zero_groups:
@@ -107,6 +102,7 @@ def build_panel(
     dataset = Dataset(spark, output_dir, PANEL)
     dataset.replace(monthly_panel(facts, ledger, capacity), label, file_format)
     left_out = unreadable_months(capacity).agg(
-        F.count("*").alias("capacity_rows"), F.min("year_month").alias("example")
+        F.coalesce(F.sum("capacity_rows"), F.lit(0)).alias("capacity_rows"),
+        F.min("year_month").alias("example"),
     )
     return finish("panel", dataset.read(), unreadable_months=left_out)

@@ -101,23 +101,24 @@ CHAINS = (
 
 
 def full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV
+    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, edition: str = "1"
 ) -> JobResult:
     """Bring all stored datasets up to date and return a row count and control total for each.
 
     All inputs are checked before anything is written. A stage whose stored result was built from
-    the present input files is skipped, so a restart goes on where the last run stopped.
+    the present input files is skipped, so a restart goes on where the last run stopped. A new
+    ``edition`` rebuilds everything, as is needed after a change of the rules.
     """
 
     def checked_version(table: Table) -> str:
         load(spark, input_dir, table)
-        return fingerprint(spark, [locate(spark, input_dir, table)])
+        return fingerprint(spark, locate(spark, input_dir, table))
 
     versions = run_together(spark, {table: partial(checked_version, table) for table in RAW_TABLES})
 
     def run_chain(chain: Sequence[Stage]) -> None:
         for stage in chain:
-            label = "-".join([file_format, *(versions[table] for table in stage.inputs)])
+            label = "-".join([edition, file_format, *(versions[table] for table in stage.inputs)])
             if all(Dataset(spark, output_dir, table).is_at(label) for table in stage.outputs):
                 logger.info("%s is up to date", stage.name)
             else:

@@ -11,7 +11,7 @@ from rigtally.operators.profiling import profile
 from rigtally.schemas import JOURNAL, LEDGER, TICKETS
 from rigtally.sources.datasets import CSV, publish
 from rigtally.sources.scratch import materialize
-from rigtally.sources.tables import load
+from rigtally.sources.tables import load, read_undeclared
 
 REVENUE_MATRIX = "ledger_revenue_matrix"
 
@@ -60,5 +60,10 @@ def report_durations(spark: SparkSession, input_dir: str) -> JobResult:
     return finish("durations", durations.duration_summary(activities), summary=_summary(activities))
 
 
+def profile_file(spark: SparkSession, location: str) -> JobResult:
+    """Profile any CSV or Parquet table: its columns, types, missing values and statistics."""
+    return JobResult(_summary(read_undeclared(spark, location)))
+
+
 def _summary(rows: DataFrame) -> DataFrame:
     return profile(rows, statistics=True)

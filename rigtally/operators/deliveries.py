@@ -64,6 +64,16 @@ def rejected(records: DataFrame) -> DataFrame:
     )
 
 
+def all_rejected(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The ``rejected`` records of the tables' feeds, each with its feed."""
+    headers = _file_headers(lines)
+    per_feed = [
+        rejected(_judge(lines, headers, table)).select(F.lit(table.name).alias("feed"), "*")
+        for table in tables
+    ]
+    return reduce(DataFrame.unionByName, per_feed)
+
+
 def validate_files(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per file of the tables' feeds, its records and how many have each outcome."""
     headers = _file_headers(lines.where(F.col("feed").isin([table.name for table in tables])))

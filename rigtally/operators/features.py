@@ -80,25 +80,7 @@ def mutual_information(
     keeps its most frequent ``classes`` and pools the rest; otherwise ids would always win.
     """
     known = rows.where(nan_to_null(target).isNotNull())
-    binned = known.withColumn("_bin", _frequency_bin(known, target, bins))
-    joint = (
-        stack_columns(binned, features, keep=["_bin"])
-        .groupBy(F.col("column_name").alias("feature"), "column_value", "_bin")
-        .agg(F.count("*").alias("rows"))
-    )
-    # Spark applies the rank limit within each task, so only its best values are shuffled.
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("rows"), "column_value")
-    kept = (
-        joint.groupBy("feature", "column_value")
-        .agg(F.sum("rows").alias("rows"))
-        .select("feature", "column_value", F.row_number().over(by_frequency).alias("class"))
-        .where(F.col("class") <= classes)
-    )
-    cells = (
-        joint.join(F.broadcast(kept), ["feature", "column_value"], "left")
-        .groupBy("feature", "class", "_bin")
-        .agg(F.sum("rows").cast("double").alias("rows"))
-    )
+    cells = _class_counts(known.withColumn("_bin", _frequency_bin(known, target, bins)), features, classes)
 
     def rows_with_same(*keys: str) -> Column:
         return F.sum("rows").over(Window.partitionBy("feature", *keys))
@@ -143,6 +125,31 @@ def random_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) ->
     return rows.withColumn("data_split", F.when(draw < test_share, TEST).otherwise(TRAIN))
 
 
+def _class_counts(binned: DataFrame, features: Sequence[str], classes: int) -> DataFrame:
+    """Rows by feature, ``class`` and bin. The class is a value's rank, or null for the pooled rest."""
+    joint = (
+        stack_columns(binned, features, keep=["_bin"])
+        .groupBy(F.col("column_name").alias("feature"), "column_value", "_bin")
+        .agg(F.count("*").alias("rows"))
+    )
+    # A struct key adds no null filter to either side, so both can share one pass over the rows.
+    key = F.struct("feature", "column_value")
+    # Spark applies the rank limit within each task, so only its best values are shuffled.
+    by_frequency = Window.partitionBy("feature").orderBy(F.desc("rows"), "column_value")
+    kept = (
+        joint.groupBy("feature", "column_value")
+        .agg(F.sum("rows").alias("rows"))
+        .select(key.alias("key"), F.row_number().over(by_frequency).alias("class"))
+        .where(F.col("class") <= classes)
+    )
+    return (
+        joint.withColumn("key", key)
+        .join(F.broadcast(kept), "key", "left")
+        .groupBy("feature", "class", "_bin")
+        .agg(F.sum("rows").cast("double").alias("rows"))
+    )
+
+
 def _frequency_bin(rows: DataFrame, target: str, bins: int) -> Column:
     """A row's bin: ``bins`` times the share of rows with a smaller target, rounded down."""
     placed = with_ordered_sums(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rigtally.functions.calendar import inclusive_days
 from rigtally.operators.ordering import SLICE, slice_in_order
 from rigtally.schemas import ACTIVITIES
+from rigtally.sources.scratch import materialize
 
 SOURCE_ORDER = ("line_no",)
 
@@ -51,7 +52,7 @@ def summarize_days(
     nights = _nights()
     return (
         usable_intervals(journal)
-        .groupBy("activity_id", F.to_date("start_ts").alias("day"))
+        .groupBy(F.to_date("start_ts").alias("day"), "activity_id")
         .agg(
             F.min(F.struct("start_ts", *tiebreak, "geounit")).alias("first_row"),
             F.max(F.struct("start_ts", *tiebreak, "end_ts")).alias("last_row"),
@@ -63,7 +64,7 @@ def summarize_days(
 
 def merge_days(summaries: DataFrame) -> DataFrame:
     """Combine day summaries of separate parts of a journal into those of the whole."""
-    return summaries.groupBy("activity_id", "day").agg(
+    return summaries.groupBy("day", "activity_id").agg(
         F.min("first_row").alias("first_row"),
         F.max("last_row").alias("last_row"),
         F.sum("days").alias("days"),
@@ -131,7 +132,7 @@ def interval_chains(journal: DataFrame, tiebreak: Sequence[str] = SOURCE_ORDER)
     in_slice = Window.partitionBy(SLICE, "activity_id").orderBy(*order)
     opens = ~F.lag("end_date").over(in_slice).eqNullSafe(F.to_date("start_ts"))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = (
+    pieces = materialize(
         slice_in_order(rows, ["activity_id", *order])
         .withColumns({"opens": _one_if(opens), "place": F.row_number().over(in_slice)})
         .withColumn("piece_no", F.sum("opens").over(so_far))

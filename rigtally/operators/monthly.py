@@ -46,16 +46,22 @@ def supplied_capacity(capacity: DataFrame) -> DataFrame:
 
 
 def unreadable_months(capacity: DataFrame) -> DataFrame:
-    """The capacity rows whose month is given but cannot be read."""
-    return capacity.where(F.col("year_month").isNotNull() & parse_year_month("year_month").isNull())
+    """Capacity rows and cell-months by month text, where that is given but cannot be read."""
+    return (
+        capacity.where(F.col("year_month").isNotNull() & parse_year_month("year_month").isNull())
+        .groupBy("year_month")
+        .agg(F.count("*").alias("capacity_rows"), total("cell_month").alias("cell_month"))
+    )
 
 
 def revenue_stats(monthly: DataFrame, measure: str) -> DataFrame:
     """Mean, median and extremes of each geounit's monthly revenue, rounded to cents."""
     statistics = {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max}
+    # In cents, halves are exact, so the way they round does not depend on the order of the rows.
+    cents = round_even(F.col(measure) * 100, 4)
     return monthly.groupBy("geounit").agg(
         F.count("*").alias("month_count"),
-        *[round_even(of(measure)).alias(f"{name}_revenue") for name, of in statistics.items()],
+        *[(F.rint(of(cents)) / 100).alias(f"{name}_revenue") for name, of in statistics.items()],
     )
 
 

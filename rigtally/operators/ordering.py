@@ -19,9 +19,10 @@ SLICE = "_slice"
 def slice_in_order(rows: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
     """Add the column ``SLICE``, which numbers consecutive stretches of the order.
 
-    Spark picks the cuts from a sample, so the result is materialized to fix them for all readers.
+    Spark picks the cuts from a new sample in each run, so materialize a result before reading its
+    slices twice.
     """
-    return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_row_number(
@@ -62,7 +63,8 @@ def with_ordered_sums(
     totals = totals or {}
     summed = {**running, **totals}
     group = F.struct(*by) if by else F.lit(0)
-    sliced = slice_in_order(rows, [*by, *order_by]).withColumn("_group", group)
+    sliced = materialize(slice_in_order(rows, [*by, *order_by]))
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
 
     in_slice = Window.partitionBy(SLICE, *by).orderBy(*order_by)
     across_slices = Window.partitionBy("_group").orderBy(SLICE)
@@ -79,7 +81,7 @@ def with_ordered_sums(
         return here + F.coalesce(F.col("_carry")[name], F.lit(0))
 
     carries = (
-        sliced.groupBy(SLICE, "_group")
+        sliced.groupBy(SLICE, group.alias("_group"))
         .agg(*[F.sum(value).alias(name) for name, value in summed.items()])
         .select(
             SLICE,
@@ -90,7 +92,8 @@ def with_ordered_sums(
         .where(F.col("_slices") > 1)
     )
     return (
-        sliced.join(F.broadcast(carries), [SLICE, "_group"], "left")
+        one_task_each.withColumn("_group", group)
+        .join(F.broadcast(carries), [SLICE, "_group"], "left")
         .withColumns({name: whole(name) for name in summed})
         .drop(SLICE, "_group", "_carry", "_slices")
     )

@@ -1,6 +1,7 @@
 """What a table holds: its shape, missing values, summary statistics and frequent values."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from rigtally.operators.ordering import with_ordered_sums
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Each task that reads a table sends one sketch per group to the task that merges them. Reading with
+# at most this many tasks keeps that merge small, however many files the table has.
+MAX_SKETCHES = 8_192
+
+_REPORT_ACCURACY = 1_000
+
 
 def names_table(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name, to keep a result's rows when the input is empty."""
@@ -51,12 +58,14 @@ def profile(rows: DataFrame, statistics: bool = False) -> DataFrame:
             (F.count("*") - non_null).alias("null_count"),
         ]
         if statistics:
-            entries += not_a_number if number is None else _statistics(number, F.percentile_approx)
+            entries += not_a_number if number is None else _statistics(number, approximate)
         return F.struct(*entries)
 
-    not_a_number = _statistics(F.lit(None).cast("double"), F.percentile_approx)
+    approximate = partial(F.percentile_approx, accuracy=_REPORT_ACCURACY)
+    not_a_number = _statistics(F.lit(None).cast("double"), approximate)
     profiles = [column_profile(place, field) for place, field in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    one_row = rows.coalesce(MAX_SKETCHES).agg(F.array(*profiles).alias("profiles"))
+    return one_row.select(F.inline("profiles"))
 
 
 def describe_small_groups(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rigtally.functions import ColumnLike
 from rigtally.functions.calendar import month_label, quarter_label
 from rigtally.functions.money import nan_to_null
-from rigtally.operators.profiling import QUARTILES, stack_columns
+from rigtally.operators.profiling import MAX_SKETCHES, QUARTILES, stack_columns
 
 ALL_PERIODS = "ALL"
 
@@ -28,6 +28,7 @@ def approx_quartiles(
     return (
         rows.where(nan_to_null(measure).isNotNull())
         .dropna(subset=list(by))
+        .coalesce(MAX_SKETCHES)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),
@@ -48,13 +49,12 @@ def approx_distinct_by_period(
     smallest hashes, so neither the order of the rows nor repeats change an estimate.
     """
     # Hashing first makes empty text count; the sketch would skip it.
-    monthly = rows.groupBy(*by, month).agg(
-        F.count("*").alias("rows"),
-        *[
-            F.theta_sketch_agg(F.xxhash64(column), _THETA_BITS).alias(name)
-            for name, column in counted.items()
-        ],
-    )
+    sketches = [
+        F.theta_sketch_agg(F.xxhash64(column), _THETA_BITS).alias(name)
+        for name, column in counted.items()
+    ]
+    months = rows.coalesce(MAX_SKETCHES).groupBy(*by, month)
+    monthly = months.agg(F.count("*").alias("rows"), *sketches)
     periods = F.array(month_label(month), quarter_label(month), F.lit(ALL_PERIODS))
     return (
         monthly.withColumn("period_label", F.explode(periods))
@@ -86,7 +86,7 @@ def frequent_values(
     most = math.ceil(1 / (threshold - error))
     top = F.call_function("approx_top_k", F.col("column_value"), F.lit(most), F.lit(counters))
     return (
-        stack_columns(rows, columns)
+        stack_columns(rows.coalesce(MAX_SKETCHES), columns)
         .where(F.col("column_value").isNotNull())
         .groupBy("column_name")
         .agg(F.count("*").alias("n"), top.alias("top"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rigtally.jobs import deliveries
-from rigtally.operators.deliveries import infer_schemas, validate_files
+from rigtally.operators.deliveries import all_rejected, infer_schemas, validate_files
 from rigtally.schemas import CAPACITY, JOURNAL, LEDGER, RAW_TABLES, TICKETS, Table
 from rigtally.sources.line_files import load_deliveries
 from rigtally.sources.scratch import fresh_folder
@@ -34,6 +34,11 @@ def export_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     return validate_files(load_deliveries(spark, input_dir), RAW_TABLES)
 
 
+def rejected_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every delivered record that a load sets aside, with its reason, to send back to the source."""
+    return all_rejected(load_deliveries(spark, input_dir), RAW_TABLES)
+
+
 def export_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """The columns, inferred types and fill of each delivered file, which show drift."""
     return infer_schemas(load_deliveries(spark, input_dir))

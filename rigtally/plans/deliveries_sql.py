@@ -90,6 +90,12 @@ WHERE feed IN ('tickets', 'journal', 'ledger', 'capacity')
 GROUP BY feed, file_name
 """
 
+REJECTED_RECORDS = f"""
+WITH {_RECORDS}
+SELECT feed, file_name, line_no, outcome AS reason, line
+FROM ({_OUTCOMES}) WHERE outcome <> 'accepted'
+"""
+
 EXPORT_SCHEMA_INFERENCE = f"""
 WITH {_RECORDS}
 SELECT feed, file_name, column_no::INT AS column_no, header_name,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rigtally.jobs.reports import report_activity_detail
 from rigtally.operators import detail
+from rigtally.operators.profiling import describe
 from rigtally.schemas import TICKETS
 from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load
@@ -14,6 +15,11 @@ def activity_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     return report_activity_detail(spark, input_dir).table
 
 
+def activity_detail_describe(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact summary statistics of revenue and wells over the detail rows."""
+    return describe(_detail(spark, input_dir), ["tickets_revenue", "well_count"])
+
+
 def duplicate_activity_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The detail rows of all activities that have more than one."""
     return detail.split_activity_rows(materialize(_detail(spark, input_dir)))

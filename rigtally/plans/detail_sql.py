@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``detail``."""
 
-from rigtally.plans.inputs_sql import FISCAL_MONTH, dollars
+from rigtally.plans.inputs_sql import FISCAL_MONTH, described, dollars
 
 _KEYS = """fiscal_month, geounit, country, activity_id, rig_name, rig_type, well_type,
     well_environment, billing_account, rig_environment"""
@@ -14,6 +14,8 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL
 """
 
+ACTIVITY_DETAIL_DESCRIBE = described(ACTIVITY_DETAIL, "tickets_revenue", "well_count")
+
 DUPLICATE_ACTIVITY_ROWS = f"""
 SELECT *, count(*) OVER (PARTITION BY activity_id) AS occurrences
 FROM ({ACTIVITY_DETAIL}) QUALIFY occurrences > 1

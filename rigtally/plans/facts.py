@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.jobs.operations import PREVIEW_ROWS, build_facts
+from rigtally.jobs.operations import build_facts
 from rigtally.jobs.reports import report_clean_tickets
 from rigtally.operators import audits, facts
 from rigtally.operators.ordering import top_rows
@@ -23,6 +23,13 @@ def ticket_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_facts(spark, input_dir, output_dir).table
 
 
+def ticket_facts_by_end_time(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The facts at a finer grain, keeping apart tickets that end at different times of day."""
+    tickets = load(spark, input_dir, TICKETS)
+    finer = facts.ticket_facts(tickets, activities_of(spark, input_dir), keep_time=True)
+    return finer.withColumnRenamed("fiscal_month", "adjusted_ts")
+
+
 def clean_tickets(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tickets with missing text as ``Unknown`` and missing amounts as 0."""
     return report_clean_tickets(spark, input_dir).table
@@ -54,7 +61,7 @@ def ticket_facts_describe(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ticket_facts_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first five facts in key order."""
-    return top_rows(facts_of(spark, input_dir), FACT_KEYS, PREVIEW_ROWS, "row_no")
+    return top_rows(facts_of(spark, input_dir), FACT_KEYS, 5, "row_no")
 
 
 def conservation_audit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,18 +3,25 @@
 from rigtally.plans import inputs_sql
 from rigtally.plans.inputs_sql import (
     ACTIVITIES,
+    DIMENSIONS,
     FACT_KEYS,
+    FACT_MEASURES,
     FACTS,
     FISCAL_MONTH,
     TICKET_SHARES,
+    described,
     dollar_label,
     dollars,
     quarter_label,
-    statistics,
 )
 
 TICKET_FACTS = FACTS
 
+TICKET_FACTS_BY_END_TIME = f"""
+SELECT fiscal_month + end_ts::TIME AS adjusted_ts, {DIMENSIONS}, {FACT_MEASURES}
+FROM ({TICKET_SHARES}) WHERE end_ts IS NOT NULL GROUP BY adjusted_ts, {DIMENSIONS}
+"""
+
 CLEAN_TICKETS = inputs_sql.CLEAN_TICKETS
 
 TICKET_FISCAL_CALENDAR = f"""
@@ -32,13 +39,9 @@ SELECT ticket_id, activity_id, fiscal_month, ticket_rows, activity_days, share A
 FROM ({TICKET_SHARES})
 """
 
-TICKET_FACTS_DESCRIBE = f"""
-WITH facts AS ({FACTS})
-SELECT 'well_count' AS measure, {statistics("well_count")} FROM facts
-UNION ALL SELECT 'tickets_revenue', {statistics("tickets_revenue")} FROM facts
-UNION ALL SELECT 'operating_days', {statistics("operating_days")} FROM facts
-UNION ALL SELECT 'operating_cell_month', {statistics("operating_cell_month")} FROM facts
-"""
+TICKET_FACTS_DESCRIBE = described(
+    FACTS, "well_count", "tickets_revenue", "operating_days", "operating_cell_month"
+)
 
 TICKET_FACTS_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY {FACT_KEYS})::INT AS row_no, *

@@ -98,6 +98,12 @@ def tuned_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return tune_forecast(spark, folder, folder, tuning.SEARCH).table
 
 
+def tuned_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What drives the tuned revenue model."""
+    facts = features.time_split(_stored_facts(spark, input_dir), GLOBAL_SPLIT)
+    return tuning.importance_table(spark, tuning.fit_tuned(facts, tuning.SEARCH))
+
+
 def actual_vs_predicted(spark: SparkSession, input_dir: str) -> DataFrame:
     """Actual revenue and the tuned model's prediction by month and by quarter."""
     facts = features.time_split(_stored_facts(spark, input_dir), GLOBAL_SPLIT)

@@ -48,6 +48,12 @@ def statistics(value: str) -> str:
         max({value}) AS max_value"""
 
 
+def described(table: str, *measures: str) -> str:
+    """One row of ``statistics`` for each measure of a statement's result."""
+    rows = [f"SELECT '{name}' AS measure, {statistics(name)} FROM described" for name in measures]
+    return f"WITH described AS ({table}) " + " UNION ALL ".join(rows)
+
+
 def filled(columns: str) -> str:
     """Comma-separated text columns with null as ``Unknown``."""
     names = [name.strip() for name in columns.split(",")]
@@ -105,15 +111,14 @@ FROM ({CLEAN_TICKETS}) t
 LEFT JOIN ({ACTIVITIES}) a ON a.activity_id = t.activity_id
 """
 
-FACTS = f"""
-SELECT {FACT_KEYS},
-    count(DISTINCT well_name) AS well_count,
+FACT_MEASURES = f"""count(DISTINCT well_name) AS well_count,
     {dollars("net_value")} AS tickets_revenue,
     coalesce(sum(share), 0) AS operating_days,
-    coalesce(sum(share / day(last_day(fiscal_month))), 0) AS operating_cell_month
-FROM ({TICKET_SHARES})
-WHERE end_ts IS NOT NULL
-GROUP BY {FACT_KEYS}
+    coalesce(sum(share / day(last_day(fiscal_month))), 0) AS operating_cell_month"""
+
+FACTS = f"""
+SELECT {FACT_KEYS}, {FACT_MEASURES}
+FROM ({TICKET_SHARES}) WHERE end_ts IS NOT NULL GROUP BY {FACT_KEYS}
 """
 
 SCOPED_LEDGER = """

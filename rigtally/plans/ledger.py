@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rigtally.jobs.ledger_features import build_ledger_features
 from rigtally.operators import features
 from rigtally.operators.cleaning import clean_ledger, text_columns
+from rigtally.operators.profiling import describe
 from rigtally.plans.inputs import scoped_ledger_of
 from rigtally.sources.scratch import fresh_folder
 
@@ -15,8 +16,13 @@ def ledger_scope(spark: SparkSession, input_dir: str) -> DataFrame:
     return clean_ledger(scoped_ledger_of(spark, input_dir))
 
 
+def ledger_describe(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact summary statistics of the revenue on the service revenue lines."""
+    return describe(scoped_ledger_of(spark, input_dir), ["revenue"])
+
+
 def ledger_label_codes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The code book that turns each text column of those lines into integers."""
+    """The code book that turns each text column of the service revenue lines into integers."""
     lines = ledger_scope(spark, input_dir)
     return features.code_book(lines, text_columns(lines)).withColumnRenamed("rows", "ledger_lines")
 

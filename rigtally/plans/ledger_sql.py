@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``ledger``, except the random split."""
 
-from rigtally.plans.inputs_sql import SCOPED_LEDGER, filled, without_nan
+from rigtally.plans.inputs_sql import SCOPED_LEDGER, described, filled, without_nan
 from rigtally.schemas import LEDGER
 
 _TEXT_COLUMNS = ", ".join(LEDGER.text_columns)
@@ -10,6 +10,8 @@ SELECT * REPLACE ({filled(_TEXT_COLUMNS)}, {without_nan("revenue")} AS revenue)
 FROM ({SCOPED_LEDGER})
 """
 
+LEDGER_DESCRIBE = described(LEDGER_SCOPE, "revenue")
+
 LEDGER_LABEL_CODES = f"""
 SELECT column_name, column_value,
     row_number() OVER (PARTITION BY column_name ORDER BY column_value) - 1 AS code,

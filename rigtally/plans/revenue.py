@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rigtally.jobs.reports import build_revenue_matrix, report_ledger_revenue, report_ticket_revenue
 from rigtally.operators import monthly
+from rigtally.operators.profiling import describe
 from rigtally.plans.inputs import scoped_ledger_of
 from rigtally.schemas import CAPACITY, TICKETS
 from rigtally.sources.scratch import fresh_folder
@@ -37,6 +38,19 @@ def ledger_revenue_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_revenue_matrix(spark, input_dir, fresh_folder(spark, "matrix")).table
 
 
+def monthly_revenue_describe(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact summary statistics of revenue per geounit and month, for each of the two sources."""
+    billed = monthly.ticket_revenue(load(spark, input_dir, TICKETS))
+    booked = monthly.ledger_revenue(scoped_ledger_of(spark, input_dir))
+    both = billed.unionByName(booked, allowMissingColumns=True)
+    return describe(both, ["tickets_revenue", "ledger_revenue"])
+
+
 def capacity_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Supplied cell-months by geounit and month."""
     return monthly.supplied_capacity(load(spark, input_dir, CAPACITY))
+
+
+def unreadable_capacity_months(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month texts that cannot be read, with the capacity that every total loses by them."""
+    return monthly.unreadable_months(load(spark, input_dir, CAPACITY))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``revenue``."""
 
-from rigtally.plans.inputs_sql import FISCAL_MONTH, SCOPED_LEDGER, amount, dollars
+from rigtally.plans.inputs_sql import FISCAL_MONTH, SCOPED_LEDGER, amount, described, dollars
 
 TICKET_MONTHLY_REVENUE = f"""
 SELECT geounit, {FISCAL_MONTH} AS fiscal_month, {dollars("net_value")} AS tickets_revenue
@@ -9,8 +9,8 @@ FROM tickets WHERE geounit IS NOT NULL AND end_ts IS NOT NULL GROUP BY 1, 2
 
 GEOUNIT_REVENUE_STATS = f"""
 SELECT geounit, count(*) AS month_count,
-    round_even(avg(tickets_revenue) * 100, 0) / 100 AS mean_revenue,
-    round_even(median(tickets_revenue) * 100, 0) / 100 AS median_revenue,
+    round_even(avg(round(tickets_revenue * 100, 4)), 0) / 100 AS mean_revenue,
+    round_even(median(round(tickets_revenue * 100, 4)), 0) / 100 AS median_revenue,
     round(min(tickets_revenue), 2) AS min_revenue, round(max(tickets_revenue), 2) AS max_revenue
 FROM ({TICKET_MONTHLY_REVENUE}) GROUP BY geounit
 """
@@ -38,10 +38,23 @@ SELECT month_end, geounit, dense_rank() OVER (ORDER BY geounit)::INT AS column_n
 FROM cells LEFT JOIN monthly USING (month_end, geounit)
 """
 
+MONTHLY_REVENUE_DESCRIBE = described(
+    f"{TICKET_MONTHLY_REVENUE} UNION ALL BY NAME {LEDGER_MONTHLY_REVENUE}",
+    "tickets_revenue",
+    "ledger_revenue",
+)
+
+_READABLE_MONTH = "regexp_full_match(year_month, '[0-9]{4}/(0?[1-9]|10|11|12)')"
+
 CAPACITY_MONTHLY = f"""
 SELECT geounit, try_strptime(year_month, '%Y/%m')::DATE AS month_start,
     sum({amount("cell_month")}) AS cell_month
 FROM capacity
-WHERE geounit IS NOT NULL AND regexp_full_match(year_month, '[0-9]{{4}}/(0?[1-9]|10|11|12)')
+WHERE geounit IS NOT NULL AND {_READABLE_MONTH}
 GROUP BY 1, 2
 """
+
+UNREADABLE_CAPACITY_MONTHS = f"""
+SELECT year_month, count(*) AS capacity_rows, sum({amount("cell_month")}) AS cell_month
+FROM capacity WHERE NOT {_READABLE_MONTH} GROUP BY year_month
+"""

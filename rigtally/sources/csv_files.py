@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rigtally.functions import named
-from rigtally.functions.text import MISSING_TOKENS, null_if_missing
+from rigtally.functions.text import (
+    AMOUNT_PATTERN,
+    INTEGER_PATTERN,
+    MISSING_TOKENS,
+    matches,
+    null_if_missing,
+)
 from rigtally.schemas import Field, Table
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -23,11 +31,17 @@ _UNUSED_NULL_VALUE = uuid.uuid4().hex
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder. Null becomes an empty field, and empty text ``""``."""
+    """Write the rows to a new folder. Null becomes an empty field, and empty text ``""``.
+
+    A null in a table's only column fails the write: it would be a blank line, which readers skip.
+    """
     columns = [
         named(name).cast("string") if type_name == "timestamp_ntz" else named(name)
         for name, type_name in rows.dtypes
     ]
+    if len(columns) == 1:
+        refusal = F.raise_error("A CSV file of one column cannot hold a null")
+        columns = [F.coalesce(columns[0], refusal).alias(rows.columns[0])]
     rows.select(*columns).write.options(**_DIALECT).csv(folder)
 
 
@@ -76,6 +90,25 @@ def read_source_csv(
     return text.select(*columns)
 
 
+def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read a CSV file that has no declared schema, at the cost of a pass to find its types.
+
+    A column is ``bigint`` or ``double`` if all of its values are; missing ones do not count.
+    """
+    text = spark.read.options(**_DIALECT).csv(location, multiLine=True, enforceSchema=False)
+    values = {name: null_if_missing(named(name)) for name in text.columns}
+
+    def type_of(value: Column) -> Column:
+        return (
+            F.when(F.every(matches(value, INTEGER_PATTERN)), "bigint")
+            .when(F.every(matches(value, AMOUNT_PATTERN)), "double")
+            .otherwise("string")
+        )
+
+    types = text.agg(*map(type_of, values.values())).first()
+    return text.select(*[values[name].cast(kind).alias(name) for name, kind in zip(values, types)])
+
+
 def _typed(text: Column, field: Field) -> Column:
     if field.type == "string":
         return text.alias(field.name)

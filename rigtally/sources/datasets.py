@@ -35,6 +35,7 @@ CSV, PARQUET = "csv", "parquet"
 COMPACT_AFTER = 64
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
+_MARKER = re.compile(r"\d+\.(?P<mode>\w+)\.(?P<file_format>\w+)\.\w+\.(?P<label>[\w-]+)")
 _COMPACTION = "compaction"
 _DELETED = "_deleted"
 
@@ -58,11 +59,9 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        found = []
-        for name in filesystem.list_names(self.spark, f"{self.location}/_commits"):
-            _, mode, file_format, _, label = name.split(".")
-            found.append(Commit(f"{self.location}/{name}", mode, file_format, label))
-        return found
+        names = filesystem.list_names(self.spark, f"{self.location}/_commits")
+        markers = filter(None, map(_MARKER.fullmatch, names))
+        return [Commit(f"{self.location}/{marker[0]}", **marker.groupdict()) for marker in markers]
 
     def latest(self) -> Commit:
         """The last finished write."""
@@ -167,10 +166,11 @@ class Dataset:
 
     def _merge(self, base: Commit, upserts: Sequence[Commit]) -> DataFrame:
         key = list(self.table.key)
-        changes = self._scan(upserts)
-        # Folder names start with the number of the write, so a later path is a later write.
-        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
-        latest = changes.groupBy(*key).agg(newest).select("row.*")
+        latest = changes = self._scan(upserts)
+        if len(upserts) > 1:
+            # Folder names start with the number of the write, so a later path is a later write.
+            newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
+            latest = changes.groupBy(*key).agg(newest).select("row.*")
         untouched = self._rows([base]).join(changes, key, "left_anti")
         return self._surviving(latest).unionByName(untouched)
 

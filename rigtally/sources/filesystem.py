@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +35,11 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def fingerprint(spark: SparkSession, locations: Iterable[str]) -> str:
-    """A short token that changes when a file under the locations is added, removed or rewritten.
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A short token that changes when a file at the location is added, removed or rewritten.
 
     Only names, sizes and modification times are read, and Spark spreads that over the cluster.
     """
-    files = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
     combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.coalesce(combined, F.lit(0)))).first()[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rigtally.schemas import Table
 from rigtally.sources import filesystem
-from rigtally.sources.csv_files import read_source_csv
+from rigtally.sources.csv_files import read_source_csv, read_undeclared_csv
 
 
 class SchemaError(ValueError):
@@ -34,7 +34,7 @@ def read_table(
     Fails at once if a ``needed`` column is absent; by default all are needed but the optional
     ones. Columns that are not declared pass through.
     """
-    if location.rstrip("/").endswith(".csv"):
+    if _is_csv(location):
         rows = read_source_csv(spark, location, table)
     else:
         rows = spark.read.parquet(location)
@@ -57,3 +57,12 @@ def load(
 ) -> DataFrame:
     """Read one table of an input folder; see ``read_table``."""
     return read_table(spark, locate(spark, input_dir, table), table, needed)
+
+
+def read_undeclared(spark: SparkSession, location: str) -> DataFrame:
+    """Read any Parquet or CSV table as it is."""
+    return read_undeclared_csv(spark, location) if _is_csv(location) else spark.read.parquet(location)
+
+
+def _is_csv(location: str) -> bool:
+    return location.rstrip("/").endswith(".csv")

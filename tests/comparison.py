@@ -39,10 +39,10 @@ def run_sql(input_dir, sql):
         return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(frame, input_dir, sql, tolerance=1e-9):
+def assert_matches_sql(frame, input_dir, sql):
     dtypes, expected = run_sql(input_dir, sql)
     assert frame.dtypes == dtypes
-    assert_same_rows(frame.collect(), expected, tolerance)
+    assert_same_rows(frame.collect(), expected)
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

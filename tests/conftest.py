@@ -48,6 +48,11 @@ def empty(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture
+def output_dir(tmp_path):
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many slices, salts and no free broadcasts."""

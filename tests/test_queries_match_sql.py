@@ -10,9 +10,6 @@ from tests.comparison import assert_matches_sql, sql_of
 EXACT = [name for name in QUERIES if sql_of(name)]
 FOLDERS = ("ordinary", "awkward", "empty")
 
-# These round a mean or median to cents, and a half cent may go either way.
-TOLERANCES = {"geounit_revenue_stats": 0.0101}
-
 # The queries whose plans change with the size of the data.
 SIZE_DEPENDENT = (
     "interval_chains",
@@ -31,8 +28,7 @@ SIZE_DEPENDENT = (
 
 
 def compare(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, sql_of(name), TOLERANCES.get(name, 1e-9))
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
 
 
 @pytest.fixture(scope="class")
