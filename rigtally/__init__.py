@@ -8,5 +8,3 @@ The layers, each built on those before it:
 - ``jobs`` and ``streaming``: entry points that read a location, store results and report on them.
 - ``plans``: named queries that take a session and a data folder and return one table.
 """
-
-__version__ = "0.1.0"

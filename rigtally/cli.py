@@ -22,7 +22,8 @@ from rigtally.jobs.results import JobResult, logger
 from rigtally.plans.catalog import QUERIES
 from rigtally.schemas import RAW_TABLES, Table
 from rigtally.session import build_session
-from rigtally.sources.datasets import CSV, PARQUET, publish
+from rigtally.sources.datasets import CSV, PARQUET, CommitLog, publish
+from rigtally.sources.filesystem import list_names
 from rigtally.sources.tables import SchemaError
 from rigtally.streaming import live
 from rigtally.streaming.runner import Pace
@@ -53,6 +54,13 @@ def run_stream(
     STREAMS[stream](spark, input_dir, output_dir, Pace(interval=interval)).awaitTermination()
 
 
+def show_stored(spark: SparkSession, output_dir: str) -> None:
+    """Show which folders hold the current data, and which may be deleted."""
+    for name in list_names(spark, output_dir):
+        for folder, state in CommitLog(spark, f"{output_dir}/{name}").folder_states().items():
+            print(f"{state:12}{folder}")
+
+
 COMMANDS: dict[str, Callable[..., JobResult | None]] = {
     "activities": operations.build_activities,
     "facts": operations.build_facts,
@@ -73,6 +81,7 @@ COMMANDS: dict[str, Callable[..., JobResult | None]] = {
     "profile": reports.profile_file,
     "stream": run_stream,
     "query": run_query,
+    "stored": show_stored,
 }
 
 

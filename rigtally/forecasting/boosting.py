@@ -79,11 +79,8 @@ def fit_boosted(
         rounds = min(last + 1 + _LEG_MARGIN, settings.max_rounds) - len(errors)
         model = _add_leg(model, train, settings, rounds)
         errors = _rmse_by_round(model, validation)
-    return BoostedTrees(
-        _assemble(train.sparkSession, model, model.trees[: best + 1], model.treeWeights[: best + 1]),
-        _rmse_by_round(model, train)[: last + 1],
-        errors[: last + 1],
-    )
+    kept = _assemble(train.sparkSession, [model], model.treeWeights[: best + 1])
+    return BoostedTrees(kept, _rmse_by_round(model, train)[: last + 1], errors[: last + 1])
 
 
 def _regressor(settings: BoostSettings, rounds: int, done: int) -> GBTRegressor:
@@ -109,7 +106,7 @@ def _add_leg(
     leg = _regressor(settings, rounds, done=model.getNumTrees).fit(residuals)
     # MLlib gives the first tree of a fit full weight. Here it is a round like any other.
     weights = [*model.treeWeights, settings.learning_rate, *leg.treeWeights[1:]]
-    return _assemble(train.sparkSession, model, [*model.trees, *leg.trees], weights)
+    return _assemble(train.sparkSession, [model, leg], weights)
 
 
 def _rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
@@ -119,16 +116,20 @@ def _rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
 
 
 def _assemble(
-    spark: SparkSession, like: GBTRegressionModel, trees: Sequence, weights: Sequence[float]
+    spark: SparkSession, models: Sequence[GBTRegressionModel], weights: Sequence[float]
 ) -> GBTRegressionModel:
-    """A model of the given trees. PySpark does not expose this constructor of the JVM class."""
-    regression = spark._jvm.org.apache.spark.ml.regression
-    to_array = GBTRegressionModel._new_java_array
+    """One model of the models' trees in order, as many of them as there are weights.
+
+    PySpark does not expose this constructor of the JVM class.
+    """
+    jvm, to_array = spark._jvm, GBTRegressionModel._new_java_array
+    regression = jvm.org.apache.spark.ml.regression
+    trees = [tree for model in models for tree in model._java_obj.trees()][: len(weights)]
     return GBTRegressionModel(
         regression.GBTRegressionModel(
-            like.uid,
-            to_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel),
-            to_array([float(weight) for weight in weights], spark._jvm.double),
-            like.numFeatures,
+            models[0].uid,
+            to_array(trees, regression.DecisionTreeRegressionModel),
+            to_array([float(weight) for weight in weights], jvm.double),
+            models[0].numFeatures,
         )
     )

@@ -76,7 +76,8 @@ def encoding_report(facts: DataFrame, columns: Sequence[str], target: str) -> Da
     mean = known.agg(F.avg("_known")).first()[0]
     return (
         stack_columns(known, columns, keep=["_known"])
-        .groupBy(F.col("column_name").alias("feature"), F.col("column_value").alias("feature_value"))
+        .withColumnsRenamed({"column_name": "feature", "column_value": "feature_value"})
+        .groupBy("feature", "feature_value")
         .agg(
             F.count("_known").alias("train_rows"),
             F.avg("_known").alias("value_mean"),

@@ -33,7 +33,7 @@ def quarterly_backtest(scored: DataFrame) -> DataFrame:
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
-    """One row with the number of facts on each side of the split and the errors on the test side."""
+    """One row with the number of facts on each side of the split, and the test errors."""
     tested = F.col("data_split") == TEST
     actual = F.when(tested, F.col("actual"))
     return scored.agg(

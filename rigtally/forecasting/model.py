@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -128,6 +128,9 @@ class TrainingSet:
 
     def fit(self, settings: BoostSettings) -> Forecaster:
         """Fit one model. The validation rows only pick the number of rounds."""
+        if self.train_rows < 2 * settings.min_leaf_rows:
+            # No tree can split so few rows, and a sample of them might hold none at all.
+            settings = replace(settings, subsample=1.0)
         trees = fit_boosted(self.train, self.validation, settings)
         return Forecaster(self.target, self.space, settings, trees, self.train_rows)
 
@@ -135,7 +138,7 @@ class TrainingSet:
 def prepare(
     train: DataFrame, validation: DataFrame | None, features: Sequence[str], target: str
 ) -> TrainingSet | None:
-    """Learn the encodings from the training facts and apply them; None if there are no such facts."""
+    """Learn the encodings from the training facts and apply them; None without such facts."""
     informative = [varies(name) & varies(target) for name in features]
     train_rows, mean, *usable = train.agg(F.count("*"), F.avg(target), *informative).first()
     if not train_rows:
@@ -175,17 +178,19 @@ def score(model: Forecaster | None, facts: DataFrame, target: str) -> DataFrame:
     """Add ``actual``, ``predicted`` and the training mean as ``baseline``: null without a model."""
     scored = facts.withColumn("actual", F.col(target))
     if model is None:
-        return scored.withColumns(dict.fromkeys(["predicted", "baseline"], F.lit(None).cast("double")))
+        unknown = F.lit(None).cast("double")
+        return scored.withColumns({"predicted": unknown, "baseline": unknown})
     return model.predict(scored).withColumn("baseline", F.lit(model.train_mean))
 
 
 def _lay_out(vectorized: DataFrame, target: str, rows: int) -> DataFrame:
     """Place the rows by their key alone, so that row subsampling repeats from run to run."""
     cores = vectorized.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+    fewest, most = math.ceil(rows / MAX_ROWS_PER_TASK), math.ceil(rows / MIN_ROWS_PER_TASK)
+    label = _steady(F.col(target)).alias("label")
     return materialize(
-        vectorized.select(_row_hash().alias("place"), "features", _steady(F.col(target)).alias("label"))
-        .repartition(tasks, "place")
+        vectorized.select(_row_hash().alias("place"), "features", label)
+        .repartition(max(fewest, min(cores, most)), "place")
         .sortWithinPartitions("place")
         .drop("place")
     )

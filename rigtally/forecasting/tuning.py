@@ -1,4 +1,4 @@
-"""One revenue model for all geounits: selecting its features, tuning it and testing it over time."""
+"""One revenue model for all geounits: feature selection, tuning and tests over time."""
 
 import math
 import random
@@ -154,7 +154,8 @@ def walk_forward(
         train = facts.where(history.contains("fiscal_month"))
         model = fit_forecaster(train, None, FEATURES, TARGET, settings)
         scored = score(model, facts.where(quarter.contains("fiscal_month")), TARGET)
-        return scored.withColumn("train_rows", F.lit(model.train_rows if model else 0).cast("bigint"))
+        train_rows = model.train_rows if model else 0
+        return scored.withColumn("train_rows", F.lit(train_rows).cast("bigint"))
 
     runs = {quarter: partial(tested_on, quarter) for quarter in quarters}
     return (

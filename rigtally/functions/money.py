@@ -11,11 +11,6 @@ def nan_to_null(amount: ColumnLike) -> Column:
     return F.nanvl(amount, F.lit(None).cast("double"))
 
 
-def or_zero(amount: ColumnLike) -> Column:
-    """The amount, with null and NaN read as 0."""
-    return F.coalesce(nan_to_null(amount), F.lit(0.0))
-
-
 def total(amount: ColumnLike) -> Column:
     """Aggregate: a sum that skips null and NaN, and is 0 without values."""
     return F.coalesce(F.sum(nan_to_null(amount)), F.lit(0.0))
@@ -56,4 +51,4 @@ def dollar_label(amount: ColumnLike) -> Column:
 
 def percent_label(value: ColumnLike) -> Column:
     """The percentage, written like ``-12.50%``."""
-    return F.concat(F.format_number(round_even(value), 2), F.lit("%"))
+    return F.concat(round_even(value).try_cast("decimal(38,2)").cast("string"), F.lit("%"))

@@ -38,7 +38,10 @@ def matches(text: ColumnLike, pattern: str) -> Column:
 def null_if_missing(text: ColumnLike, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """The text, or null if it is one of the tokens for a missing value."""
     text = as_column(text)
-    return F.when(~text.isin(*tokens), text)
+    # Over many columns, ``isin`` would generate a method too long for the JVM to compile.
+    is_token = F.array_contains(F.array(*map(F.lit, tokens)), text)
+    longest = max(len(token.encode()) for token in tokens)
+    return F.when((F.octet_length(text) > longest) | ~is_token, text)
 
 
 def split_record(line: ColumnLike) -> Column:

@@ -11,20 +11,18 @@ from rigtally.forecasting.model import Forecaster, score
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators.features import time_split
 from rigtally.presets import GLOBAL_SPLIT
-from rigtally.schemas import FACT_KEYS, FACTS, Table, typed
+from rigtally.schemas import FACT_KEY_FIELDS, FACTS, Table, typed
 from rigtally.session import run_together
 from rigtally.sources.datasets import Dataset
 
 GLOBAL_MODEL = "revenue_model"
 
-PREDICTIONS = Table(
-    "revenue_predictions", (*FACTS.fields[: len(FACT_KEYS)], *typed("double", "actual", "predicted"))
-)
+PREDICTIONS = Table("scored_facts", (*FACT_KEY_FIELDS, *typed("double", "actual", "predicted")))
 
 
 def regional_model_location(model_dir: str, target: str, geounit: str) -> str:
     """Where ``backtest_geounits`` saves a geounit's model."""
-    return f"{model_dir}/{target}_models/{geounit}"
+    return f"{model_dir}/{target}_model_{geounit}"
 
 
 def backtest_geounits(

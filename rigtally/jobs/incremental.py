@@ -20,6 +20,7 @@ from rigtally.operators.joins import lookup_join
 from rigtally.operators.monthly import ledger_revenue
 from rigtally.schemas import (
     ACTIVITIES,
+    FACT_KEY_FIELDS,
     FACT_KEYS,
     FACTS,
     JOURNAL,
@@ -41,18 +42,14 @@ JOURNAL_DAYS = Table(
     (
         Field("activity_id"),
         Field("day", "date"),
-        Field("first_row", "struct<start_ts: timestamp_ntz, line_no: bigint, geounit: string>"),
-        Field("last_row", "struct<start_ts: timestamp_ntz, line_no: bigint, end_ts: timestamp_ntz>"),
+        Field("first_row", "struct<start_ts:timestamp_ntz,line_no:bigint,geounit:string>"),
+        Field("last_row", "struct<start_ts:timestamp_ntz,line_no:bigint,end_ts:timestamp_ntz>"),
         Field("days", "bigint"),
     ),
 )
 TICKET_LINES = Table(
     "ticket_lines",
-    (
-        *FACTS.fields[: len(FACT_KEYS)],
-        *typed("string", "activity_id", "well_name"),
-        Field("net_value", "double"),
-    ),
+    (*FACT_KEY_FIELDS, *typed("string", "activity_id", "well_name"), Field("net_value", "double")),
 )
 LEDGER_TOTALS = Table(
     "ledger_totals",
@@ -68,7 +65,9 @@ MERGED_RECORDS = replace(deliveries.record_table(LEDGER), name="merged_ledger_re
 MERGED_FILES = Table("merged_ledger_files", (Field("file_name"),))
 
 
-def merge_delivery(spark: SparkSession, input_dir: str, output_dir: str, delivery: str) -> JobResult:
+def merge_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str, delivery: str
+) -> JobResult:
     """Merge an input folder of newly arrived journal and ticket rows into the stored facts."""
     tickets, journal = load(spark, input_dir, TICKETS), load(spark, input_dir, JOURNAL)
     merge_arrivals(tickets, journal, output_dir, delivery)
@@ -77,6 +76,8 @@ def merge_delivery(spark: SparkSession, input_dir: str, output_dir: str, deliver
 
 def merge_arrivals(tickets: DataFrame, journal: DataFrame, output_dir: str, label: str) -> None:
     """Bring the stored activities and then the stored facts up to date with one delivery."""
+    if Dataset(journal.sparkSession, output_dir, FACTS).has(label):
+        return
     merge_journal(journal, output_dir, label)
     activities = Dataset(journal.sparkSession, output_dir, ACTIVITIES)
     merge_tickets(tickets, activities.read(), output_dir, label, activities.read_written(label))
@@ -174,7 +175,8 @@ def with_previous(dataset: Dataset, as_of: str, columns: Mapping[str, str]) -> D
     ``columns`` maps the name of each added column to the stored column whose past it shows.
     """
     key = list(dataset.table.key)
-    earlier = dataset.read(as_of).select(*key, *[F.col(old).alias(new) for new, old in columns.items()])
+    values = [F.col(stored).alias(added) for added, stored in columns.items()]
+    earlier = dataset.read(as_of).select(*key, *values)
     return dataset.read().join(earlier, key, "left").select(*dataset.table.columns, *columns)
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rigtally.functions import named
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators.cleaning import clean_ledger, scope_ledger, text_columns
-from rigtally.operators.features import code_book, label_encode, mutual_information
+from rigtally.operators.features import (
+    SELECTED_FEATURES,
+    code_book,
+    label_encode,
+    mutual_information,
+)
 from rigtally.operators.profiling import profile
 from rigtally.schemas import LEDGER, Field, Table, typed
 from rigtally.sources.datasets import CSV, Dataset
@@ -15,7 +20,12 @@ from rigtally.sources.tables import load
 
 FEATURE_SCORES = Table(
     "ledger_feature_scores",
-    (Field("feature"), Field("score", "double"), Field("rank_no", "int"), Field("selected", "boolean")),
+    (
+        Field("feature"),
+        Field("score", "double"),
+        Field("rank_no", "int"),
+        Field("selected", "boolean"),
+    ),
 )
 CODE_BOOK = Table(
     "ledger_code_book",
@@ -23,7 +33,7 @@ CODE_BOOK = Table(
 )
 
 
-def feature_table(selected: Sequence[str]) -> Table:
+def feature_table(selected: Sequence[str] = ()) -> Table:
     """The schema of the model table, whose columns depend on the selection."""
     return Table("ledger_features", (*typed("bigint", *selected), Field("revenue", "double")))
 
@@ -40,7 +50,8 @@ def build_ledger_features(
 
     scores = Dataset(spark, output_dir, FEATURE_SCORES)
     scores.replace(mutual_information(lines, text_columns(lines), "revenue"), label)
-    selected = _selected(scores.read())
+    best = scores.read().orderBy("rank_no").limit(SELECTED_FEATURES).drop("selected")
+    selected = [row.feature for row in best.collect()]
 
     book = Dataset(spark, output_dir, CODE_BOOK)
     book.replace(code_book(lines, selected), label)
@@ -48,21 +59,11 @@ def build_ledger_features(
     features = Dataset(spark, output_dir, feature_table(selected))
     encoded = label_encode(lines.select(*map(named, selected), "revenue"), book.read(), selected)
     features.replace(encoded, label, file_format)
-    return finish(
-        "ledger features",
-        features.read(),
-        kept_lines=profile(in_scope, statistics=True),
-        selected=scores.read().where("selected").drop("selected"),
-    )
+    kept_lines = profile(in_scope, statistics=True)
+    return finish("ledger features", features.read(), kept_lines=kept_lines, selected=best)
 
 
 def read_ledger_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored model table."""
-    label = Dataset(spark, output_dir, feature_table(())).log.latest().label
-    selected = _selected(Dataset(spark, output_dir, FEATURE_SCORES).read(as_of=label))
+    *selected, _ = Dataset(spark, output_dir, feature_table()).log.columns()
     return Dataset(spark, output_dir, feature_table(selected)).read()
-
-
-def _selected(scores: DataFrame) -> list[str]:
-    best = sorted(scores.where("selected").collect(), key=lambda row: row.rank_no)
-    return [row.feature for row in best]

@@ -29,7 +29,10 @@ from rigtally.sources.tables import load, locate
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, the inputs that its result depends on, what it stores, and the total to check it by."""
+    """A job, the inputs that its result depends on and the datasets that it stores.
+
+    ``control`` is the SQL expression whose sum over the result is its control total.
+    """
 
     name: str
     run: Callable[..., JobResult]
@@ -92,7 +95,7 @@ CHAINS = (
             "ledger_features",
             ledger_features.build_ledger_features,
             inputs=[LEDGER],
-            outputs=[ledger_features.feature_table(())],
+            outputs=[ledger_features.feature_table()],
             control="revenue",
             reader=ledger_features.read_ledger_features,
         ),

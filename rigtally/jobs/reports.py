@@ -25,7 +25,8 @@ def report_clean_tickets(spark: SparkSession, input_dir: str) -> JobResult:
 
 def report_ticket_revenue(spark: SparkSession, input_dir: str) -> JobResult:
     """Report ticket revenue by geounit and fiscal month."""
-    revenue = materialize(monthly.ticket_revenue(load(spark, input_dir, TICKETS)).drop("ticket_rows"))
+    tickets = load(spark, input_dir, TICKETS)
+    revenue = materialize(monthly.ticket_revenue(tickets).drop("ticket_rows"))
     return finish("ticket revenue", revenue, summary=_summary(revenue))
 
 

@@ -47,7 +47,7 @@ def record_table(table: Table) -> Table:
 
 
 def judge_records(lines: DataFrame, table: Table) -> DataFrame:
-    """Every record of the table's feed, typed and with its outcome; a rejected one keeps its line."""
+    """Every record of the table's feed, typed and with its outcome. Rejects keep their line."""
     lines = lines.where(F.col("feed") == table.name)
     return _judge(lines, _file_headers(lines), table)
 
@@ -103,27 +103,31 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """
     headers = _file_headers(lines)
     names = headers.select(*_FILE, F.posexplode("names").alias("place", "header_name"))
-    values = (
+    value = F.col("value")
+    counts = (
         _split_records(lines, headers)
         .select(*_FILE, F.posexplode(F.when(_well_formed(), F.col("fields"))).alias("place", "raw"))
-        .select(*_FILE, "place", "raw", text.null_if_missing("raw").alias("value"))
+        .withColumn("value", text.null_if_missing("raw"))
+        .withColumn("number", F.when(text.matches(value, text.AMOUNT_PATTERN), value))
+        .groupBy(*_FILE, "place")
+        .agg(
+            F.count("*").alias("records"),
+            F.count(value).alias("non_null"),
+            F.count("number").alias("numbers"),
+            F.count_if(text.matches("number", text.INTEGER_PATTERN)).alias("integers"),
+        )
     )
-    records, non_null = F.count("raw"), F.count("value")
     inferred_type = (
-        F.when(records == 0, "string")
-        .when(F.count_if(text.matches("value", text.INTEGER_PATTERN)) == records, "bigint")
-        .when(F.count_if(text.matches("value", text.AMOUNT_PATTERN)) == non_null, "double")
+        F.when(F.col("integers") == F.col("records"), "bigint")
+        .when(F.col("numbers") == F.col("non_null"), "double")
         .otherwise("string")
     )
-    return (
-        names.unionByName(values, allowMissingColumns=True)
-        .groupBy(*_FILE, (F.col("place") + 1).alias("column_no"))
-        .agg(
-            F.max("header_name").alias("header_name"),
-            inferred_type.alias("inferred_type"),
-            records.alias("records"),
-            non_null.alias("non_null"),
-        )
+    return names.join(counts, [*_FILE, "place"], "left").select(
+        *_FILE,
+        (F.col("place") + 1).alias("column_no"),
+        "header_name",
+        inferred_type.alias("inferred_type"),
+        *[F.zeroifnull(name).alias(name) for name in ("records", "non_null")],
     )
 
 
@@ -176,7 +180,9 @@ def _judge(lines: DataFrame, headers: DataFrame, table: Table) -> DataFrame:
         _split_records(lines.where(in_feed), headers.where(in_feed), *places)
         .withColumns(texts)
         .withColumns(values)
-        .withColumn("outcome", outcome)
+        # As the output of a generator, the outcome keeps filters on it from being pushed down,
+        # which would split and parse the line again for every column that they refer to.
+        .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumn("line", F.when(F.col("outcome") != ACCEPTED, F.col("line")))
         .select(*record_table(table).columns)
     )

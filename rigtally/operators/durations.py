@@ -87,4 +87,5 @@ def extremes(activities: DataFrame, count: int = 10) -> DataFrame:
         ranked = top_rows(activities, [order, "activity_id"], count)
         return ranked.select(F.lit(name).alias("side"), "*")
 
-    return side("top", F.desc("operating_days")).unionByName(side("bottom", F.asc("operating_days")))
+    days = F.col("operating_days")
+    return side("top", days.desc()).unionByName(side("bottom", days.asc()))

@@ -31,7 +31,8 @@ def code_book(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     numbered = with_ordered_sums(counts, ["column_value"], {"place": F.lit(1)}, by=["column_name"])
-    return numbered.select("column_name", "column_value", (F.col("place") - 1).alias("code"), "rows")
+    code = (F.col("place") - 1).alias("code")
+    return numbered.select("column_name", "column_value", code, "rows")
 
 
 def book_sizes(book: DataFrame) -> dict[str, int]:
@@ -80,7 +81,8 @@ def mutual_information(
     keeps its most frequent ``classes`` and pools the rest; otherwise ids would always win.
     """
     known = rows.where(nan_to_null(target).isNotNull())
-    cells = _class_counts(known.withColumn("_bin", _frequency_bin(known, target, bins)), features, classes)
+    binned = known.withColumn("_bin", _frequency_bin(known, target, bins))
+    cells = _class_counts(binned, features, classes)
 
     def rows_with_same(*keys: str) -> Column:
         return F.sum("rows").over(Window.partitionBy("feature", *keys))
@@ -102,11 +104,12 @@ def mutual_information(
 def time_split(facts: DataFrame, split: TimeSplit) -> DataFrame:
     """The facts of the training and test months, marked in ``data_split``."""
     trains, tests = split.train.contains("fiscal_month"), split.test.contains("fiscal_month")
-    return facts.where(trains | tests).withColumn("data_split", F.when(trains, TRAIN).otherwise(TEST))
+    side = F.when(trains, TRAIN).otherwise(TEST)
+    return facts.where(trains | tests).withColumn("data_split", side)
 
 
 def ordered_holdout(rows: DataFrame, order_by: Sequence[str], fit_pct: int = 80) -> DataFrame:
-    """Number the rows in order as ``row_no``; the first ``fit_pct`` percent fit, the rest validate."""
+    """Number the rows as ``row_no``; the first ``fit_pct`` percent fit and the rest validate."""
     fits = F.col("row_no") * 100 <= F.col("_all_rows") * fit_pct
     return (
         with_row_number(rows, order_by, "row_no", total="_all_rows")
@@ -126,7 +129,7 @@ def random_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) ->
 
 
 def _class_counts(binned: DataFrame, features: Sequence[str], classes: int) -> DataFrame:
-    """Rows by feature, ``class`` and bin. The class is a value's rank, or null for the pooled rest."""
+    """Rows by feature, ``class`` and bin. The class is a value's rank, or null if pooled."""
     joint = (
         stack_columns(binned, features, keep=["_bin"])
         .groupBy(F.col("column_name").alias("feature"), "column_value", "_bin")

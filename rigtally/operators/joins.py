@@ -61,8 +61,8 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     A row's salt comes from its input partition, which is stable when a task is retried and also
-    separates identical rows. ``key_rows`` has the keys and then their number of rows; passing it
-    saves a pass over ``rows``. It only steers the work, so an estimate gives the same result.
+    separates identical rows. ``key_rows`` has each key once, followed by its number of rows;
+    passing it saves a pass over ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")

@@ -95,7 +95,9 @@ def wide_matrix(monthly: DataFrame, month: str, measure: str, geounits: Sequence
     return _matrix_rows(monthly, month, measure).select(month, *cells)
 
 
-def matrix_cells(monthly: DataFrame, month: str, measure: str, geounits: Sequence[str]) -> DataFrame:
+def matrix_cells(
+    monthly: DataFrame, month: str, measure: str, geounits: Sequence[str]
+) -> DataFrame:
     """The same matrix with one row per cell, empty cells included."""
     columns = F.posexplode(F.lit(list(geounits)).cast("array<string>")).alias("place", "geounit")
     return (

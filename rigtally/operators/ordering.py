@@ -99,7 +99,9 @@ def with_ordered_sums(
     )
 
 
-def rank_summary(rows: DataFrame, order_by: Sequence[ColumnLike], name: str = "rank_no") -> DataFrame:
+def rank_summary(
+    rows: DataFrame, order_by: Sequence[ColumnLike], name: str = "rank_no"
+) -> DataFrame:
     """Sort and number a summary whose size does not grow with the data, such as one per geounit."""
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
 

@@ -135,7 +135,9 @@ def posting_lag(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _entries(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
-    billed = tickets.select(F.lit(True), "ticket_id", "geounit", fiscal_month("end_ts"), "net_value")
+    billed = tickets.select(
+        F.lit(True), "ticket_id", "geounit", fiscal_month("end_ts"), "net_value"
+    )
     booked = ledger.select(
         F.lit(False), "ticket_number", "geounit", month_start("month_date"), "revenue"
     )

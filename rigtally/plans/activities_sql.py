@@ -22,7 +22,8 @@ counts AS (
 covered AS (
     SELECT activity_id, count(DISTINCT covered_day) AS days
     FROM (
-        SELECT activity_id, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) covered_day
+        SELECT activity_id,
+            unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS covered_day
         FROM intervals
     )
     GROUP BY activity_id

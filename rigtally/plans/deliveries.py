@@ -35,7 +35,7 @@ def export_validation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every delivered record that a load sets aside, with its reason, to send back to the source."""
+    """Every delivered record that a load sets aside and why, to send back to its source."""
     return all_rejected(load_deliveries(spark, input_dir), RAW_TABLES)
 
 

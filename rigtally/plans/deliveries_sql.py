@@ -7,12 +7,13 @@ _MISSING = "('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _AMOUNT = "-?[0-9]+([.][0-9]+)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = _DATE + "( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?"
 
 # Per kind of text: its pattern, and how it becomes a value.
 _FORMATS = {
     "double": (_AMOUNT, "try_cast({} AS DOUBLE)"),
     "date": (_DATE, "try_cast({} AS DATE)"),
-    "timestamp_ntz": (_DATE + "( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?", "try_cast({} AS TIMESTAMP)"),
+    "timestamp_ntz": (_TIME, "try_cast({} AS TIMESTAMP)"),
     "year_month": ("[0-9]{4}/[0-9]{1,2}", "try_strptime({}, '%Y/%m')::DATE"),
 }
 
@@ -27,7 +28,8 @@ split AS (
 ),
 headers AS (SELECT feed, file_name, fields AS names FROM split WHERE is_header),
 records AS (
-    SELECT feed, file_name, line_no, line, names, coalesce(len(fields) = len(names), false) AS sound,
+    SELECT feed, file_name, line_no, line, names,
+        coalesce(len(fields) = len(names), false) AS sound,
         [CASE WHEN field NOT IN {_MISSING} THEN field END FOR field IN fields] AS texts
     FROM split JOIN headers USING (feed, file_name)
     WHERE NOT is_header AND line <> ''
@@ -70,7 +72,8 @@ def _accepted(table: Table) -> str:
 
 
 _OUTCOMES = " UNION ALL ".join(
-    f"SELECT feed, file_name, line_no, line, outcome FROM ({_judged(table)})" for table in RAW_TABLES
+    f"SELECT feed, file_name, line_no, line, outcome FROM ({_judged(table)})"
+    for table in RAW_TABLES
 )
 
 TICKET_CSV_LOAD = _accepted(TICKETS)

@@ -72,8 +72,9 @@ def conservation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def zero_revenue_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The facts that earned nothing, with the days they used and how many they are."""
-    zero = materialize(audits.zero_revenue_facts(facts_of(spark, input_dir)).drop("tickets_revenue"))
-    return zero.withColumn("zero_groups", F.lit(zero.count()).cast("bigint"))
+    zero = materialize(audits.zero_revenue_facts(facts_of(spark, input_dir)))
+    zero_groups = F.lit(zero.count()).cast("bigint")
+    return zero.drop("tickets_revenue").withColumn("zero_groups", zero_groups)
 
 
 def period_total(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def geounit_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame
     """What drives each geounit's revenue model and cell-month model."""
     facts = regional.regional_facts(_stored_facts(spark, input_dir))
     fits = {target: partial(regional.fit_models, facts, target) for target in regional.SETTINGS}
-    tables = [regional.importance_table(spark, models) for models in run_together(spark, fits).values()]
+    fitted = run_together(spark, fits)
+    tables = [regional.importance_table(spark, models) for models in fitted.values()]
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -119,7 +120,8 @@ def saved_model_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
         location = fresh_folder(spark, "model")
         fitted.save(location)
         loaded = Forecaster.load(spark, location)
-    before = score(fitted, facts, tuning.TARGET).withColumnRenamed("predicted", "predicted_before_save")
+    scored = score(fitted, facts, tuning.TARGET)
+    before = scored.withColumnRenamed("predicted", "predicted_before_save")
     return score(loaded, before, tuning.TARGET).select(
         *FACT_KEYS, "actual", "predicted", "predicted_before_save"
     )

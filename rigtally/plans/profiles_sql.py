@@ -30,8 +30,9 @@ FROM tickets WHERE job_type IS NOT NULL GROUP BY job_type
 TICKET_DIMENSION_VALUES = """
 SELECT column_name, column_value, count(*) AS ticket_rows,
     count(*) OVER (PARTITION BY column_name) AS distinct_values
-FROM (SELECT * EXCLUDE (ticket_id, activity_id, start_ts, end_ts, net_value, received_on) FROM tickets)
-    UNPIVOT INCLUDE NULLS (column_value FOR column_name IN (COLUMNS(*)))
+FROM (
+    SELECT * EXCLUDE (ticket_id, activity_id, start_ts, end_ts, net_value, received_on) FROM tickets
+) UNPIVOT INCLUDE NULLS (column_value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name, column_value
 QUALIFY column_value IS NOT NULL
 """

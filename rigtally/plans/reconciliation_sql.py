@@ -17,7 +17,8 @@ billed AS (
     FROM tickets
 ),
 booked AS (
-    SELECT ticket_number AS ticket_id, regexp_extract(ticket_number, '^[^.]*([.][^.]*)?') base_ticket,
+    SELECT ticket_number AS ticket_id,
+        regexp_extract(ticket_number, '^[^.]*([.][^.]*)?') AS base_ticket,
         geounit, date_trunc('month', month_date)::DATE AS month_start, revenue AS value
     FROM ({SCOPED_LEDGER})
 )

@@ -21,20 +21,21 @@ def full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def activities_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Store the activities known at the year-end close, merge later arrivals and show the changes."""
+    """Store the activities known at the year-end close, then merge and mark later changes."""
     output_dir = fresh_folder(spark, "activities")
-    journal = load(spark, input_dir, JOURNAL, needed=JOURNAL.columns)
+    journal = load(spark, input_dir, JOURNAL)
     for label, arrived in _deliveries().items():
         incremental.merge_journal(journal.where(arrived), output_dir, label)
     return incremental.activity_changes(Dataset(spark, output_dir, ACTIVITIES), _BY_CLOSE)
 
 
 def ticket_facts_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Store the facts known at the year-end close, merge later arrivals and show the restatement."""
+    """Store the facts known at the year-end close, then show how later arrivals restate them."""
     output_dir = fresh_folder(spark, "facts")
     tickets, journal = load(spark, input_dir, TICKETS), load(spark, input_dir, JOURNAL)
     for label, arrived in _deliveries().items():
-        incremental.merge_arrivals(tickets.where(arrived), journal.where(arrived), output_dir, label)
+        delivery = tickets.where(arrived), journal.where(arrived)
+        incremental.merge_arrivals(*delivery, output_dir, label)
     previous = {"previous_revenue": "tickets_revenue", "previous_days": "operating_days"}
     return incremental.with_previous(Dataset(spark, output_dir, FACTS), _BY_CLOSE, previous)
 

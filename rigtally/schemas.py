@@ -163,13 +163,13 @@ FACT_DIMENSIONS = (
     "well_environment",
 )
 FACT_KEYS = ("fiscal_month", *FACT_DIMENSIONS)
+FACT_KEY_FIELDS = (Field("fiscal_month", "date"), *typed("string", *FACT_DIMENSIONS))
 FACT_MEASURES = ("well_count", "tickets_revenue", "operating_days", "operating_cell_month")
 
 FACTS = Table(
     "ticket_facts",
     (
-        Field("fiscal_month", "date"),
-        *typed("string", *FACT_DIMENSIONS),
+        *FACT_KEY_FIELDS,
         Field("well_count", "bigint"),
         *typed("double", "tickets_revenue", "operating_days", "operating_cell_month"),
     ),

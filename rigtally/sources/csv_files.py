@@ -78,7 +78,11 @@ def read_source_csv(
     Spark detects it.
     """
     text = spark.read.options(**_DIALECT).csv(
-        location, multiLine=table.line_breaks, lineSep=line_end, enforceSchema=False, mode="FAILFAST"
+        location,
+        multiLine=table.line_breaks,
+        lineSep=line_end,
+        enforceSchema=False,
+        mode="FAILFAST",
     )
     declared = {field.header: field for field in table.delivered_fields}
     columns = [

@@ -70,6 +70,20 @@ class CommitLog:
             raise FileNotFoundError(f"Nothing is stored at {self.location}")
         return commits[-1]
 
+    def columns(self) -> list[str]:
+        """The column names in the files of the last finished write."""
+        commit = self.latest()
+        return self.spark.read.load(commit.folder, commit.file_format, header=True).columns
+
+    def folder_states(self) -> dict[str, str]:
+        """Every data folder, and whether it is ``current``, ``superseded`` or ``unfinished``."""
+        commits = self.commits()
+        names = filter(_MARKER.fullmatch, filesystem.list_names(self.spark, self.location))
+        finished = {commit.folder: "superseded" for commit in commits}
+        finished |= {commit.folder: "current" for commit in _live(commits)}
+        folders = [f"{self.location}/{name}" for name in names]
+        return {folder: finished.get(folder, "unfinished") for folder in folders}
+
     @contextmanager
     def writing(self, file_format: str, mode: str = REPLACE, label: str = "run") -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without an error."""

@@ -61,7 +61,9 @@ def load(
 
 def read_undeclared(spark: SparkSession, location: str) -> DataFrame:
     """Read any Parquet or CSV table as it is."""
-    return read_undeclared_csv(spark, location) if _is_csv(location) else spark.read.parquet(location)
+    if _is_csv(location):
+        return read_undeclared_csv(spark, location)
+    return spark.read.parquet(location)
 
 
 def _is_csv(location: str) -> bool:

@@ -28,7 +28,7 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, input_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in ``<input_dir>/<table>.parquet``, with the declared schema."""
+    """The files that arrive in ``<input_dir>/<table>.parquet``, with the declared schema."""
     location = f"{input_dir}/{table.name}.parquet"
     if filesystem.is_file(spark, location):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.

@@ -24,8 +24,8 @@ _ARROW_TYPES = {
 # Text that careless code confuses: case, white space, missing-value tokens, both Unicode forms of
 # an accent, CSV syntax, and two characters that UTF-16 and code points order differently.
 TRICKY_TEXT = [
-    *("a", "A", " a", "a ", "", "Unknown", "N/A", "null", "007", "#x", "é", "é"),
-    *('say "x"', '"', "x,y", "back\\slash\\", "two\nlines", "crlf\r\nend", "～", "\U0001f6e2"),
+    *("a", "A", " a", "a ", "", "Unknown", "N/A", "null", "007", "#x", "\u00e9", "e\u0301"),
+    *('say "x"', '"', "x,y", "back\\slash\\", "two\nlines", "crlf\r\nend", "\uff5e", "\U0001f6e2"),
     None,
 ]
 GEOUNITS = ["APG", "APG", "APG", "QTG", "QTG", "ECP", "NAO", "apg", "APG ", "A.`B", "ALL", "", None]
@@ -73,7 +73,7 @@ def awkward_journal(chance, count):
     for line_no in chance.sample(range(-50, 5 * count), count):
         # The days around 12 March 2023 include an hour that Los Angeles skipped.
         first_day = chance.choice([datetime(2023, 3, 9)] * 4 + [datetime(2023, 12, 28)])
-        start = first_day + timedelta(days=chance.randrange(7), hours=chance.choice([0, 2.5, 8, 23]))
+        start = first_day + timedelta(chance.randrange(7), hours=chance.choice([0, 2.5, 8, 23]))
         length = timedelta(hours=chance.choice([0, 0.25, 1, 3, 20, 24, 70, 400, -1, -30, 1e-9]))
         row = {
             "activity_id": _activity(chance),
@@ -96,7 +96,7 @@ def _tickets(chance, count):
     rows = []
     for _ in range(count):
         end = datetime.combine(_day(chance), datetime.min.time())
-        end += chance.choice([timedelta(0), timedelta(hours=2.5), timedelta(days=1, microseconds=-1)])
+        end += chance.choice([timedelta(0), timedelta(hours=2.5), timedelta(1, microseconds=-1)])
         row = chance.choice(sites[:3] * 5 + sites) | {
             "ticket_id": _ticket_id(chance, range(150)),
             "activity_id": chance.choice([_activity(chance)] * 5 + ["NO-JOURNAL"]),
@@ -183,7 +183,7 @@ def _csv_text(chance, value):
         return chance.choice(["", "NA", "NULL", "#N/A", "None"])
     if isinstance(value, datetime):
         return f"{value:%Y-%m-%d %H:%M:%S}".removesuffix(chance.choice([" 00:00:00", ""]))
-    return str(value).replace("\r", "").replace("\n", " ")
+    return str(value).replace("\r", "").replace("\n", "\u2028")
 
 
 def _csv_line(fields, quote_all=False):
@@ -217,7 +217,7 @@ def _amount(chance):
 
 
 def _received(chance):
-    return chance.choice([date(2023, 6, 1), date(2023, 12, 31), date(2023, 12, 31), date(2024, 1, 1)])
+    return chance.choice([date(2023, 6, 1), *[date(2023, 12, 31)] * 2, date(2024, 1, 1)])
 
 
 def _or_null(chance, value):

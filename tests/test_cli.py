@@ -26,7 +26,8 @@ def test_every_required_parameter_has_an_argument(command):
 
 
 def test_query_stores_its_result(spark, awkward, output_dir):
-    cli.main(["query", "capacity_monthly", "--input", awkward, "--output", output_dir, "--format", "parquet"])
+    folders = ["--input", awkward, "--output", output_dir]
+    cli.main(["query", "capacity_monthly", *folders, "--format", "parquet"])
     folder = CommitLog(spark, f"{output_dir}/capacity_monthly").latest().folder
     assert_matches_sql(spark.read.parquet(folder), awkward, CAPACITY_MONTHLY)
 

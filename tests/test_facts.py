@@ -14,7 +14,8 @@ from tests.samples import NAN, at, frame
 @pytest.fixture
 def activities(spark):
     days = {"A1": 1, "A2": 4, "A3": 3, "unbilled": 9}
-    return frame(spark, ACTIVITIES, [{"activity_id": a, "operating_days": d} for a, d in days.items()])
+    rows = [{"activity_id": name, "operating_days": count} for name, count in days.items()]
+    return frame(spark, ACTIVITIES, rows)
 
 
 @pytest.fixture
@@ -33,8 +34,9 @@ def tickets(spark):
 
 
 def test_fact_table(tickets, activities):
+    table = facts.ticket_facts(tickets, activities)
     assert_same_rows(
-        facts.ticket_facts(tickets, activities).select("fiscal_month", "geounit", *FACT_MEASURES).collect(),
+        table.select("fiscal_month", "geounit", *FACT_MEASURES).collect(),
         [
             (date(2023, 1, 1), "APG", 1, 125, 3, 3 / 31),
             (date(2023, 2, 1), "APG", 1, 200, 2, 2 / 28),
@@ -45,9 +47,10 @@ def test_fact_table(tickets, activities):
 
 
 def test_keeping_the_time_separates_tickets_of_one_month(tickets, activities):
-    january = facts.ticket_facts(tickets, activities, keep_time=True).where("operating_days in (1, 2)")
+    finer = facts.ticket_facts(tickets, activities, keep_time=True)
+    of_2023 = finer.where("year(fiscal_month) = 2023")
     assert_same_rows(
-        january.select("fiscal_month", "tickets_revenue", "operating_cell_month").collect(),
+        of_2023.select("fiscal_month", "tickets_revenue", "operating_cell_month").collect(),
         [
             (at("2023-01-01 00:00"), 100, 2 / 31),
             (at("2023-01-01 08:30"), 25, 1 / 31),
@@ -62,7 +65,8 @@ def test_only_undated_revenue_is_lost(tickets, activities):
 
 
 def test_every_operating_day_is_accounted_for(tickets, activities):
-    assert tuple(audits.day_allocation(tickets, activities).first()) == ("Unknown", 4, 17, 6.5, 1.5, 9)
+    audit = audits.day_allocation(tickets, activities)
+    assert tuple(audit.first()) == ("Unknown", 4, 17, 6.5, 1.5, 9)
 
 
 def test_cleaning_skips_absent_columns_and_is_idempotent(tickets):

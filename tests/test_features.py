@@ -14,7 +14,7 @@ from tests.comparison import assert_matches_sql
 
 
 def test_codes_follow_code_point_order(spark):
-    values = ["b", "Unknown", "A", "a", "b", "\U0001f6e2", "～"]
+    values = ["b", "Unknown", "A", "a", "b", "\U0001f6e2", "\uff5e"]
     rows = spark.createDataFrame(enumerate(values), "place int, x string")
     encoded = features.label_encode(rows, features.code_book(rows, ["x"]), ["x"])
     assert [row.x for row in encoded.orderBy("place").collect()] == [3, 1, 0, 2, 3, 5, 4]
@@ -38,7 +38,8 @@ def test_ordered_holdout_rounds_down(spark, rows, fitted):
 
 
 def test_random_split_changes_no_line(spark, awkward):
-    assert_matches_sql(ledger_random_split(spark, awkward).drop("data_split"), awkward, SCOPED_LEDGER)
+    lines = ledger_random_split(spark, awkward).drop("data_split")
+    assert_matches_sql(lines, awkward, SCOPED_LEDGER)
 
 
 def test_random_split_holds_its_share_in_every_geounit_and_month(spark, ordinary):
@@ -55,5 +56,6 @@ def test_random_split_depends_on_the_seed_and_not_on_the_layout(spark, awkward):
         return Counter(map(repr, features.random_split(lines, seed=seed).collect()))
 
     lines = scoped_ledger_of(spark, awkward)
-    assert split(lines, 42) == split(lines.repartition(7).sortWithinPartitions(F.desc("geounit")), 42)
+    reordered = lines.repartition(7).sortWithinPartitions(F.desc("geounit"))
+    assert split(lines, 42) == split(reordered, 42)
     assert split(lines, 42) != split(lines, 43)

@@ -42,7 +42,7 @@ def predictions(model, facts):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Revenue is 1,000 per well plus a rig effect. The account is noise, and one rig is new in 2024."""
+    """Revenue is 1,000 per well plus a rig effect. Accounts are noise; one rig is new in 2024."""
     chance = random.Random(0)
     rows = []
     for number in range(2400):
@@ -141,7 +141,7 @@ def test_a_constant_target_gives_a_constant_model(train, held_out, rows):
     assert all(row.predicted == pytest.approx(0.1) for row in predictions(model, held_out))
 
 
-def test_saved_model_scores_alike_even_without_broadcasts(spark, model, planted, tmp_path, as_if_large):
+def test_saved_model_scores_alike_without_broadcasts(spark, model, planted, tmp_path, as_if_large):
     model.save(str(tmp_path))
     loaded = Forecaster.load(spark, str(tmp_path))
     assert (loaded.settings, loaded.rounds) == (model.settings, model.rounds)
@@ -150,14 +150,16 @@ def test_saved_model_scores_alike_even_without_broadcasts(spark, model, planted,
 
 
 def test_training_rows_are_encoded_without_their_own_fold(spark):
-    rows = spark.createDataFrame([("a", 0, 10.0), ("a", 1, 40.0), ("b", 0, 10.0)], "x string, f int, y double")
+    values = [("a", 0, 10.0), ("a", 1, 40.0), ("b", 0, 10.0)]
+    rows = spark.createDataFrame(values, "x string, f int, y double")
     encoder = TargetEncoder.fit(rows, ["x"], "y", 20.0, F.col("f"))
 
     def smoothed(*targets):
         return (sum(targets) + 20 * PRIOR_WEIGHT) / (len(targets) + PRIOR_WEIGHT)
 
     out_of_fold = encoder.transform(rows, F.col("f")).select("x", "f", encoded_name("x"))
-    assert_same_rows(out_of_fold.collect(), [("a", 0, smoothed(40)), ("a", 1, smoothed(10)), ("b", 0, 20)])
+    expected = [("a", 0, smoothed(40)), ("a", 1, smoothed(10)), ("b", 0, 20)]
+    assert_same_rows(out_of_fold.collect(), expected)
     later = encoder.transform(spark.createDataFrame([("a",), ("unseen",)], "x string"))
     assert_same_rows(later.collect(), [("a", smoothed(10, 40)), ("unseen", 20)])
 
@@ -191,7 +193,8 @@ def test_tuned_model_is_saved_reported_and_scored(spark, facts_dir):
     tested = [row for row in scored if row.fiscal_month.year == 2024]
     assert (summary.train_rows, summary.test_rows) == (len(scored) - len(tested), len(tested))
     assert summary.test_rmse == pytest.approx(rmse(tested))
-    assert summary.test_r2 == pytest.approx(1 - rmse(tested) ** 2 / np.var([r.actual for r in tested]))
+    variance = np.var([row.actual for row in tested])
+    assert summary.test_r2 == pytest.approx(1 - rmse(tested) ** 2 / variance)
     assert summary.test_rmse < summary.baseline_rmse
 
     periods = {row.period_label: row for row in result.reports["periods"]}

@@ -52,13 +52,22 @@ def test_fiscal_timestamp_keeps_the_time_of_day(spark):
 
 def test_elapsed_time_ignores_daylight_saving(spark):
     start = F.expr("TIMESTAMP_NTZ '2023-03-11 02:30:00'")
-    cases = {at("2023-03-12 02:30"): 1.0, at("2023-03-13 14:30"): 2.5, at("2023-03-10 20:30"): -0.25}
+    cases = {
+        at("2023-03-12 02:30"): 1.0,
+        at("2023-03-13 14:30"): 2.5,
+        at("2023-03-10 20:30"): -0.25,
+    }
     check(spark, calendar.elapsed_days(start, "x"), "timestamp_ntz", cases)
 
 
 def test_period_labels_and_lengths(spark):
-    parts = F.struct(calendar.month_label("x"), calendar.quarter_label("x"), calendar.days_in_month("x"))
-    cases = {date(2024, 2, 1): ("2024-02", "2024Q1", 29), date(2100, 2, 9): ("2100-02", "2100Q1", 28)}
+    parts = F.struct(
+        calendar.month_label("x"), calendar.quarter_label("x"), calendar.days_in_month("x")
+    )
+    cases = {
+        date(2024, 2, 1): ("2024-02", "2024Q1", 29),
+        date(2100, 2, 9): ("2100-02", "2100Q1", 28),
+    }
     check(spark, parts, "date", cases)
 
 
@@ -95,7 +104,11 @@ def test_percent_difference_from_zero_is_null(spark):
 @pytest.mark.parametrize(
     "parse, readable, unreadable",
     [
-        (text.parse_amount, {"-0.50": -0.5, "007": 7.0}, ["1,234.50", "1e3", ".5", "5.", "+1", "٣"]),
+        (
+            text.parse_amount,
+            {"-0.50": -0.5, "007": 7.0},
+            ["1,234.50", "1e3", ".5", "5.", "+1", "\N{ARABIC-INDIC DIGIT THREE}"],
+        ),
         (text.parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2023-2-3", "2023-02"]),
         (
             text.parse_timestamp,

@@ -8,7 +8,7 @@ from rigtally.plans import deliveries_sql, inputs_sql, updates_sql
 from rigtally.schemas import ACTIVITIES, EXPORT_LINES, FACTS, JOURNAL, LEDGER, TICKETS
 from rigtally.sources import datasets
 from rigtally.sources.datasets import Dataset
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruption import stopped_before_commit
 from tests.samples import at, awkward_tables, frame, write_folder
 
@@ -29,13 +29,14 @@ def test_stopped_and_repeated_deliveries_equal_a_full_run(spark, awkward, output
             deliver(spark, output_dir, *part)
         deliver(spark, output_dir, *part)
         deliver(spark, output_dir, *parts[0])
-    assert_matches_sql(Dataset(spark, output_dir, ACTIVITIES).read(), awkward, inputs_sql.ACTIVITIES)
-    assert_matches_sql(Dataset(spark, output_dir, FACTS).read(), awkward, inputs_sql.FACTS)
+    for table, sql in {ACTIVITIES: inputs_sql.ACTIVITIES, FACTS: inputs_sql.FACTS}.items():
+        assert_matches_sql(Dataset(spark, output_dir, table).read(), awkward, sql)
 
 
 def test_a_delivery_rewrites_only_what_it_affects(spark, output_dir):
     def interval(line_no, activity, start, end):
-        return {"line_no": line_no, "activity_id": activity, "start_ts": at(start), "end_ts": at(end)}
+        times = {"start_ts": at(start), "end_ts": at(end)}
+        return {"line_no": line_no, "activity_id": activity, **times}
 
     def ticket(activity, end):
         return {"activity_id": activity, "rig_name": activity, "end_ts": at(end), "net_value": 1.0}
@@ -80,6 +81,6 @@ def test_each_ledger_file_is_merged_once(spark, tmp_path, output_dir):
 
     expected = f"SELECT * EXCLUDE (previous_revenue) FROM ({updates_sql.LEDGER_EXPORT_MERGE})"
     assert_matches_sql(totals, folder, expected)
-    bad = f"SELECT sum(records - accepted) FROM ({deliveries_sql.EXPORT_VALIDATION}) WHERE feed = 'ledger'"
+    bad = f"SELECT * EXCLUDE (feed) FROM ({deliveries_sql.REJECTED_RECORDS}) WHERE feed = 'ledger'"
     records = Dataset(spark, output_dir, incremental.MERGED_RECORDS).read()
-    assert [(rejected(records).count(),)] == run_sql(folder, bad)[1]
+    assert_matches_sql(rejected(records), folder, bad)

@@ -43,10 +43,9 @@ def days_of(chain):
 
 
 def walked_activities(rows):
-    return [
-        (c[0][0]["geounit"], activity, sum(map(days_of, c)), c[0][0]["start_ts"], c[-1][-1]["end_ts"])
-        for activity, c in walk_chains(rows).items()
-    ]
+    for activity, chains in walk_chains(rows).items():
+        first, last, days = chains[0][0], chains[-1][-1], sum(map(days_of, chains))
+        yield first["geounit"], activity, days, first["start_ts"], last["end_ts"]
 
 
 def test_worked_cases(spark):
@@ -99,8 +98,8 @@ def test_merged_day_summaries_equal_a_walk(spark, seed):
 
 def test_a_chain_may_run_through_many_slices(spark, as_if_large):
     rows = awkward_journal(random.Random(9), 300)
-    copy = {"activity_id": "CATCH-ALL", "start_ts": at("2023-03-10 08:00"), "end_ts": at("2023-03-10 09:00")}
-    rows += [{**copy, "line_no": 10_000 + number} for number in range(900)]
+    times = {"start_ts": at("2023-03-10 08:00"), "end_ts": at("2023-03-10 09:00")}
+    rows += [{"activity_id": "CATCH-ALL", "line_no": 10_000 + n, **times} for n in range(900)]
     expected = [
         (activity, no, c[0]["start_ts"].date(), c[-1]["end_ts"].date(), len(c), days_of(c))
         for activity, chains in walk_chains(rows).items()

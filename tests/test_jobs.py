@@ -28,8 +28,9 @@ from tests.samples import awkward_tables, write_folder
 
 def csv_rows(spark, output_dir, name):
     """The current content of a stored dataset, as another program would read it."""
+    folder = CommitLog(spark, f"{output_dir}/{name}").latest().folder
     rows = []
-    for file in sorted(Path(CommitLog(spark, f"{output_dir}/{name}").latest().folder).glob("*.csv")):
+    for file in sorted(Path(folder).glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text)
     return rows
@@ -37,8 +38,8 @@ def csv_rows(spark, output_dir, name):
 
 def writes(spark, output_dir):
     """The number of finished writes of each dataset."""
-    counts = {path.name: len(CommitLog(spark, str(path)).commits()) for path in Path(output_dir).iterdir()}
-    return {name: count for name, count in counts.items() if count}
+    logs = {path.name: CommitLog(spark, str(path)) for path in Path(output_dir).iterdir()}
+    return {name: len(log.commits()) for name, log in logs.items() if log.commits()}
 
 
 def test_activities_and_facts_are_stored_as_csv_and_reported(spark, awkward, output_dir, caplog):
@@ -79,7 +80,8 @@ def test_unmatched_lists_are_one_column_files(spark, awkward, output_dir):
 
 def test_wide_matrix_has_a_column_for_every_spelling(spark, awkward, output_dir):
     reports.build_revenue_matrix(spark, awkward, output_dir)
-    wide = {row.pop("month_end"): row for row in csv_rows(spark, output_dir, reports.REVENUE_MATRIX)}
+    stored = csv_rows(spark, output_dir, reports.REVENUE_MATRIX)
+    wide = {row.pop("month_end"): row for row in stored}
     for month, geounit, _, revenue in run_sql(awkward, revenue_sql.LEDGER_REVENUE_MATRIX)[1]:
         cell = wide[str(month)].pop("apg (2)" if geounit == "apg" else geounit)
         assert (float(cell) if cell else None) == revenue
@@ -88,8 +90,8 @@ def test_wide_matrix_has_a_column_for_every_spelling(spark, awkward, output_dir)
 
 def test_ledger_features_keep_their_names(spark, ordinary, output_dir):
     result = ledger_features.build_ledger_features(spark, ordinary, output_dir)
-    best = f"SELECT feature FROM ({ledger_sql.LEDGER_FEATURE_SCORES}) WHERE selected ORDER BY rank_no"
-    expected = [name for (name,) in run_sql(ordinary, best)[1]]
+    best = f"FROM ({ledger_sql.LEDGER_FEATURE_SCORES}) WHERE selected ORDER BY rank_no"
+    expected = [row[0] for row in run_sql(ordinary, best)[1]]
     assert list(csv_rows(spark, output_dir, "ledger_features")[0]) == [*expected, "revenue"]
     assert [row.feature for row in result.reports["selected"]] == expected
 
@@ -118,7 +120,8 @@ def test_rejects_are_kept_once_with_their_reason(spark, tmp_path, output_dir):
     # Made-up files, damaged on purpose.
     feed = tmp_path / "exports" / "capacity"
     feed.mkdir(parents=True)
-    (feed / "a.csv").write_text('CellMonth,YearMonth\n0.5,2023/4\n\n1,FY24\n"1,2023/4\n1,2023/4,x\n')
+    lines = ["CellMonth,YearMonth", "0.5,2023/4", "", "1,FY24", '"1,2023/4', "1,2023/4,x"]
+    (feed / "a.csv").write_text("\n".join(lines))
     (feed / "b.csv").write_text("YearMonth\n2023/4\n")
     for _ in range(2):
         loaded = deliveries.load_feed(spark, str(tmp_path), output_dir, CAPACITY)
@@ -135,7 +138,7 @@ def test_exports_to_facts_resumes_after_a_stop(spark, tmp_path, output_dir):
     folder = write_folder(tmp_path / "in", {EXPORT_LINES: awkward_tables()[EXPORT_LINES]})
     with stopped_before_commit(FACTS.name):
         deliveries.exports_to_facts(spark, folder, output_dir)
-    finished = {table.name: 1 for table in (record_table(JOURNAL), record_table(TICKETS), ACTIVITIES)}
+    finished = {record_table(JOURNAL).name: 1, record_table(TICKETS).name: 1, ACTIVITIES.name: 1}
     assert writes(spark, output_dir) == finished
     for _ in range(2):
         facts = deliveries.exports_to_facts(spark, folder, output_dir).table

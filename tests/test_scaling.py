@@ -26,7 +26,8 @@ def skewed(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return spark.createDataFrame([("hot", 1), ("4", 2), ("unused", 3), (None, 4)], "key string, n int")
+    entries = [("hot", 1), ("4", 2), ("unused", 3), (None, 4)]
+    return spark.createDataFrame(entries, "key string, n int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -78,7 +79,9 @@ def test_ordered_sums_run_through_all_slices(spark, as_if_large):
     ]
     shuffled = [row[:3] for row in chance.sample(expected, len(expected))]
     rows = spark.createDataFrame(shuffled, "grp string, place int, weight int")
-    summed = ordering.with_ordered_sums(rows, ["place"], {"so_far": "weight"}, {"all": "weight"}, ["grp"])
+    summed = ordering.with_ordered_sums(
+        rows, ["place"], running={"so_far": "weight"}, totals={"all": "weight"}, by=["grp"]
+    )
     assert_same_rows(summed.collect(), expected)
 
 

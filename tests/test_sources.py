@@ -23,7 +23,7 @@ from tests.samples import TRICKY_TEXT, at, frame, write_folder
 STOCK = Table("stock", (Field("item"), Field("count", "bigint")), key=("item",))
 
 any_text = st.one_of(
-    st.sampled_from(TRICKY_TEXT), st.text(), st.text('",\\\r\n \t#\0﻿ ', max_size=6)
+    st.sampled_from(TRICKY_TEXT), st.text(), st.text('",\\\r\n \t#\0\ufeff ', max_size=6)
 )
 any_tickets = st.lists(
     st.fixed_dictionaries(
@@ -68,7 +68,10 @@ def test_stored_csv_changes_no_value(spark, tmp_path_factory, rows):
 def test_export_loses_only_missing_value_tokens(spark, tmp_path_factory, rows):
     folder = write_folder(tmp_path_factory.mktemp("export"), {TICKETS: rows})
     read_back = export_table(spark, folder, folder, TICKETS).table.select(*rows[0])
-    expected = [[None if v in MISSING_TOKENS else v for v in row.values()] for row in rows]
+    expected = [
+        [None if row[name] in MISSING_TOKENS else row[name] for name in read_back.columns]
+        for row in rows
+    ]
     assert_same_rows(read_back.collect(), expected, tolerance=0)
 
 
@@ -144,6 +147,9 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert content(dataset) == [("a", 1)]
     dataset.replace(stock(spark, b=2))
     assert content(dataset) == [("b", 2)]
+    states = dataset.log.folder_states()
+    assert (states[folder], states[dataset.log.latest().folder]) == ("unfinished", "current")
+    assert sorted(states.values()) == ["current", "superseded", "unfinished"]
 
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch):

@@ -26,7 +26,9 @@ def folder(request):
 @pytest.fixture
 def lumpy():
     chance = random.Random(3)
-    return [chance.choice([2.5, chance.lognormvariate(0, 1), -chance.random()]) for _ in range(1002)]
+    return [
+        chance.choice([2.5, chance.lognormvariate(0, 1), -chance.random()]) for _ in range(1002)
+    ]
 
 
 def test_describe_equals_numpy(spark, as_if_large, lumpy):
@@ -61,7 +63,7 @@ def test_frequency_counts_nulls_in_the_whole(spark):
 def test_histogram_equals_numpy(spark, lumpy):
     bins = max(len(np.histogram_bin_edges(lumpy, rule)) - 1 for rule in ("fd", "sturges"))
     counts, edges = np.histogram(lumpy, bins)
-    expected = [("x", i + 1, bins, edges[i], edges[i + 1], int(n)) for i, n in enumerate(counts) if n]
+    expected = [("x", i + 1, bins, *edges[i : i + 2], int(n)) for i, n in enumerate(counts) if n]
     assert_same_rows(distributions.histogram(numbers(spark, lumpy), ["x"]).collect(), expected)
 
 
@@ -85,7 +87,8 @@ def test_density_equals_the_full_kernel_sum(spark, lumpy):
     kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
     full = kernels.mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
     found = distributions.density(numbers(spark, values), ["x"]).orderBy("point_no").collect()
-    assert [row.density for row in found] == pytest.approx(np.where(full < 1e-12, 0, full), abs=0, rel=1e-9)
+    expected = np.where(full < 1e-12, 0, full)
+    assert [row.density for row in found] == pytest.approx(expected, abs=0, rel=1e-9)
 
 
 def test_a_constant_has_no_density(spark):
@@ -164,7 +167,7 @@ def test_frequent_keys_are_found(spark, folder):
 
 
 def test_frequent_values_survive_a_flood_of_rare_ones(spark):
-    value = F.expr("CASE WHEN id % 99 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END")
+    value = F.expr("if(id % 99 = 0, 'often', if(id % 250 = 1, 'seldom', string(id)))")
     (row,) = sketches.frequent_values(spark.range(400_000), {"x": value}).collect()
     assert row.column_value == "often"
     assert row.estimated_rows == pytest.approx(400_000 / 99, abs=0.0025 * 400_000)

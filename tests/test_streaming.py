@@ -24,14 +24,15 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("start", STREAMS)
-def test_stream_survives_stops_on_both_sides_of_a_commit(spark, awkward, tmp_path, output_dir, start):
+def test_stream_survives_stops_around_a_commit(spark, awkward, tmp_path, output_dir, start):
     table, sql = STREAMS[start]
     tables, folder = awkward_tables(), str(tmp_path / "in")
     if table is FACTS:
         Dataset(spark, output_dir, ACTIVITIES).replace(activities_of(spark, awkward))
 
     def arrive(part, *sources):
-        write_folder(folder, {source: tables[source][part::3] for source in sources}, f"part-{part}")
+        thirds = {source: tables[source][part::3] for source in sources}
+        write_folder(folder, thirds, f"part-{part}")
 
     def catch_up():
         start(spark, folder, output_dir, FILE_BY_FILE).awaitTermination()
