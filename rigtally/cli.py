@@ -18,7 +18,7 @@ from rigtally.jobs import (
     refresh,
     reports,
 )
-from rigtally.jobs.results import JobResult, logger
+from rigtally.jobs.results import JobResult
 from rigtally.plans.catalog import QUERIES
 from rigtally.schemas import RAW_TABLES, Table
 from rigtally.session import build_session
@@ -122,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO)
+    logging.getLogger("rigtally").setLevel(logging.INFO)
     rows = arguments.pop("rows")
     try:
         result = COMMANDS[command](build_session(), **arguments)

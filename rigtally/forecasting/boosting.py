@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rigtally.presets import SEED
 
-# A leg runs this far beyond the round at which the fit would stop if nothing improved.
-_LEG_MARGIN = 20
+# Legs have a fixed length, so that the validation rows have no say in how any tree is grown.
+LEG_ROUNDS = 40
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,13 @@ def fit_boosted(
         rounds = min(settings.max_rounds, settings.patience or settings.max_rounds)
         return BoostedTrees(_regressor(settings, rounds, done=0).fit(train))
 
-    model, errors = None, []
-    while True:
+    model = None
+    for done in range(0, settings.max_rounds, LEG_ROUNDS):
+        model = _add_leg(model, train, settings, min(LEG_ROUNDS, settings.max_rounds - done))
+        errors = _rmse_by_round(model, validation)
         best, last = stopping_point(errors, settings.patience)
-        if len(errors) > last or len(errors) == settings.max_rounds:
+        if last < len(errors):
             break
-        rounds = min(last + 1 + _LEG_MARGIN, settings.max_rounds) - len(errors)
-        model = _add_leg(model, train, settings, rounds)
-        errors = _rmse_by_round(model, validation)
     kept = _assemble(train.sparkSession, [model], model.treeWeights[: best + 1])
     return BoostedTrees(kept, _rmse_by_round(model, train)[: last + 1], errors[: last + 1])
 

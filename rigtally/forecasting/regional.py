@@ -12,6 +12,7 @@ from rigtally.forecasting.model import Forecaster, fit_forecaster, score
 from rigtally.operators.features import TEST, TRAIN, time_split
 from rigtally.presets import FOCUS_GEOUNITS, GEOUNIT_SPLIT, TimeSplit
 from rigtally.session import run_together
+from rigtally.sources.literals import literal_table
 
 FEATURES = ("country", "billing_account", "rig_name", "well_type", "well_count")
 
@@ -82,7 +83,8 @@ def importance_table(spark: SparkSession, models: RegionalModels) -> DataFrame:
         if model
         for rank_no, (feature, importance) in enumerate(model.importances().items(), start=1)
     ]
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         rows,
         "target string, geounit string, feature string, train_rows bigint, importance double, "
         "rank_no int",
@@ -99,8 +101,10 @@ def learning_curves(models: RegionalModels, split_facts: DataFrame, target: str)
             zip(model.trees.train_rmse, model.trees.validation_rmse)
         )
     ]
-    curves = split_facts.sparkSession.createDataFrame(
-        rounds, "geounit string, round_no int, train_rmse double, test_rmse double, is_best boolean"
+    curves = literal_table(
+        split_facts.sparkSession,
+        rounds,
+        "geounit string, round_no int, train_rmse double, test_rmse double, is_best boolean",
     )
     return curves.join(baseline_metrics(split_facts, [target]), "geounit").select(
         "geounit",

@@ -20,6 +20,7 @@ from rigtally.operators.features import FIT, TEST, TRAIN, VALIDATE, ordered_hold
 from rigtally.presets import GLOBAL_SPLIT, SEED, WALK_FORWARD_QUARTERS, DateRange
 from rigtally.schemas import FACT_DIMENSIONS, FACT_KEYS
 from rigtally.session import run_together
+from rigtally.sources.literals import literal_table
 
 TARGET = "tickets_revenue"
 FEATURES = (*FACT_DIMENSIONS, "well_count", "operating_days", "operating_cell_month")
@@ -177,8 +178,8 @@ def selection_table(spark: SparkSession, selection: Selection) -> DataFrame:
         (feature, selection.train_rows, importance, feature in selection.features)
         for feature, importance in selection.importances.items()
     ]
-    return spark.createDataFrame(
-        rows, "feature string, train_rows bigint, importance double, selected boolean"
+    return literal_table(
+        spark, rows, "feature string, train_rows bigint, importance double, selected boolean"
     )
 
 
@@ -186,21 +187,29 @@ def importance_table(spark: SparkSession, model: Forecaster | None) -> DataFrame
     """The model's features ranked by importance; no rows without a model."""
     ranked = model.importances().items() if model else ()
     rows = [(feature, share, rank_no) for rank_no, (feature, share) in enumerate(ranked, start=1)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank_no int")
+    return literal_table(spark, rows, "feature string, importance double, rank_no int")
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per trial, numbered from 1."""
     rows = [
-        {
-            **vars(trial),
-            **vars(trial.settings),
-            "trial_no": trial_no,
-            "is_best": trial is best_trial(trials),
-        }
+        (
+            trial_no,
+            trial.fit_rows,
+            trial.validate_rows,
+            trial.settings.max_rounds,
+            trial.settings.learning_rate,
+            trial.settings.tree_depth,
+            trial.settings.subsample,
+            trial.rounds,
+            trial.rmse,
+            trial.baseline_rmse,
+            trial is best_trial(trials),
+        )
         for trial_no, trial in enumerate(trials, start=1)
     ]
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         rows,
         "trial_no int, fit_rows bigint, validate_rows bigint, max_rounds int, "
         "learning_rate double, tree_depth int, subsample double, rounds int, rmse double, "

@@ -1,11 +1,12 @@
 """The core jobs: journal to activities, tickets to facts, and facts to the monthly panel."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.jobs.results import JobResult, finish, logger
+from rigtally.jobs.results import JobResult, finish
 from rigtally.operators import audits
 from rigtally.operators.cleaning import clean_tickets, scope_ledger
 from rigtally.operators.facts import ticket_facts
@@ -29,6 +30,8 @@ from rigtally.schemas import (
 from rigtally.sources.datasets import CSV, Dataset
 from rigtally.sources.tables import load
 
+logger = logging.getLogger(__name__)
+
 PANEL = Table(
     "monthly_panel",
     (

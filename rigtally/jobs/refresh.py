@@ -1,5 +1,6 @@
 """One entry point that rebuilds every stored dataset and can be restarted at any point."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rigtally.functions.money import money_total
 from rigtally.jobs import ledger_features, operations, reconciliation
-from rigtally.jobs.results import JobResult, logger
+from rigtally.jobs.results import JobResult
 from rigtally.schemas import (
     ACTIVITIES,
     CAPACITY,
@@ -26,6 +27,8 @@ from rigtally.sources.datasets import CSV, Dataset
 from rigtally.sources.filesystem import fingerprint
 from rigtally.sources.tables import load, locate
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:

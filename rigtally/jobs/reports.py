@@ -27,7 +27,7 @@ def report_ticket_revenue(spark: SparkSession, input_dir: str) -> JobResult:
     """Report ticket revenue by geounit and fiscal month."""
     tickets = load(spark, input_dir, TICKETS)
     revenue = materialize(monthly.ticket_revenue(tickets).drop("ticket_rows"))
-    return finish("ticket revenue", revenue, summary=_summary(revenue))
+    return finish("ticket revenue", revenue, summary=_summary(revenue, small=True))
 
 
 def report_ledger_revenue(spark: SparkSession, input_dir: str) -> JobResult:
@@ -37,7 +37,7 @@ def report_ledger_revenue(spark: SparkSession, input_dir: str) -> JobResult:
     scope = ledger.agg(
         F.count("*").alias("ledger_lines"), F.count_if(in_ledger_scope()).alias("lines_in_scope")
     )
-    return finish("ledger revenue", revenue, scope=scope, summary=_summary(revenue))
+    return finish("ledger revenue", revenue, scope=scope, summary=_summary(revenue, small=True))
 
 
 def build_revenue_matrix(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
@@ -66,5 +66,5 @@ def profile_file(spark: SparkSession, location: str) -> JobResult:
     return JobResult(_summary(read_undeclared(spark, location)))
 
 
-def _summary(rows: DataFrame) -> DataFrame:
-    return profile(rows, statistics=True)
+def _summary(rows: DataFrame, small: bool = False) -> DataFrame:
+    return profile(rows, statistics=True, small=small)

@@ -1,13 +1,14 @@
 """What a job hands back: its table, and the small reports that a person checks it by."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
 from rigtally.session import run_together
 
-logger = logging.getLogger("rigtally")
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,17 @@ def finish(job: str, table: DataFrame, **reports: DataFrame) -> JobResult:
     actions = {name: report.collect for name, report in reports.items()}
     collected = run_together(table.sparkSession, actions)
     for name, rows in collected.items():
-        logger.info("%s, %s:%s", job, name, "".join(f"\n  {_one_line(row)}" for row in rows))
+        logger.info("%s, %s:\n%s", job, name, _as_text(reports[name].columns, rows))
     return JobResult(table, collected)
 
 
-def _one_line(row: Row) -> str:
-    return " ".join(f"{key}={value}" for key, value in row.asDict().items() if value is not None)
+def _as_text(columns: Sequence[str], rows: Sequence[Row]) -> str:
+    lines = [list(columns), *([_cell(value) for value in row] for row in rows)]
+    widths = [max(map(len, cells)) for cells in zip(*lines)]
+    return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
+
+
+def _cell(value: object) -> str:
+    if value is None:
+        return "-"
+    return str(round(value, 4) if isinstance(value, float) else value)

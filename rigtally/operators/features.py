@@ -9,8 +9,9 @@ from rigtally.functions import named
 from rigtally.functions.money import nan_to_null
 from rigtally.operators.joins import lookup_join, row_bytes
 from rigtally.operators.ordering import rank_summary, with_ordered_sums, with_row_number
-from rigtally.operators.profiling import names_table, stack_columns, value_counts
+from rigtally.operators.profiling import stack_columns, value_counts
 from rigtally.presets import SEED, TimeSplit
+from rigtally.sources.literals import literal_table
 
 TRAIN, TEST = "train", "test"
 FIT, VALIDATE = "fit", "validate"
@@ -89,7 +90,9 @@ def mutual_information(
 
     count, n = F.col("rows"), rows_with_same()
     term = count / n * F.log(count * n / (rows_with_same("class") * rows_with_same("_bin")))
-    zeros = names_table(rows.sparkSession, "feature", features).withColumn("term", F.lit(0.0))
+    zeros = literal_table(
+        rows.sparkSession, [(name, 0.0) for name in features], "feature string, term double"
+    )
     scores = (
         cells.repartition("feature")
         .select("feature", term.alias("term"))

@@ -1,9 +1,9 @@
 """What a table holds: its shape, missing values, summary statistics and frequent values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType
 
@@ -11,6 +11,7 @@ from rigtally.functions import ColumnLike, as_column, named
 from rigtally.functions.calendar import epoch_days
 from rigtally.functions.money import nan_to_null
 from rigtally.operators.ordering import with_ordered_sums
+from rigtally.sources.literals import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -21,11 +22,6 @@ MAX_SKETCHES = 8_192
 _REPORT_ACCURACY = 1_000
 
 
-def names_table(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    """One row per name, to keep a result's rows when the input is empty."""
-    return spark.tvf.explode(F.lit(list(names))).toDF(column)
-
-
 def stack_columns(
     rows: DataFrame, columns: Sequence[str] | Mapping[str, ColumnLike], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,11 +35,12 @@ def stack_columns(
     return rows.select(*keep, stacked)
 
 
-def profile(rows: DataFrame, statistics: bool = False) -> DataFrame:
+def profile(rows: DataFrame, statistics: bool = False, small: bool = False) -> DataFrame:
     """One row per column with its place, type and missing values, from a single pass.
 
     With ``statistics``, number and time columns also get a mean, deviation, extremes and
-    approximate quartiles. Times are given as days since 1970; ``describe`` is the exact form.
+    quartiles, with times as days since 1970. The quartiles are exact for a table known to be
+    ``small`` and approximate otherwise; ``describe`` gives exact ones at any size.
     """
 
     def column_profile(column_no: int, field: StructField) -> Column:
@@ -58,11 +55,11 @@ def profile(rows: DataFrame, statistics: bool = False) -> DataFrame:
             (F.count("*") - non_null).alias("null_count"),
         ]
         if statistics:
-            entries += not_a_number if number is None else _statistics(number, approximate)
+            entries += not_a_number if number is None else _statistics(number, percentile)
         return F.struct(*entries)
 
-    approximate = partial(F.percentile_approx, accuracy=_REPORT_ACCURACY)
-    not_a_number = _statistics(F.lit(None).cast("double"), approximate)
+    percentile = F.percentile if small else partial(F.percentile_approx, accuracy=_REPORT_ACCURACY)
+    not_a_number = _statistics(F.lit(None).cast("double"), percentile)
     profiles = [column_profile(place, field) for place, field in enumerate(rows.schema, start=1)]
     one_row = rows.coalesce(MAX_SKETCHES).agg(F.array(*profiles).alias("profiles"))
     return one_row.select(F.inline("profiles"))
@@ -85,7 +82,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     its row.
     """
     times = [name for name in measures if not isinstance(rows.schema[name].dataType, NumericType)]
-    names = names_table(rows.sparkSession, "measure", measures)
+    names = literal_table(rows.sparkSession, [(name,) for name in measures], "measure string")
     return (
         names.join(F.broadcast(describe_counts(value_counts(rows, measures))), "measure", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
@@ -187,7 +184,7 @@ def _measure_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str]
     return stack_columns(rows, numbers, by).toDF(*by, "measure", "value")
 
 
-def _statistics(value: Column, percentile) -> list[Column]:
+def _statistics(value: Column, percentile: Callable[..., Column]) -> list[Column]:
     quartiles = percentile(value, list(QUARTILES.values()))
     return [
         F.avg(value).alias("mean_value"),

@@ -26,7 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = _resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Joined in the JVM: a call per name would be slow for a stream that has run for months.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -35,7 +35,7 @@ def test_query_stores_its_result(spark, awkward, output_dir):
 def test_job_shows_its_table_and_logs_its_reports(spark, awkward, output_dir, capsys, caplog):
     cli.main(["load", "capacity", "--input", awkward, "--output", output_dir, "--rows", "2"])
     assert "cell_month" in capsys.readouterr().out
-    assert "outcome=malformed" in caplog.text
+    assert "malformed" in caplog.text
 
 
 def test_stream_catches_up_and_stops(spark, awkward, output_dir):

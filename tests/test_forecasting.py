@@ -116,14 +116,18 @@ def test_model_does_not_depend_on_the_layout_of_the_facts(model, train, held_out
     assert_same_rows(predictions(again, held_out), predictions(model, held_out))
 
 
-def test_validation_facts_do_not_shape_the_trees(model, train, held_out):
-    distorted = held_out.withColumn(TARGET, -F.col(TARGET))
-    other = fit_forecaster(train, distorted, FEATURES, TARGET, SHORT).trees.train_rmse
-    assert other == model.trees.train_rmse[: len(other)]
+def test_validation_facts_do_not_shape_the_trees(train, held_out, monkeypatch):
+    monkeypatch.setattr(boosting, "LEG_ROUNDS", 3)
+    honest, distorted = (
+        fit_forecaster(train, validation, FEATURES, TARGET, SHORT).trees.train_rmse
+        for validation in (held_out, held_out.withColumn(TARGET, -F.col(TARGET)))
+    )
+    assert 3 < len(distorted) < len(honest)
+    assert distorted == honest[: len(distorted)]
 
 
 def test_legs_go_on_until_patience_runs_out(train, held_out, monkeypatch):
-    monkeypatch.setattr(boosting, "_LEG_MARGIN", 2)
+    monkeypatch.setattr(boosting, "LEG_ROUNDS", 5)
     settings = replace(SHORT, max_rounds=500, learning_rate=0.9, patience=2)
     model = fit_forecaster(train, held_out, FEATURES, TARGET, settings)
     errors = model.trees.validation_rmse
