@@ -28,7 +28,7 @@ SETTINGS = {
         min_leaf_rows=5,
         patience=30,
     ),
-    CELL_MONTHS: BoostSettings(max_rounds=1000, learning_rate=0.15, patience=50),
+    CELL_MONTHS: BoostSettings(max_rounds=1000, learning_rate=0.3, tree_depth=2, patience=50),
 }
 
 # By geounit; None for one that has no training facts.

@@ -42,12 +42,12 @@ def cell_months(days: ColumnLike, month: ColumnLike) -> Column:
 
 def month_label(day: ColumnLike) -> Column:
     """The month, written like ``2024-05``."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring_index(F.to_date(day).cast("string"), "-", 2)
 
 
 def quarter_label(day: ColumnLike) -> Column:
     """The quarter, written like ``2024Q2``."""
-    return F.date_format(day, "yyyy'Q'Q")
+    return F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
 
 
 def months_apart(earlier: ColumnLike, later: ColumnLike) -> Column:

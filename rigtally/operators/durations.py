@@ -7,6 +7,7 @@ from rigtally.functions.calendar import MICROS_PER_DAY, elapsed_days, elapsed_mi
 from rigtally.functions.stats import pearson, share_pct
 from rigtally.operators.distributions import density, histogram
 from rigtally.operators.ordering import rank_summary, top_rows
+from rigtally.operators.profiling import quantile_of_runs
 
 DURATIONS = ("operating_days", "elapsed_days")
 
@@ -51,11 +52,6 @@ def days_by_geounit(activities: DataFrame) -> DataFrame:
     """
     days, weight, n = F.col("operating_days"), F.col("weight"), F.col("activities")
     geounit = Window.partitionBy("geounit")
-
-    def days_at(position: Column) -> Column:
-        return F.min(F.when(F.col("end") > position, days))
-
-    middle = (n - 1) / 2
     stats = (
         activities.where(F.col("geounit").isNotNull())
         .groupBy("geounit", "operating_days")
@@ -65,7 +61,7 @@ def days_by_geounit(activities: DataFrame) -> DataFrame:
         .groupBy("geounit", "activities")
         .agg(
             (F.sum(days * weight) / n).alias("mean_days"),
-            ((days_at(F.floor(middle)) + days_at(F.ceil(middle))) / 2).alias("median_days"),
+            quantile_of_runs(days, F.col("end"), n, 0.5).alias("median_days"),
             F.min(days).alias("min_days"),
             F.max(days).alias("max_days"),
         )

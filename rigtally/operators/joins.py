@@ -19,13 +19,11 @@ MAX_HOT_KEYS = 10_000
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """A generous estimate of the memory that a row takes in a broadcast."""
+    """About the memory that a row takes in a broadcast: a fixed part, plus its text."""
     size = F.lit(24 * len(rows.columns)).cast("bigint")
     for name, type_name in rows.dtypes:
-        if type_name == "string":
-            size += F.coalesce(F.octet_length(named(name)), F.lit(0))
-        elif type_name.startswith(("array", "map", "struct")):
-            size += 8 * F.coalesce(F.octet_length(F.to_json(named(name))), F.lit(0))
+        if type_name.startswith(("string", "binary", "array", "map", "struct")):
+            size += F.zeroifnull(F.octet_length(named(name).cast("string")))
     return size
 
 

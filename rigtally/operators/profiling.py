@@ -12,6 +12,7 @@ from rigtally.functions.calendar import epoch_days
 from rigtally.functions.money import nan_to_null
 from rigtally.operators.ordering import with_ordered_sums
 from rigtally.sources.literals import literal_table
+from rigtally.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -29,6 +30,7 @@ def stack_columns(
     if not isinstance(columns, Mapping):
         columns = {name: named(name) for name in columns}
     if not columns:
+        # Spark cannot stack nothing, so a placeholder gives the empty result its schema.
         return stack_columns(rows, {"": F.lit("")}, keep).limit(0)
     cells = [part for name, value in columns.items() for part in (F.lit(name), as_column(value))]
     stacked = F.stack(F.lit(len(columns)), *cells).alias("column_name", "column_value")
@@ -114,26 +116,29 @@ def describe_counts(counts: DataFrame) -> DataFrame:
         totals={"n": weight, "sum": value * weight},
         by=["measure"],
     )
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("end") > position, value))
-
-    def quantile(q: float) -> Column:
-        position = q * (n - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + F.nanvl(above - below, F.lit(0.0)) * (position - F.floor(position))
-
     squares = F.sum(weight * F.pow(value - F.col("sum") / n, 2))
+    # A single distinct value deviates by exactly 0, whatever rounding did to its mean.
     squares = F.when(F.count("*") > 1, squares).otherwise(0.0)
     return placed.groupBy("measure", "n").agg(
         (F.sum(value * weight) / n).alias("mean_value"),
         F.sqrt(F.try_divide(squares, n - 1)).alias("std_value"),
         F.min(value).alias("min_value"),
-        *[quantile(q).alias(name) for name, q in QUARTILES.items()],
+        *[quantile_of_runs(value, F.col("end"), n, q).alias(name) for name, q in QUARTILES.items()],
         F.max(value).alias("max_value"),
     )
 
 
+def quantile_of_runs(value: Column, end: Column, n: Column, q: float) -> Column:
+    """Aggregate: the interpolated quantile of ``n`` values that come as one row per distinct value.
+
+    ``end`` is the number of values up to and including the row's, and ``n`` a grouping column.
+    """
+    position = q * (n - 1)
+    below = F.min(F.when(end > F.floor(position), value))
+    above = F.min(F.when(end > F.ceil(position), value))
+    return below + F.nanvl(above - below, F.lit(0.0)) * (position - F.floor(position))
+
+
 def frequency(rows: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
     """Each non-null value with its rows, percentage and rank, most frequent first.
 
@@ -156,17 +161,13 @@ def frequency(rows: DataFrame, column: str, count_name: str = "rows") -> DataFra
 
 def distinct_values(rows: DataFrame, columns: Sequence[str], count_name: str = "rows") -> DataFrame:
     """The non-null values of text columns, and how many each column has, counting null as one."""
-    values = (
+    values = materialize(
         stack_columns(rows, columns)
         .groupBy("column_name", "column_value")
         .agg(F.count("*").alias(count_name))
     )
-    # Counting through the row count keeps both uses of ``values`` alike, so they share one scan.
-    per_column = values.groupBy("column_name").agg(
-        F.count_if(F.col(count_name) > 0).alias("distinct_values")
-    )
-    listed = values.where(F.when(F.col("column_value").isNotNull(), F.col(count_name)) > 0)
-    return listed.join(F.broadcast(per_column), "column_name")
+    per_column = values.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+    return values.dropna(subset="column_value").join(F.broadcast(per_column), "column_name")
 
 
 def _as_number(field: StructField) -> Column | None:
