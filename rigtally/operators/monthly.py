@@ -3,8 +3,8 @@
 Rows without a geounit or a date are left out of every total.
 """
 
-from collections import Counter
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +85,12 @@ def wide_matrix(monthly: DataFrame, month: str, measure: str, geounits: Sequence
     Spark and spreadsheets do not tell ``APG`` from ``apg`` as column names, so a name that
     repeats an earlier one in this way is numbered, like ``apg (2)``.
     """
-    seen = Counter([month.lower()])
+    taken = {month.lower()}
     cells = []
     for geounit in geounits:
-        seen[geounit.lower()] += 1
-        repeat = seen[geounit.lower()]
-        name = geounit if repeat == 1 else f"{geounit} ({repeat})"
+        candidates = chain([geounit], (f"{geounit} ({number})" for number in count(2)))
+        name = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken.add(name.lower())
         cells.append(F.try_element_at("by_geounit", F.lit(geounit)).alias(name))
     return _matrix_rows(monthly, month, measure).select(month, *cells)
 

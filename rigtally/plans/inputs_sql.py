@@ -77,8 +77,8 @@ SELECT activity_id, chain_no,
     count(*) AS row_count,
     last(end_date ORDER BY place) - first(start_date ORDER BY place) + 1 AS chain_days
 FROM (
-    SELECT *, count(*) FILTER (previous_end IS DISTINCT FROM start_date)
-        OVER (PARTITION BY activity_id ORDER BY place) AS chain_no
+    SELECT *, sum((previous_end IS DISTINCT FROM start_date)::INT)
+        OVER (PARTITION BY activity_id ORDER BY place ROWS UNBOUNDED PRECEDING)::BIGINT AS chain_no
     FROM ({ORDERED_INTERVALS})
 )
 GROUP BY activity_id, chain_no

@@ -75,7 +75,7 @@ def read_source_csv(
     Tokens for a missing value become null, and undeclared columns pass through as text. The read
     fails on a value that does not fit its type and on files whose headers differ; load such
     files with ``operators.deliveries``, which sets bad records aside. Without ``line_end``,
-    Spark detects it.
+    Spark detects it. A table that declares ``line_no`` gets one that rises within each file.
     """
     text = spark.read.options(**_DIALECT).csv(
         location,

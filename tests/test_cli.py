@@ -7,7 +7,7 @@ import pytest
 from rigtally import cli
 from rigtally.plans.catalog import QUERIES
 from rigtally.plans.revenue_sql import CAPACITY_MONTHLY
-from rigtally.sources.datasets import CommitLog, Dataset
+from rigtally.sources.datasets import Dataset
 from rigtally.streaming.live import TICKET_REVENUE
 from tests.comparison import assert_matches_sql
 
@@ -25,10 +25,13 @@ def test_every_required_parameter_has_an_argument(command):
     assert required <= set(cli.ARGUMENTS)
 
 
-def test_query_stores_its_result(spark, awkward, output_dir):
+def test_query_stores_its_result_where_stored_says(spark, awkward, output_dir, capsys):
     folders = ["--input", awkward, "--output", output_dir]
     cli.main(["query", "capacity_monthly", *folders, "--format", "parquet"])
-    folder = CommitLog(spark, f"{output_dir}/capacity_monthly").latest().folder
+    capsys.readouterr()
+    cli.main(["stored", "--output", output_dir])
+    state, folder = capsys.readouterr().out.split()
+    assert state == "current"
     assert_matches_sql(spark.read.parquet(folder), awkward, CAPACITY_MONTHLY)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from rigtally.jobs import deliveries, ledger_features, operations, reconciliation, refresh, reports
+from rigtally.operators import monthly
 from rigtally.operators.deliveries import record_table
 from rigtally.plans import (
     deliveries_sql,
@@ -88,6 +89,17 @@ def test_wide_matrix_has_a_column_for_every_spelling(spark, awkward, output_dir)
     assert not any(wide.values())
 
 
+def test_matrix_column_names_never_clash_and_are_not_cut_off(spark, monkeypatch):
+    geounits = ["A", "A (2)", "MONTH", "a"]
+    rows = [("2024-01", geounit, 1.0) for geounit in geounits]
+    revenue = spark.createDataFrame(rows, "month string, geounit string, amount double")
+    wide = monthly.wide_matrix(revenue, "month", "amount", monthly.matrix_columns(revenue))
+    assert wide.columns == ["month", "A", "A (2)", "MONTH (2)", "a (3)"]
+    monkeypatch.setattr(monthly, "MAX_MATRIX_COLUMNS", 3)
+    with pytest.raises(ValueError, match="more than 3"):
+        monthly.matrix_columns(revenue)
+
+
 def test_ledger_features_keep_their_names(spark, ordinary, output_dir):
     result = ledger_features.build_ledger_features(spark, ordinary, output_dir)
     best = f"FROM ({ledger_sql.LEDGER_FEATURE_SCORES}) WHERE selected ORDER BY rank_no"
@@ -145,6 +157,9 @@ def test_exports_to_facts_resumes_after_a_stop(spark, tmp_path, output_dir):
     assert writes(spark, output_dir) == finished | {FACTS.name: 1}
     assert_matches_sql(facts, folder, deliveries_sql.EXPORTS_TO_FACTS)
 
+    deliveries.exports_to_facts(spark, folder, output_dir, edition="2")
+    assert set(writes(spark, output_dir).values()) == {2}
+
 
 def test_full_refresh_resumes_and_then_follows_changed_inputs(spark, tmp_path, output_dir):
     folder = write_folder(tmp_path / "in", awkward_tables())
