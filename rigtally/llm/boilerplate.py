@@ -79,7 +79,7 @@ def strip_boilerplate(
 
 
 def _boilerplate_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """``site``, ``line`` and ``pages``. A null line, added to each page, counts the site's pages."""
+    """``site``, ``line`` and ``pages``. A null line, added to each page, counts all pages."""
     once_each = F.array_union(F.coalesce("lines", F.array()), F.array(F.lit(None).cast("bigint")))
     is_total = F.col("line").isNull()
     counts = materialize(

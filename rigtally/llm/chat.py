@@ -39,7 +39,7 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
     def defuse(self, text: Column) -> Column:
-        """Put a space after the first character of each marker, so that no text can forge a turn."""
+        """Put a space after the first character of each marker, lest a text forge a turn."""
         markers = [marker for marker in (self.opening, self.closing) if len(marker.strip()) > 1]
         if not markers:
             return text

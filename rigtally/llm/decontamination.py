@@ -10,7 +10,8 @@ may match are shuffled. A larger benchmark lets more through, but never loses a
 """
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ from rigtally.llm.columns import bind, document_key, text_of
 from rigtally.operators.joins import salted_join
 from rigtally.sources.scratch import materialize
 
+# Windows, each with the number of the text that it was found in.
+Found = Iterator[tuple[int, tuple]]
+
 _FILTER_WORDS = 1 << 21
 _ROWS_AT_ONCE = 10_000
 _WINDOW = pa.struct(
@@ -146,7 +150,8 @@ def _consistent(windows: Column) -> Column:
 
     def contradict(one: Column, other: Column) -> Column:
         same_old, same_new = one["old"] == other["old"], one["new"] == other["new"]
-        return (same_old & ~same_new) | (same_new & ~same_old & one["old"].startswith(templates.NAME))
+        merges_names = same_new & ~same_old & one["old"].startswith(templates.NAME)
+        return (same_old & ~same_new) | merges_names
 
     def offenders(fills: Column) -> Column:
         changed = F.filter(fills, _is_changed)
@@ -168,13 +173,15 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
     return bits
 
 
-def _windows(rows: DataFrame, id_col: str, text_col: str, find) -> DataFrame:
-    """``key`` and the fields of ``_WINDOW``, for the (text number, window) that ``find`` yields."""
+def _windows(
+    rows: DataFrame, id_col: str, text_col: str, find: Callable[[Iterator[str]], Found]
+) -> DataFrame:
+    """``key`` and the fields of ``_WINDOW``, for each window that ``find`` yields."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find(text.as_py() for text in batch["text"])
-            while some := [entry for _, entry in zip(range(_ROWS_AT_ONCE), found)]:
+            while some := list(itertools.islice(found, _ROWS_AT_ONCE)):
                 owners, windows = zip(*some)
                 fields = pa.array(windows, _WINDOW).flatten()
                 keys = batch["key"].take(list(owners))
@@ -187,7 +194,7 @@ def _windows(rows: DataFrame, id_col: str, text_col: str, find) -> DataFrame:
     return texts.mapInArrow(run, f"{texts.select('key').schema.toDDL()}, {_WINDOW_DDL}")
 
 
-def _item_windows(matching: Matching, texts: Iterator[str]) -> Iterator[tuple[int, tuple]]:
+def _item_windows(matching: Matching, texts: Iterator[str]) -> Found:
     """Each item is indexed as written and in lower case, where its names are ordinary words."""
     hasher = templates.WindowHasher(matching.window)
     for number, text in enumerate(texts):
@@ -200,9 +207,7 @@ def _item_windows(matching: Matching, texts: Iterator[str]) -> Iterator[tuple[in
                     yield number, (code, start, width, len(tokens), slots)
 
 
-def _suspect_windows(
-    widths: list[int], bits: Broadcast, texts: Iterator[str]
-) -> Iterator[tuple[int, tuple]]:
+def _suspect_windows(widths: list[int], bits: Broadcast, texts: Iterator[str]) -> Found:
     hasher = templates.WindowHasher(max(widths, default=0))
     for number, text in enumerate(texts):
         tokens = templates.tokenize(text)

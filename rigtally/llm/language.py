@@ -174,7 +174,8 @@ def _summed(
         filled = np.flatnonzero(flat)
         yield pa.record_batch([filled, flat[filled].astype(np.float64)], ["cell", "value"])
 
-    sums = rows.mapInArrow(cells, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    parts = rows.mapInArrow(cells, "cell bigint, value double")
+    sums = parts.groupBy("cell").sum("value").toArrow()
     total = np.zeros(shape, np.float32)
     total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     return total

@@ -45,7 +45,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_words`` and ``matches``, ordered by template and start.
+    """One row per input row: ``doc_id``, ``n_words`` and ``matches``, by template and start.
 
     A match has the ``template``'s place in ``templates``, its ``label``, the ``start`` word counted
     from 0, and a ``score``: the share of the template's IDF weight that stands in its place. A

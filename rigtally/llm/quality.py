@@ -165,7 +165,7 @@ def _repeat_words(words: Column) -> Column:
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. Sorting them must bring equal keys together."""
+    """The entries that share their key with another. Sorting must bring equal keys together."""
 
     def beside_equal(ordered: Column) -> Column:
         return F.filter(

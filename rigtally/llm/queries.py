@@ -54,7 +54,7 @@ def document_token_counts(
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter is held out of training, to measure accuracy."""
+    """Each document's predicted language. A quarter is held out, to measure accuracy on."""
     docs = read(spark, input_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = language.train(docs.where(~held_out)).predict(docs)

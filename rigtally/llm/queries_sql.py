@@ -51,9 +51,9 @@ WITH texts AS (
         CASE WHEN 50 * n_stop_words < n_words THEN 'few_stop_words' END,
         CASE WHEN 2 * n_repeat_words > n_words THEN 'repeated_words' END,
         CASE WHEN 2 * n_dup_lines > len(lines) THEN 'repeated_lines' END,
-        CASE WHEN len(list_filter(lines, lambda line: regexp_matches(line, '^[\s\v]*[-*•‣◦][\s\v]')))
+        CASE WHEN len(list_filter(lines, lambda l: regexp_matches(l, '^[\s\v]*[-*•‣◦][\s\v]')))
             > 0.9 * len(lines) THEN 'bullet_lines' END,
-        CASE WHEN len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[\s\v]*$')))
+        CASE WHEN len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)[\s\v]*$')))
             > 0.5 * len(lines) THEN 'cut_off_lines' END
     ) AS broken_rules
     FROM counts

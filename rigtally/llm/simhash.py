@@ -102,28 +102,28 @@ def link_fingerprints(
     """Pairs that connect the same distinct fingerprints as all pairs within ``max_distance`` do.
 
     A tight cluster has a quadratic number of close pairs, so each task returns only a spanning
-    forest of those it finds. ``crowded_route`` sizes the tasks and does not affect what is connected.
+    forest of those it finds. ``crowded_route`` only sizes the tasks.
     """
     radius = (max_distance + 1) // 2
-    travelling, links = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("flips")), []
+    travelling = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("flips"))
+    links = []
     for known_bits, route_bits in itertools.pairwise(_ROUTE_BITS):
         by_flips_spent = F.array(
             *[F.lit(_ball(known_bits, route_bits, radius - spent)) for spent in range(radius + 1)]
         )
         flips = F.col("flips").bitwiseOR(F.col("more"))
         route = F.shiftleft(F.col("fingerprint").bitwiseXOR(flips), 64 - route_bits)
-        routed = travelling.withColumn("more", F.explode(by_flips_spent[F.bit_count("flips")])).select(
-            "fingerprint", flips.alias("flips"), route.alias("route")
-        )
+        branched = travelling.withColumn("more", F.explode(by_flips_spent[F.bit_count("flips")]))
+        routed = branched.select("fingerprint", flips.alias("flips"), route.alias("route"))
         can_split = (F.col("count") > crowded_route) & F.lit(route_bits < 64)
         crowded = materialize(routed.groupBy("route").count().where(can_split))
         meet = functools.partial(_meet, route_bits=route_bits, max_distance=max_distance)
         if not crowded.count():
-            return functools.reduce(DataFrame.union, [*links, meet(routed)])
+            break
         marked = salted_join(routed, crowded, ["route"], key_rows=crowded)
         links.append(meet(marked.where(F.col("count").isNull()).drop("count")))
         travelling = materialize(marked.where(F.col("count").isNotNull()).drop("route", "count"))
-    raise AssertionError("Whole variants are never split")
+    return functools.reduce(DataFrame.union, [*links, meet(routed)])
 
 
 def _grouped(

@@ -6,7 +6,7 @@ from rigtally.sources.scratch import fresh_folder
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows as Parquet to the shared folder, safe from executor loss, and read them back."""
+    """Keep the rows as Parquet in the shared folder, safe from executor loss."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, purpose)
     rows.write.parquet(folder, compression="zstd")

@@ -72,7 +72,7 @@ def remove_repeats(
     an empty result.
     """
     if length < _SHORTEST_ANCHOR or min(crowded_group, shard_segments) < 1:
-        raise ValueError(f"Windows need {_SHORTEST_ANCHOR} bytes or more, and sizes must be positive")
+        raise ValueError(f"Windows need {_SHORTEST_ANCHOR} bytes or more, and sizes 1 or more")
     texts = docs.select(
         document_key(id_col, text_col).alias("key"), text_of(text_col).cast("binary").alias("data")
     )
@@ -90,17 +90,17 @@ def _repeated_spans(texts: DataFrame, length: int, crowded: int, shard_segments:
     """Rows of (key, start, end), which may overlap."""
     key_ddl = texts.select("key").schema.toDDL()
     fields_ddl = ", ".join(f"{name} bigint" for name in _SEGMENT_FIELDS)
-    segments = store(
-        texts.mapInArrow(functools.partial(_segment, length), f"{key_ddl}, {fields_ddl}"), "segments"
-    )
-    copied, contested = _collapse_copies(store(_in_company(segments), "shared-segments"), length)
+    segments = texts.mapInArrow(functools.partial(_segment, length), f"{key_ddl}, {fields_ddl}")
+    shared = store(_in_company(store(segments, "segments")), "shared-segments")
+    copied, contested = _collapse_copies(shared, length)
     spans, contested = [copied], store(_with_bytes(contested, texts, length), "contested-segments")
 
     is_crowded, width, sortable = F.col("rivals") > crowded, length - _anchor_bytes(length) + 1, []
     while contested.where(is_crowded).count():
         sortable.append(contested.where(~is_crowded))
         width = max(width // _SPLIT_FACTOR, 1)
-        copied, contested = _collapse_copies(_split(contested.where(is_crowded), width, length), length)
+        parts = _split(contested.where(is_crowded), width, length)
+        copied, contested = _collapse_copies(parts, length)
         spans, contested = [*spans, copied], store(contested, "contested-segments")
 
     sorted_out = (
@@ -200,7 +200,8 @@ def _segment(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         owners, found = [], []
         for row, data in enumerate(batch["data"].to_pylist()):
             for start in range(0, len(data) - length + 1, _STRETCH):
-                found.append(_segments_of(data[start : start + _STRETCH + length - 1], start, length))
+                stretch = data[start : start + _STRETCH + length - 1]
+                found.append(_segments_of(stretch, start, length))
                 owners.append(row)
         if found:
             keys = batch["key"].take(np.repeat(owners, [part.shape[1] for part in found]))
@@ -222,8 +223,8 @@ def _segments_of(data: bytes, offset: int, length: int) -> np.ndarray:
         least, seen = np.minimum(least[:-step], least[step:]), seen + step
 
     edges = _run_edges(least)
-    bounds = itertools.pairwise(edges.tolist())
-    digests = np.array([xxhash.xxh3_64_intdigest(data[a : b + length - 1]) for a, b in bounds], "u8")
+    contents = (data[start : end + length - 1] for start, end in itertools.pairwise(edges.tolist()))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64)
     runs = _run_edges(digests)
     firsts = runs[:-1]
     starts = edges[firsts]
@@ -305,7 +306,5 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
             all_kept.append(b"".join(data[start:end] for start, end in gaps))
             all_spans.append(list(zip(edges[::2], edges[1::2])))
         n_bytes = pc.binary_length(batch["data"]).cast(pa.int64())
-        yield pa.record_batch(
-            [batch["doc_id"], n_bytes, pa.array(all_spans, _SPANS), pa.array(all_kept, pa.binary())],
-            ["doc_id", "n_bytes", "spans", "kept"],
-        )
+        results = [n_bytes, pa.array(all_spans, _SPANS), pa.array(all_kept, pa.binary())]
+        yield pa.record_batch([batch["doc_id"], *results], ["doc_id", "n_bytes", "spans", "kept"])

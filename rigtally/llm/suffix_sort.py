@@ -47,7 +47,7 @@ def blocks(length: int) -> Iterator[slice]:
 
 
 def sort_suffixes(text: np.ndarray, alphabet: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of a text of symbols below ``alphabet``, and each entry's LCP with the last."""
+    """The suffix array of symbols below ``alphabet``, and each entry's LCP with the one before."""
     if not len(text):
         return np.empty(0, np.int32), np.empty(0, np.int32)
     level = _Level(text, alphabet)
@@ -211,7 +211,7 @@ class _Queue:
     def push(self, keys: np.ndarray, chosen: np.ndarray, positions: np.ndarray):
         """Add the chosen entries of a block.
 
-        Returns ``chosen`` ordered by key, their keys, their slots and the edges of the runs of keys.
+        Returns ``chosen`` ordered by key, their keys, their slots, and where the keys change.
         """
         packed = keys.take(chosen).astype(np.int64) << BLOCK_BITS | chosen
         packed.sort()

@@ -114,7 +114,7 @@ class PreTokenizer:
     special_pattern: str
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All pre-tokens, the index of each one's text, and each text's number of special tokens."""
+        """All pre-tokens, the index of each one's text, and the special tokens per text."""
         parts_per_text = np.ones(len(texts), np.int64)
         if self.special_pattern:
             parts = pc.split_pattern_regex(texts, self.special_pattern)
@@ -194,7 +194,7 @@ def _count_pieces(tokenizer: Broadcast, batches: Batches) -> Iterator[pa.RecordB
 
 
 def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short pre-tokens and their pieces, chosen from a histogram of their uses."""
+    """At most ``limit`` short pre-tokens and their pieces, chosen from a histogram of uses."""
     short = vocabulary.where(F.octet_length("pre_token") <= COMMON_BYTES)
     banded = short.withColumn("band", F.floor(4 * F.log2("uses")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)

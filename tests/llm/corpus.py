@@ -13,9 +13,9 @@ COMMON = ["the", "of", "and", "to", "in", "is"]
 SYLLABLES = ["ba", "ker", "lin", "mo", "sut", "ra", "vel", "pon", "di", "gar", "ish", "ul", "é"]
 
 # Names that the operators use for working columns or results.
-CLASHING = """key row page site lines line doomed size start end origin source_size target taken data
-    spans kept fingerprint leader verdict n_words n_tokens n_bytes words hash item label draw shard
-    score matches position length conversation count _salt _key _slice a.b""".split()
+CLASHING = """key row page site lines line doomed size start end origin source_size target taken
+    data spans kept fingerprint leader verdict n_words n_tokens n_bytes words hash item label draw
+    shard score matches position length conversation count _salt _key _slice a.b""".split()
 
 ODD_TEXTS = [
     None,
@@ -61,7 +61,9 @@ def assert_matches_sql(frame, input_dir, sql):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{input_dir}/documents.parquet").create_view("documents")
         result = connection.sql(sql)
-        assert frame.dtypes == [(c, SPARK_TYPES[str(t)]) for c, t in zip(result.columns, result.types)]
+        assert frame.dtypes == [
+            (c, SPARK_TYPES[str(t)]) for c, t in zip(result.columns, result.types)
+        ]
         assert_same_rows(frame.collect(), result.fetchall())
 
 

@@ -34,7 +34,9 @@ def test_matches_brute_force_with_a_hot_host(spark, as_if_large):
     texts.append("Home\n" + corpus.prose(5, 40_000, per_line=2))
     hosts = ["hot", "hot", "hot", "b", "c", None]
     rows = [(*row, hosts[(row[0] or 0) % 6]) for row in corpus.with_odd_rows(texts)]
-    stripped = strip_boilerplate(corpus.table(spark, rows, PAGES), max_ratio=0.17, count_col="count")
+    stripped = strip_boilerplate(
+        corpus.table(spark, rows, PAGES), max_ratio=0.17, count_col="count"
+    )
     expected = list(brute_force(rows, 0.17, 3))
     assert 0 < sum(row[3] > 0 for row in expected) < len(rows)
     corpus.assert_rows(stripped.select("doc_id", "text", "host", "count"), expected)
@@ -47,7 +49,9 @@ def test_a_line_is_judged_within_its_host(spark):
     pages = corpus.table(spark, rows, PAGES)
     stripped = strip_boilerplate(pages, max_ratio=0.5)
     assert stripped.columns == pages.columns
-    changed = {row.doc_id: row.text for row in stripped.collect() if row.text != rows[row.doc_id][1]}
+    changed = {
+        row.doc_id: row.text for row in stripped.collect() if row.text != rows[row.doc_id][1]
+    }
     assert changed == {0: "story 0", 1: "story 1", 2: "story 2", 11: ""}
 
 
@@ -72,7 +76,9 @@ def test_documents_match_sql(spark, ordinary):
 
 def test_pages_match_brute_force(spark, ordinary):
     rows = queries.page_blocks(queries.read(spark, ordinary, "pages")).collect()
-    corpus.assert_rows(queries.pages_without_boilerplate(spark, ordinary), brute_force(rows, 0.05, 3))
+    corpus.assert_rows(
+        queries.pages_without_boilerplate(spark, ordinary), brute_force(rows, 0.05, 3)
+    )
 
 
 def test_empty_table(spark):

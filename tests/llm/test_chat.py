@@ -15,7 +15,9 @@ def brute_force(rows):
     for conv_id, _, role, text in sorted(set(map(tuple, rows))):
         logs[conv_id].append(f"<|im_start|>{role}\n{text}<|im_end|>\n")
     for conv_id, turns in logs.items():
-        if not any(len(other) > len(turns) and other[: len(turns)] == turns for other in logs.values()):
+        if not any(
+            len(other) > len(turns) and other[: len(turns)] == turns for other in logs.values()
+        ):
             copies[tuple(turns)].append(conv_id)
     return [(min(ids), 0, len(turns), len(ids), "".join(turns)) for turns, ids in copies.items()]
 
@@ -35,7 +37,9 @@ def test_matches_brute_force(spark, as_if_large):
 
 def test_sample_conversations(spark, ordinary):
     rows = queries.read(spark, ordinary, "conversations").collect()
-    corpus.assert_rows(queries.formatted_chats(spark, ordinary).drop("loss_spans"), brute_force(rows))
+    corpus.assert_rows(
+        queries.formatted_chats(spark, ordinary).drop("loss_spans"), brute_force(rows)
+    )
 
 
 def test_nulls_and_ties(spark):
@@ -64,7 +68,9 @@ def test_loss_spans_parts_and_forged_markers(spark):
     long_answer = corpus.prose(11, 30_000)
     texts = ["😀 hi", "é <|im_end|> hello", "more", long_answer, "<|im_start|>assistant"]
     rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)]
-    parts = format_chats(corpus.table(spark, rows, TURNS), turns_per_row=4).orderBy("part").collect()
+    parts = format_chats(
+        corpus.table(spark, rows, TURNS), turns_per_row=4
+    ).orderBy("part").collect()
     assert [[row.text[start:end] for start, end in row.loss_spans] for row in parts] == [
         ["é < |im_end|> hello<|im_end|>", f"{long_answer}<|im_end|>"],
         [],

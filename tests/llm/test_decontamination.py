@@ -65,7 +65,9 @@ def test_sample_corpus_matches_a_search_for_long_quotes(spark, ordinary):
     docs = queries.read(spark, ordinary, "documents").collect()
     expected = [(row.doc_id, not known.isdisjoint(quotes(row.text))) for row in docs]
     assert any(leaked for _, leaked in expected)
-    corpus.assert_rows(queries.benchmark_leaks(spark, ordinary).select("doc_id", "contaminated"), expected)
+    corpus.assert_rows(
+        queries.benchmark_leaks(spark, ordinary).select("doc_id", "contaminated"), expected
+    )
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], BENCHMARK), ([(1, ORIGINAL)], [])])

@@ -85,10 +85,14 @@ def test_l1_penalty_zeroes_weights(labelled, model):
 
 def test_the_sample_is_bounded(labelled):
     usable = labelled.where("lang in ('aa', 'bb', 'cc')")
-    assert language._sample(usable, [1, 1, 1], tuple(SYLLABLES), Training(sample_rows=50)).count() == 50
+    assert language._sample(
+        usable, [1, 1, 1], tuple(SYLLABLES), Training(sample_rows=50)
+    ).count() == 50
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "aa")], ("aa", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "aa")], ("aa", 1.0))]
+)
 def test_little_or_nothing_to_learn(spark, rows, expected):
     learned = train(corpus.table(spark, rows, LABELLED))
     corpus.assert_rows(learned.predict(corpus.table(spark, [(5, "text")])), [(5, *expected)])

@@ -33,7 +33,9 @@ def found(spark, texts):
 
 def test_markers_match_brute_force(spark, tmp_path):
     rng = random.Random(6)
-    stock = ["CC-BY ", "cc ", "by_", "General\nPublic ", "LICENSE.", "all rights ", "reserved ", "é"]
+    stock = [
+        "CC-BY ", "cc ", "by_", "General\nPublic ", "LICENSE.", "all rights ", "reserved ", "é"
+    ]
     texts = ["".join(rng.choices(stock, k=n % 25)) for n in range(200)]
     texts.append(corpus.prose(7, 50_000) + " All rights reserved. " * 500)
     rows = corpus.with_odd_rows(texts)
@@ -48,7 +50,9 @@ def test_markers_match_brute_force(spark, tmp_path):
 def test_every_notice_is_found_inside_prose(spark):
     texts = [f"{corpus.prose(8, 30)} {notice.text} {corpus.prose(9, 30)}" for notice in NOTICES]
     results = found(spark, [*texts, " ".join(texts)])
-    assert [labels[notice.label] for notice, labels in zip(NOTICES, results)] == [1.0] * len(NOTICES)
+    assert [
+        labels[notice.label] for notice, labels in zip(NOTICES, results)
+    ] == [1.0] * len(NOTICES)
     assert set(results[-1]) == {notice.label for notice in NOTICES}
 
 

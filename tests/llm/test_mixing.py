@@ -31,7 +31,9 @@ def brute_targets(sizes):
 
 def brute_quotas(targets, settings):
     seats, quotas = Counter(), Counter()
-    while running := [s for s in targets if seats[s] * settings.block_words < int(targets[s] + 0.5)]:
+    while running := [
+        s for s in targets if seats[s] * settings.block_words < int(targets[s] + 0.5)
+    ]:
         winner = max(running, key=lambda source: targets[source] / (2 * seats[source] + 1))
         quotas[seats.total() // settings.shard_blocks, winner] += 1
         seats[winner] += 1
@@ -39,14 +41,18 @@ def brute_quotas(targets, settings):
 
 
 def check_usage(usage, rows):
-    assert Counter((r.doc_id, r.size) for r in usage) == Counter((r[0], len(words(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in usage) == Counter(
+        (r[0], len(words(r[1]))) for r in rows
+    )
     sizes, taken = defaultdict(int), Counter()
     for row in usage:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = brute_targets(sizes)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= 0.5
         assert row.size * (row.target >= row.source_size) <= row.taken <= 2 * row.size
     return targets
@@ -65,7 +71,9 @@ def test_targets_quotas_and_passages(spark, as_if_large, rows):
     usage = mix.usage().collect()
     order = check_usage(usage, rows)
     targets = {source: next(r.target for r in usage if r.source == source) for source in order}
-    assert {(q.shard, q.source): q.blocks for q in mix.quotas().collect()} == brute_quotas(targets, SMALL)
+    assert {(q.shard, q.source): q.blocks for q in mix.quotas().collect()} == brute_quotas(
+        targets, SMALL
+    )
 
     blocks = defaultdict(list)
     for piece in mix.passages().orderBy("offset").collect():

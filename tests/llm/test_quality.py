@@ -17,7 +17,9 @@ def brute_counts(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    covered = {
+        at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -42,7 +44,9 @@ def test_each_rule_catches_its_junk(spark):
         "too_short": " ".join(words[:49]),
         "word_length": " ".join(word if word in corpus.COMMON else word * 3 for word in words),
         "symbols": " ".join(word if word in corpus.COMMON else f"{word}#" for word in words),
-        "few_letters": " ".join(word if word in corpus.COMMON else f"{word}1234567" for word in words),
+        "few_letters": " ".join(
+            word if word in corpus.COMMON else f"{word}1234567" for word in words
+        ),
         "shouting": " ".join(word if word in corpus.COMMON else word.upper() for word in words),
         "few_stop_words": " ".join(word for word in words if word not in corpus.COMMON),
         "repeated_words": " ".join(words * 2),
@@ -65,7 +69,9 @@ def test_each_rule_catches_its_junk(spark):
 )
 def test_bounds_are_inclusive_and_filtering_keeps_all_columns(spark, rules, kept):
     docs = corpus.table(spark, enumerate([None, "#", "# a", "a b c"]))
-    corpus.assert_rows(keep_good(docs, rules), [row for row in docs.collect() if row.doc_id in kept])
+    corpus.assert_rows(
+        keep_good(docs, rules), [row for row in docs.collect() if row.doc_id in kept]
+    )
 
 
 def test_is_one_native_projection(spark, ordinary):
@@ -83,4 +89,6 @@ def test_agrees_with_human_labels(spark, ordinary):
 
 
 def test_empty_table(spark):
-    assert assess(corpus.table(spark, [])).count() == keep_good(corpus.table(spark, [])).count() == 0
+    assert assess(
+        corpus.table(spark, [])
+    ).count() == keep_good(corpus.table(spark, [])).count() == 0

@@ -36,7 +36,9 @@ def test_edges_of_the_definition(spark):
         return "".join(random.Random(seed).choices("abcdefghij", k=count))
 
     whole, short, halves = letters(1, 400), letters(2, 399), letters(3, 500)
-    texts = [f"1{whole}2", f"3{whole}4", f"5{short}6", f"7{short}8", halves, halves[:250], halves[250:]]
+    texts = [
+        f"1{whole}2", f"3{whole}4", f"5{short}6", f"7{short}8", halves, halves[:250], halves[250:]
+    ]
     texts += ["y" * 400, "z" * 401, f"{letters(4, 450)}é", f"{letters(4, 450)}è", "abc" * 900]
     texts.append(f"{corpus.prose(18, 20_000)} {whole} {corpus.prose(19, 20_000)}")
     rows = check(spark, corpus.with_odd_rows(["first", *texts, letters(5, 600)]), 400)

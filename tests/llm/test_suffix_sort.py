@@ -18,7 +18,9 @@ def check(data):
     expected = sorted(range(len(data)), key=lambda start: data[start:])
     suffixes = [data[start:] for start in expected]
     assert order.tolist() == expected
-    assert lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    assert lcp.tolist() == [
+        len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)
+    ]
 
 
 @settings(max_examples=300, deadline=None)

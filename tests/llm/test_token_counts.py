@@ -19,7 +19,9 @@ def path():
 def encoded(path, rows):
     tokenizer = Tokenizer.from_file(path)
     texts = [(row[0], row[1] or "") for row in rows]
-    return [(n, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for n, t in texts]
+    return [
+        (n, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for n, t in texts
+    ]
 
 
 @pytest.mark.parametrize("common_pre_tokens", [0, 40, 100_000])
