@@ -1,30 +1,40 @@
 """Squared-error boosted trees that stop after a number of rounds without gain.
 
-``GBTRegressor`` can stop only at the first round that fails to improve, and cannot resume a fit.
-Fitting the whole budget to look for the best round afterwards would cost up to ten times the passes
-over the data. So the trees are fitted in *legs*, each an MLlib fit on the residuals of those before
-it, until the validation error has stopped falling. The result is an ordinary MLlib model.
+``GBTRegressor`` has no patience rule and cannot resume a fit, but it takes under half the time per
+tree of fitting trees singly. So it fits the opening rounds in one go. A model that is still gaining
+then grows by one regression tree per round, fitted to the residuals of the model as kept. The rows
+carry those residuals along, so no tree is fitted twice and earlier trees are not scored again.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.presets import SEED
+from rigtally.sources.scratch import materialize
 
-# Legs have a fixed length, so that the validation rows have no say in how any tree is grown.
-LEG_ROUNDS = 40
+# A fixed number, so that the validation rows have no say in how any tree is grown.
+OPENING_ROUNDS = 100
+# After the opening, the residuals are checkpointed at least this often.
+ROUNDS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
 class BoostSettings:
     """How to boost. Without ``patience``, all ``max_rounds`` are fitted and kept.
 
-    MLlib has no L2 penalty on leaves; ``min_leaf_rows`` restrains them instead.
+    The first tree is the starting model, and each later one is shrunk by ``learning_rate``. MLlib
+    has no L2 penalty on leaves; ``min_leaf_rows`` restrains them instead.
     """
 
     max_rounds: int
@@ -38,13 +48,26 @@ class BoostSettings:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The model up to its best round, and the RMSE after each round run, if it was validated."""
+    """The model up to its best round, and the RMSE after each round that counted.
+
+    ``explained`` is the part of the mean squared training error that each feature removed.
+    """
 
     model: GBTRegressionModel
+    explained: Sequence[float]
     train_rmse: Sequence[float] = ()
     validation_rmse: Sequence[float] = ()
 
 
+@dataclass(frozen=True)
+class _Round:
+    """A tree, and the mean squared errors of the model that ends with it."""
+
+    tree: DecisionTreeRegressionModel
+    train_mse: float
+    validation_mse: float | None
+
+
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     """The best round, the earliest on ties, and the round at which patience with it runs out.
 
@@ -59,76 +82,121 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, best + patience
 
 
-def fit_boosted(
-    train: DataFrame, validation: DataFrame | None, settings: BoostSettings
-) -> BoostedTrees:
-    """Fit on ``features`` and ``label``; the validation rows only decide how many rounds to keep.
+def fit_boosted(rows: DataFrame, settings: BoostSettings) -> BoostedTrees:
+    """Fit trees to materialized rows, of which at least one ``is_train``.
 
-    With patience but nothing to validate on, no round can show a gain, and the fit ends when the
-    patience does.
+    A row has ``features``, a ``label`` centred on the training mean, a number of ``copies`` and a
+    hash, ``place``. The other rows only decide how many rounds to keep; without any, the whole
+    budget is fitted and kept.
     """
-    if settings.patience is None or validation is None:
-        rounds = min(settings.max_rounds, settings.patience or settings.max_rounds)
-        return BoostedTrees(_regressor(settings, rounds, done=0).fit(train))
-
-    model = None
-    for done in range(0, settings.max_rounds, LEG_ROUNDS):
-        model = _add_leg(model, train, settings, min(LEG_ROUNDS, settings.max_rounds - done))
-        errors = _rmse_by_round(model, validation)
-        best, last = stopping_point(errors, settings.patience)
-        if last < len(errors):
-            break
-    kept = _assemble(train.sparkSession, [model], model.treeWeights[: best + 1])
-    return BoostedTrees(kept, _rmse_by_round(model, train)[: last + 1], errors[: last + 1])
+    is_train = F.col("is_train")
+    first_place, variance, validated = rows.agg(
+        F.min(F.when(is_train, F.col("place"))), _mse("label", is_train), ~F.bool_and(is_train)
+    ).first()
+    if settings.patience is None or not validated:
+        _, rounds = _open(rows, settings, settings.max_rounds, validated)
+        kept = rounds
+    else:
+        kept, rounds = _until_patience_ends(rows, settings, first_place)
+
+    falls = np.maximum(-np.diff([variance, *(step.train_mse for step in kept)]), 0)
+    explained = falls @ np.array([step.tree.featureImportances.toArray() for step in kept])
+    return BoostedTrees(
+        _as_one_model(rows.sparkSession, [step.tree for step in kept], settings.learning_rate),
+        explained.tolist(),
+        [_root(step.train_mse) for step in rounds],
+        [_root(step.validation_mse) for step in rounds if validated],
+    )
 
 
-def _regressor(settings: BoostSettings, rounds: int, done: int) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=rounds,
+def _until_patience_ends(
+    rows: DataFrame, settings: BoostSettings, first_place: int
+) -> tuple[list[_Round], list[_Round]]:
+    """The rounds up to the best one, and those up to the one at which the fit stops."""
+    opening, rounds = _open(rows, settings, min(OPENING_ROUNDS, settings.max_rounds), True)
+    rows = opening.transform(rows).withColumns(
+        {
+            "label": F.col("label") - F.col("prediction"),
+            "draw": F.xxhash64("place", F.lit(settings.seed)),
+        }
+    )
+    # One row is in every subsample, as a single tree cannot be fitted to none.
+    drawn = F.shiftrightunsigned("draw", 11) / 2.0**53 < settings.subsample
+    in_sample = F.col("is_train") & (drawn | (F.col("place") == first_place))
+    while True:
+        errors = [_root(step.validation_mse) for step in rounds]
+        best, last = stopping_point(errors, settings.patience)
+        certain = min(last + 1, settings.max_rounds) - len(rounds)
+        if certain <= 0:
+            return rounds[: best + 1], rounds[: last + 1]
+        rows, more = _go_on(rows, in_sample, settings, min(certain, ROUNDS_PER_CHECKPOINT))
+        rounds += more
+
+
+def _tree_options(settings: BoostSettings) -> dict:
+    return {
+        "weightCol": "copies",
+        "maxDepth": settings.tree_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "seed": settings.seed,
+    }
+
+
+def _open(
+    rows: DataFrame, settings: BoostSettings, count: int, validated: bool
+) -> tuple[GBTRegressionModel, list[_Round]]:
+    train, validation = rows.where("is_train"), rows.where("NOT is_train")
+    model = GBTRegressor(
+        maxIter=count,
         # MLlib fits its trees to the gradient of the squared error, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        maxDepth=settings.tree_depth,
         subsamplingRate=settings.subsample,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed + done,
-    )
-
-
-def _add_leg(
-    model: GBTRegressionModel | None, train: DataFrame, settings: BoostSettings, rounds: int
+        **_tree_options(settings),
+    ).fit(train)
+    train_mse = model.evaluateEachIteration(train, "squared")
+    validation_mse = model.evaluateEachIteration(validation, "squared") if validated else None
+    return model, list(map(_Round, model.trees, train_mse, validation_mse or [None] * count))
+
+
+def _go_on(
+    rows: DataFrame, in_sample: Column, settings: BoostSettings, count: int
+) -> tuple[DataFrame, list[_Round]]:
+    """Run more rounds on rows whose ``label`` is their residual, and bring that up to date."""
+    learner = DecisionTreeRegressor(labelCol="gradient", **_tree_options(settings))
+    carried, residuals, trees = ["place", "is_train", "copies", "features"], ["label"], []
+    rows = rows.select(*carried, "label", "draw")
+    for number in range(count):
+        residual = F.col(residuals[-1])
+        trees.append(learner.fit(rows.where(in_sample).withColumn("gradient", 2 * residual)))
+        left = residual - F.col("prediction") * (settings.learning_rate / 2)
+        changed = left.alias(f"left_{number}"), F.xxhash64("draw").alias("draw")
+        rows = trees[-1].transform(rows).select(*carried, *residuals, *changed)
+        residuals.append(f"left_{number}")
+    rows, sides = materialize(rows), (F.col("is_train"), ~F.col("is_train"))
+    errors = rows.agg(*[F.array(*[_mse(name, side) for name in residuals[1:]]) for side in sides])
+    return rows.withColumn("label", F.col(residuals[-1])), list(map(_Round, trees, *errors.first()))
+
+
+def _mse(residual: str, side: Column) -> Column:
+    copies = F.when(side, F.col("copies"))
+    return F.sum(copies * F.pow(residual, 2)) / F.sum(copies)
+
+
+def _root(squared_error: float) -> float:
+    """The error to nine digits, so that rounding noise does not pass for gain."""
+    return float(f"{math.sqrt(squared_error):.9g}")
+
+
+def _as_one_model(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], learning_rate: float
 ) -> GBTRegressionModel:
-    if model is None:
-        return _regressor(settings, rounds, done=0).fit(train)
-    residuals = model.transform(train).select(
-        "features", (F.col("label") - F.col("prediction")).alias("label")
-    )
-    leg = _regressor(settings, rounds, done=model.getNumTrees).fit(residuals)
-    # MLlib gives the first tree of a fit full weight. Here it is a round like any other.
-    weights = [*model.treeWeights, settings.learning_rate, *leg.treeWeights[1:]]
-    return _assemble(train.sparkSession, [model, leg], weights)
-
-
-def _rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The error after each round, to nine digits so that rounding noise does not pass for gain."""
-    squared_errors = model.evaluateEachIteration(rows, "squared")
-    return [float(f"{math.sqrt(error):.9g}") for error in squared_errors]
-
-
-def _assemble(
-    spark: SparkSession, models: Sequence[GBTRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """One model of the models' trees in order, as many of them as there are weights.
-
-    PySpark does not expose this constructor of the JVM class.
-    """
+    """An ordinary MLlib model of the trees, by a public constructor that PySpark does not wrap."""
     jvm, to_array = spark._jvm, GBTRegressionModel._new_java_array
     regression = jvm.org.apache.spark.ml.regression
-    trees = [tree for model in models for tree in model._java_obj.trees()][: len(weights)]
     return GBTRegressionModel(
         regression.GBTRegressionModel(
-            models[0].uid,
-            to_array(trees, regression.DecisionTreeRegressionModel),
-            to_array([float(weight) for weight in weights], jvm.double),
-            models[0].numFeatures,
+            f"boosted_{trees[0].uid}",
+            to_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel),
+            to_array([1.0, *[learning_rate / 2] * (len(trees) - 1)], jvm.double),
         )
     )

@@ -17,7 +17,7 @@ from rigtally.operators.profiling import stack_columns
 from rigtally.sources.scratch import materialize
 
 # A value's mean is pulled to the overall mean as if that had been seen this many more times.
-PRIOR_WEIGHT = 5.0
+PRIOR_WEIGHT = 1.0
 FOLDS = 5
 
 
@@ -49,13 +49,15 @@ class TargetEncoder:
     def transform(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add a column ``encoded_name(column)`` for each text column.
 
-        Pass ``fold`` for the training rows themselves. Otherwise a rare value would give away its
-        row's own target, and the trees would trust it too much.
+        Pass ``fold``, null for any other rows, to encode the training rows themselves. Otherwise a
+        rare value would give away its row's own target, and the trees would trust it too much.
         """
-        entry = F.col("encoded" if fold is None else "out_of_fold").alias("_entry")
-        found = F.col("_entry") if fold is None else F.get("_entry", fold)
+        entry, found = F.col("encoded"), F.col("_entry")
+        if fold is not None:
+            entry = F.array_append("out_of_fold", entry)
+            found = F.get(found, F.coalesce(fold, F.lit(FOLDS)))
         for column in self.columns:
-            rows = look_up(rows, self.book, column, entry, self._sizes)
+            rows = look_up(rows, self.book, column, entry.alias("_entry"), self._sizes)
             rows = rows.withColumn(encoded_name(column), F.coalesce(found, F.lit(self.mean)))
             rows = rows.drop("_entry")
         return rows

@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -15,12 +15,12 @@ from rigtally.forecasting.encoding import FOLDS, TargetEncoder, encoded_name
 from rigtally.functions.stats import varies
 from rigtally.operators.cleaning import text_columns
 from rigtally.schemas import FACT_KEYS
-from rigtally.session import run_together
 from rigtally.sources.datasets import CommitLog
 from rigtally.sources.scratch import materialize
 
 # Every level of every tree is a Spark stage. Its tasks should be large enough to be worth starting,
-# and no more numerous than the cores until they would get too large.
+# and no more than PREFERRED_TASKS until they would get too large.
+PREFERRED_TASKS = 64
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -73,11 +73,12 @@ class Forecaster:
     def predict(self, facts: DataFrame, name: str = "predicted") -> DataFrame:
         """Add a prediction to each fact. It is finite for unseen categories too."""
         scored = self.trees.model.transform(self.space.vectorize(facts))
-        return scored.select(*facts.columns, F.col("prediction").alias(name))
+        return scored.select(*facts.columns, (F.col("prediction") + self.train_mean).alias(name))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's percentage of the variance that the splits remove, largest first."""
-        shares = (100 * self.trees.model.featureImportances.toArray()).tolist()
+        """Each feature's percentage of the training error that the model removed, largest first."""
+        whole = sum(self.trees.explained) or 1.0
+        shares = [100 * part / whole for part in self.trees.explained]
         return dict(sorted(zip(self.space.features, shares), key=lambda item: (-item[1], item[0])))
 
     def save(self, location: str) -> None:
@@ -92,6 +93,7 @@ class Forecaster:
             "settings": asdict(self.settings),
             "train_rows": self.train_rows,
             "train_mean": self.train_mean,
+            "explained": list(self.trees.explained),
         }
         with CommitLog(spark, location).writing("model") as folder:
             self.trees.model.save(f"{folder}/trees")
@@ -110,7 +112,7 @@ class Forecaster:
             saved["target"],
             FeatureSpace(saved["features"], saved["ignored"], encoder),
             BoostSettings(**saved["settings"]),
-            BoostedTrees(GBTRegressionModel.load(f"{folder}/trees")),
+            BoostedTrees(GBTRegressionModel.load(f"{folder}/trees"), saved["explained"]),
             saved["train_rows"],
         )
 
@@ -121,45 +123,48 @@ class TrainingSet:
 
     target: str
     space: FeatureSpace
-    train: DataFrame
+    rows: DataFrame
     train_rows: int
-    validation: DataFrame | None
     validation_rows: int
 
     def fit(self, settings: BoostSettings) -> Forecaster:
         """Fit one model. The validation rows only pick the number of rounds."""
-        if self.train_rows < 2 * settings.min_leaf_rows:
-            # No tree can split so few rows, and a sample of them might hold none at all.
-            settings = replace(settings, subsample=1.0)
-        trees = fit_boosted(self.train, self.validation, settings)
+        trees = fit_boosted(self.rows, settings)
         return Forecaster(self.target, self.space, settings, trees, self.train_rows)
 
 
 def prepare(
-    train: DataFrame, validation: DataFrame | None, features: Sequence[str], target: str
+    train: DataFrame,
+    validation: DataFrame | None,
+    features: Sequence[str],
+    target: str,
+    key: Sequence[str] = FACT_KEYS,
 ) -> TrainingSet | None:
-    """Learn the encodings from the training facts and apply them; None without such facts."""
-    informative = [varies(name) & varies(target) for name in features]
-    train_rows, mean, *usable = train.agg(F.count("*"), F.avg(target), *informative).first()
+    """Learn the encodings from the training rows and apply them; None without such rows.
+
+    Each input is read once. Rows that agree in ``key`` share their fold and their subsamples.
+    """
+
+    def needed(rows: DataFrame, is_train: bool) -> DataFrame:
+        place = F.xxhash64(*key).alias("place")
+        return rows.select(place, F.lit(is_train).alias("is_train"), *features, target)
+
+    both = needed(train, True)
+    both = materialize(both if validation is None else both.union(needed(validation, False)))
+    train = both.where("is_train")
+    learned = {name: F.when(F.col("is_train"), F.col(name)) for name in (*features, target)}
+    informative = [varies(learned[name]) & varies(learned[target]) for name in features]
+    all_rows, train_rows, mean, *usable = both.agg(
+        F.count("*"), F.count_if("is_train"), F.avg(learned[target]), *informative
+    ).first()
     if not train_rows:
         return None
     ignored = [name for name, is_usable in zip(features, usable) if not is_usable]
     text = [name for name in features if name in text_columns(train) and name not in ignored]
-    fold = F.pmod(_row_hash(), F.lit(FOLDS)).cast("int")
+    fold = F.when(F.col("is_train"), F.pmod("place", F.lit(FOLDS)).cast("int"))
     space = FeatureSpace(features, ignored, TargetEncoder.fit(train, text, target, mean, fold))
-
-    def validation_side() -> tuple[DataFrame | None, int]:
-        rows = 0 if validation is None else validation.count()
-        return (_lay_out(space.vectorize(validation), target, rows) if rows else None), rows
-
-    sides = run_together(
-        train.sparkSession,
-        {
-            "train": lambda: _lay_out(space.vectorize(train, fold), target, train_rows),
-            "validation": validation_side,
-        },
-    )
-    return TrainingSet(target, space, sides["train"], train_rows, *sides["validation"])
+    rows = _lay_out(space.vectorize(both, fold), F.col(target) - mean, train_rows)
+    return TrainingSet(target, space, rows, train_rows, all_rows - train_rows)
 
 
 def fit_forecaster(
@@ -183,23 +188,21 @@ def score(model: Forecaster | None, facts: DataFrame, target: str) -> DataFrame:
     return model.predict(scored).withColumn("baseline", F.lit(model.train_mean))
 
 
-def _lay_out(vectorized: DataFrame, target: str, rows: int) -> DataFrame:
-    """Place the rows by their key alone, so that row subsampling repeats from run to run."""
-    cores = vectorized.sparkSession.sparkContext.defaultParallelism
-    fewest, most = math.ceil(rows / MAX_ROWS_PER_TASK), math.ceil(rows / MIN_ROWS_PER_TASK)
-    label = _steady(F.col(target)).alias("label")
+def _lay_out(vectorized: DataFrame, label: Column, train_rows: int) -> DataFrame:
+    """Place the rows by their key and number alone, so that every cluster fits the same model.
+
+    MLlib picks its candidate splits from a sample of each partition.
+    """
+    fewest = math.ceil(train_rows / MAX_ROWS_PER_TASK)
+    most = math.ceil(train_rows / MIN_ROWS_PER_TASK)
     return materialize(
-        vectorized.select(_row_hash().alias("place"), "features", label)
-        .repartition(max(fewest, min(cores, most)), "place")
+        vectorized.groupBy("place", "is_train", "features", _steady(label).alias("label"))
+        .agg(F.count("*").cast("double").alias("copies"))
+        .repartition(max(fewest, min(PREFERRED_TASKS, most)), "place")
         .sortWithinPartitions("place")
-        .drop("place")
     )
 
 
-def _row_hash() -> Column:
-    return F.xxhash64(*FACT_KEYS)
-
-
 def _steady(value: Column) -> Column:
     """Drop the last digits, in which sums differ by the order of adding, lest they flip a split."""
     return value.cast("float").cast("double")

@@ -18,17 +18,13 @@ FEATURES = ("country", "billing_account", "rig_name", "well_type", "well_count")
 
 REVENUE, CELL_MONTHS = "tickets_revenue", "operating_cell_month"
 
-# Boosting settings by target. Those for revenue are the tuned values that the business uses.
+# Boosting settings by target. Those for revenue are the tuned values that the business uses. The
+# others, and the leaf size, had the least error on the last quarter of the training months.
 SETTINGS = {
     REVENUE: BoostSettings(
-        max_rounds=383,
-        learning_rate=0.0533,
-        tree_depth=5,
-        subsample=0.874,
-        min_leaf_rows=5,
-        patience=30,
+        max_rounds=383, learning_rate=0.0533, tree_depth=5, subsample=0.874, patience=30
     ),
-    CELL_MONTHS: BoostSettings(max_rounds=1000, learning_rate=0.3, tree_depth=2, patience=50),
+    CELL_MONTHS: BoostSettings(max_rounds=1000, learning_rate=0.1, tree_depth=4, patience=50),
 }
 
 # By geounit; None for one that has no training facts.

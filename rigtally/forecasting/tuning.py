@@ -109,7 +109,7 @@ def run_trials(train: DataFrame, features: Sequence[str], search: Search = SEARC
     """
     holdout = ordered_holdout(train, FACT_KEYS)
     prepared = prepare(side(holdout, FIT), side(holdout, VALIDATE), features, TARGET)
-    if prepared is None or prepared.validation is None:
+    if prepared is None or not prepared.validation_rows:
         return []
     fit_mean = F.lit(prepared.space.encoder.mean)
     baseline_rmse = side(holdout, VALIDATE).agg(rmse(TARGET, fit_mean)).first()[0]
