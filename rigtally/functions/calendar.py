@@ -1,10 +1,12 @@
 """The fiscal calendar and time arithmetic. No result depends on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rigtally.functions import ColumnLike, as_column
-from rigtally.presets import FISCAL_CLOSE_DAY
+from rigtally.presets import FISCAL_CLOSE_DAY, DateRange
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -19,6 +21,21 @@ def fiscal_month(time: ColumnLike, close_day: int = FISCAL_CLOSE_DAY) -> Column:
     return F.add_months(month_start(time), after_close(time, close_day).cast("int"))
 
 
+def ends_in(fiscal_months: DateRange, time: str, close_day: int = FISCAL_CLOSE_DAY) -> Column:
+    """Whether a zoneless time's ``fiscal_month`` is in the range, as plain bounds on the time."""
+
+    def closing(month: date) -> Column:
+        day_after = month.replace(day=1) + timedelta(days=close_day)
+        return F.lit(day_after.isoformat()).cast("timestamp_ntz")
+
+    inside = F.col(time).isNotNull()
+    if fiscal_months.first is not None:
+        inside &= F.col(time) >= closing(fiscal_months.first - timedelta(days=1))
+    if fiscal_months.last is not None:
+        inside &= F.col(time) < closing(fiscal_months.last)
+    return inside
+
+
 def fiscal_timestamp(time: ColumnLike, close_day: int = FISCAL_CLOSE_DAY) -> Column:
     """First day of the fiscal month, at the original time of day."""
     shift = F.datediff(fiscal_month(time, close_day), F.to_date(time))

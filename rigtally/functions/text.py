@@ -72,9 +72,17 @@ def parse_date(text: ColumnLike) -> Column:
     return F.when(matches(text, _DATE_PATTERN), as_column(text).try_cast("date"))
 
 
-def parse_timestamp(text: ColumnLike) -> Column:
-    """A valid zoneless time written ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(matches(text, _TIME_PATTERN), as_column(text).try_cast("timestamp_ntz"))
+def parse_timestamp(text: ColumnLike, time_format: str | None = None) -> Column:
+    """A valid zoneless time in a Spark datetime pattern.
+
+    Without one, it must be written ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
+    """
+    if time_format is None:
+        return F.when(matches(text, _TIME_PATTERN), as_column(text).try_cast("timestamp_ntz"))
+    # Spark's only forgiving parser makes instants. Reading them as UTC skips no local hour.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{time_format}|X"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def parse_year_month(text: ColumnLike) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rigtally.functions import text
 from rigtally.operators.joins import lookup_join
 from rigtally.schemas import Field, Table
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.scratch import materialize
 
 # A record has the first outcome that applies: its file lacks a time, month or amount column; its
@@ -46,10 +47,10 @@ def record_table(table: Table) -> Table:
     )
 
 
-def judge_records(lines: DataFrame, table: Table) -> DataFrame:
+def judge_records(lines: DataFrame, table: Table, csv: CsvStyle = PLAIN_CSV) -> DataFrame:
     """Every record of the table's feed, typed and with its outcome. Rejects keep their line."""
     lines = lines.where(F.col("feed") == table.name)
-    return _judge(lines, _file_headers(lines), table)
+    return _judge(lines, _file_headers(lines), table, csv)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -157,15 +158,20 @@ def _split_records(lines: DataFrame, headers: DataFrame, *layout: Column) -> Dat
     )
 
 
-def _judge(lines: DataFrame, headers: DataFrame, table: Table) -> DataFrame:
+def _judge(
+    lines: DataFrame, headers: DataFrame, table: Table, csv: CsvStyle = PLAIN_CSV
+) -> DataFrame:
     fields = table.delivered_fields
     parsed = [field.name for field in fields if field.format in _PARSERS]
     places, texts, values = [], {}, {}
     for field in fields:
         place, raw = f"{field.name}_place", f"{field.name}_text"
         places.append((F.array_position("names", field.header) - 1).cast("int").alias(place))
-        texts[raw] = text.null_if_missing(text.unescape(F.get("fields", place)))
-        values[field.name] = _PARSERS.get(field.format, F.col)(raw)
+        texts[raw] = text.null_if_missing(text.unescape(F.get("fields", place)), csv.missing_tokens)
+        if pattern := csv.pattern_for(field):
+            values[field.name] = text.parse_timestamp(raw, pattern).cast(field.type)
+        else:
+            values[field.name] = _PARSERS.get(field.format, F.col)(raw)
 
     absent = [F.col(f"{name}_place") < 0 for name in parsed]
     unreadable = [F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in parsed]

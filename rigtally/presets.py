@@ -1,12 +1,17 @@
 """Business settings that the operators use as defaults."""
 
+from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Dates from ``first`` to ``last``, both included. A bound left out is open."""
@@ -14,6 +19,19 @@ class DateRange:
     first: date | None = None
     last: date | None = None
 
+    @classmethod
+    def of_months(cls, text: str) -> "DateRange":
+        """Whole months, written like ``2023-01..2023-12``; either end may be left out."""
+        first, last = (date.fromisoformat(f"{end}-01") if end else None for end in text.split(".."))
+        return cls(first, last).whole_months
+
+    @property
+    def whole_months(self) -> "DateRange":
+        """All days of the months whose first day is in the range."""
+        one_day = timedelta(days=1)
+        first = self.first and _month_end(self.first - one_day) + one_day
+        return DateRange(first, self.last and _month_end(self.last))
+
     def contains(self, column: str) -> Column:
         """Whether the named date column lies in the range; a null date never does."""
         day = F.col(column)
@@ -32,6 +50,15 @@ class TimeSplit:
     train: DateRange
     test: DateRange
 
+    def __post_init__(self) -> None:
+        if not (self.train.last and self.test.first and self.train.last < self.test.first):
+            raise ValueError("The training months must end before the test months begin")
+
+    @property
+    def months(self) -> DateRange:
+        """From the start of training to the end of the test."""
+        return DateRange(self.train.first, self.test.last)
+
 
 # Stands in for missing text, and is an ordinary value from then on.
 UNKNOWN = "Unknown"
@@ -47,9 +74,16 @@ GL_CATEGORY = "Service Revenue"
 FOCUS_GEOUNITS = ("APG", "QTG", "ECP", "NAO")
 
 # Reporting windows.
+ALL_MONTHS = DateRange()
 RECONCILED_MONTHS = DateRange(first=date(2022, 10, 1))
 PANEL_MONTHS = DateRange(date(2023, 4, 1), date(2024, 6, 30))
 
+# The geounits and months of the regular reviews; None stands for all geounits.
+REVIEWS = {
+    "picked": (("BVK", "QTG", "ZEV"), DateRange(date(2023, 1, 1), date(2023, 12, 31))),
+    "all": (None, ALL_MONTHS),
+}
+
 # Model windows: one model per geounit, and one model for all geounits.
 TEST_MONTHS = DateRange(date(2024, 1, 1), date(2024, 6, 30))
 GEOUNIT_SPLIT = TimeSplit(DateRange(date(2023, 1, 1), date(2023, 12, 31)), TEST_MONTHS)

@@ -27,15 +27,13 @@ class Field:
 class Table:
     """A named list of columns.
 
-    ``key`` identifies a row for upserts, and stored files are split by ``partition_by``.
-    ``line_breaks`` is set if text in a source CSV file may run over several lines.
+    ``key`` identifies a row for upserts, and stored Parquet files are split by ``partition_by``.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    line_breaks: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -101,7 +99,6 @@ TICKETS = Table(
         Field("net_value", "double", "Field Ticket USD net value"),
         Field("received_on", "date", optional=True),
     ),
-    line_breaks=True,
 )
 
 LEDGER = Table(
@@ -174,6 +171,7 @@ FACTS = Table(
         *typed("double", "tickets_revenue", "operating_days", "operating_cell_month"),
     ),
     key=FACT_KEYS,
+    partition_by=("fiscal_month",),
 )
 
 RECONCILIATION = Table(

@@ -1,6 +1,7 @@
 """CSV files with a header and doubled quotes, in which a backslash is an ordinary character."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rigtally.functions.text import (
     MISSING_TOKENS,
     matches,
     null_if_missing,
+    parse_timestamp,
 )
 from rigtally.schemas import Field, Table
 
@@ -30,6 +32,29 @@ _DIALECT = {
 _UNUSED_NULL_VALUE = uuid.uuid4().hex
 
 
+@dataclass(frozen=True)
+class CsvStyle:
+    """How a source system writes its files.
+
+    ``time_format`` and ``date_format`` are Spark datetime patterns; without them, ISO forms are
+    read. ``multi_line`` allows line breaks inside quotes, at the price of one task per file;
+    without it, such a record fails the read. Without ``line_end``, Spark detects it.
+    """
+
+    time_format: str | None = None
+    date_format: str | None = None
+    multi_line: bool = False
+    line_end: str | None = None
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
+
+    def pattern_for(self, field: Field) -> str | None:
+        """The declared pattern of a date or time column, if any."""
+        return {"timestamp_ntz": self.time_format, "date": self.date_format}.get(field.format)
+
+
+PLAIN_CSV = CsvStyle()
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows to a new folder. Null becomes an empty field, and empty text ``""``.
 
@@ -63,44 +88,41 @@ def under_source_headers(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*[F.col(field.name).alias(field.header) for field in table.delivered_fields])
 
 
-def read_source_csv(
-    spark: SparkSession,
-    location: str,
-    table: Table,
-    missing_tokens: tuple[str, ...] = MISSING_TOKENS,
-    line_end: str | None = None,
-) -> DataFrame:
-    """Read a source system's export, finding the table's columns by header name.
+def read_source_text(spark: SparkSession, location: str, style: CsvStyle) -> DataFrame:
+    """A source system's export as text columns under its own headers.
 
-    Tokens for a missing value become null, and undeclared columns pass through as text. The read
-    fails on a value that does not fit its type and on files whose headers differ; load such
-    files with ``operators.deliveries``, which sets bad records aside. Without ``line_end``,
-    Spark detects it. A table that declares ``line_no`` gets one that rises within each file.
+    The read fails on a record of the wrong length and on files whose headers differ; load such
+    files with ``operators.deliveries``, which sets bad records aside.
     """
-    text = spark.read.options(**_DIALECT).csv(
+    # With column pruning, Spark would not notice that a record is too short.
+    return spark.read.options(**_DIALECT, columnPruning=False).csv(
         location,
-        multiLine=table.line_breaks,
-        lineSep=line_end,
+        multiLine=style.multi_line,
+        lineSep=style.line_end,
         enforceSchema=False,
         mode="FAILFAST",
     )
+
+
+def as_declared(text: DataFrame, table: Table, style: CsvStyle, *leading: Column) -> DataFrame:
+    """The text columns under the table's names and types, after any ``leading`` columns.
+
+    Columns are found by header, and undeclared ones pass through as text. Tokens for a missing
+    value become null. A value that does not fit its type fails the read.
+    """
     declared = {field.header: field for field in table.delivered_fields}
-    columns = [
-        _typed(null_if_missing(named(header), missing_tokens), declared.get(header, Field(header)))
-        for header in text.columns
-    ]
-    if "line_no" in table.columns and "line_no" not in text.columns:
-        columns.insert(0, F.monotonically_increasing_id().alias("line_no"))
-    return text.select(*columns)
+    headers = [name for name, type_name in text.dtypes if type_name == "string"]
+    typed = [_typed(named(name), declared.get(name, Field(name)), style) for name in headers]
+    return text.select(*leading, *typed)
 
 
-def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_undeclared_csv(spark: SparkSession, location: str, style: CsvStyle) -> DataFrame:
     """Read a CSV file that has no declared schema, at the cost of a pass to find its types.
 
     A column is ``bigint`` or ``double`` if all of its values are; missing ones do not count.
     """
-    text = spark.read.options(**_DIALECT).csv(location, multiLine=True, enforceSchema=False)
-    values = {name: null_if_missing(named(name)) for name in text.columns}
+    text = read_source_text(spark, location, style)
+    values = {name: null_if_missing(named(name), style.missing_tokens) for name in text.columns}
 
     def type_of(value: Column) -> Column:
         return (
@@ -113,9 +135,11 @@ def read_undeclared_csv(spark: SparkSession, location: str) -> DataFrame:
     return text.select(*[values[name].cast(kind).alias(name) for name, kind in zip(values, types)])
 
 
-def _typed(text: Column, field: Field) -> Column:
+def _typed(raw: Column, field: Field, style: CsvStyle) -> Column:
+    text = null_if_missing(raw, style.missing_tokens)
     if field.type == "string":
         return text.alias(field.name)
+    pattern = style.pattern_for(field)
+    value = (parse_timestamp(text, pattern) if pattern else text).try_cast(field.type)
     complaint = F.concat(F.lit(f"Unreadable {field.type} in column '{field.header}': "), text)
-    value = F.coalesce(text.try_cast(field.type), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(field.name)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from rigtally.functions import named
 from rigtally.schemas import Field, Table
 from rigtally.sources import filesystem
 from rigtally.sources.csv_files import read_written_csv, write_csv
+from rigtally.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,7 @@ _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _MARKER = re.compile(r"\d+\.(?P<mode>\w+)\.(?P<file_format>\w+)\.\w+\.(?P<label>[\w-]+)")
 _COMPACTION = "compaction"
 _DELETED = "_deleted"
+_FILE = "_file"
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,10 @@ class Dataset:
         """Whether any write has finished."""
         return bool(self.log.commits())
 
+    def labels(self) -> set[str]:
+        """The labels of the finished writes, compactions aside."""
+        return {commit.label for commit in self.log.commits()} - {_COMPACTION}
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.log.commits())
@@ -150,12 +157,20 @@ class Dataset:
         if len(_live(self.log.commits())) > COMPACT_AFTER:
             self.replace(condense(self.read()) if condense else self.read(), _COMPACTION)
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The content now, or as it was after the last write labelled ``as_of``."""
-        live = _live(self._history(as_of))
-        if self.table.key and len(live) > 1:
-            return self._merge(live[0], live[1:])
-        return self._rows(live)
+    def read(self, as_of: str | None = None, where: Column | None = None) -> DataFrame:
+        """The content now, or as it was after the last write labelled ``as_of``.
+
+        ``where`` is applied to the files before their versions of a row are merged, so that it can
+        skip some. Once true of a row, it must stay true, as any condition on the key does.
+        """
+        return self._content(self._history(as_of), where)
+
+    def read_before(self, label: str, where: Column | None = None) -> DataFrame:
+        """The content ahead of the write with this label, whether that has happened or not."""
+        commits = list(takewhile(lambda commit: commit.label != label, self.log.commits()))
+        if not commits:
+            return literal_table(self.spark, [], self.table.ddl).limit(0)
+        return self._content(commits, where)
 
     def read_written(self, label: str) -> DataFrame:
         """The rows that the last write with this label added or changed."""
@@ -170,31 +185,38 @@ class Dataset:
             raise FileNotFoundError(f"Nothing is stored {wanted}at {self.log.location}")
         return commits
 
-    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
+    def _content(self, commits: Sequence[Commit], where: Column | None) -> DataFrame:
+        live = _live(commits)
+        if self.table.key and len(live) > 1:
+            return self._merge(live[0], live[1:], where)
+        return self._rows(live, where)
+
+    def _rows(self, commits: Sequence[Commit], where: Column | None = None) -> DataFrame:
         parts = []
         if csv := [commit.folder for commit in commits if commit.file_format == CSV]:
             parts.append(read_written_csv(self.spark, csv, self.table))
         if parquet := [commit for commit in commits if commit.file_format == PARQUET]:
             parts.append(self._surviving(self._scan(parquet)))
-        return reduce(DataFrame.unionByName, parts)
+        return _filtered(reduce(DataFrame.unionByName, parts), where)
 
-    def _merge(self, base: Commit, upserts: Sequence[Commit]) -> DataFrame:
+    def _merge(self, base: Commit, upserts: Sequence[Commit], where: Column | None) -> DataFrame:
         key = list(self.table.key)
-        latest = changes = self._scan(upserts)
+        latest = changes = _filtered(self._scan(upserts), where)
         if len(upserts) > 1:
             # Folder names start with the number of the write, so a later path is a later write.
-            newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
-            latest = changes.groupBy(*key).agg(newest).select("row.*")
-        untouched = self._rows([base]).join(changes, key, "left_anti")
+            newest = F.max_by(F.struct(*map(named, self.table.columns), _DELETED), _FILE)
+            latest = changes.groupBy(*key).agg(newest.alias("row")).select("row.*")
+        untouched = self._rows([base], where).join(changes, key, "left_anti")
         return self._surviving(latest).unionByName(untouched)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.table.ddl}, {_DELETED} boolean")
         folders = [commit.folder for commit in commits]
-        if self.table.partition_by:
-            # Spark discovers partition folders under one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
+        # Spark discovers partition folders under one root at a time.
+        roots = [[folder] for folder in folders] if self.table.partition_by else [folders]
+        scans = [reader.parquet(*some) for some in roots]
+        extras = F.col(_DELETED), F.col("_metadata.file_path").alias(_FILE)
+        return reduce(DataFrame.union, [self._declared(scan, *extras) for scan in scans])
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return self._declared(rows.where(~F.col(_DELETED).eqNullSafe(True)))
@@ -221,6 +243,10 @@ def publish(rows: DataFrame, root: str, name: str, file_format: str = PARQUET) -
     return dataset.read()
 
 
+def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:
+    return rows if where is None else rows.where(where)
+
+
 def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
     """The writes that make up the content: the last replacement and all after it."""
     starts = [index for index, commit in enumerate(commits) if commit.mode == REPLACE]

@@ -38,11 +38,12 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def fingerprint(spark: SparkSession, location: str) -> str:
+def fingerprint(spark: SparkSession, location: str, read_as: object = None) -> str:
     """A short token that changes when a file at the location is added, removed or rewritten.
 
     Only names, sizes and modification times are read, and Spark spreads that over the cluster.
+    The token also changes with ``read_as``, the settings by which the files are read.
     """
     files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
-    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(repr(read_as))))
     return files.agg(F.hex(F.coalesce(combined, F.lit(0)))).first()[0]

@@ -4,11 +4,11 @@ An input folder holds its deliveries either as files, ``exports/<feed>/<file>``,
 as the table ``export_lines``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.schemas import EXPORT_LINES
-from rigtally.sources import filesystem
+from rigtally.sources import filesystem, row_order
 from rigtally.sources.tables import locate, read_table
 
 DELIVERY_FOLDER = "exports"
@@ -28,25 +28,16 @@ def load_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, location, EXPORT_LINES)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files ``<folder>/<feed>/<file>``.
+def read_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """The lines of the files ``<folder>/<feed>/<file>``, numbered from 1 within each file.
 
-    Spark reads a large file in blocks. Each block numbers its lines on from its byte offset, so
-    ``line_no`` is the true line number in the first block and keeps the order in the others.
+    With ``feed``, the folder itself holds the files, all of that feed.
     """
-    lines = spark.read.text(f"{folder}/*/*").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+    scan = spark.read.text(folder if feed else f"{folder}/*/*")
+    parts = F.split(row_order.PATH, "/")
+    return row_order.numbered(scan, "line_no", per_file=True).select(
+        F.substring_index(row_order.PATH, "/", -1).alias("file_name"),
+        (F.lit(feed) if feed else F.element_at(parts, -2)).alias("feed"),
+        "line_no",
         F.col("value").alias("line"),
     )
-    in_block = Window.partitionBy("path", "block_start").orderBy("read_order")
-    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    # A block also reads the line that starts right at its end, hence two numbers per byte.
-    line_no = 2 * F.col("block_start") + F.row_number().over(in_block)
-    return lines.select(
-        F.element_at(parts, -1).alias("file_name"),
-        F.element_at(parts, -2).alias("feed"),
-        line_no.alias("line_no"),
-        "line",
-    )

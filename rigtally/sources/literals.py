@@ -1,7 +1,7 @@
 """Small tables of values that the program already holds, such as column names or model scores."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,3 +13,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.tvf.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(schema)))
+
+
+def literal_row(spark: SparkSession, values: Mapping[str, int | float]) -> DataFrame:
+    """One row of numbers by name, each a ``bigint`` or a ``double``."""
+    kinds = {int: "bigint", float: "double"}
+    ddl = ", ".join(f"{name} {kinds[type(value)]}" for name, value in values.items())
+    return literal_table(spark, [list(values.values())], ddl)

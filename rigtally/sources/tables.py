@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.schemas import Table
-from rigtally.sources import filesystem
-from rigtally.sources.csv_files import read_source_csv, read_undeclared_csv
+from rigtally.sources import filesystem, row_order
+from rigtally.sources.csv_files import (
+    PLAIN_CSV,
+    CsvStyle,
+    as_declared,
+    read_source_text,
+    read_undeclared_csv,
+)
 
 
 class SchemaError(ValueError):
@@ -26,24 +32,30 @@ def locate(spark: SparkSession, input_dir: str, table: Table) -> str:
     raise FileNotFoundError(f"No {table.name}.parquet or {table.name}.csv in {input_dir}")
 
 
+def check_columns(
+    spark: SparkSession, location: str, table: Table, csv: CsvStyle = PLAIN_CSV
+) -> None:
+    """Fail unless the files have all but the optional columns, without reading their rows."""
+    _checked(_open(spark, location, table, csv), location, table, None)
+
+
 def read_table(
-    spark: SparkSession, location: str, table: Table, needed: Sequence[str] | None = None
+    spark: SparkSession,
+    location: str,
+    table: Table,
+    needed: Sequence[str] | None = None,
+    *,
+    csv: CsvStyle = PLAIN_CSV,
+    lines_before: int = 0,
 ) -> DataFrame:
     """Read Parquet, or CSV if the location ends in ``.csv``, with the table's declared types.
 
     Fails at once if a ``needed`` column is absent; by default all are needed but the optional
-    ones. Columns that are not declared pass through.
+    ones. Columns that are not declared pass through. CSV rows that lack a declared ``line_no`` are
+    numbered on from ``lines_before``, by file name and then by place in the file.
     """
-    if _is_csv(location):
-        rows = read_source_csv(spark, location, table)
-    else:
-        rows = spark.read.parquet(location)
-    stored_types = dict(rows.dtypes)
-    if needed is None:
-        needed = [field.name for field in table.fields if not field.optional]
-    absent = [name for name in needed if name not in stored_types]
-    if absent:
-        raise SchemaError(f"{table.name} at {location} lacks the columns: {', '.join(absent)}")
+    rows = _open(spark, location, table, csv, lines_before)
+    stored_types = dict(_checked(rows, location, table, needed).dtypes)
     casts = {
         field.name: F.col(field.name).cast(field.type)
         for field in table.fields
@@ -53,18 +65,50 @@ def read_table(
 
 
 def load(
-    spark: SparkSession, input_dir: str, table: Table, needed: Sequence[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    table: Table,
+    needed: Sequence[str] | None = None,
+    *,
+    csv: CsvStyle = PLAIN_CSV,
+    lines_before: int = 0,
 ) -> DataFrame:
     """Read one table of an input folder; see ``read_table``."""
-    return read_table(spark, locate(spark, input_dir, table), table, needed)
+    location = locate(spark, input_dir, table)
+    return read_table(spark, location, table, needed, csv=csv, lines_before=lines_before)
 
 
-def read_undeclared(spark: SparkSession, location: str) -> DataFrame:
+def read_undeclared(spark: SparkSession, location: str, csv: CsvStyle = PLAIN_CSV) -> DataFrame:
     """Read any Parquet or CSV table as it is."""
     if _is_csv(location):
-        return read_undeclared_csv(spark, location)
+        return read_undeclared_csv(spark, location, csv)
     return spark.read.parquet(location)
 
 
+def _open(
+    spark: SparkSession, location: str, table: Table, csv: CsvStyle, lines_before: int | None = None
+) -> DataFrame:
+    """The rows under the table's names. Numbering takes a pass, so it needs ``lines_before``."""
+    if not _is_csv(location):
+        return spark.read.parquet(location)
+    text = read_source_text(spark, location, csv)
+    if "line_no" not in table.columns or "line_no" in text.columns:
+        return as_declared(text, table, csv)
+    if lines_before is None:
+        return as_declared(text, table, csv, F.lit(None).alias("line_no"))
+    rows = row_order.numbered(text, "line_no", per_file=False).drop(row_order.PATH)
+    return as_declared(rows, table, csv, (F.col("line_no") + lines_before).alias("line_no"))
+
+
+def _checked(
+    rows: DataFrame, location: str, table: Table, needed: Sequence[str] | None
+) -> DataFrame:
+    if needed is None:
+        needed = [field.name for field in table.fields if not field.optional]
+    if absent := [name for name in needed if name not in rows.columns]:
+        raise SchemaError(f"{table.name} at {location} lacks the columns: {', '.join(absent)}")
+    return rows
+
+
 def _is_csv(location: str) -> bool:
     return location.rstrip("/").endswith(".csv")

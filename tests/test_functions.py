@@ -1,12 +1,13 @@
 """The column expressions, on cases worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from rigtally.functions import calendar, money, stats, text
+from rigtally.presets import DateRange
 from tests.samples import NAN, at
 
 
@@ -37,6 +38,19 @@ def test_fiscal_month_closes_on_the_25th(spark):
     check(spark, calendar.fiscal_month("x"), "timestamp_ntz", cases)
 
 
+@pytest.mark.parametrize(
+    "months", [
+        DateRange.of_months("2024-01..2024-02"), DateRange(date(2023, 12, 2), date(2024, 3, 1))
+    ]
+)
+def test_bounds_on_the_time_select_the_same_fiscal_months(spark, months):
+    times = [(at("2023-11-01") + timedelta(hours=12 * step),) for step in range(330)]
+    rows = spark.createDataFrame([*times, (None,)], "x timestamp_ntz")
+    rows = rows.withColumn("month", calendar.fiscal_month("x"))
+    verdicts = rows.select(calendar.ends_in(months, "x"), months.contains("month"))
+    assert set(verdicts.collect()) == {(True, True), (False, False)}
+
+
 def test_close_day_is_a_parameter(spark):
     cases = {date(2023, 1, 10): date(2023, 1, 1), date(2023, 1, 11): date(2023, 2, 1)}
     check(spark, calendar.fiscal_month("x", close_day=10), "date", cases)

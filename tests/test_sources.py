@@ -124,7 +124,7 @@ def test_lines_keep_their_order_across_blocks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [row.line for row in found] == lines
-    assert len({row.line_no for row in found}) == len(lines)
+    assert [row.line_no for row in found] == list(range(1, 400))
     assert found[0] == ("a+b 100%.csv", "journal", 1, "line 1")
 
 
