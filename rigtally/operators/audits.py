@@ -1,8 +1,8 @@
 """Checks on what the fact table keeps and loses of the tickets and the journal."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.functions.money import dollar_label, money_total, percent, round_even, total
@@ -13,46 +13,60 @@ from rigtally.operators.intervals import usable_intervals
 HALF_CENT = 0.005
 
 
-def revenue_conservation(tickets: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row with the revenue before and after the roll-up. Only undated tickets are lost."""
-    before = tickets.agg(
+def ticket_controls() -> list[Column]:
+    """Aggregates of the tickets that ``conservation`` starts from."""
+    return [
         F.count("*").alias("ticket_rows"),
         F.count_if(F.col("end_ts").isNull()).alias("undated_rows"),
         money_total("net_value").alias("revenue_before"),
-    )
-    after = facts.agg(
-        F.count("*").alias("fact_rows"), money_total("tickets_revenue").alias("revenue_after")
-    )
-    columns = ["ticket_rows", "undated_rows", "fact_rows", "revenue_before", "revenue_after"]
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .agg(*[F.max(name).alias(name) for name in columns])
-        .withColumn("difference", round_even(F.col("revenue_after") - F.col("revenue_before")))
+    ]
+
+
+def fact_controls() -> list[Column]:
+    """Aggregates of the facts that ``conservation`` compares with."""
+    return [F.count("*").alias("fact_rows"), money_total("tickets_revenue").alias("revenue_after")]
+
+
+def conservation(controls: DataFrame) -> DataFrame:
+    """Revenue before and after the roll-up, from one row with both kinds of controls."""
+    difference = round_even(F.col("revenue_after") - F.col("revenue_before")).alias("difference")
+    return controls.select(
+        "ticket_rows", "undated_rows", "fact_rows", "revenue_before", "revenue_after", difference
     )
 
 
+def revenue_conservation(tickets: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row with the revenue before and after the roll-up. Only undated tickets are lost."""
+    before, after = tickets.agg(*ticket_controls()), facts.agg(*fact_controls())
+    both = before.unionByName(after, allowMissingColumns=True)
+    return conservation(both.agg(*[F.max(name).alias(name) for name in both.columns]))
+
+
+def has_zero_revenue() -> Column:
+    """Whether a fact's revenue is zero to the cent."""
+    return F.abs("tickets_revenue") < HALF_CENT
+
+
 def zero_revenue_facts(facts: DataFrame) -> DataFrame:
     """The facts whose revenue is zero to the cent."""
-    return facts.where(F.abs("tickets_revenue") < HALF_CENT)
+    return facts.where(has_zero_revenue())
 
 
-def tickets_around(tickets: DataFrame, fiscal_month: date) -> DataFrame:
-    """The tickets that end near a fiscal month: a plain range, which Parquet can skip files by."""
-    margin = timedelta(days=31)
-    return tickets.where(F.col("end_ts").between(fiscal_month - margin, fiscal_month + margin))
+def period_controls(geounit: str, fiscal_month: date) -> list[Column]:
+    """Aggregates of the facts that ``period_total`` reports."""
+    inside = (F.col("geounit") == geounit) & (F.col("fiscal_month") == fiscal_month)
+    revenue = money_total(F.when(inside, F.col("tickets_revenue")))
+    return [F.count_if(inside).alias("period_rows"), round_even(revenue).alias("period_revenue")]
 
 
-def period_total(facts: DataFrame, geounit: str, fiscal_month: date) -> DataFrame:
-    """One row with a geounit's revenue in a fiscal month, even if it has no facts."""
-    return (
-        facts.where((F.col("geounit") == geounit) & (F.col("fiscal_month") == fiscal_month))
-        .agg(
-            F.lit(geounit).alias("geounit"),
-            F.lit(fiscal_month).alias("fiscal_month"),
-            F.count("*").alias("fact_rows"),
-            round_even(money_total("tickets_revenue")).alias("tickets_revenue"),
-        )
-        .withColumn("revenue_label", dollar_label("tickets_revenue"))
+def period_total(controls: DataFrame, geounit: str, fiscal_month: date) -> DataFrame:
+    """A geounit's revenue in a fiscal month, from one row with its ``period_controls``."""
+    return controls.select(
+        F.lit(geounit).alias("geounit"),
+        F.lit(fiscal_month).alias("fiscal_month"),
+        F.col("period_rows").alias("fact_rows"),
+        F.col("period_revenue").alias("tickets_revenue"),
+        dollar_label("period_revenue").alias("revenue_label"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.functions import named
+from rigtally.functions.calendar import ends_in
 from rigtally.functions.money import nan_to_null
 from rigtally.presets import BUSINESS_LINE, GL_CATEGORY, UNKNOWN, DateRange
 from rigtally.schemas import TICKETS
@@ -50,8 +51,20 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
     return fill_text(ledger).withColumn("revenue", nan_to_null("revenue"))
 
 
-def slice_rows(
-    rows: DataFrame, geounits: Sequence[str], date_column: str, dates: DateRange
-) -> DataFrame:
-    """The rows of some geounits within a range of dates."""
-    return rows.where(F.col("geounit").isin(*geounits) & dates.contains(date_column))
+def in_slice(geounits: Sequence[str] | None, date_column: str, dates: DateRange) -> Column:
+    """Whether a row has one of the geounits, or any if none are named, and a date in the range."""
+    geounit = F.col("geounit")
+    chosen = geounit.isNotNull() if geounits is None else geounit.isin(*geounits)
+    return chosen & dates.contains(date_column)
+
+
+def ticket_in_slice(geounits: Sequence[str] | None, fiscal_months: DateRange) -> Column:
+    """Whether a ticket goes into the facts of these geounits and fiscal months.
+
+    The condition is stated on the stored columns, so that it reaches the scan.
+    """
+    inside = ends_in(fiscal_months, "end_ts")
+    if geounits is None:
+        return inside
+    geounit = F.col("geounit")
+    return inside & (geounit.isin(*geounits) | (geounit.isNull() & F.lit(UNKNOWN in geounits)))

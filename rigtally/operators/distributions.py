@@ -1,10 +1,11 @@
 """Histograms and kernel densities: the tables behind distribution charts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rigtally.operators.profiling import describe_counts, value_counts
 from rigtally.sources.scratch import materialize
@@ -15,23 +16,28 @@ SMALLEST_DENSITY = 1e-12
 # This many bandwidths from its centre, a Gaussian kernel has fallen below 1e-31 of its peak.
 _KERNEL_REACH = 12
 
-_WHOLE = "decimal(18,0)"
+_WHOLE = "decimal(24,0)"
 
 
-def histogram(rows: DataFrame, measures: Sequence[str], unit: float = 1.0) -> DataFrame:
+def histogram(
+    rows: DataFrame, measures: Sequence[str], ticks_per_unit: Mapping[str, int] | None = None
+) -> DataFrame:
     """Rows per non-empty bin of each measure, in equal bins from its minimum to its maximum.
 
     The bins are as many as the finer of the Sturges and Freedman-Diaconis rules asks for. A value
-    on an edge belongs to the upper bin, and for whole numbers that is decided exactly. So pass
-    durations as whole ticks, with the ticks per reported ``unit``.
+    on an edge belongs to the upper bin, and for a column of integers that is decided exactly. So
+    pass a duration as whole ticks, and name it in ``ticks_per_unit`` to have edges in larger units.
     """
+    integers = [name for name in measures if isinstance(rows.schema[name].dataType, IntegralType)]
+    unit = F.lit(1.0)
+    for name, ticks in (ticks_per_unit or {}).items():
+        unit = F.when(F.col("measure") == name, ticks).otherwise(unit)
     counts = materialize(value_counts(rows, measures))
     bins = describe_counts(counts).select("measure", *_bin_layout(unit))
     offset, span, bin_count = F.col("value") - F.col("low"), F.col("span"), F.col("bin_count")
-    exactly = F.call_function("div", offset.try_cast(_WHOLE) * bin_count, span.try_cast(_WHOLE))
-    bins_below = F.coalesce(
-        F.when((offset % 1 == 0) & (span % 1 == 0), exactly), F.floor(offset * bin_count / span)
-    )
+    exactly = F.call_function("div", offset.cast(_WHOLE) * bin_count, span.cast(_WHOLE))
+    roughly = F.floor(offset * bin_count / span)
+    bins_below = F.when(F.col("measure").isin(integers), exactly).otherwise(roughly)
 
     def edge(number: Column) -> Column:
         return (F.col("low") + span * number / bin_count) / unit
@@ -83,7 +89,7 @@ def density(rows: DataFrame, measures: Sequence[str], points: int = GRID_POINTS)
     )
 
 
-def _bin_layout(unit: float) -> list[Column]:
+def _bin_layout(unit: Column) -> list[Column]:
     n, low = F.col("n"), F.col("min_value")
     span, iqr = F.col("max_value") - low, F.col("p75") - F.col("p25")
     # The bits of n - 1 number ceil(log2(n)), without a logarithm's error at powers of two.

@@ -32,12 +32,10 @@ def duration_summary(activities: DataFrame) -> DataFrame:
 
 
 def duration_histograms(activities: DataFrame) -> DataFrame:
-    """Histograms of both durations, binned in whole microseconds so that edges are exact."""
-    micros = activities.select(
-        (F.col("operating_days") * float(MICROS_PER_DAY)).alias("operating_days"),
-        elapsed_micros("oa_start", "oa_end").alias("elapsed_days"),
-    )
-    return histogram(micros, DURATIONS, MICROS_PER_DAY).withColumnRenamed("rows", "activities")
+    """Histograms of both durations, binned in whole days and microseconds for exact edges."""
+    whole = activities.withColumn("elapsed_days", elapsed_micros("oa_start", "oa_end"))
+    binned = histogram(whole, DURATIONS, {"elapsed_days": MICROS_PER_DAY})
+    return binned.withColumnRenamed("rows", "activities")
 
 
 def duration_densities(activities: DataFrame) -> DataFrame:

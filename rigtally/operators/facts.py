@@ -1,16 +1,19 @@
 """From tickets and activities to the monthly fact table.
 
-An activity's operating days are split equally over all of its ticket rows, dated or not. Filter
-the facts and not the tickets: leaving out a ticket would raise the shares of the others.
+An activity's operating days are split equally over all of its ticket rows, dated or not. Leaving
+out a ticket would raise the shares of the others, so use ``facts_within`` for a part of the facts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.functions import calendar
 from rigtally.functions.money import money_total, total
-from rigtally.operators.cleaning import fill_text
+from rigtally.operators.cleaning import fill_text, ticket_in_slice
 from rigtally.operators.joins import salted_join
+from rigtally.presets import DateRange
 from rigtally.schemas import FACT_DIMENSIONS, FACT_KEYS
 
 
@@ -90,6 +93,14 @@ def ticket_facts(tickets: DataFrame, activities: DataFrame, keep_time: bool = Fa
     return roll_up(with_day_shares(ticket_lines(tickets, keep_time), activities))
 
 
+def facts_within(
+    tickets: DataFrame, activities: DataFrame, geounits: Sequence[str] | None, months: DateRange
+) -> DataFrame:
+    """The facts of some geounits and months. Of the other tickets, only the activity is read."""
+    lines = ticket_lines(tickets.where(ticket_in_slice(geounits, months)))
+    return roll_up(with_day_shares(lines, activities, tickets_per_activity(tickets)))
+
+
 def revenue_facts(tickets: DataFrame) -> DataFrame:
     """The facts with wells and revenue only, which need no journal."""
     return _group(ticket_lines(tickets))

@@ -62,17 +62,24 @@ def summarize_days(
     )
 
 
-def merge_days(summaries: DataFrame) -> DataFrame:
-    """Combine day summaries of separate parts of a journal into those of the whole."""
-    return summaries.groupBy("day", "activity_id").agg(
+def merge_days(summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Combine day summaries of separate parts of a journal into those of the whole.
+
+    ``keep`` names further columns, which must be constant within an activity.
+    """
+    return summaries.groupBy("day", "activity_id", *keep).agg(
         F.min("first_row").alias("first_row"),
         F.max("last_row").alias("last_row"),
         F.sum("days").alias("days"),
     )
 
 
-def activities_from_days(summaries: DataFrame) -> DataFrame:
-    """Link each activity's day summaries, which number at most one per calendar day."""
+def activities_from_days(summaries: DataFrame, **of_first_row: str) -> DataFrame:
+    """Link each activity's day summaries, which number at most one per calendar day.
+
+    Each keyword adds a column with the value that the first row has in a tiebreak column.
+    """
+    traced = [F.min_by(f"first_row.{old}", "day").alias(new) for new, old in of_first_row.items()]
     return (
         summaries.withColumn("days", _linked_days())
         .groupBy("activity_id")
@@ -81,8 +88,9 @@ def activities_from_days(summaries: DataFrame) -> DataFrame:
             F.sum("days").alias("operating_days"),
             F.min("first_row.start_ts").alias("oa_start"),
             F.max_by("last_row.end_ts", "day").alias("oa_end"),
+            *traced,
         )
-        .select(*ACTIVITIES.columns)
+        .select(*ACTIVITIES.columns, *of_first_row)
     )
 
 

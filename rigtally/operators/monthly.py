@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rigtally.functions.calendar import fiscal_month
 from rigtally.functions.money import money_total, round_even, total
 from rigtally.functions.text import parse_year_month
-from rigtally.operators.ordering import rank_summary
+from rigtally.operators.ordering import rank_summary, with_row_number
 
 MAX_MATRIX_COLUMNS = 10_000
 
@@ -95,20 +95,14 @@ def wide_matrix(monthly: DataFrame, month: str, measure: str, geounits: Sequence
     return _matrix_rows(monthly, month, measure).select(month, *cells)
 
 
-def matrix_cells(
-    monthly: DataFrame, month: str, measure: str, geounits: Sequence[str]
-) -> DataFrame:
-    """The same matrix with one row per cell, empty cells included."""
-    columns = F.posexplode(F.lit(list(geounits)).cast("array<string>")).alias("place", "geounit")
+def matrix_cells(monthly: DataFrame, month: str, measure: str) -> DataFrame:
+    """The same matrix with one row per cell, empty cells included, for any number of geounits."""
+    months = monthly.agg(F.collect_set(F.col(month).cast("string"))).first()[0]
+    every_month = F.explode(F.lit(months).cast("array<date>")).alias(month)
     return (
-        _matrix_rows(monthly, month, measure)
-        .select(month, "by_geounit", columns)
-        .select(
-            month,
-            "geounit",
-            (F.col("place") + 1).alias("column_no"),
-            F.try_element_at("by_geounit", F.col("geounit")).alias(measure),
-        )
+        with_row_number(monthly.select("geounit").distinct(), ["geounit"], "column_no")
+        .select(every_month, "geounit", F.col("column_no").cast("int"))
+        .join(monthly.select(month, "geounit", measure), [month, "geounit"], "left")
     )
 
 

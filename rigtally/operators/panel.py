@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.functions.calendar import month_start, quarter_label
-from rigtally.functions.money import money_total, total
+from rigtally.functions.money import money_total, round_even, total
 from rigtally.functions.stats import pearson, pearson_p_value
 from rigtally.functions.text import parse_year_month
-from rigtally.operators.cleaning import slice_rows
+from rigtally.operators.cleaning import in_slice
 from rigtally.operators.ordering import rank_summary
 from rigtally.presets import FOCUS_GEOUNITS, PANEL_MONTHS, DateRange
 
 ALL_GEOUNITS = "ALL"
+REVENUES = ("tickets_revenue", "ledger_revenue")
 
 # Each revenue measure against each cell-month measure.
 PANEL_PAIRS = {
@@ -29,7 +30,7 @@ def monthly_panel(
     facts: DataFrame,
     ledger: DataFrame,
     capacity: DataFrame,
-    geounits: Sequence[str] = FOCUS_GEOUNITS,
+    geounits: Sequence[str] | None = FOCUS_GEOUNITS,
     months: DateRange = PANEL_MONTHS,
 ) -> DataFrame:
     """Facts, scoped ledger and capacity by geounit and month; a source that lacks one gives 0."""
@@ -44,7 +45,7 @@ def monthly_panel(
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
     return (
-        slice_rows(stacked, geounits, "day", months)
+        stacked.where(in_slice(geounits, "day", months.whole_months))
         .withColumn("month_start", month_start("day"))
         .groupBy("geounit", "month_start")
         .agg(quarter_label("month_start").alias("quarter_label"), *_panel_sums())
@@ -58,6 +59,20 @@ def quarterly_panel(panel: DataFrame) -> DataFrame:
     )
 
 
+def geounit_totals(panel: DataFrame) -> DataFrame:
+    """The monthly panel summed by geounit, with the gap and the correlation of its two revenues."""
+    billed, booked = (round_even(money_total(name)) for name in REVENUES)
+    return panel.groupBy("geounit").agg(
+        F.count("*").alias("month_count"),
+        billed.alias("tickets_revenue"),
+        booked.alias("ledger_revenue"),
+        round_even(booked - billed).alias("difference"),
+        total("operating_cell_month").alias("operating_cell_month"),
+        total("cell_month").alias("cell_month"),
+        pearson(*REVENUES).alias("revenue_r"),
+    )
+
+
 def correlations_by_geounit(
     panel: DataFrame, pairs: Mapping[str, tuple[str, str]] = PANEL_PAIRS
 ) -> DataFrame:

@@ -1,9 +1,8 @@
 """What a table holds: its shape, missing values, summary statistics and frequent values."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType
 
@@ -16,11 +15,7 @@ from rigtally.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Each task that reads a table sends one sketch per group to the task that merges them. Reading with
-# at most this many tasks keeps that merge small, however many files the table has.
-MAX_SKETCHES = 8_192
-
-_REPORT_ACCURACY = 1_000
+_STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def stack_columns(
@@ -37,34 +32,63 @@ def stack_columns(
     return rows.select(*keep, stacked)
 
 
-def profile(rows: DataFrame, statistics: bool = False, small: bool = False) -> DataFrame:
-    """One row per column with its place, type and missing values, from a single pass.
-
-    With ``statistics``, number and time columns also get a mean, deviation, extremes and
-    quartiles, with times as days since 1970. The quartiles are exact for a table known to be
-    ``small`` and approximate otherwise; ``describe`` gives exact ones at any size.
-    """
+def column_profiles(rows: DataFrame) -> Column:
+    """Aggregate: an array with each column's name, place, type and missing values."""
 
     def column_profile(column_no: int, field: StructField) -> Column:
-        number = _as_number(field)
-        non_null = F.count(named(field.name) if number is None else number)
-        entries = [
+        non_null = F.count(_as_value(field))
+        return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(column_no).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count("*").alias("row_count"),
             non_null.alias("non_null"),
             (F.count("*") - non_null).alias("null_count"),
-        ]
-        if statistics:
-            entries += not_a_number if number is None else _statistics(number, percentile)
-        return F.struct(*entries)
+        )
+
+    return F.array(*[column_profile(*entry) for entry in enumerate(rows.schema, start=1)])
+
+
+def profile(rows: DataFrame) -> DataFrame:
+    """One row per column with its place, type and missing values, from a single pass."""
+    return rows.agg(column_profiles(rows).alias("profiles")).select(F.inline("profiles"))
+
+
+def summarize(rows: DataFrame) -> DataFrame:
+    """The ``profile``, with exact statistics of number and time columns, from a single pass.
 
-    percentile = F.percentile if small else partial(F.percentile_approx, accuracy=_REPORT_ACCURACY)
-    not_a_number = _statistics(F.lit(None).cast("double"), percentile)
-    profiles = [column_profile(place, field) for place, field in enumerate(rows.schema, start=1)]
-    one_row = rows.coalesce(MAX_SKETCHES).agg(F.array(*profiles).alias("profiles"))
-    return one_row.select(F.inline("profiles"))
+    Times are given as days since 1970.
+    """
+    fields = dict(enumerate(rows.schema, start=1))
+    # Column 0 is never missing, and so counts the rows.
+    values = {"0": F.lit(0.0)} | {str(number): _as_value(field) for number, field in fields.items()}
+    counts = value_counts(rows.select(*values.values()).toDF(*values), list(values))
+    described = describe_counts(counts).withColumn("column_no", F.col("measure").cast("int"))
+    listed = [
+        (field.name, number, field.dataType.simpleString(), _as_number(field) is not None)
+        for number, field in fields.items()
+    ]
+    columns = literal_table(
+        rows.sparkSession,
+        [(None, 0, None, False), *listed],
+        "column_name string, column_no int, data_type string, is_number boolean",
+    )
+    non_null = F.zeroifnull("n")
+    row_count = F.max(non_null).over(Window.partitionBy())
+    return (
+        columns.join(F.broadcast(described), "column_no", "left")
+        .select(
+            "column_name",
+            "column_no",
+            "data_type",
+            row_count.alias("row_count"),
+            non_null.alias("non_null"),
+            (row_count - non_null).alias("null_count"),
+            *[F.when(F.col("is_number"), F.col(name)).alias(name) for name in _STATISTICS],
+        )
+        .where(F.col("column_no") > 0)
+        .orderBy("column_no")
+    )
 
 
 def describe_small_groups(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -73,7 +97,7 @@ def describe_small_groups(rows: DataFrame, measures: Sequence[str], by: Sequence
     return (
         _measure_values(rows, measures, by)
         .groupBy(*by, "measure")
-        .agg(F.count(value).alias("n"), *_statistics(value, F.percentile))
+        .agg(F.count(value).alias("n"), *_statistics(value))
     )
 
 
@@ -178,6 +202,12 @@ def _as_number(field: StructField) -> Column | None:
     return None
 
 
+def _as_value(field: StructField) -> Column:
+    """The column as a number, null where it is missing. Any other kind of value is 0."""
+    number = _as_number(field)
+    return F.when(named(field.name).isNotNull(), 0.0) if number is None else number
+
+
 def _measure_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     numbers = {name: _as_number(rows.schema[name]) for name in measures}
     if other := [name for name, number in numbers.items() if number is None]:
@@ -185,8 +215,8 @@ def _measure_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str]
     return stack_columns(rows, numbers, by).toDF(*by, "measure", "value")
 
 
-def _statistics(value: Column, percentile: Callable[..., Column]) -> list[Column]:
-    quartiles = percentile(value, list(QUARTILES.values()))
+def _statistics(value: Column) -> list[Column]:
+    quartiles = F.percentile(value, list(QUARTILES.values()))
     return [
         F.avg(value).alias("mean_value"),
         F.stddev_samp(value).alias("std_value"),

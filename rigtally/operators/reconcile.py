@@ -5,29 +5,33 @@ of a full outer join with a single shuffle of partial sums, whatever the size of
 works unchanged on two streams. Pass a ledger that ``cleaning.scope_ledger`` has cut down.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigtally.functions.calendar import fiscal_month, month_start, months_apart
 from rigtally.functions.money import dollar_label, money_total, percent, round_even
 from rigtally.functions.text import base_ticket
-from rigtally.operators.ordering import rank_summary
-from rigtally.presets import RECONCILED_MONTHS, DateRange
+from rigtally.operators.cleaning import in_slice, ticket_in_slice
+from rigtally.operators.ordering import rank_summary, top_rows
+from rigtally.presets import RECONCILED_MONTHS, UNKNOWN, DateRange
 
 TICKETS_ONLY, LEDGER_ONLY = "tickets_only", "ledger_only"
+SIDES = (TICKETS_ONLY, LEDGER_ONLY)
 CAUSES = ("unkeyed", TICKETS_ONLY, LEDGER_ONLY, "repriced", "shifted")
 
 
 def by_month(
-    tickets: DataFrame, ledger: DataFrame, months: DateRange = RECONCILED_MONTHS
+    tickets: DataFrame,
+    ledger: DataFrame,
+    months: DateRange = RECONCILED_MONTHS,
+    geounits: Sequence[str] | None = None,
 ) -> DataFrame:
     """Revenue of both sources by geounit and month; a month that one of them lacks is 0 there."""
-    return (
-        _entries(tickets, ledger)
-        .where(_reconciled(months))
-        .groupBy("geounit", "month_start")
-        .agg(*_revenues())
-    )
+    billed = tickets.where(F.col("geounit").isNotNull() & ticket_in_slice(geounits, months))
+    booked = ledger.where(in_slice(geounits, "month_date", months.whole_months))
+    return _entries(billed, booked).groupBy("geounit", "month_start").agg(*_revenues())
 
 
 def source_variance(monthly: DataFrame) -> DataFrame:
@@ -66,6 +70,44 @@ def unmatched_tickets(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     return match_status(tickets, ledger).where(F.col("side").isNotNull())
 
 
+def unmatched_by_geounit(
+    tickets: DataFrame, ledger: DataFrame, geounits: Sequence[str] | None, months: DateRange
+) -> DataFrame:
+    """``unmatched_tickets`` once for each chosen ``geounit`` that has them in the chosen months.
+
+    A counterpart counts wherever it lies. As in the facts, a ticket's null geounit is ``Unknown``.
+    """
+    ticketed = F.col("ticketed")
+    named_geounit = F.coalesce("geounit", F.when(ticketed, UNKNOWN))
+    chosen_geounit = F.when(in_slice(geounits, "month_start", months), F.col("geounit"))
+    # A base ticket has one row per geounit by the time it is looked at as a whole.
+    anywhere = Window.partitionBy("base_ticket")
+    side = F.when(F.sum("ledger_lines").over(anywhere) == 0, TICKETS_ONLY).when(
+        F.sum("ticket_rows").over(anywhere) == 0, LEDGER_ONLY
+    )
+    return (
+        _keyed_entries(tickets, ledger)
+        .withColumn("geounit", named_geounit)
+        .groupBy("base_ticket", chosen_geounit.alias("geounit"))
+        .agg(*_row_counts(), F.min("ticket_id").alias("ticket_id"))
+        .select("geounit", side.alias("side"), "base_ticket", "ticket_id")
+        .dropna(subset=["geounit", "side"])
+    )
+
+
+def side_counts() -> list[Column]:
+    """Aggregates: the number of unmatched tickets on each side."""
+    return [F.count_if(F.col("side") == side).alias(side) for side in SIDES]
+
+
+def first_of_each_side(unmatched: DataFrame, count: int = 10) -> DataFrame:
+    """The smallest ids among the unmatched tickets of either side."""
+    tickets_only, ledger_only = (
+        top_rows(unmatched.where(F.col("side") == side), ["ticket_id"], count) for side in SIDES
+    )
+    return tickets_only.union(ledger_only).select("side", "rank_no", "ticket_id")
+
+
 def by_ticket(tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per base ticket: rows and revenue in both sources, and whether they agree."""
     status = (

@@ -106,3 +106,18 @@ def test_the_ledger_scope_and_columns_reach_the_scan(spark, ordinary, capsys):
     assert "EqualTo(business_line,WLES)" in plan
     assert "cost_center" not in plan and "well_name" not in plan
     assert len(re.findall(r"\) Exchange", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "name, filters",
+    [
+        ("reconcile_monthly", ["GreaterThanOrEqual(end_ts", "GreaterThanOrEqual(month_date"]),
+        ("period_total", ["EqualTo(geounit,APG)", "LessThan(end_ts"]),
+        ("model_frame", ["In(geounit", "GreaterThanOrEqual(end_ts", "LessThan(end_ts"]),
+        ("quarterly_panel", ["In(geounit", "LessThan(end_ts", "LessThanOrEqual(month_date"]),
+    ],
+)
+def test_geounits_and_months_reach_the_scans(spark, ordinary, capsys, name, filters):
+    QUERIES[name](spark, ordinary).explain("formatted")
+    pushed = " ".join(re.findall("PushedFilters: .*", capsys.readouterr().out))
+    assert [condition for condition in filters if condition not in pushed] == []

@@ -47,9 +47,9 @@ def test_describe_of_one_value(spark, values, deviation):
 def test_profile_counts_nan_as_missing(spark):
     rows = numbers(spark, [1, 2, 3, NAN, None]).withColumn("odd.name", F.lit(""))
     assert_same_rows(
-        profiling.profile(rows, statistics=True).collect(),
+        profiling.summarize(rows).collect(),
         [
-            ("x", 1, "double", 5, 3, 2, 2, 1, 1, 1, 2, 3, 3),
+            ("x", 1, "double", 5, 3, 2, 2, 1, 1, 1.5, 2, 2.5, 3),
             ("odd.name", 2, "string", 5, 5, 0, *[None] * 7),
         ],
     )
@@ -80,6 +80,14 @@ def test_histogram_edges(spark, values, expected):
     assert_same_rows(binned.drop("measure").collect(), expected)
 
 
+def test_huge_whole_numbers_are_binned_exactly(spark):
+    # The middle value lies just below the edge at a third, which floating point cannot tell.
+    values = [0, 0, 2**54 // 3 * 4, 2**56]
+    rows = spark.createDataFrame([(value,) for value in values], "x bigint")
+    binned = distributions.histogram(rows, ["x"]).select("bin_no", "bin_count", "rows")
+    assert sorted(binned.collect()) == [(1, 3, 3), (3, 3, 1)]
+
+
 def test_density_equals_the_full_kernel_sum(spark, lumpy):
     values = np.array([*lumpy, 500.0])
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
