@@ -1,42 +1,57 @@
-"""Keeping stored tables current from deliveries of new and late rows.
+"""Keeping stored activities and facts current from deliveries of new and late rows.
 
-A delivery has a label. It is first appended to a log of what has arrived, and then only the rows
-that it affects are recomputed from that log and upserted. Every write carries the label and happens
-once, so a delivery can be applied again, after a stop or by mistake, without changing anything.
-Each delivery scans a few columns of the log, but shuffles and writes only what it affects.
+Only summaries of earlier rows are kept, in folders by month. All of an activity's summaries lie in
+its *home*, the month in which it was first seen, and a narrow table with a row per activity says
+where that is. A delivery looks up its activities there and reads their homes alone. Stored facts
+are then adjusted by what has changed, so only the months that change are read.
+
+A *standing* activity, such as the catch-all, runs over many months and is touched by nearly every
+delivery. It has no home month, and the facts that hold its tickets lie in folders of their own.
+
+Every write carries the delivery's label, happens once, and is worked out from the state before that
+label. So a delivery can be applied again, after a stop or by mistake, without changing anything.
 """
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.functions.money import money_total
+from rigtally.functions.calendar import cell_months, month_start, months_apart
+from rigtally.functions.money import money_total, total
 from rigtally.jobs.results import JobResult
-from rigtally.operators import deliveries, facts, intervals
-from rigtally.operators.cleaning import scope_ledger
+from rigtally.operators import facts, intervals
 from rigtally.operators.joins import lookup_join
-from rigtally.operators.monthly import ledger_revenue
 from rigtally.schemas import (
     ACTIVITIES,
     FACT_KEY_FIELDS,
     FACT_KEYS,
     FACTS,
     JOURNAL,
-    LEDGER,
     TICKETS,
     Field,
     Table,
     typed,
 )
+from rigtally.session import run_together
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import Dataset
-from rigtally.sources.line_files import load_deliveries
 from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load
 
-OPENING = "opening"
+# An activity is standing once its first and last months lie this far apart.
+STANDING_MONTHS = 3
+# Tables with a row per activity are searched by this many ranges of ids, which reach the scan.
+ID_RANGES = 32
+# Rows of a CSV delivery are numbered after all earlier ones, from a multiple of this.
+LINES_PER_DELIVERY = 1 << 40
+
+_HOME = Field("home", "date")
 
+JOURNAL_HOMES = Table("journal_homes", (Field("activity_id"), _HOME))
 JOURNAL_DAYS = Table(
     "journal_days",
     (
@@ -45,42 +60,58 @@ JOURNAL_DAYS = Table(
         Field("first_row", "struct<start_ts:timestamp_ntz,line_no:bigint,geounit:string>"),
         Field("last_row", "struct<start_ts:timestamp_ntz,line_no:bigint,end_ts:timestamp_ntz>"),
         Field("days", "bigint"),
+        _HOME,
     ),
+    partition_by=("home",),
 )
-TICKET_LINES = Table(
-    "ticket_lines",
-    (*FACT_KEY_FIELDS, *typed("string", "activity_id", "well_name"), Field("net_value", "double")),
-)
-LEDGER_TOTALS = Table(
-    "ledger_totals",
+# ``share`` is the days that each of the activity's ticket rows has in the stored facts.
+TICKET_SHARES = Table(
+    "ticket_shares",
     (
-        Field("geounit"),
-        Field("month_end", "date"),
-        Field("ledger_revenue", "double"),
-        Field("added_lines", "bigint"),
+        Field("activity_id"),
+        _HOME,
+        *typed("date", "first_month", "last_month"),
+        Field("ticket_rows", "bigint"),
+        Field("share", "double"),
     ),
-    key=("geounit", "month_end"),
+    key=("activity_id",),
+)
+FACT_TICKETS = Table(
+    "fact_tickets",
+    (Field("activity_id"), *FACT_KEY_FIELDS, Field("rows", "bigint"), _HOME),
+    partition_by=("home",),
+)
+FACT_WELLS = Table(
+    "fact_wells", (*FACT_KEY_FIELDS, Field("well_name")), partition_by=("fiscal_month",)
+)
+# The stored facts, with a mark that their readers do not see. It is never taken off again.
+MERGED_FACTS = replace(
+    FACTS,
+    fields=(*FACTS.fields, Field("standing", "boolean")),
+    partition_by=("fiscal_month", "standing"),
 )
-MERGED_RECORDS = replace(deliveries.record_table(LEDGER), name="merged_ledger_records")
-MERGED_FILES = Table("merged_ledger_files", (Field("file_name"),))
 
 
 def merge_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str, delivery: str
+    spark: SparkSession, input_dir: str, output_dir: str, delivery: str, csv: CsvStyle = PLAIN_CSV
 ) -> JobResult:
-    """Merge an input folder of newly arrived journal and ticket rows into the stored facts."""
-    tickets, journal = load(spark, input_dir, TICKETS), load(spark, input_dir, JOURNAL)
-    merge_arrivals(tickets, journal, output_dir, delivery)
+    """Merge an input folder of newly arrived journal and ticket rows into the stored facts.
+
+    Journal rows that come as CSV follow those of all earlier deliveries in source order.
+    """
+    earlier = len(Dataset(spark, output_dir, JOURNAL_DAYS).log.commits())
+    journal = load(spark, input_dir, JOURNAL, csv=csv, lines_before=earlier * LINES_PER_DELIVERY)
+    merge_arrivals(load(spark, input_dir, TICKETS, csv=csv), journal, output_dir, delivery)
     return JobResult(Dataset(spark, output_dir, FACTS).read())
 
 
 def merge_arrivals(tickets: DataFrame, journal: DataFrame, output_dir: str, label: str) -> None:
     """Bring the stored activities and then the stored facts up to date with one delivery."""
-    if Dataset(journal.sparkSession, output_dir, FACTS).has(label):
+    dataset = partial(Dataset, journal.sparkSession, output_dir)
+    if _is_applied(label, dataset(FACTS), dataset(JOURNAL_HOMES), dataset(JOURNAL_DAYS)):
         return
     merge_journal(journal, output_dir, label)
-    activities = Dataset(journal.sparkSession, output_dir, ACTIVITIES)
-    merge_tickets(tickets, activities.read(), output_dir, label, activities.read_written(label))
+    merge_tickets(tickets, output_dir, label, dataset(ACTIVITIES).read_written(label))
 
 
 def merge_journal(journal: DataFrame, output_dir: str, label: str) -> None:
@@ -89,84 +120,83 @@ def merge_journal(journal: DataFrame, output_dir: str, label: str) -> None:
     A late row may split or join chains anywhere in its activity. Day summaries can be merged in
     any order, so they are all that has to be kept of the earlier rows.
     """
-    arrived = Dataset(journal.sparkSession, output_dir, JOURNAL_DAYS)
-    activities = _merged_into(journal.sparkSession, output_dir, ACTIVITIES)
-    if activities.has(label):
+    spark = journal.sparkSession
+    activities, homes, days = (
+        Dataset(spark, output_dir, table) for table in (ACTIVITIES, JOURNAL_HOMES, JOURNAL_DAYS)
+    )
+    if _is_applied(label, activities, homes, days):
         return
-    arrived.append(intervals.summarize_days(journal), label)
-    summaries = arrived.read()
-    if len(arrived.log.commits()) > 1:
-        touched = _distinct(arrived.read_written(label), "activity_id")
-        summaries = intervals.merge_days(_matching(summaries, touched))
-    activities.upsert(intervals.activities_from_days(summaries), label)
-    activities.compact()
-    arrived.compact(intervals.merge_days)
+    arrived = materialize(intervals.summarize_days(journal))
+    month = month_start("day")
+    seen = arrived.groupBy("activity_id").agg(_home(F.min(month), F.max(month)).alias("new_home"))
+    known = homes.read_before(label, _near(seen, homes)).withColumn("known", F.lit(True))
+    home = F.when(F.col("known"), F.col("home")).otherwise(F.col("new_home"))
+    touched = materialize(seen.join(known, "activity_id", "left").withColumn("home", home))
+
+    # An activity has one summary per day and delivery, so even the catch-all is no hot key here.
+    newcomers = touched.where(F.col("known").isNull()).sortWithinPartitions("activity_id")
+    housed = arrived.join(touched, "activity_id")
+    run_together(
+        spark,
+        {homes: partial(homes.append, newcomers, label), days: partial(days.append, housed, label)},
+    )
+    earlier = days.read_before(label, _among(touched, "home"))
+    summaries = arrived.unionByName(earlier.join(touched, "activity_id", "left_semi").drop("home"))
+    activities.upsert(intervals.activities_from_days(intervals.merge_days(summaries)), label)
+
+    activities.compact(_in_id_order)
+    homes.compact(_in_id_order)
+    days.compact(partial(intervals.merge_days, keep=["home"]))
 
 
 def merge_tickets(
-    tickets: DataFrame,
-    activities: DataFrame,
-    output_dir: str,
-    label: str,
-    changed_activities: DataFrame | None = None,
+    tickets: DataFrame, output_dir: str, label: str, changed_activities: DataFrame | None = None
 ) -> None:
     """Update or insert the facts that these tickets, or any ``changed_activities``, affect.
 
-    A new ticket lowers the share of days of every other ticket of its activity, in any month.
+    A new ticket lowers the share of days of every other ticket of its activity, in any month. The
+    days come from the activities stored in ``output_dir``.
     """
-    arrived = Dataset(tickets.sparkSession, output_dir, TICKET_LINES)
-    stored = _merged_into(tickets.sparkSession, output_dir, FACTS)
-    if stored.has(label):
+    spark = tickets.sparkSession
+    stored, activities, shares, links, wells = (
+        Dataset(spark, output_dir, table)
+        for table in (MERGED_FACTS, ACTIVITIES, TICKET_SHARES, FACT_TICKETS, FACT_WELLS)
+    )
+    if _is_applied(label, stored, shares, links, wells):
         return
-    arrived.append(facts.ticket_lines(tickets), label)
-    lines = counted = arrived.read()
-    if stored.exists():
-        touched = arrived.read_written(label).select("activity_id")
-        if changed_activities is not None:
-            touched = touched.union(changed_activities.select("activity_id"))
-        affected = _distinct(_matching(counted, _distinct(touched, "activity_id")), *FACT_KEYS)
-        lines = materialize(_matching(counted, affected))
-        # An affected fact also holds tickets of untouched activities, whose shares are needed too.
-        involved = _distinct(lines, "activity_id")
-        counted, activities = _matching(counted, involved), _matching(activities, involved)
-    shared = facts.with_day_shares(lines, activities, facts.tickets_per_activity(counted))
-    stored.upsert(facts.roll_up(shared), label)
-    stored.compact()
-    arrived.compact()
-
-
-def merge_ledger_files(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
-    """Add the delivered ledger files to the stored monthly totals, each file exactly once.
+    arrived = materialize(
+        facts.ticket_lines(tickets)
+        .groupBy("activity_id", *FACT_KEYS, "well_name")
+        .agg(F.count("*").alias("rows"), money_total("net_value").alias("tickets_revenue"))
+    )
+    touched = _new_shares(arrived, changed_activities, activities, shares, label)
+    with_shares = partial(lookup_join, lookup=touched, on=["activity_id"], how="inner")
+
+    dated = arrived.where(F.col("fiscal_month").isNotNull())
+    known_wells = wells.read_before(label, _among(dated, "fiscal_month"))
+    new_wells = materialize(dated.select(*FACT_WELLS.columns).distinct().subtract(known_wells))
+    new_links = with_shares(dated)
+    old_links = with_shares(links.read_before(label, _among(touched, "home")).drop("home"))
+    changes = run_together(
+        spark,
+        {
+            shares: partial(shares.upsert, touched.sortWithinPartitions("activity_id"), label),
+            links: partial(links.append, new_links, label),
+            wells: partial(wells.append, new_wells, label),
+            stored: lambda: materialize(_fact_changes(new_links, old_links, new_wells)),
+        },
+    )[stored]
+
+    # A fact that was standing is found among the standing ones; any other may be of either kind.
+    standing_ones = F.col("standing") & _among(changes, "fiscal_month")
+    whole_months = _among(changes.where(~F.col("was_standing")), "fiscal_month")
+    before = stored.read_before(label, standing_ones | whole_months)
+    stored.upsert(_restated(before, changes), label)
 
-    The first run opens the totals with the folder's ledger table. A file is known by its name.
-    """
-    totals = Dataset(spark, output_dir, LEDGER_TOTALS)
-    records = Dataset(spark, output_dir, MERGED_RECORDS)
-    merged_files = Dataset(spark, output_dir, MERGED_FILES)
-    if not totals.exists():
-        opening = ledger_revenue(scope_ledger(load(spark, input_dir, LEDGER)))
-        totals.replace(opening.withColumn("added_lines", F.lit(0)), OPENING)
-
-    def post(label: str) -> None:
-        delivered = records.read_written(label)
-        totals.upsert(_raised_totals(totals.read(), deliveries.accepted(delivered)), label)
-        merged_files.append(delivered.select("file_name").distinct(), label)
-
-    # A run that stopped after storing its records has still to post them.
-    if records.exists() and not merged_files.has(records.log.latest().label):
-        post(records.log.latest().label)
-
-    lines = load_deliveries(spark, input_dir).where(F.col("feed") == LEDGER.name)
-    if merged_files.exists():
-        lines = lookup_join(lines, merged_files.read(), ["file_name"], "left_anti")
-    arrived = deliveries.judge_records(lines, LEDGER)
-    if not arrived.isEmpty():
-        label = f"delivery-{len(records.log.commits()) + 1}"
-        records.append(arrived, label)
-        post(label)
-        totals.compact()
-        merged_files.compact()
-    return JobResult(totals.read())
+    stored.compact()
+    wells.compact()
+    shares.compact(_in_id_order)
+    links.compact(_condensed_links)
 
 
 def with_previous(dataset: Dataset, as_of: str, columns: Mapping[str, str]) -> DataFrame:
@@ -196,33 +226,126 @@ def activity_changes(activities: Dataset, as_of: str) -> DataFrame:
     )
 
 
-def _merged_into(spark: SparkSession, output_dir: str, table: Table) -> Dataset:
-    dataset = Dataset(spark, output_dir, table)
-    if dataset.was_rebuilt():
+def _is_applied(label: str, result: Dataset, *state: Dataset) -> bool:
+    """Whether the delivery is in the result already. Fails if it cannot be merged into it."""
+    if result.was_rebuilt():
         raise ValueError(
-            f"{dataset.log.location} was built by a full job, which keeps no log to merge with; "
+            f"{result.log.location} was built by a full job, which keeps no state to merge with; "
             "give deliveries an output folder of their own"
         )
-    return dataset
+    applied = result.labels()
+    stopped = set().union(*[dataset.labels() for dataset in state]) - applied - {label}
+    if stopped and label not in applied:
+        raise ValueError(f"Delivery {min(stopped)!r} was stopped halfway; apply it again first")
+    return label in applied
+
+
+def _new_shares(
+    arrived: DataFrame,
+    changed_activities: DataFrame | None,
+    activities: Dataset,
+    shares: Dataset,
+    label: str,
+) -> DataFrame:
+    """The touched activities that have tickets, as ``TICKET_SHARES`` and as they were before."""
+    month = F.col("fiscal_month")
+    news = arrived.select("activity_id", "rows", month)
+    if changed_activities is not None:
+        news = news.unionByName(changed_activities.select("activity_id"), allowMissingColumns=True)
+    news = news.groupBy("activity_id").agg(
+        F.sum("rows").alias("rows"), F.min(month).alias("earliest"), F.max(month).alias("latest")
+    )
+    near = _near(news, activities)
+    first, last = F.least("first_month", "earliest"), F.greatest("last_month", "latest")
+    ticket_rows = F.zeroifnull("ticket_rows") + F.zeroifnull("rows")
+    is_new = F.col("ticket_rows").isNull()
+    return materialize(
+        news.join(shares.read_before(label, near), "activity_id", "left")
+        .join(activities.read(where=near), "activity_id", "left")
+        .where(ticket_rows > 0)
+        .select(
+            "activity_id",
+            F.when(is_new, _home(first, last)).otherwise(F.col("home")).alias("home"),
+            first.alias("first_month"),
+            last.alias("last_month"),
+            ticket_rows.alias("ticket_rows"),
+            (F.zeroifnull("operating_days") / ticket_rows).alias("share"),
+            _is_standing(first, last).alias("standing"),
+            F.col("share").alias("old_share"),
+            _is_standing(F.col("first_month"), F.col("last_month")).alias("was_standing"),
+        )
+    )
 
 
-def _distinct(rows: DataFrame, *columns: str) -> DataFrame:
-    return materialize(rows.select(*columns).distinct())
+def _fact_changes(new_links: DataFrame, old_links: DataFrame, new_wells: DataFrame) -> DataFrame:
+    """What a delivery adds to each fact, and whether that fact is known to have been standing."""
+    rows, share = F.col("rows"), F.col("share")
+    gain, turned = share - F.col("old_share"), F.col("standing") != F.col("was_standing")
+    parts = [
+        new_links.withColumn("operating_days", rows * share).drop("was_standing"),
+        old_links.where((gain != 0) | turned).withColumn("operating_days", rows * gain),
+        new_wells.withColumn("well_count", F.lit(1)),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.groupBy(*FACT_KEYS).agg(*_fact_sums(), _any("was_standing"))
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup_join(rows, keys, keys.columns, "left_semi")
+def _restated(before: DataFrame, changes: DataFrame) -> DataFrame:
+    changed = changes.withColumn("changed", F.lit(True))
+    return (
+        before.unionByName(changed, allowMissingColumns=True)
+        .groupBy(*FACT_KEYS)
+        .agg(*_fact_sums(), _any("changed"))
+        .where("changed")
+        .withColumn("operating_cell_month", cell_months("operating_days", "fiscal_month"))
+    )
 
 
-def _raised_totals(totals: DataFrame, delivered: DataFrame) -> DataFrame:
-    added = ledger_revenue(scope_ledger(delivered)).withColumn("added_lines", F.col("ledger_lines"))
-    return (
-        totals.unionByName(added, allowMissingColumns=True)
-        .groupBy(*LEDGER_TOTALS.key)
-        .agg(
-            money_total("ledger_revenue").alias("ledger_revenue"),
-            F.sum("added_lines").alias("added_lines"),
-            F.sum("ledger_lines").alias("new_lines"),
-        )
-        .where(F.col("new_lines") > 0)
+def _fact_sums() -> list[Column]:
+    return [
+        F.zeroifnull(F.sum("well_count")).alias("well_count"),
+        money_total("tickets_revenue").alias("tickets_revenue"),
+        total("operating_days").alias("operating_days"),
+        _any("standing"),
+    ]
+
+
+def _any(flag: str) -> Column:
+    return (F.count_if(flag) > 0).alias(flag)
+
+
+def _is_standing(first_month: Column, last_month: Column) -> Column:
+    return (months_apart(first_month, last_month) >= STANDING_MONTHS).eqNullSafe(True)
+
+
+def _home(first_month: Column, last_month: Column) -> Column:
+    return F.when(~_is_standing(first_month, last_month), first_month)
+
+
+def _among(rows: DataFrame, month: str) -> Column:
+    """Whether a column of months has one of the values that it has in these rows, null included."""
+    values = [value for (value,) in rows.select(F.col(month).cast("string")).distinct().collect()]
+    months = [F.lit(value).cast("date") for value in values if value]
+    return F.col(month).isin(months) | (F.col(month).isNull() & F.lit(None in values))
+
+
+def _near(rows: DataFrame, searched: Dataset) -> Column:
+    """A condition that the rows' activity ids meet, and by which Parquet skips most other ids."""
+    if not searched.exists():
+        return F.lit(False)
+    ranges = (
+        rows.select("activity_id")
+        .repartitionByRange(ID_RANGES, "activity_id")
+        .groupBy(F.spark_partition_id())
+        .agg(F.min("activity_id"), F.max("activity_id"))
+        .collect()
     )
+    return reduce(or_, [F.col("activity_id").between(*ends) for _, *ends in ranges], F.lit(False))
+
+
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("activity_id")
+
+
+def _condensed_links(links: DataFrame) -> DataFrame:
+    return links.groupBy("activity_id", *FACT_KEYS, "home").agg(F.sum("rows").alias("rows"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.jobs import incremental, refresh
+from rigtally.jobs import incremental, ledger_merge, refresh
 from rigtally.plans.inputs import activities_of
 from rigtally.presets import YEAR_END_CLOSE
 from rigtally.schemas import ACTIVITIES, FACTS, JOURNAL, RECONCILIATION, TICKETS, Table
@@ -43,10 +43,10 @@ def ticket_facts_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 def ledger_export_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the ledger's monthly totals, add the delivered files and show what they added."""
     output_dir = fresh_folder(spark, "ledger")
-    incremental.merge_ledger_files(spark, input_dir, output_dir)
-    totals = Dataset(spark, output_dir, incremental.LEDGER_TOTALS)
+    ledger_merge.merge_ledger_files(spark, input_dir, output_dir)
+    totals = Dataset(spark, output_dir, ledger_merge.LEDGER_TOTALS)
     previous = {"previous_revenue": "ledger_revenue"}
-    return incremental.with_previous(totals, incremental.OPENING, previous).select(
+    return incremental.with_previous(totals, ledger_merge.OPENING, previous).select(
         "geounit", "month_end", "ledger_revenue", "previous_revenue", "added_lines"
     )
 

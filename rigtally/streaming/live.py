@@ -88,11 +88,10 @@ def stream_facts(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the facts current as tickets arrive. The stored activities are taken as fixed."""
-    activities = Dataset(spark, output_dir, ACTIVITIES).read()
     return start_merging(
         read_stream(spark, input_dir, TICKETS, pace),
         Dataset(spark, output_dir, FACTS),
-        lambda tickets, label: merge_tickets(tickets, activities, output_dir, label),
+        lambda tickets, label: merge_tickets(tickets, output_dir, label),
         pace,
     )
 

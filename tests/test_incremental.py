@@ -1,8 +1,10 @@
 """Deliveries end where a full run would, however they are cut, stopped and repeated."""
 
+from pathlib import Path
+
 import pytest
 
-from rigtally.jobs import incremental, operations
+from rigtally.jobs import incremental, ledger_merge, operations
 from rigtally.operators.deliveries import rejected
 from rigtally.plans import deliveries_sql, inputs_sql, updates_sql
 from rigtally.schemas import ACTIVITIES, EXPORT_LINES, FACTS, JOURNAL, LEDGER, TICKETS
@@ -19,10 +21,18 @@ def deliver(spark, output_dir, label, tickets=(), journal=()):
     )
 
 
+def interval(line_no, activity, start, end):
+    return {"line_no": line_no, "activity_id": activity, "start_ts": at(start), "end_ts": at(end)}
+
+
+def ticket(activity, end):
+    return {"activity_id": activity, "rig_name": activity, "end_ts": at(end), "net_value": 1.0}
+
+
 def test_stopped_and_repeated_deliveries_equal_a_full_run(spark, awkward, output_dir, monkeypatch):
     monkeypatch.setattr(datasets, "COMPACT_AFTER", 2)
     tables = awkward_tables()
-    stops = (incremental.JOURNAL_DAYS, ACTIVITIES, incremental.TICKET_LINES, FACTS)
+    stops = (incremental.JOURNAL_DAYS, ACTIVITIES, incremental.FACT_TICKETS, FACTS)
     parts = [(f"part-{n}", tables[TICKETS][n::4], tables[JOURNAL][n::4]) for n in range(4)]
     for part, stop in zip(parts, stops):
         with stopped_before_commit(stop.name):
@@ -34,13 +44,6 @@ def test_stopped_and_repeated_deliveries_equal_a_full_run(spark, awkward, output
 
 
 def test_a_delivery_rewrites_only_what_it_affects(spark, output_dir):
-    def interval(line_no, activity, start, end):
-        times = {"start_ts": at(start), "end_ts": at(end)}
-        return {"line_no": line_no, "activity_id": activity, **times}
-
-    def ticket(activity, end):
-        return {"activity_id": activity, "rig_name": activity, "end_ts": at(end), "net_value": 1.0}
-
     deliver(
         spark,
         output_dir,
@@ -60,6 +63,45 @@ def test_a_delivery_rewrites_only_what_it_affects(spark, output_dir):
     )
 
 
+def test_a_small_delivery_reads_no_files_of_other_months(spark, output_dir, as_if_large):
+    months = {name: f"2023-0{number}" for number, name in enumerate("abcde", start=1)}
+    work = [(activity, month) for name, month in months.items() for activity in (name, "catch-all")]
+    deliver(
+        spark,
+        output_dir,
+        "history",
+        [ticket(activity, f"{month}-20") for activity, month in work],
+        [interval(0, activity, f"{month}-10", f"{month}-11") for activity, month in work],
+    )
+    # Spoiling the files of the other months makes any read of them fail.
+    others = {
+        file: file.read_bytes()
+        for file in Path(output_dir).glob("*/*/*=2023-0[1-4]-01/**/*.parquet")
+        if file.parent.name != "standing=true"
+    }
+    assert len({file.relative_to(output_dir).parts[0] for file in others}) == 4
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    late = [interval(1, activity, "2023-05-01", "2023-05-08") for activity in ("e", "catch-all")]
+    deliver(spark, output_dir, "may", [ticket("e", "2023-05-02"), ticket("catch-all", "2023-05-02")], late)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    facts = Dataset(spark, output_dir, FACTS).read()
+    assert_same_rows(
+        facts.select("rig_name", "well_count", "tickets_revenue", "operating_days").collect(),
+        [(name, 1, 1, 2) for name in "abcd"]
+        + [("e", 1, 2, 10), ("catch-all", 1, 2, 6), *[("catch-all", 1, 1, 3)] * 4],
+    )
+
+
+def test_a_stopped_delivery_must_be_finished_first(spark, output_dir):
+    with stopped_before_commit(ACTIVITIES.name):
+        deliver(spark, output_dir, "monday")
+    with pytest.raises(ValueError, match="'monday' was stopped"):
+        deliver(spark, output_dir, "tuesday")
+
+
 def test_deliveries_are_not_merged_into_the_output_of_a_full_job(spark, empty, output_dir):
     operations.build_activities(spark, empty, output_dir)
     with pytest.raises(ValueError, match="full job"):
@@ -71,16 +113,16 @@ def test_each_ledger_file_is_merged_once(spark, tmp_path, output_dir):
     early = [line for line in tables[EXPORT_LINES] if line["file_name"] == "a.csv"]
     late = [line for line in tables[EXPORT_LINES] if line["file_name"] != "a.csv"]
     folder = write_folder(tmp_path / "in", {LEDGER: tables[LEDGER], EXPORT_LINES: early})
-    with stopped_before_commit(incremental.MERGED_FILES.name):
-        incremental.merge_ledger_files(spark, folder, output_dir)
+    with stopped_before_commit(ledger_merge.MERGED_FILES.name):
+        ledger_merge.merge_ledger_files(spark, folder, output_dir)
     write_folder(folder, {EXPORT_LINES: late}, part="late")
-    with stopped_before_commit(incremental.LEDGER_TOTALS.name):
-        incremental.merge_ledger_files(spark, folder, output_dir)
+    with stopped_before_commit(ledger_merge.LEDGER_TOTALS.name):
+        ledger_merge.merge_ledger_files(spark, folder, output_dir)
     for _ in range(2):
-        totals = incremental.merge_ledger_files(spark, folder, output_dir).table
+        totals = ledger_merge.merge_ledger_files(spark, folder, output_dir).table
 
     expected = f"SELECT * EXCLUDE (previous_revenue) FROM ({updates_sql.LEDGER_EXPORT_MERGE})"
     assert_matches_sql(totals, folder, expected)
     bad = f"SELECT * EXCLUDE (feed) FROM ({deliveries_sql.REJECTED_RECORDS}) WHERE feed = 'ledger'"
-    records = Dataset(spark, output_dir, incremental.MERGED_RECORDS).read()
+    records = Dataset(spark, output_dir, ledger_merge.MERGED_RECORDS).read()
     assert_matches_sql(rejected(records), folder, bad)
