@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +15,16 @@ from rigtally.jobs import (
     forecasts,
     incremental,
     ledger_features,
+    ledger_merge,
     operations,
     reconciliation,
     refresh,
     reports,
+    review,
 )
 from rigtally.jobs.results import JobResult
 from rigtally.plans.catalog import QUERIES
+from rigtally.presets import DateRange
 from rigtally.schemas import RAW_TABLES, Table
 from rigtally.session import build_session
 from rigtally.sources.datasets import CSV, PARQUET, CommitLog, publish
@@ -67,14 +72,17 @@ COMMANDS: dict[str, Callable[..., JobResult | None]] = {
     "panel": operations.build_panel,
     "reconcile": reconciliation.build_reconciliation,
     "unmatched": reconciliation.export_unmatched,
+    "review": review.review_geounits,
     "revenue-matrix": reports.build_revenue_matrix,
     "ledger-features": ledger_features.build_ledger_features,
+    "ledger-model": ledger_features.fit_ledger_model,
     "refresh": refresh.full_refresh,
     "load": deliveries.load_feed,
+    "trace-activities": deliveries.trace_activities,
     "exports-to-facts": deliveries.exports_to_facts,
     "export": deliveries.export_table,
     "merge": incremental.merge_delivery,
-    "merge-ledger": incremental.merge_ledger_files,
+    "merge-ledger": ledger_merge.merge_ledger_files,
     "backtest": forecasts.backtest_geounits,
     "tune": forecasts.tune_forecast,
     "score": forecasts.score_facts,
@@ -92,6 +100,12 @@ def _raw_table(name: str) -> Table:
     return tables[name]
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+_MONTHS = {"type": DateRange.of_months, "metavar": "FIRST..LAST", "help": "like 2023-01..2023-12"}
+
 # A command takes those of these arguments that its function has a parameter for.
 ARGUMENTS = {
     "query": ("query", {"choices": QUERIES, "metavar": "NAME"}),
@@ -99,17 +113,30 @@ ARGUMENTS = {
     "table": ("table", {"type": _raw_table, "help": "tickets, journal, ledger or capacity"}),
     "location": ("location", {"help": "a .csv or Parquet file or folder"}),
     "input_dir": ("--input", {"required": True, "help": "folder of the input tables"}),
+    "files_dir": ("--files", {"required": True, "help": "folder of journal CSV files"}),
     "output_dir": ("--output", {"required": True, "help": "folder of the stored datasets"}),
     "facts_dir": ("--facts", {"required": True, "help": "output folder of the facts job"}),
     "model_dir": ("--models", {"required": True, "help": "folder of the saved models"}),
     "delivery": ("--delivery", {"required": True, "help": "a name that no other delivery has"}),
-    "save_to": ("--output", {"help": "folder to store the whole result in"}),
+    "save_to": ("--output", {"default": None, "help": "folder to store the whole result in"}),
     "file_format": ("--format", {"choices": (CSV, PARQUET), "default": CSV}),
     "edition": ("--edition", {"default": "1", "help": "a new name rebuilds finished stages too"}),
     "target": ("--target", {"choices": regional.SETTINGS, "default": regional.REVENUE}),
-    "interval": ("--interval", {"help": "keep running and look this often, like '5 minutes'"}),
+    "interval": ("--interval", {"default": None, "help": "keep looking, like every '5 minutes'"}),
+    "geounits": ("--geounits", {"nargs": "+", "metavar": "CODE"}),
+    "months": ("--months", _MONTHS),
+    "spot_geounit": ("--spot-geounit", {"metavar": "CODE", "help": "geounit of the spot check"}),
+    "spot_month": ("--spot-month", {"type": _month, "help": "its fiscal month, like 2022-11"}),
+    "train": ("--train", _MONTHS),
+    "test": ("--test", _MONTHS),
+    "time_format": ("--time-format", {"help": "of CSV input, like 'MM/dd/yyyy HH:mm'"}),
+    "date_format": ("--date-format", {"help": "of CSV input, like MM/dd/yyyy"}),
+    "multi_line": ("--multi-line", {"action": "store_true", "help": "CSV text has line breaks"}),
 }
 
+# Parameters that bundle several arguments, as fields of their default value.
+BUNDLES = {"csv": ("time_format", "date_format", "multi_line"), "split": ("train", "test")}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
@@ -124,6 +151,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rigtally").setLevel(logging.INFO)
     rows = arguments.pop("rows")
+    try:
+        arguments = _bundled(COMMANDS[command], arguments)
+    except ValueError as error:
+        parser.error(str(error))
     try:
         result = COMMANDS[command](build_session(), **arguments)
     except (FileNotFoundError, SchemaError) as error:
@@ -137,15 +168,30 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
     for name, function in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
-        for parameter in inspect.signature(function).parameters:
-            if parameter in ARGUMENTS:
-                flag, options = ARGUMENTS[parameter]
-                destination = {} if flag == parameter else {"dest": parameter}
+        command = commands.add_parser(
+            name,
+            help=_summary(function),
+            description=function.__doc__,
+            argument_default=argparse.SUPPRESS,
+        )
+        parameters = inspect.signature(function).parameters
+        for argument in [part for whole in parameters for part in BUNDLES.get(whole, [whole])]:
+            if argument in ARGUMENTS:
+                flag, options = ARGUMENTS[argument]
+                destination = {} if flag == argument else {"dest": argument}
                 command.add_argument(flag, **options, **destination)
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
+def _bundled(function: Callable, arguments: dict[str, object]) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters
+    bundled = {name: value for name, value in arguments.items() if name in parameters}
+    for name in BUNDLES.keys() & parameters:
+        given = {field: arguments[field] for field in BUNDLES[name] if field in arguments}
+        bundled[name] = replace(parameters[name].default, **given)
+    return bundled
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -6,29 +6,56 @@ from pyspark.sql import functions as F
 from rigtally.jobs.operations import store_activities, store_facts
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators.deliveries import accepted, judge_records, record_table, rejected
-from rigtally.schemas import ACTIVITIES, FACTS, JOURNAL, TICKETS, Table
+from rigtally.operators.intervals import activities_from_days, operating_days, summarize_days
+from rigtally.schemas import ACTIVITIES, FACTS, JOURNAL, TICKETS, Field, Table
 from rigtally.session import run_together
-from rigtally.sources.csv_files import read_source_csv, under_source_headers, write_csv
+from rigtally.sources.csv_files import (
+    PLAIN_CSV,
+    CsvStyle,
+    as_declared,
+    read_source_text,
+    under_source_headers,
+    write_csv,
+)
 from rigtally.sources.datasets import CSV, CommitLog, Dataset
 from rigtally.sources.filesystem import fingerprint
-from rigtally.sources.line_files import load_deliveries, locate_deliveries
+from rigtally.sources.line_files import load_deliveries, locate_deliveries, read_lines
 from rigtally.sources.tables import load
 
 DELIVERY_ORDER = ("file_name", "line_no")
 
+TRACED_ACTIVITIES = Table(
+    "traced_activities", (*ACTIVITIES.fields, Field("first_file"), Field("first_line", "bigint"))
+)
+
 
 def load_feed(
-    spark: SparkSession, input_dir: str, output_dir: str, table: Table, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    table: Table,
+    label: str = "run",
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store the records of one feed's files and return the accepted ones.
 
     One write replaces the accepted and the rejected records together, so a rerun adds nothing.
     """
-    dataset = Dataset(spark, output_dir, record_table(table))
-    dataset.replace(judge_records(load_deliveries(spark, input_dir), table), label)
-    records = dataset.read()
-    outcomes = records.groupBy("outcome").agg(F.count("*").alias("records"))
-    return finish(f"{table.name} load", accepted(records), outcomes=outcomes)
+    return _store_records(load_deliveries(spark, input_dir), output_dir, table, label, csv)
+
+
+def trace_activities(
+    spark: SparkSession, files_dir: str, output_dir: str, csv: CsvStyle = PLAIN_CSV
+) -> JobResult:
+    """Store the activities of a folder of journal CSV files, each with where its first row stands.
+
+    Rows with the same start follow the order of file names and lines. Bad records are set aside.
+    """
+    lines = read_lines(spark, files_dir, feed=JOURNAL.name)
+    journal = _store_records(lines, output_dir, JOURNAL, "run", csv).table
+    days = summarize_days(journal, DELIVERY_ORDER)
+    activities = activities_from_days(days, first_file="file_name", first_line="line_no")
+    return store_activities(activities, output_dir, table=TRACED_ACTIVITIES)
 
 
 def read_accepted(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
@@ -42,27 +69,34 @@ def read_rejected(spark: SparkSession, output_dir: str, table: Table) -> DataFra
 
 
 def exports_to_facts(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, edition: str = "1"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    edition: str = "1",
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Go from delivered journal and ticket files to the stored fact table.
 
     Each stage labels its output with the version of the input. A restart skips the stages that
     carry the current one, and a changed delivery or a new ``edition`` runs them all again.
     """
-    version = f"{edition}-{file_format}-{fingerprint(spark, locate_deliveries(spark, input_dir))}"
+    files = fingerprint(spark, locate_deliveries(spark, input_dir), read_as=csv)
+    version = f"{edition}-{file_format}-{files}"
 
     def stale(table: Table) -> bool:
         return not Dataset(spark, output_dir, table).is_at(version)
 
     def loaded(table: Table) -> DataFrame:
         if stale(record_table(table)):
-            load_feed(spark, input_dir, output_dir, table, version)
+            load_feed(spark, input_dir, output_dir, table, version, csv)
         return read_accepted(spark, output_dir, table)
 
     def journal_stages() -> None:
         journal = loaded(JOURNAL)
         if stale(ACTIVITIES):
-            store_activities(journal, output_dir, file_format, version, DELIVERY_ORDER)
+            activities = operating_days(journal, DELIVERY_ORDER)
+            store_activities(activities, output_dir, file_format, version)
 
     done = run_together(spark, {"journal": journal_stages, "tickets": lambda: loaded(TICKETS)})
     if stale(FACTS):
@@ -77,4 +111,15 @@ def export_table(spark: SparkSession, input_dir: str, output_dir: str, table: Ta
     """
     with CommitLog(spark, f"{output_dir}/{table.name}_export").writing(CSV) as folder:
         write_csv(under_source_headers(load(spark, input_dir, table), table), folder)
-    return JobResult(read_source_csv(spark, folder, table, line_end="\n"))
+    style = CsvStyle(multi_line=True, line_end="\n")
+    return JobResult(as_declared(read_source_text(spark, folder, style), table, style))
+
+
+def _store_records(
+    lines: DataFrame, output_dir: str, table: Table, label: str, csv: CsvStyle
+) -> JobResult:
+    dataset = Dataset(lines.sparkSession, output_dir, record_table(table))
+    dataset.replace(judge_records(lines, table, csv), label)
+    records = dataset.read()
+    outcomes = records.groupBy("outcome").agg(F.count("*").alias("records"))
+    return finish(f"{table.name} load", accepted(records), outcomes=outcomes)

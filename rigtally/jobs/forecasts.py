@@ -1,8 +1,9 @@
 """Jobs that train, save and apply models. ``facts_dir`` is the output folder of the fact job."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.forecasting import evaluation, regional, tuning
@@ -10,7 +11,7 @@ from rigtally.forecasting.boosting import BoostSettings
 from rigtally.forecasting.model import Forecaster, score
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators.features import time_split
-from rigtally.presets import GLOBAL_SPLIT
+from rigtally.presets import FOCUS_GEOUNITS, GEOUNIT_SPLIT, GLOBAL_SPLIT, TimeSplit
 from rigtally.schemas import FACT_KEY_FIELDS, FACTS, Table, typed
 from rigtally.session import run_together
 from rigtally.sources.datasets import Dataset
@@ -31,10 +32,12 @@ def backtest_geounits(
     model_dir: str,
     target: str = regional.REVENUE,
     settings: BoostSettings | None = None,
+    geounits: Sequence[str] = FOCUS_GEOUNITS,
+    split: TimeSplit = GEOUNIT_SPLIT,
 ) -> JobResult:
-    """Train and save one model per focus geounit, and compare it with the actuals by quarter."""
-    facts = regional.regional_facts(Dataset(spark, facts_dir, FACTS).read())
-    models = regional.fit_models(facts, target, settings)
+    """Train and save one model per geounit, and compare it with the actuals by quarter."""
+    facts = regional.regional_facts(_stored_facts(spark, facts_dir, split), geounits, split)
+    models = regional.fit_models(facts, target, settings, geounits)
     saves = {
         geounit: partial(model.save, regional_model_location(model_dir, target, geounit))
         for geounit, model in models.items()
@@ -49,13 +52,17 @@ def backtest_geounits(
 
 
 def tune_forecast(
-    spark: SparkSession, facts_dir: str, model_dir: str, search: tuning.Search = tuning.SEARCH
+    spark: SparkSession,
+    facts_dir: str,
+    model_dir: str,
+    search: tuning.Search = tuning.SEARCH,
+    split: TimeSplit = GLOBAL_SPLIT,
 ) -> JobResult:
     """Select features for, tune, test and save the revenue model of all geounits.
 
     The result is one row that describes the saved model and its test error.
     """
-    facts = time_split(Dataset(spark, facts_dir, FACTS).read(), GLOBAL_SPLIT)
+    facts = time_split(_stored_facts(spark, facts_dir, split), split)
     model = tuning.fit_tuned(facts, search)
     features, settings = tuning.FEATURES, {}
     if model:
@@ -87,3 +94,7 @@ def score_facts(spark: SparkSession, facts_dir: str, model_dir: str) -> JobResul
     dataset = Dataset(spark, facts_dir, PREDICTIONS)
     dataset.replace(score(model, Dataset(spark, facts_dir, FACTS).read(), model.target))
     return JobResult(dataset.read())
+
+
+def _stored_facts(spark: SparkSession, facts_dir: str, split: TimeSplit) -> DataFrame:
+    return Dataset(spark, facts_dir, FACTS).read(where=split.months.contains("fiscal_month"))

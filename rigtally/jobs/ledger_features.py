@@ -1,23 +1,35 @@
-"""The job that turns the ledger into a model table of its most informative columns."""
+"""Jobs that find the ledger's most informative columns, and learn its revenue from them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rigtally.forecasting.boosting import BoostSettings
+from rigtally.forecasting.evaluation import holdout_metrics
+from rigtally.forecasting.model import prepare, score
 from rigtally.functions import named
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators.cleaning import clean_ledger, scope_ledger, text_columns
 from rigtally.operators.features import (
     SELECTED_FEATURES,
+    TRAIN,
     code_book,
     label_encode,
     mutual_information,
+    random_split,
 )
-from rigtally.operators.profiling import profile
+from rigtally.operators.profiling import summarize
 from rigtally.schemas import LEDGER, Field, Table, typed
+from rigtally.session import run_together
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import CSV, Dataset
+from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load
 
+LEDGER_MODEL = "ledger_revenue_model"
+MODEL_SETTINGS = BoostSettings(max_rounds=50, min_leaf_rows=50)
+
 FEATURE_SCORES = Table(
     "ledger_feature_scores",
     (
@@ -39,31 +51,76 @@ def feature_table(selected: Sequence[str] = ()) -> Table:
 
 
 def build_ledger_features(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store revenue with the four coded ledger columns that say most about it, best first.
 
     The scores and the code book are stored too, so that the codes can be traced back to text.
     """
-    in_scope = scope_ledger(load(spark, input_dir, LEDGER))
+    in_scope = scope_ledger(load(spark, input_dir, LEDGER, csv=csv))
     lines = clean_ledger(in_scope)
 
-    scores = Dataset(spark, output_dir, FEATURE_SCORES)
-    scores.replace(mutual_information(lines, text_columns(lines), "revenue"), label)
-    best = scores.read().orderBy("rank_no").limit(SELECTED_FEATURES).drop("selected")
-    selected = [row.feature for row in best.collect()]
+    def store() -> DataFrame:
+        selected, book = _select_and_code(lines, output_dir, label)
+        features = Dataset(spark, output_dir, feature_table(selected))
+        encoded = label_encode(lines.select(*map(named, selected), "revenue"), book, selected)
+        features.replace(encoded, label, file_format)
+        return features.read()
+
+    done = run_together(spark, {"table": store, "summary": lambda: summarize(in_scope).collect()})
+    best = _best_scores(spark, output_dir)
+    return finish("ledger features", done["table"], kept_lines=done["summary"], selected=best)
 
-    book = Dataset(spark, output_dir, CODE_BOOK)
-    book.replace(code_book(lines, selected), label)
 
-    features = Dataset(spark, output_dir, feature_table(selected))
-    encoded = label_encode(lines.select(*map(named, selected), "revenue"), book.read(), selected)
-    features.replace(encoded, label, file_format)
-    kept_lines = profile(in_scope, statistics=True)
-    return finish("ledger features", features.read(), kept_lines=kept_lines, selected=best)
+def fit_ledger_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: BoostSettings = MODEL_SETTINGS,
+    csv: CsvStyle = PLAIN_CSV,
+) -> JobResult:
+    """Learn booked revenue from the four selected columns, save the model and score every line.
+
+    The model is fitted on the training side of the random split. Test lines only have a say in the
+    choice and the codes of the columns. Lines without revenue are left out.
+    """
+    lines = clean_ledger(random_split(scope_ledger(load(spark, input_dir, LEDGER, csv=csv))))
+    selected, book = _select_and_code(lines.drop("data_split"), output_dir, "model")
+    identity = F.xxhash64(*map(named, lines.columns)).alias("_line")
+    known = lines.dropna(subset="revenue").select(*selected, "revenue", "data_split", identity)
+    train = known.where(F.col("data_split") == TRAIN)
+    prepared = prepare(train, None, selected, "revenue", key=["_line"])
+    model = prepared and prepared.fit(settings)
+    if model:
+        model.save(f"{output_dir}/{LEDGER_MODEL}")
+    scored = materialize(label_encode(score(model, known, "revenue"), book, selected))
+    table = scored.select(*selected, "revenue", "data_split", "predicted")
+    return finish("ledger model", table, errors=holdout_metrics(scored))
 
 
 def read_ledger_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored model table."""
     *selected, _ = Dataset(spark, output_dir, feature_table()).log.columns()
     return Dataset(spark, output_dir, feature_table(selected)).read()
+
+
+def _select_and_code(lines: DataFrame, output_dir: str, label: str) -> tuple[list[str], DataFrame]:
+    """Store the scores of all text columns and the code book of the best; return those and it."""
+    spark = lines.sparkSession
+    scores = mutual_information(lines, text_columns(lines), "revenue")
+    Dataset(spark, output_dir, FEATURE_SCORES).replace(scores, label)
+    selected = [row.feature for row in _best_scores(spark, output_dir).collect()]
+    book = Dataset(spark, output_dir, CODE_BOOK)
+    book.replace(code_book(lines, selected), label)
+    return selected, book.read()
+
+
+def _best_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    scores = Dataset(spark, output_dir, FEATURE_SCORES).read()
+    return scores.orderBy("rank_no").limit(SELECTED_FEATURES).drop("selected")

@@ -2,19 +2,27 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators import audits
 from rigtally.operators.cleaning import clean_tickets, scope_ledger
 from rigtally.operators.facts import ticket_facts
-from rigtally.operators.intervals import SOURCE_ORDER, operating_days
+from rigtally.operators.intervals import operating_days
 from rigtally.operators.monthly import unreadable_months
 from rigtally.operators.panel import monthly_panel
-from rigtally.operators.profiling import profile
-from rigtally.presets import SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH
+from rigtally.operators.profiling import column_profiles, summarize
+from rigtally.presets import (
+    FOCUS_GEOUNITS,
+    PANEL_MONTHS,
+    SPOT_CHECK_GEOUNIT,
+    SPOT_CHECK_MONTH,
+    DateRange,
+)
 from rigtally.schemas import (
     ACTIVITIES,
     CAPACITY,
@@ -27,11 +35,16 @@ from rigtally.schemas import (
     Table,
     typed,
 )
+from rigtally.session import run_together
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import CSV, Dataset
+from rigtally.sources.literals import literal_row
 from rigtally.sources.tables import load
 
 logger = logging.getLogger(__name__)
 
+SAMPLE_ROWS = 5
+
 PANEL = Table(
     "monthly_panel",
     (
@@ -44,66 +57,109 @@ PANEL = Table(
 
 
 def build_activities(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store the operating days of every activity in the journal."""
-    return store_activities(load(spark, input_dir, JOURNAL), output_dir, file_format, label)
+    activities = operating_days(load(spark, input_dir, JOURNAL, csv=csv))
+    return store_activities(activities, output_dir, file_format, label)
 
 
 def store_activities(
-    journal: DataFrame,
+    activities: DataFrame,
     output_dir: str,
     file_format: str = CSV,
     label: str = "run",
-    tiebreak: Sequence[str] = SOURCE_ORDER,
+    table: Table = ACTIVITIES,
 ) -> JobResult:
-    """Replace the stored activities by those of this journal, and report how many there are."""
-    dataset = Dataset(journal.sparkSession, output_dir, ACTIVITIES)
-    dataset.replace(operating_days(journal, tiebreak), label, file_format)
-    activities = dataset.read()
-    return finish("activities", activities, summary=profile(activities, statistics=True))
+    """Replace the stored activities, and report their number, statistics and first rows."""
+    dataset = Dataset(activities.sparkSession, output_dir, table)
+    dataset.replace(activities, label, file_format)
+    stored = dataset.read()
+    first_rows = stored.limit(SAMPLE_ROWS)
+    return finish("activities", stored, summary=partial(summarize, stored), first_rows=first_rows)
 
 
 def build_facts(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    spot_geounit: str = SPOT_CHECK_GEOUNIT,
+    spot_month: date = SPOT_CHECK_MONTH,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store the monthly fact table, from the tickets and the stored activities."""
-    return store_facts(load(spark, input_dir, TICKETS), output_dir, file_format, label)
+    tickets = load(spark, input_dir, TICKETS, csv=csv)
+    return store_facts(tickets, output_dir, file_format, label, (spot_geounit, spot_month))
 
 
 def store_facts(
-    tickets: DataFrame, output_dir: str, file_format: str = CSV, label: str = "run"
+    tickets: DataFrame,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    spot_check: tuple[str, date] = (SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH),
 ) -> JobResult:
-    """Replace the stored facts by those of these tickets, and audit what was stored."""
+    """Replace the stored facts by those of these tickets, and audit what was stored.
+
+    The totals of the facts are taken while they are written. Beyond that, the reports cost one
+    narrow pass over the tickets and one over the stored measures.
+    """
     spark = tickets.sparkSession
-    cleaned = clean_tickets(tickets)
-    activities = Dataset(spark, output_dir, ACTIVITIES).read()
+    cleaned, written = clean_tickets(tickets), Observation()
+    facts = ticket_facts(cleaned, Dataset(spark, output_dir, ACTIVITIES).read()).observe(
+        written,
+        *audits.fact_controls(),
+        *audits.period_controls(*spot_check),
+        F.count_if(audits.has_zero_revenue()).alias("zero_groups"),
+    )
     dataset = Dataset(spark, output_dir, FACTS)
-    dataset.replace(ticket_facts(cleaned, activities), label, file_format)
-    facts = dataset.read()
-    result = finish(
+    of_tickets = cleaned.agg(*audits.ticket_controls(), column_profiles(cleaned).alias("profiles"))
+    write = partial(dataset.replace, facts, label, file_format)
+    done = run_together(spark, {"tickets": of_tickets.first, "facts": write})
+    totals = done["tickets"].asDict() | written.get
+    nulls = [Row(column_name=p.column_name, nulls=p.null_count) for p in totals.pop("profiles")]
+    controls, stored = literal_row(spark, totals), dataset.read()
+    if zero_groups := totals["zero_groups"]:
+        logger.warning("%d facts have zero revenue; zero_revenue_audit lists them", zero_groups)
+    return finish(
         "facts",
-        facts,
-        nulls_after_cleaning=profile(cleaned).select("column_name", "null_count"),
-        revenue=audits.revenue_conservation(cleaned, facts),
-        zero_revenue=audits.zero_revenue_facts(facts).agg(F.count("*").alias("zero_groups")),
-        summary=profile(facts.select(*FACT_MEASURES), statistics=True),
-        spot_check=audits.period_total(facts, SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH),
+        stored,
+        nulls_after_cleaning=nulls,
+        revenue=audits.conservation(controls),
+        zero_revenue=[Row(zero_groups=zero_groups)],
+        zero_revenue_sample=audits.zero_revenue_facts(stored).limit(min(zero_groups, SAMPLE_ROWS)),
+        summary=partial(summarize, stored.select(*FACT_MEASURES)),
+        first_rows=stored.limit(SAMPLE_ROWS),
+        spot_check=audits.period_total(controls, *spot_check),
     )
-    if zero_groups := result.reports["zero_revenue"][0].zero_groups:
-        logger.warning("%d facts have zero revenue; zero_revenue_audit lists them", zero_groups)
-    return result
 
 
 def build_panel(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    geounits: Sequence[str] | None = FOCUS_GEOUNITS,
+    months: DateRange = PANEL_MONTHS,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store the monthly panel, from the stored facts, the ledger and the supplied capacity."""
-    facts = Dataset(spark, output_dir, FACTS).read()
-    ledger = scope_ledger(load(spark, input_dir, LEDGER))
-    capacity = load(spark, input_dir, CAPACITY)
+    facts = Dataset(spark, output_dir, FACTS).read(where=months.contains("fiscal_month"))
+    ledger = scope_ledger(load(spark, input_dir, LEDGER, csv=csv))
+    capacity = load(spark, input_dir, CAPACITY, csv=csv)
     dataset = Dataset(spark, output_dir, PANEL)
-    dataset.replace(monthly_panel(facts, ledger, capacity), label, file_format)
+    dataset.replace(monthly_panel(facts, ledger, capacity, geounits, months), label, file_format)
     left_out = unreadable_months(capacity).agg(
         F.coalesce(F.sum("capacity_rows"), F.lit(0)).alias("capacity_rows"),
         F.min("year_month").alias("example"),

@@ -1,5 +1,6 @@
 """Jobs that store the comparison of tickets and ledger."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from rigtally.functions.text import base_ticket
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators import reconcile
 from rigtally.operators.cleaning import scope_ledger
+from rigtally.presets import RECONCILED_MONTHS, DateRange
 from rigtally.schemas import LEDGER, RECONCILIATION, TICKETS, Field, Table
 from rigtally.session import run_together
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import CSV, Dataset
 from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load
@@ -21,34 +24,55 @@ UNMATCHED_LISTS = {
 }
 
 
-def load_sources(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_sources(
+    spark: SparkSession, input_dir: str, csv: CsvStyle = PLAIN_CSV
+) -> tuple[DataFrame, DataFrame]:
     """The tickets, and the part of the ledger that they should agree with."""
-    return load(spark, input_dir, TICKETS), scope_ledger(load(spark, input_dir, LEDGER))
+    tickets, ledger = (load(spark, input_dir, table, csv=csv) for table in (TICKETS, LEDGER))
+    return tickets, scope_ledger(ledger)
 
 
 def build_reconciliation(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    geounits: Sequence[str] | None = None,
+    months: DateRange = RECONCILED_MONTHS,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store ticket revenue beside booked revenue by geounit and month."""
     dataset = Dataset(spark, output_dir, RECONCILIATION)
-    dataset.replace(reconcile.by_month(*load_sources(spark, input_dir)), label, file_format)
+    compared = reconcile.by_month(*load_sources(spark, input_dir, csv), months, geounits)
+    dataset.replace(compared, label, file_format)
     return JobResult(dataset.read())
 
 
 def export_unmatched(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, label: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    label: str = "run",
+    *,
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Store two lists of ids: tickets never booked, and bookings that have no ticket."""
-    unmatched = materialize(reconcile.unmatched_tickets(*load_sources(spark, input_dir)))
+    unmatched = materialize(reconcile.unmatched_tickets(*load_sources(spark, input_dir, csv)))
 
     def store(side: str) -> None:
         dataset = Dataset(spark, output_dir, UNMATCHED_LISTS[side])
         dataset.replace(unmatched.where(F.col("side") == side), label, file_format)
 
     run_together(spark, {side: partial(store, side) for side in UNMATCHED_LISTS})
-    lists = read_unmatched(spark, output_dir)
-    sizes = lists.agg(*[F.count_if(F.col("side") == side).alias(side) for side in UNMATCHED_LISTS])
-    return finish("unmatched tickets", lists, sizes=sizes)
+    return finish(
+        "unmatched tickets",
+        read_unmatched(spark, output_dir),
+        sizes=unmatched.agg(*reconcile.side_counts()),
+        first_ids=reconcile.first_of_each_side(unmatched),
+    )
 
 
 def read_unmatched(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ from rigtally.schemas import (
     Table,
 )
 from rigtally.session import run_together
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import CSV, Dataset
 from rigtally.sources.filesystem import fingerprint
-from rigtally.sources.tables import load, locate
+from rigtally.sources.tables import check_columns, locate
 
 logger = logging.getLogger(__name__)
 
@@ -107,7 +108,12 @@ CHAINS = (
 
 
 def full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = CSV, edition: str = "1"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = CSV,
+    edition: str = "1",
+    csv: CsvStyle = PLAIN_CSV,
 ) -> JobResult:
     """Bring all stored datasets up to date and return a row count and control total for each.
 
@@ -117,8 +123,9 @@ def full_refresh(
     """
 
     def checked_version(table: Table) -> str:
-        load(spark, input_dir, table)
-        return fingerprint(spark, locate(spark, input_dir, table))
+        location = locate(spark, input_dir, table)
+        check_columns(spark, location, table, csv)
+        return fingerprint(spark, location, read_as=csv)
 
     versions = run_together(spark, {table: partial(checked_version, table) for table in RAW_TABLES})
 
@@ -128,7 +135,7 @@ def full_refresh(
             if all(Dataset(spark, output_dir, table).is_at(label) for table in stage.outputs):
                 logger.info("%s is up to date", stage.name)
             else:
-                stage.run(spark, input_dir, output_dir, file_format, label)
+                stage.run(spark, input_dir, output_dir, file_format, label, csv=csv)
 
     run_together(spark, {chain[0].name: partial(run_chain, chain) for chain in CHAINS})
     totals = [

@@ -1,18 +1,24 @@
 """Jobs for people to read: each gives one table, and no other job builds on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from functools import partial
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.jobs.results import JobResult, finish
 from rigtally.operators import detail, durations, monthly
 from rigtally.operators.cleaning import clean_tickets, in_ledger_scope, scope_ledger
 from rigtally.operators.intervals import operating_days
-from rigtally.operators.profiling import profile
+from rigtally.operators.profiling import profile, summarize
 from rigtally.schemas import JOURNAL, LEDGER, TICKETS
+from rigtally.sources.csv_files import PLAIN_CSV, CsvStyle
 from rigtally.sources.datasets import CSV, publish
 from rigtally.sources.scratch import materialize
 from rigtally.sources.tables import load, read_undeclared
 
+logger = logging.getLogger(__name__)
+
 REVENUE_MATRIX = "ledger_revenue_matrix"
 
 
@@ -27,7 +33,7 @@ def report_ticket_revenue(spark: SparkSession, input_dir: str) -> JobResult:
     """Report ticket revenue by geounit and fiscal month."""
     tickets = load(spark, input_dir, TICKETS)
     revenue = materialize(monthly.ticket_revenue(tickets).drop("ticket_rows"))
-    return finish("ticket revenue", revenue, summary=_summary(revenue, small=True))
+    return finish("ticket revenue", revenue, summary=partial(summarize, revenue))
 
 
 def report_ledger_revenue(spark: SparkSession, input_dir: str) -> JobResult:
@@ -37,34 +43,43 @@ def report_ledger_revenue(spark: SparkSession, input_dir: str) -> JobResult:
     scope = ledger.agg(
         F.count("*").alias("ledger_lines"), F.count_if(in_ledger_scope()).alias("lines_in_scope")
     )
-    return finish("ledger revenue", revenue, scope=scope, summary=_summary(revenue, small=True))
+    return finish("ledger revenue", revenue, scope=scope, summary=partial(summarize, revenue))
+
 
+def build_revenue_matrix(
+    spark: SparkSession, input_dir: str, output_dir: str, csv: CsvStyle = PLAIN_CSV
+) -> JobResult:
+    """Store booked revenue as a CSV with one column per geounit, and return its cells as rows.
 
-def build_revenue_matrix(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
-    """Store booked revenue as a CSV with one column per geounit, and return its cells as rows."""
-    revenue = materialize(monthly.ledger_revenue(scope_ledger(load(spark, input_dir, LEDGER))))
-    geounits = monthly.matrix_columns(revenue)
-    wide = monthly.wide_matrix(revenue, "month_end", "ledger_revenue", geounits)
-    publish(wide.orderBy("month_end"), output_dir, REVENUE_MATRIX, CSV)
-    return JobResult(monthly.matrix_cells(revenue, "month_end", "ledger_revenue", geounits))
+    If the geounits are too many to be columns, a warning says so and the file has a row per cell.
+    """
+    ledger = scope_ledger(load(spark, input_dir, LEDGER, csv=csv))
+    revenue = materialize(monthly.ledger_revenue(ledger))
+    stored = cells = monthly.matrix_cells(revenue, "month_end", "ledger_revenue")
+    try:
+        geounits = monthly.matrix_columns(revenue)
+    except ValueError as too_wide:
+        logger.warning("%s; storing one row per cell", too_wide)
+    else:
+        stored = monthly.wide_matrix(revenue, "month_end", "ledger_revenue", geounits)
+    publish(stored.orderBy("month_end"), output_dir, REVENUE_MATRIX, CSV)
+    return JobResult(cells)
 
 
 def report_activity_detail(spark: SparkSession, input_dir: str) -> JobResult:
     """Report revenue and wells by activity, and how many rows belong to split activities."""
     rows = materialize(detail.activity_detail(load(spark, input_dir, TICKETS)))
-    return finish("activity detail", rows, split=detail.split_summary(rows), summary=_summary(rows))
+    split = detail.split_summary(rows)
+    return finish("activity detail", rows, split=split, summary=partial(summarize, rows))
 
 
 def report_durations(spark: SparkSession, input_dir: str) -> JobResult:
     """Report how counted operating days compare with elapsed time."""
     activities = materialize(operating_days(load(spark, input_dir, JOURNAL)))
-    return finish("durations", durations.duration_summary(activities), summary=_summary(activities))
+    compared = durations.duration_summary(activities)
+    return finish("durations", compared, summary=summarize(activities))
 
 
-def profile_file(spark: SparkSession, location: str) -> JobResult:
+def profile_file(spark: SparkSession, location: str, csv: CsvStyle = PLAIN_CSV) -> JobResult:
     """Profile any CSV or Parquet table: its columns, types, missing values and statistics."""
-    return JobResult(_summary(read_undeclared(spark, location)))
-
-
-def _summary(rows: DataFrame, small: bool = False) -> DataFrame:
-    return profile(rows, statistics=True, small=small)
+    return JobResult(summarize(read_undeclared(spark, location, csv)))

@@ -1,8 +1,9 @@
 """What a job hands back: its table, and the small reports that a person checks it by."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -19,17 +20,28 @@ class JobResult:
     reports: dict[str, list[Row]] = field(default_factory=dict)
 
 
-def finish(job: str, table: DataFrame, **reports: DataFrame) -> JobResult:
-    """Compute and log the reports. Each must have a size that does not grow with the data."""
-    actions = {name: report.collect for name, report in reports.items()}
+def finish(
+    job: str, table: DataFrame, **reports: DataFrame | Callable[[], DataFrame] | list[Row]
+) -> JobResult:
+    """Compute the reports side by side, and log them. None may grow with the data.
+
+    A report is its rows, a table, or a function for a table that takes Spark jobs to set up.
+    """
+
+    def rows_of(report: DataFrame | Callable[[], DataFrame] | list[Row]) -> list[Row]:
+        if isinstance(report, list):
+            return report
+        return (report if isinstance(report, DataFrame) else report()).collect()
+
+    actions = {name: partial(rows_of, report) for name, report in reports.items()}
     collected = run_together(table.sparkSession, actions)
     for name, rows in collected.items():
-        logger.info("%s, %s:\n%s", job, name, _as_text(reports[name].columns, rows))
+        logger.info("%s, %s:\n%s", job, name, _as_text(rows) if rows else "none")
     return JobResult(table, collected)
 
 
-def _as_text(columns: Sequence[str], rows: Sequence[Row]) -> str:
-    lines = [list(columns), *([_cell(value) for value in row] for row in rows)]
+def _as_text(rows: Sequence[Row]) -> str:
+    lines = [list(rows[0].asDict()), *([_cell(value) for value in row] for row in rows)]
     widths = [max(map(len, cells)) for cells in zip(*lines)]
     return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
 

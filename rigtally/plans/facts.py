@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rigtally.jobs.operations import build_facts
 from rigtally.jobs.reports import report_clean_tickets
 from rigtally.operators import audits, facts
+from rigtally.operators.cleaning import ticket_in_slice
 from rigtally.operators.ordering import top_rows
 from rigtally.operators.profiling import describe
 from rigtally.plans.inputs import activities_of, facts_of
-from rigtally.presets import SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH
+from rigtally.presets import SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH, DateRange
 from rigtally.schemas import ACTIVITIES, FACT_KEYS, FACT_MEASURES, JOURNAL, TICKETS
 from rigtally.sources.datasets import Dataset
 from rigtally.sources.scratch import fresh_folder, materialize
@@ -79,8 +80,10 @@ def zero_revenue_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def period_total(spark: SparkSession, input_dir: str) -> DataFrame:
     """The revenue of APG in fiscal November 2022, as a spot check."""
-    tickets = audits.tickets_around(load(spark, input_dir, TICKETS), SPOT_CHECK_MONTH)
-    return audits.period_total(facts.revenue_facts(tickets), SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH)
+    geounit, month = SPOT_CHECK_GEOUNIT, SPOT_CHECK_MONTH
+    in_period = ticket_in_slice([geounit], DateRange(month, month))
+    found = facts.revenue_facts(load(spark, input_dir, TICKETS).where(in_period))
+    return audits.period_total(found.agg(*audits.period_controls(geounit, month)), geounit, month)
 
 
 def day_allocation_audit(spark: SparkSession, input_dir: str) -> DataFrame:

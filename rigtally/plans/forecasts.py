@@ -10,25 +10,24 @@ from rigtally.forecasting.model import Forecaster, score
 from rigtally.jobs.forecasts import backtest_geounits, tune_forecast
 from rigtally.operators import features
 from rigtally.operators.facts import revenue_facts
-from rigtally.plans.inputs import facts_of, folder_with_facts
-from rigtally.presets import GLOBAL_SPLIT
-from rigtally.schemas import FACT_DIMENSIONS, FACT_KEYS, FACTS, TICKETS
+from rigtally.plans.inputs import facts_of, folder_with
+from rigtally.presets import FOCUS_GEOUNITS, GEOUNIT_SPLIT, GLOBAL_SPLIT
+from rigtally.schemas import FACT_DIMENSIONS, FACT_KEYS, TICKETS
 from rigtally.session import run_together
-from rigtally.sources.datasets import Dataset
 from rigtally.sources.scratch import fresh_folder, materialize
 from rigtally.sources.tables import load
 
 
 def model_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """The features, both targets and the time split of the per-geounit models."""
-    return regional.regional_facts(facts_of(spark, input_dir)).select(
+    return _regional_facts(spark, input_dir).select(
         "fiscal_month", "geounit", *regional.FEATURES, *regional.SETTINGS, "data_split"
     )
 
 
 def baseline_forecast_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """The test error of predicting each geounit's training mean: the yardstick for its models."""
-    facts = regional.regional_facts(facts_of(spark, input_dir))
+    facts = _regional_facts(spark, input_dir)
     return evaluation.baseline_metrics(facts, list(regional.SETTINGS))
 
 
@@ -46,19 +45,19 @@ def category_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def revenue_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Train a revenue model per geounit on 2023 and compare it with actuals by quarter."""
-    folder = folder_with_facts(spark, input_dir)
+    folder = folder_with(_regional_facts(spark, input_dir))
     return backtest_geounits(spark, folder, folder, regional.REVENUE).table
 
 
 def cell_month_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Train a cell-month model per geounit on 2023 and compare it with actuals by quarter."""
-    folder = folder_with_facts(spark, input_dir)
+    folder = folder_with(_regional_facts(spark, input_dir))
     return backtest_geounits(spark, folder, folder, regional.CELL_MONTHS).table
 
 
 def revenue_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every fact of the first half of 2024, scored by its geounit's revenue model."""
-    facts = regional.regional_facts(_stored_facts(spark, input_dir))
+    facts = materialize(_regional_facts(spark, input_dir))
     models = regional.fit_models(facts, regional.REVENUE)
     scored = regional.score_test_facts(models, facts, regional.REVENUE)
     return scored.select(*FACT_KEYS, "well_count", "actual", "predicted")
@@ -66,14 +65,14 @@ def revenue_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Training and test error of each geounit's cell-month model, round by round."""
-    facts = regional.regional_facts(_stored_facts(spark, input_dir))
+    facts = materialize(_regional_facts(spark, input_dir))
     models = regional.fit_models(facts, regional.CELL_MONTHS)
     return regional.learning_curves(models, facts, regional.CELL_MONTHS)
 
 
 def geounit_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """What drives each geounit's revenue model and cell-month model."""
-    facts = regional.regional_facts(_stored_facts(spark, input_dir))
+    facts = materialize(_regional_facts(spark, input_dir))
     fits = {target: partial(regional.fit_models, facts, target) for target in regional.SETTINGS}
     fitted = run_together(spark, fits)
     tables = [regional.importance_table(spark, models) for models in fitted.values()]
@@ -82,39 +81,39 @@ def geounit_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame
 
 def walk_forward_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Retrain the revenue model before each of four quarters and test it on that quarter."""
-    facts = _stored_facts(spark, input_dir)
+    facts = materialize(_global_facts(spark, input_dir))
     return tuning.walk_forward(facts, settings=tuning.WALK_FORWARD_SETTINGS)
 
 
 def select_by_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The importance of all thirteen features in a short fit; the upper half is selected."""
-    selection = tuning.select_features(_training(_stored_facts(spark, input_dir)), tuning.SEARCH)
+    selection = tuning.select_features(_training(_global_facts(spark, input_dir)), tuning.SEARCH)
     return tuning.selection_table(spark, selection)
 
 
 def tuning_trials(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ten random settings for the revenue model, each tried on a time-ordered holdout."""
-    train = _training(_stored_facts(spark, input_dir))
+    train = materialize(_training(_global_facts(spark, input_dir)))
     selection = tuning.select_features(train, tuning.SEARCH)
     return tuning.trial_table(spark, tuning.run_trials(train, selection.features, tuning.SEARCH))
 
 
 def tuned_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Select, tune, fit, test and save one revenue model for all geounits, and describe it."""
-    folder = folder_with_facts(spark, input_dir)
+    folder = folder_with(_global_facts(spark, input_dir))
     return tune_forecast(spark, folder, folder, tuning.SEARCH).table
 
 
 def actual_vs_predicted(spark: SparkSession, input_dir: str) -> DataFrame:
     """Actual revenue and the tuned model's prediction by month and by quarter."""
-    facts = features.time_split(_stored_facts(spark, input_dir), GLOBAL_SPLIT)
+    facts = materialize(_global_facts(spark, input_dir))
     model = tuning.fit_tuned(facts, tuning.SEARCH)
     return evaluation.period_totals(score(model, facts, tuning.TARGET))
 
 
 def saved_model_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every fact scored by the tuned model, both as loaded from storage and as it was fitted."""
-    facts = _stored_facts(spark, input_dir)
+    facts = materialize(facts_of(spark, input_dir))
     fitted = loaded = tuning.fit_tuned(features.time_split(facts, GLOBAL_SPLIT), tuning.SEARCH)
     if fitted:
         location = fresh_folder(spark, "model")
@@ -129,12 +128,16 @@ def saved_model_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def tuned_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """What drives the tuned revenue model."""
-    facts = features.time_split(_stored_facts(spark, input_dir), GLOBAL_SPLIT)
+    facts = materialize(_global_facts(spark, input_dir))
     return tuning.importance_table(spark, tuning.fit_tuned(facts, tuning.SEARCH))
 
 
-def _stored_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Dataset(spark, folder_with_facts(spark, input_dir), FACTS).read()
+def _regional_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return regional.regional_facts(facts_of(spark, input_dir, FOCUS_GEOUNITS, GEOUNIT_SPLIT.months))
+
+
+def _global_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return features.time_split(facts_of(spark, input_dir, months=GLOBAL_SPLIT.months), GLOBAL_SPLIT)
 
 
 def _training(facts: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The derived tables that several queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rigtally.operators.cleaning import scope_ledger
-from rigtally.operators.facts import ticket_facts
+from rigtally.operators.facts import facts_within
 from rigtally.operators.intervals import operating_days
+from rigtally.presets import ALL_MONTHS, DateRange
 from rigtally.schemas import FACTS, JOURNAL, LEDGER, TICKETS
 from rigtally.sources.datasets import Dataset
 from rigtally.sources.scratch import fresh_folder
@@ -16,9 +19,15 @@ def activities_of(spark: SparkSession, input_dir: str) -> DataFrame:
     return operating_days(load(spark, input_dir, JOURNAL))
 
 
-def facts_of(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The facts of the folder's tickets and journal."""
-    return ticket_facts(load(spark, input_dir, TICKETS), activities_of(spark, input_dir))
+def facts_of(
+    spark: SparkSession,
+    input_dir: str,
+    geounits: Sequence[str] | None = None,
+    months: DateRange = ALL_MONTHS,
+) -> DataFrame:
+    """The facts of the folder's tickets and journal, or those of some geounits and months."""
+    tickets = load(spark, input_dir, TICKETS)
+    return facts_within(tickets, activities_of(spark, input_dir), geounits, months)
 
 
 def scoped_ledger_of(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,8 +35,8 @@ def scoped_ledger_of(spark: SparkSession, input_dir: str) -> DataFrame:
     return scope_ledger(load(spark, input_dir, LEDGER))
 
 
-def folder_with_facts(spark: SparkSession, input_dir: str) -> str:
+def folder_with(facts: DataFrame) -> str:
     """A fresh output folder with the facts stored in it, for the jobs that start from them."""
-    output_dir = fresh_folder(spark, "facts")
-    Dataset(spark, output_dir, FACTS).replace(facts_of(spark, input_dir))
+    output_dir = fresh_folder(facts.sparkSession, "facts")
+    Dataset(facts.sparkSession, output_dir, FACTS).replace(facts)
     return output_dir

@@ -1,9 +1,9 @@
-"""Queries that prepare the ledger for a model."""
+"""Queries that prepare the ledger for a model, and that fit one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.jobs.ledger_features import build_ledger_features
+from rigtally.jobs.ledger_features import build_ledger_features, fit_ledger_model
 from rigtally.operators import features
 from rigtally.operators.cleaning import clean_ledger, text_columns
 from rigtally.operators.profiling import describe
@@ -35,12 +35,21 @@ def ledger_feature_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ledger_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store revenue with the four best coded columns as CSV; return them as ``code_1`` to 4."""
-    stored = build_ledger_features(spark, input_dir, fresh_folder(spark, "ledger")).table
-    *selected, target = stored.columns
-    codes = [f"code_{rank_no}" for rank_no in range(1, len(selected) + 1)]
-    return stored.toDF(*codes, target).select(F.lit(",".join(selected)).alias("features"), "*")
+    return _by_rank(build_ledger_features(spark, input_dir, fresh_folder(spark, "ledger")).table)
 
 
 def ledger_random_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """The service revenue lines split 80 to 20 at random, repeatably."""
     return features.random_split(scoped_ledger_of(spark, input_dir))
+
+
+def ledger_revenue_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn booked revenue from the four best columns on the random split, and score every line."""
+    return _by_rank(fit_ledger_model(spark, input_dir, fresh_folder(spark, "ledger")).table)
+
+
+def _by_rank(table: DataFrame) -> DataFrame:
+    """Name the leading, selected columns by their rank, and list their names in ``features``."""
+    selected = table.columns[: features.SELECTED_FEATURES]
+    codes = {name: f"code_{rank_no}" for rank_no, name in enumerate(selected, start=1)}
+    return table.withColumnsRenamed(codes).select(F.lit(",".join(selected)).alias("features"), "*")

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries in ``ledger``, except the random split."""
+"""DuckDB SQL for the queries in ``ledger``, except the random split and the model."""
 
 from rigtally.plans.inputs_sql import SCOPED_LEDGER, described, filled, without_nan
 from rigtally.schemas import LEDGER

@@ -1,17 +1,23 @@
 """Queries on the monthly panel, which relates revenue to crew effort."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigtally.jobs.operations import build_panel
+from rigtally.jobs.review import review_geounits
 from rigtally.operators import panel
-from rigtally.plans.inputs import facts_of, folder_with_facts, scoped_ledger_of
+from rigtally.plans.inputs import facts_of, folder_with, scoped_ledger_of
+from rigtally.presets import FOCUS_GEOUNITS, PANEL_MONTHS, REVIEWS
 from rigtally.schemas import CAPACITY
+from rigtally.session import run_together
 from rigtally.sources.tables import load
 
 
 def monthly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both revenues and both cell-month measures by focus geounit and month."""
-    return build_panel(spark, input_dir, folder_with_facts(spark, input_dir)).table
+    return build_panel(spark, input_dir, folder_with(_panel_facts(spark, input_dir))).table
 
 
 def quarterly_panel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,9 +35,24 @@ def panel_correlation_tests(spark: SparkSession, input_dir: str) -> DataFrame:
     return panel.correlation_tests(_panel(spark, input_dir))
 
 
+def geounit_review(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Revenue, bookings, effort and unmatched tickets per geounit, for each standing selection."""
+
+    def review(selection: str) -> DataFrame:
+        reviewed = review_geounits(spark, input_dir, *REVIEWS[selection]).table
+        return reviewed.select(F.lit(selection).alias("selection"), "*")
+
+    reviews = run_together(spark, {selection: partial(review, selection) for selection in REVIEWS})
+    return reduce(DataFrame.unionByName, reviews.values())
+
+
+def _panel_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return facts_of(spark, input_dir, FOCUS_GEOUNITS, PANEL_MONTHS)
+
+
 def _panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return panel.monthly_panel(
-        facts_of(spark, input_dir),
+        _panel_facts(spark, input_dir),
         scoped_ledger_of(spark, input_dir),
         load(spark, input_dir, CAPACITY),
     )

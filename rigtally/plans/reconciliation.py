@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rigtally.jobs.reconciliation import export_unmatched, load_sources
 from rigtally.operators import reconcile
-from rigtally.operators.panel import pooled_correlations
+from rigtally.operators.panel import REVENUES, pooled_correlations
 from rigtally.operators.profiling import describe_small_groups
 from rigtally.sources.scratch import fresh_folder
 
-_REVENUES = ("tickets_revenue", "ledger_revenue")
-
 
 def reconcile_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ticket revenue beside booked service revenue by geounit and month, from October 2022."""
@@ -23,12 +21,12 @@ def source_variance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """How closely the two monthly revenues move together, by geounit and overall."""
-    return pooled_correlations(reconcile_monthly(spark, input_dir), [_REVENUES]).drop("x", "y")
+    return pooled_correlations(reconcile_monthly(spark, input_dir), [REVENUES]).drop("x", "y")
 
 
 def reconciliation_describe(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summary statistics of each geounit's monthly revenue in both sources."""
-    return describe_small_groups(reconcile_monthly(spark, input_dir), _REVENUES, ["geounit"])
+    return describe_small_groups(reconcile_monthly(spark, input_dir), REVENUES, ["geounit"])
 
 
 def unmatched_ticket_export(spark: SparkSession, input_dir: str) -> DataFrame:

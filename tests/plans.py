@@ -1,0 +1,18 @@
+"""Looking at what Spark ran."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList()
+        return [found.apply(index) for index in range(found.size())]
+
+    before, plans = max((entry.executionId() for entry in executions()), default=-1), []
+    yield plans
+    plans += [e.physicalPlanDescription() for e in executions() if e.executionId() > before]

@@ -1,12 +1,16 @@
 """The command line."""
 
+import functools
 import inspect
+from datetime import date
 
 import pytest
 
 from rigtally import cli
 from rigtally.plans.catalog import QUERIES
 from rigtally.plans.revenue_sql import CAPACITY_MONTHLY
+from rigtally.presets import GEOUNIT_SPLIT, DateRange, TimeSplit
+from rigtally.sources.csv_files import CsvStyle
 from rigtally.sources.datasets import Dataset
 from rigtally.streaming.live import TICKET_REVENUE
 from tests.comparison import assert_matches_sql
@@ -46,6 +50,27 @@ def test_stream_catches_up_and_stops(spark, awkward, output_dir):
     assert not Dataset(spark, output_dir, TICKET_REVENUE).read().isEmpty()
 
 
+def test_choices_reach_the_jobs(monkeypatch, spark):
+    calls = []
+    for name in ("backtest", "review"):
+        spy = functools.wraps(cli.COMMANDS[name])(lambda _, **arguments: calls.append(arguments))
+        monkeypatch.setitem(cli.COMMANDS, name, spy)
+    cli.main("backtest --facts f --models m --geounits A B --test 2024-03..2024-04".split())
+    cli.main("review --input i --months ..2023-02 --time-format yyyyMMdd --multi-line".split())
+    backtest, review = calls
+    assert backtest["geounits"] == ["A", "B"]
+    spring = DateRange(date(2024, 3, 1), date(2024, 4, 30))
+    assert backtest["split"] == TimeSplit(GEOUNIT_SPLIT.train, spring)
+    assert review["months"] == DateRange(last=date(2023, 2, 28))
+    assert review["csv"] == CsvStyle(time_format="yyyyMMdd", multi_line=True)
+
+
+def test_overlapping_training_and_test_months_are_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main("tune --facts f --models m --test 2023-06..2023-09".split())
+    assert "must end before" in capsys.readouterr().err
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, output_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["activities", "--input", str(tmp_path), "--output", output_dir])

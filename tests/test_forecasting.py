@@ -5,6 +5,7 @@ A boosting round costs several Spark jobs however few the rows are, so most test
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from rigtally.forecasting import boosting, regional, tuning
 from rigtally.forecasting.boosting import BoostSettings, stopping_point
 from rigtally.forecasting.encoding import PRIOR_WEIGHT, TargetEncoder, encoded_name
-from rigtally.forecasting.model import Forecaster, fit_forecaster
+from rigtally.forecasting.model import Forecaster, fit_forecaster, prepare
 from rigtally.jobs import forecasts as jobs
-from rigtally.plans import forecasts, forecasts_sql
+from rigtally.plans import forecasts, forecasts_sql, ledger, ledger_sql
 from rigtally.plans.inputs_sql import FACTS as FACTS_SQL
+from rigtally.presets import DateRange, TimeSplit
 from rigtally.schemas import FACT_DIMENSIONS, FACT_KEYS, FACTS
 from rigtally.sources.datasets import Dataset
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -42,7 +44,7 @@ def predictions(model, facts):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Revenue is 1,000 per well plus a rig effect. Accounts are noise; one rig is new in 2024."""
+    """Both targets follow the wells and the rig. Accounts are noise; one rig is new in 2024."""
     chance = random.Random(0)
     rows = []
     for number in range(2400):
@@ -58,7 +60,7 @@ def planted(spark):
                 "well_count": wells,
                 TARGET: round(1000 * wells + 40 * (rig * 7 % 50) + chance.gauss(0, 100), 2),
                 "operating_days": chance.random(),
-                "operating_cell_month": chance.random(),
+                "operating_cell_month": chance.random() + (wells % 2 + rig % 2) / 2,
             }
         )
     return frame(spark, FACTS, rows).coalesce(2).checkpoint()
@@ -117,7 +119,7 @@ def test_model_does_not_depend_on_the_layout_of_the_facts(model, train, held_out
 
 
 def test_validation_facts_do_not_shape_the_trees(train, held_out, monkeypatch):
-    monkeypatch.setattr(boosting, "LEG_ROUNDS", 3)
+    monkeypatch.setattr(boosting, "OPENING_ROUNDS", 3)
     honest, distorted = (
         fit_forecaster(train, validation, FEATURES, TARGET, SHORT).trees.train_rmse
         for validation in (held_out, held_out.withColumn(TARGET, -F.col(TARGET)))
@@ -126,9 +128,9 @@ def test_validation_facts_do_not_shape_the_trees(train, held_out, monkeypatch):
     assert distorted == honest[: len(distorted)]
 
 
-def test_legs_go_on_until_patience_runs_out(train, held_out, monkeypatch):
-    monkeypatch.setattr(boosting, "LEG_ROUNDS", 5)
-    settings = replace(SHORT, max_rounds=500, learning_rate=0.9, patience=2)
+def test_rounds_go_on_until_patience_runs_out(train, held_out, monkeypatch):
+    monkeypatch.setattr(boosting, "OPENING_ROUNDS", 5)
+    settings = replace(SHORT, max_rounds=500, learning_rate=0.6, patience=2)
     model = fit_forecaster(train, held_out, FEATURES, TARGET, settings)
     errors = model.trees.validation_rmse
     assert 5 < len(errors) == model.rounds + 2 < 500
@@ -137,6 +139,63 @@ def test_legs_go_on_until_patience_runs_out(train, held_out, monkeypatch):
     assert model.trees.train_rmse[-1] < model.trees.train_rmse[0]
 
 
+def test_rounds_after_the_opening_match_an_unbroken_fit(train, held_out, monkeypatch):
+    prepared = prepare(train, held_out, FEATURES, TARGET)
+    settings = replace(SHORT, max_rounds=12, subsample=1.0, patience=12)
+    unbroken = prepared.fit(settings)
+    monkeypatch.setattr(boosting, "OPENING_ROUNDS", 3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 4)
+    resumed = prepared.fit(settings)
+    assert resumed.trees.train_rmse == pytest.approx(unbroken.trees.train_rmse, rel=1e-7)
+    assert resumed.trees.validation_rmse == pytest.approx(unbroken.trees.validation_rmse, rel=1e-7)
+    assert resumed.trees.train_rmse == sorted(resumed.trees.train_rmse, reverse=True)
+    assert_same_rows(predictions(resumed, held_out), predictions(unbroken, held_out))
+
+
+def test_the_budgets_are_those_of_the_business():
+    revenue, cell_months = (regional.SETTINGS[name] for name in (TARGET, regional.CELL_MONTHS))
+    assert replace(revenue, min_leaf_rows=1) == BoostSettings(383, 0.0533, 5, 0.874, 1, patience=30)
+    assert (cell_months.max_rounds, cell_months.patience, cell_months.seed) == (1000, 50, 42)
+    ranges = (50, 100), (0.01, 0.3), (4, 6), (0.5, 1.0)
+    assert tuning.SEARCH == tuning.Search(50, 10, *ranges, patience=20, final_rounds=100)
+    assert tuning.WALK_FORWARD_SETTINGS.max_rounds == 100
+
+
+@pytest.mark.parametrize("subsample", [0.874, 0.01])
+def test_nine_rows_keep_their_settings_and_budget(train, held_out, monkeypatch, subsample):
+    monkeypatch.setattr(boosting, "OPENING_ROUNDS", 2)
+    settings, few = replace(SHORT, subsample=subsample), train.limit(9)
+    untested = fit_forecaster(few, held_out.limit(0), FEATURES, TARGET, settings)
+    assert (untested.settings, untested.rounds) == (settings, settings.max_rounds)
+    tested = fit_forecaster(few, held_out, FEATURES, TARGET, settings)
+    assert len(tested.trees.validation_rmse) > 2 and np.isfinite(tested.trees.validation_rmse).all()
+
+
+def test_the_layout_of_training_rows_ignores_the_cores(spark, train, monkeypatch):
+    monkeypatch.setattr("rigtally.forecasting.model.MIN_ROWS_PER_TASK", 200)
+    layouts = []
+    for cores in (2, 500):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = prepare(train, None, FEATURES, TARGET).rows
+        layouts.append(rows.select(F.spark_partition_id(), "place").collect())
+    assert layouts[0] == layouts[1] and layouts[0][-1][0] > 2
+
+
+def test_importances_are_shares_of_the_error_removed(spark, train, tmp_path):
+    wells, rig = F.pmod(F.xxhash64("billing_account"), F.lit(4)) + 1, F.crc32("billing_account") % 2
+    signal = {
+        "well_count": wells, "rig_name": rig.cast("string"), TARGET: 1000.0 * wells + 900 * rig
+    }
+    settings = replace(regional.SETTINGS[regional.CELL_MONTHS], max_rounds=30)
+    for depth in (settings.tree_depth, 1):
+        fitted = fit_forecaster(
+            train.withColumns(signal), None, FEATURES, TARGET, replace(settings, tree_depth=depth)
+        )
+        fitted.save(str(tmp_path))
+        for shares in (fitted.importances(), Forecaster.load(spark, str(tmp_path)).importances()):
+            assert (shares["well_count"], shares["rig_name"]) == pytest.approx((86, 14), abs=1.5)
+
+
 @pytest.mark.parametrize("rows", [1, 200])
 def test_a_constant_target_gives_a_constant_model(train, held_out, rows):
     flat = train.limit(rows).withColumn(TARGET, F.lit(0.1))
@@ -186,6 +245,67 @@ def test_backtest_saves_a_model_per_geounit_with_history(spark, planted, facts_d
     assert total == pytest.approx(quarters["APG", "2024Q2"].predicted)
 
 
+def test_cell_months_of_another_geounit_and_window_are_backtested(spark, facts_dir):
+    split = TimeSplit(DateRange.of_months("..2023-06"), DateRange.of_months("2023-07..2023-09"))
+    result = jobs.backtest_geounits(
+        spark, facts_dir, facts_dir, regional.CELL_MONTHS, SHORT, ["NAO"], split
+    )
+    *history, tested = result.table.orderBy("quarter_label").collect()
+    assert [row.quarter_label for row in history] == ["2022Q4", "2023Q1", "2023Q2"]
+    assert tested[:3] == ("NAO", "2023Q3", "test") and tested.rmse < 0.8 * tested.baseline_rmse
+
+
+@pytest.mark.parametrize(
+    "query, target",
+    [(forecasts.revenue_backtest, TARGET), (forecasts.cell_month_backtest, regional.CELL_MONTHS)],
+)
+def test_backtests_beat_their_baselines_with_the_real_settings(spark, data_dir, query, target):
+    folder = str(data_dir / "sf0.1")
+    quarters = query(spark, folder).checkpoint()
+    expected = f"""
+        SELECT geounit, year(fiscal_month) || 'Q' || quarter(fiscal_month) AS quarter_label,
+            data_split, count(*) AS fact_rows, sum({target}) AS actual
+        FROM ({forecasts_sql.MODEL_FRAME}) GROUP BY ALL
+    """
+    assert_matches_sql(quarters.select(quarters.columns[:5]), folder, expected)
+    gains = Counter()
+    for row in quarters.where("data_split = 'test'").collect():
+        gains[row.geounit] += row.fact_rows * (row.baseline_rmse**2 - row.rmse**2)
+        assert row.error_pct == pytest.approx(100 * (row.predicted / row.actual - 1))
+    assert len(gains) == 4 and min(gains.values()) > 0
+
+
+def test_the_tuned_model_queries_agree_on_the_sample_data(spark, ordinary, short_budgets):
+    (summary,) = forecasts.tuned_forecast(spark, ordinary).collect()
+    assert summary.train_rows > 1000 and summary.test_rmse < summary.baseline_rmse
+    assert 1 <= summary.rounds <= SHORT_SEARCH.final_rounds
+
+    ranked = forecasts.tuned_feature_importance(spark, ordinary).collect()
+    assert ",".join(sorted(row.feature for row in ranked)) == summary.features and len(ranked) >= 7
+    assert sum(row.importance for row in ranked) == pytest.approx(100)
+
+    periods = forecasts.actual_vs_predicted(spark, ordinary).where("data_split = 'train'")
+    months, quarters = periods.groupBy("period_kind").sum(
+        "fact_rows", "actual", "predicted"
+    ).collect()
+    assert months[1:] == pytest.approx(quarters[1:])
+    assert months[1] == summary.train_rows and months[3] == pytest.approx(months[2], rel=0.1)
+
+
+def test_the_ledger_model_scores_every_line_and_beats_the_mean(spark, ordinary):
+    scored = ledger.ledger_revenue_model(spark, ordinary)
+    lines = f"FROM ({ledger_sql.LEDGER_FEATURES}) WHERE revenue IS NOT NULL"
+    assert_matches_sql(scored.drop("data_split", "predicted"), ordinary, lines)
+    sides = ledger.ledger_random_split(spark, ordinary).dropna(subset="revenue")
+    assert_same_rows(*[rows.select("revenue", "data_split").collect() for rows in (scored, sides)])
+
+    rows = scored.withColumnRenamed("revenue", "actual").collect()
+    assert len({(*row[:5], row.predicted) for row in rows}) == len({row[:5] for row in rows})
+    mean = np.mean([row.actual for row in rows if row.data_split == "train"])
+    tested = [row for row in rows if row.data_split == "test"]
+    assert rmse(tested) < math.sqrt(np.mean([(row.actual - mean) ** 2 for row in tested]))
+
+
 def test_tuned_model_is_saved_reported_and_scored(spark, facts_dir):
     result = jobs.tune_forecast(spark, facts_dir, facts_dir, SHORT_SEARCH)
     (summary,) = result.table.collect()
@@ -288,6 +408,7 @@ def test_importances_are_ranked_within_each_model(spark, awkward, short_budgets)
         forecasts.tuned_feature_importance,
         forecasts.actual_vs_predicted,
         forecasts.walk_forward_backtest,
+        ledger.ledger_revenue_model,
     ],
 )
 def test_no_facts_give_no_rows(spark, empty, query):

@@ -24,6 +24,7 @@ from rigtally.sources.datasets import CommitLog
 from rigtally.sources.tables import SchemaError
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.interruption import stopped_before_commit
+from tests.plans import executed_plans
 from tests.samples import awkward_tables, write_folder
 
 
@@ -62,6 +63,17 @@ def test_activities_and_facts_are_stored_as_csv_and_reported(spark, awkward, out
     assert still_null == {"start_ts", "end_ts"}
     zero_groups = len(run_sql(awkward, facts_sql.ZERO_REVENUE_AUDIT)[1])
     assert f"{zero_groups} facts have zero revenue" in caplog.text
+    assert [row.tickets_revenue for row in facts.reports["zero_revenue_sample"]] == [0] * 5
+    assert len(facts.reports["first_rows"]) == 5
+
+
+def test_the_fact_reports_share_their_passes(spark, awkward, output_dir):
+    operations.build_activities(spark, awkward, output_dir, "parquet")
+    with executed_plans(spark) as plans:
+        operations.build_facts(spark, awkward, output_dir)
+    whole = [plan for plan in plans if "CollectLimit" not in plan or "Aggregate" in plan]
+    assert sum("tickets.parquet" in plan or "well_name" in plan for plan in whole) <= 2
+    assert sum("Scan csv" in plan for plan in whole) == 1
 
 
 def test_facts_need_stored_activities(spark, awkward, output_dir):
@@ -100,6 +112,16 @@ def test_matrix_column_names_never_clash_and_are_not_cut_off(spark, monkeypatch)
         monthly.matrix_columns(revenue)
 
 
+def test_too_many_geounits_for_columns_lose_no_cell(
+    spark, awkward, output_dir, monkeypatch, caplog
+):
+    monkeypatch.setattr(monthly, "MAX_MATRIX_COLUMNS", 3)
+    cells = reports.build_revenue_matrix(spark, awkward, output_dir).table
+    assert_matches_sql(cells, awkward, revenue_sql.LEDGER_REVENUE_MATRIX)
+    assert len(csv_rows(spark, output_dir, reports.REVENUE_MATRIX)) == cells.count()
+    assert "one row per cell" in caplog.text
+
+
 def test_ledger_features_keep_their_names(spark, ordinary, output_dir):
     result = ledger_features.build_ledger_features(spark, ordinary, output_dir)
     best = f"FROM ({ledger_sql.LEDGER_FEATURE_SCORES}) WHERE selected ORDER BY rank_no"
@@ -128,6 +150,12 @@ def test_any_csv_file_can_be_profiled(spark, tmp_path):
     ]
 
 
+def test_reported_quartiles_are_exact(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("x\n1\n2\n3\n4\n")
+    (row,) = reports.profile_file(spark, str(tmp_path / "any.csv")).table.collect()
+    assert (row.p25, row.p50, row.p75) == (1.75, 2.5, 3.25)
+
+
 def test_rejects_are_kept_once_with_their_reason(spark, tmp_path, output_dir):
     # Made-up files, damaged on purpose.
     feed = tmp_path / "exports" / "capacity"
