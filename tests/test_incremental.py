@@ -83,7 +83,8 @@ def test_a_small_delivery_reads_no_files_of_other_months(spark, output_dir, as_i
     for file, content in others.items():
         file.write_bytes(bytes(len(content)))
     late = [interval(1, activity, "2023-05-01", "2023-05-08") for activity in ("e", "catch-all")]
-    deliver(spark, output_dir, "may", [ticket("e", "2023-05-02"), ticket("catch-all", "2023-05-02")], late)
+    billed = [ticket(activity, "2023-05-02") for activity in ("e", "catch-all")]
+    deliver(spark, output_dir, "may", billed, late)
     for file, content in others.items():
         file.write_bytes(content)
 
