@@ -64,9 +64,9 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """One row per input row, with the words ``taken`` from it and its ``n_pieces``."""
+        """One row per input row, with the words ``taken`` and their ``first_shard``, if any."""
         used = self._pieces.groupBy("row").agg(
-            F.sum("n_words").alias("taken"), F.count("*").alias("n_pieces")
+            F.sum("n_words").alias("taken"), F.min("shard").alias("first_shard")
         )
         return self._documents.join(used, "row", "left").select(
             "key.doc_id",
@@ -75,7 +75,7 @@ class Mix:
             "target",
             F.zeroifnull("taken").alias("taken"),
             "origin.source",
-            F.zeroifnull("n_pieces").alias("n_pieces"),
+            "first_shard",
         )
 
     def passages(self) -> DataFrame:

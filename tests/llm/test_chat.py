@@ -25,8 +25,8 @@ def brute_force(rows):
 def test_matches_brute_force(spark, as_if_large):
     rng = random.Random(10)
     rows = [
-        (conv_id, conv_id % 3 + at * (1 + conv_id % 2), ("user", "assistant")[at % 2], rng.choice("aab"))
-        for conv_id in range(120)
+        (n, n % 3 + at * (1 + n % 2), ("user", "assistant")[at % 2], rng.choice("aab"))
+        for n in range(120)
         for at in range(rng.randint(1, 6))
     ]
     expected = brute_force(rows)

@@ -107,7 +107,7 @@ def test_sample_corpus(spark, ordinary):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     mix = plan_mix(corpus.table(spark, rows, DOCUMENTS), (3, 1, 2))
-    corpus.assert_rows(mix.usage(), [(1, 0, 0, 0.0, 0, None, 0)] * len(rows))
+    corpus.assert_rows(mix.usage(), [(1, 0, 0, 0.0, 0, None, None)] * len(rows))
     assert mix.passages().count() == 0
 
 
