@@ -211,6 +211,7 @@ def _sample(
         .withColumn("held_back", F.row_number().over(in_language) % training.calibration_every == 0)
         .withColumn("place", F.row_number().over(in_shard))
         .where((F.col("place") - 1) * training.shards + F.col("shard") < training.sample_rows)
+        .sortWithinPartitions("shard", "draw", "label")
         .select("label", "held_back", "text")
     )
 
