@@ -6,11 +6,12 @@ turns into the same value, and two names never merge into one. Windows that brea
 and the rest count towards the part of the item that the document covers.
 
 A bit filter of fixed size holds the benchmark's windows, so that only the few document windows that
-may match are shuffled. A larger benchmark lets more through, but never loses a match.
+may match are shuffled. A larger benchmark lets more through, but never loses a match. Documents
+with the same such windows are judged once, so a phrase that is common both in the corpus and in the
+benchmark does not pair every such document with every such item.
 """
 
 import functools
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,16 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.llm import templates
-from rigtally.llm.batches import Batches
+from rigtally.llm.batches import Batches, by_bytes
 from rigtally.llm.columns import bind, document_key, text_of
 from rigtally.operators.joins import salted_join
 from rigtally.sources.scratch import materialize
 
-# Windows, each with the number of the text that it was found in.
-Found = Iterator[tuple[int, tuple]]
+# Gives the fields of ``_WINDOW`` for some windows of a tokenised text.
+WindowFinder = Callable[[templates.WindowHasher, list[str]], Iterator[tuple]]
 
 _FILTER_WORDS = 1 << 21
-_ROWS_AT_ONCE = 10_000
 _WINDOW = pa.struct(
     {
         "hash": pa.int64(),
@@ -40,7 +40,7 @@ _WINDOW = pa.struct(
         "slots": pa.list_(pa.string()),
     }
 )
-_WINDOW_DDL = "hash bigint, start int, width int, n_tokens int, slots array<string>"
+_WINDOW_DDL = "struct<hash: bigint, start: int, width: int, n_tokens: int, slots: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,7 @@ def find_leaks(
     null or repeat, and a repeated item counts once. Other columns are ignored. An empty benchmark
     leaves all documents clean, and an empty corpus gives an empty result.
     """
-    ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
-    worst = (
-        _leaks(docs, benchmark, matching, id_col, text_col)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
-    )
-    keys = docs.select(document_key(id_col, text_col).alias("key"))
-    return keys.join(worst, "key", "left").select(
+    return _judged(docs, benchmark, matching, id_col, text_col).select(
         "key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -101,43 +94,57 @@ def drop_leaks(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``find_leaks`` finds clean, with all their columns unchanged."""
-    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
+    leaks = _judged(docs, benchmark, matching, id_col, text_col).where(F.col("n_items") > 0)
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
     return keyed.join(leaks, "key", "left_anti").select("row.*")
 
 
-def _leaks(
+def _judged(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str
 ) -> DataFrame:
-    """A row for each document ``key`` and item that has leaked in it."""
-    items = _windows(benchmark, "item_id", "text", functools.partial(_item_windows, matching))
-    items = materialize(items.distinct())
-    widths = [width for (width,) in items.select("width").distinct().collect()]
+    """Each row's ``key``, and unless it is clean, its ``n_items`` and the ``best`` of them."""
+    find = functools.partial(_item_windows, matching)
+    items = _windows(benchmark, "item_id", "text", matching, find).withColumnRenamed("key", "item")
+    items = materialize(items.select("item", F.inline("windows")).distinct())
+    widths = sorted(width for (width,) in items.select("width").distinct().collect())
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(items))
-    suspects = materialize(
-        _windows(docs, id_col, text_col, functools.partial(_suspect_windows, widths, bits)).select(
-            "key", "hash", F.col("start").alias("found_at"), F.col("slots").alias("new")
-        )
+
+    find = functools.partial(_suspect_windows, widths, bits)
+    suspects = _windows(docs, id_col, text_col, matching, find)
+    suspects = materialize(suspects.withColumn("evidence", F.xxhash64("windows")))
+    cases = suspects.where(F.size("windows") > 0).drop("key").dropDuplicates(["evidence"])
+    ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
+    verdicts = (
+        _leaks(cases.select("evidence", F.inline("windows")), items, matching)
+        .groupBy("evidence")
+        .agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
     )
-    originals = items.withColumnsRenamed({"key": "item", "slots": "old"})
+    return salted_join(suspects.drop("windows"), verdicts, ["evidence"])
+
+
+def _leaks(found: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each distinct ``evidence`` and item that it shows to have leaked."""
+    suspects = found.selectExpr("evidence", "hash", "start AS found_at", "slots AS new")
+    originals = items.withColumnRenamed("slots", "old")
     window = F.struct("start", "width", F.arrays_zip("old", "new").alias("fills"))
+    shift = (F.col("found_at") - F.col("start")).alias("shift")
     alignments = (
         salted_join(suspects, originals, ["hash"], "inner")
-        .groupBy("key", "item", "n_tokens", (F.col("found_at") - F.col("start")).alias("shift"))
+        .groupBy("evidence", "item", "n_tokens", shift)
         .agg(F.collect_set(window).alias("windows"))
     )
     tokens = F.sequence("start", F.col("start") + F.col("width") - 1)
     covered = F.col("covered")
     return (
-        alignments.select("key", "item", "n_tokens", F.inline(_consistent(F.col("windows"))))
-        .groupBy("key", "item", "n_tokens")
+        alignments.select("evidence", "item", "n_tokens", F.inline(_consistent(F.col("windows"))))
+        .groupBy("evidence", "item", "n_tokens")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set(tokens)))).alias("covered"),
             F.bool_or(F.exists("fills", _is_changed)).alias("reparameterised"),
         )
         .withColumn("coverage", covered / F.col("n_tokens"))
         .where((covered >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share))
-        .select("key", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised")
+        .select("evidence", F.col("item.doc_id").alias("item_id"), "coverage", "reparameterised")
     )
 
 
@@ -174,47 +181,46 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
 
 
 def _windows(
-    rows: DataFrame, id_col: str, text_col: str, find: Callable[[Iterator[str]], Found]
+    rows: DataFrame, id_col: str, text_col: str, matching: Matching, find: WindowFinder
 ) -> DataFrame:
-    """``key`` and the fields of ``_WINDOW``, for each window that ``find`` yields."""
+    """Each row's ``key``, and the ``windows`` that ``find`` picks from its text."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = find(text.as_py() for text in batch["text"])
-            while some := list(itertools.islice(found, _ROWS_AT_ONCE)):
-                owners, windows = zip(*some)
-                fields = pa.array(windows, _WINDOW).flatten()
-                keys = batch["key"].take(list(owners))
-                yield pa.record_batch([keys, *fields], ["key", *_WINDOW.names])
+        hasher = templates.WindowHasher(matching.window)
+        for batch in by_bytes(batches, "text"):
+            found = [list(find(hasher, templates.tokenize(text.as_py()))) for text in batch["text"]]
+            windows = pa.array(found, pa.list_(_WINDOW))
+            yield pa.record_batch([batch["key"], windows], ["key", "windows"])
 
     texts = rows.select(
         document_key(id_col, text_col).alias("key"),
         F.make_valid_utf8(text_of(text_col)).alias("text"),
     )
-    return texts.mapInArrow(run, f"{texts.select('key').schema.toDDL()}, {_WINDOW_DDL}")
-
-
-def _item_windows(matching: Matching, texts: Iterator[str]) -> Found:
-    """Each item is indexed as written and in lower case, where its names are ordinary words."""
-    hasher = templates.WindowHasher(matching.window)
-    for number, text in enumerate(texts):
-        written = templates.tokenize(text)
-        width = min(matching.window, len(written))
-        for tokens in (written, [token.casefold() for token in written]):
-            for start, code in enumerate(hasher.windows(hasher.codes(tokens), width).tolist()):
-                slots = templates.slots(tokens[start : start + width])
-                if width - len(slots) >= matching.min_literals:
-                    yield number, (code, start, width, len(tokens), slots)
-
-
-def _suspect_windows(widths: list[int], bits: Broadcast, texts: Iterator[str]) -> Found:
-    hasher = templates.WindowHasher(max(widths, default=0))
-    for number, text in enumerate(texts):
-        tokens = templates.tokenize(text)
-        codes = hasher.codes(tokens)
-        for width in widths:
-            hashes = hasher.windows(codes, width)
-            passes = bits.value[hashes >> 32 & _FILTER_WORDS - 1] >> (hashes >> 58 & 63) & 1
-            for start in np.flatnonzero(passes).tolist():
-                slots = templates.slots(tokens[start : start + width])
-                yield number, (int(hashes[start]), start, width, len(tokens), slots)
+    key_ddl = texts.select("key").schema.toDDL()
+    return texts.mapInArrow(run, f"{key_ddl}, windows array<{_WINDOW_DDL}>")
+
+
+def _item_windows(
+    matching: Matching, hasher: templates.WindowHasher, written: list[str]
+) -> Iterator[tuple]:
+    """An item is indexed as written and in lower case, where its names are ordinary words."""
+    width = min(matching.window, len(written))
+    for tokens in (written, [token.casefold() for token in written]):
+        for start, code in enumerate(hasher.windows(hasher.codes(tokens), width).tolist()):
+            slots = templates.slots(tokens[start : start + width])
+            if width - len(slots) >= matching.min_literals:
+                yield code, start, width, len(tokens), slots
+
+
+def _suspect_windows(
+    widths: list[int], bits: Broadcast, hasher: templates.WindowHasher, tokens: list[str]
+) -> Iterator[tuple]:
+    """Starts count from the first suspect, so that they do not depend on the text around."""
+    codes, origin = hasher.codes(tokens), None
+    for width in widths:
+        hashes = hasher.windows(codes, width)
+        passes = bits.value[hashes >> 32 & _FILTER_WORDS - 1] >> (hashes >> 58 & 63) & 1
+        for start in np.flatnonzero(passes).tolist():
+            origin = start if origin is None else origin
+            slots = templates.slots(tokens[start : start + width])
+            yield int(hashes[start]), start - origin, width, None, slots

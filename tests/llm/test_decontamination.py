@@ -55,6 +55,15 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, as_if_large):
     corpus.assert_rows(drop_leaks(docs, benchmark), kept)
 
 
+def test_an_instruction_shared_by_items_and_documents_is_no_leak(spark, as_if_large):
+    instruction = "read the question below and choose the best answer"
+    items = [(n, f"{instruction} {corpus.prose(n, 9)}") for n in range(40)]
+    rows = [(n, f"{corpus.prose(100 + n, n)} {instruction} end") for n in range(60)]
+    docs = corpus.table(spark, [*rows, (99, items[7][1])])
+    judged = find_leaks(docs, corpus.table(spark, items, ITEMS))
+    corpus.assert_rows(judged.where("contaminated").select("doc_id", "item_id"), [(99, 7)])
+
+
 def test_sample_corpus_matches_a_search_for_long_quotes(spark, ordinary):
     def quotes(text):
         words = [token.casefold() for token in templates.tokenize(text)]
