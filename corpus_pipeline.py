@@ -4,14 +4,19 @@ Each stage takes what the one before it kept. Its result is written as Parquet t
 and read back, so a lost executor never sends the work back further than one stage. All stages but
 the last return the columns they were given, extra ones included, and pass an empty table through.
 The operators' docstrings say how they treat nulls, long texts, ties and repeated rows.
+
+    spark-submit --py-files rigtally.zip corpus_pipeline.py --input corpus --output mix
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigtally.llm import boilerplate, decontamination, mixing, quality, simhash
 from rigtally.llm.queries import SOURCE_WEIGHTS, read
 from rigtally.llm.storage import store
+from rigtally.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of an input folder to a new folder, in reading order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder to create")
+    arguments = parser.parse_args()
+    mix = run(build_session(), arguments.input)
+    mix.orderBy("shard", "slot", "offset").write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
