@@ -9,9 +9,9 @@
 depend on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import rigtally
+
 # The code that runs inside tasks travels with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(rigtally)
