@@ -15,7 +15,7 @@ from rigtally.llm.columns import bind, document_key, indices
 from rigtally.operators.joins import salted_join
 from rigtally.sources.scratch import materialize
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.02
 MIN_PAGES = 3
 
 _PADDING = " \t\v\f\r"

@@ -76,7 +76,7 @@ WITH lines AS (
 ), judged AS (
     SELECT doc_id, line, place,
         count(DISTINCT doc_id) OVER (PARTITION BY lines.source, bare) AS n_pages,
-        bare <> '' AND n_pages >= 3 AND n_pages > 0.05 * site_pages AS dropped
+        bare <> '' AND n_pages >= 3 AND 50 * n_pages > site_pages AS dropped
     FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
 ), rebuilt AS (
     SELECT doc_id,

@@ -77,7 +77,7 @@ def test_documents_match_sql(spark, ordinary):
 def test_pages_match_brute_force(spark, ordinary):
     rows = queries.page_blocks(queries.read(spark, ordinary, "pages")).collect()
     corpus.assert_rows(
-        queries.pages_without_boilerplate(spark, ordinary), brute_force(rows, 0.05, 3)
+        queries.pages_without_boilerplate(spark, ordinary), brute_force(rows, 0.02, 3)
     )
 
 
