@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rigtally.functions import ColumnLike
@@ -13,9 +13,9 @@ from rigtally.operators.profiling import QUARTILES, stack_columns
 
 ALL_PERIODS = "ALL"
 
-# Each task that reads a table sends one sketch per group to the task that merges them. Reading with
-# at most this many tasks keeps that merge small, however many files the table has.
-MAX_SKETCHES = 8_192
+# Each task that reads a table makes one sketch per group. These are merged in two steps, first in
+# this many lots, so that no task receives the sketches of all others.
+MERGE_LOTS = 512
 
 # A theta sketch of 2^14 entries is exact up to that many values, and errs by about 0.8% beyond.
 _THETA_BITS = 14
@@ -26,20 +26,28 @@ def approx_quartiles(
 ) -> DataFrame:
     """Per group, the exact count and extremes, and quartiles that are off by few ranks.
 
-    Each quartile is one of the values and lies within ``rank_error * n`` places of the true one.
+    Each quartile is one of the values. In 99 cases of 100, it lies within ``rank_error * n`` places
+    of the true one.
     """
-    quartiles = F.percentile_approx(measure, list(QUARTILES.values()), round(1 / rank_error))
+    # A KLL sketch of size k errs by less than 3.3 / k, and is exact up to k values.
+    size = math.ceil(3.3 / rank_error)
+    merged = F.kll_merge_agg_double("sketch", size)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values())))
     return (
-        rows.where(nan_to_null(measure).isNotNull())
-        .dropna(subset=list(by))
-        .coalesce(MAX_SKETCHES)
-        .groupBy(*by)
+        _in_lots(rows.where(nan_to_null(measure).isNotNull()).dropna(subset=list(by)), *by)
         .agg(
             F.count("*").alias("n"),
             F.min(measure).alias("min_value"),
-            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+            F.kll_sketch_agg_double(F.col(measure).cast("double"), size).alias("sketch"),
             F.max(measure).alias("max_value"),
         )
+        .groupBy(*by)
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("min_value").alias("min_value"),
+            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+            F.max("max_value").alias("max_value"),
+        )
     )
 
 
@@ -57,8 +65,7 @@ def approx_distinct_by_period(
         F.theta_sketch_agg(F.xxhash64(column), _THETA_BITS).alias(name)
         for name, column in counted.items()
     ]
-    months = rows.coalesce(MAX_SKETCHES).groupBy(*by, month)
-    monthly = months.agg(F.count("*").alias("rows"), *sketches)
+    monthly = _in_lots(rows, *by, month).agg(F.count("*").alias("rows"), *sketches)
     periods = F.array(month_label(month), quarter_label(month), F.lit(ALL_PERIODS))
     return (
         monthly.withColumn("period_label", F.explode(periods))
@@ -88,13 +95,19 @@ def frequent_values(
     # A frequent-items sketch with m counters errs by at most 3.5 * n / m.
     counters = math.ceil(3.5 / error)
     most = math.ceil(1 / (threshold - error))
-    top = F.call_function("approx_top_k", F.col("column_value"), F.lit(most), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("column_value"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
-        stack_columns(rows.coalesce(MAX_SKETCHES), columns)
-        .where(F.col("column_value").isNotNull())
+        _in_lots(stack_columns(rows, columns).dropna(subset="column_value"), "column_name")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n"), top.alias("top"))
+        .agg(F.sum("n").alias("n"), top.alias("top"))
         .select("column_name", "n", F.inline("top").alias("column_value", "estimated_rows"))
         .where(F.col("estimated_rows") >= threshold * F.col("n"))
         .select("column_name", "column_value", "n", "estimated_rows")
     )
+
+
+def _in_lots(rows: DataFrame, *by: str) -> GroupedData:
+    return rows.withColumn("_lot", F.spark_partition_id() % MERGE_LOTS).groupBy(*by, "_lot")
