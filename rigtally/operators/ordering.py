@@ -7,7 +7,7 @@ The carries take at most two rows per slice, so they are broadcast.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigtally.functions import ColumnLike
@@ -63,9 +63,9 @@ def with_ordered_sums(
     totals = totals or {}
     summed = {**running, **totals}
     group = F.struct(*by) if by else F.lit(0)
-    seen, last_slice = Observation(), F.zeroifnull(F.max(SLICE)).alias(SLICE)
-    sliced = materialize(slice_in_order(rows, [*by, *order_by]).observe(seen, last_slice))
-    one_task_each = sliced.repartitionById(seen.get[SLICE] + 1, SLICE)
+    sliced = materialize(slice_in_order(rows, [*by, *order_by]))
+    last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
+    one_task_each = sliced.repartitionById(last_slice + 1, SLICE)
 
     in_slice = Window.partitionBy(SLICE, *by).orderBy(*order_by)
     across_slices = Window.partitionBy("_group").orderBy(SLICE)

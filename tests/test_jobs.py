@@ -5,6 +5,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigtally.jobs import deliveries, ledger_features, operations, reconciliation, refresh, reports
 from rigtally.operators import monthly
@@ -20,11 +21,11 @@ from rigtally.plans import (
     updates_sql,
 )
 from rigtally.schemas import ACTIVITIES, CAPACITY, EXPORT_LINES, FACTS, JOURNAL, LEDGER, TICKETS
+from rigtally.sources import datasets
 from rigtally.sources.datasets import CommitLog
-from rigtally.sources.tables import SchemaError
+from rigtally.sources.tables import SchemaError, load
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.interruption import stopped_before_commit
-from tests.plans import executed_plans
 from tests.samples import awkward_tables, write_folder
 
 
@@ -67,13 +68,22 @@ def test_activities_and_facts_are_stored_as_csv_and_reported(spark, awkward, out
     assert len(facts.reports["first_rows"]) == 5
 
 
-def test_the_fact_reports_share_their_passes(spark, awkward, output_dir):
+def test_the_fact_reports_share_their_passes(spark, awkward, output_dir, monkeypatch):
+    tickets_read, facts_read = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(rows, counter):
+        count = F.udf(lambda: counter.add(1), "boolean").asNondeterministic()
+        return rows.where(count().isNull())
+
     operations.build_activities(spark, awkward, output_dir, "parquet")
-    with executed_plans(spark) as plans:
-        operations.build_facts(spark, awkward, output_dir)
-    whole = [plan for plan in plans if "CollectLimit" not in plan or "Aggregate" in plan]
-    assert sum("tickets.parquet" in plan or "well_name" in plan for plan in whole) <= 2
-    assert sum("Scan csv" in plan for plan in whole) == 1
+    read, tickets = datasets.read_written_csv, load(spark, awkward, TICKETS)
+    monkeypatch.setattr(datasets, "read_written_csv", lambda *how: counting(read(*how), facts_read))
+    monkeypatch.setattr(operations, "SAMPLE_ROWS", 0)
+    result = operations.store_facts(counting(tickets, tickets_read), output_dir)
+    (revenue,) = result.reports["revenue"]
+    # The facts themselves take two passes over the tickets, to count them and to group them.
+    assert tickets_read.value == (2 + 1) * revenue.ticket_rows
+    assert facts_read.value == revenue.fact_rows
 
 
 def test_facts_need_stored_activities(spark, awkward, output_dir):
