@@ -48,7 +48,8 @@ class Matching:
     """An item has leaked if a document covers ``enough_tokens`` or ``enough_share`` of its tokens.
 
     An item shorter than ``window`` is one window. A window with fewer than ``min_literals`` tokens
-    outside its placeholders says too little to be looked for.
+    outside its placeholders matches only with its own values, and a still shorter item says too
+    little to be looked for.
     """
 
     window: int = 8
@@ -186,7 +187,7 @@ def _windows(
     """Each row's ``key``, and the ``windows`` that ``find`` picks from its text."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hasher = templates.WindowHasher(matching.window)
+        hasher = templates.WindowHasher(matching.window, matching.min_literals)
         for batch in by_bytes(batches, "text"):
             found = [list(find(hasher, templates.tokenize(text.as_py()))) for text in batch["text"]]
             windows = pa.array(found, pa.list_(_WINDOW))
@@ -206,10 +207,8 @@ def _item_windows(
     """An item is indexed as written and in lower case, where its names are ordinary words."""
     width = min(matching.window, len(written))
     for tokens in (written, [token.casefold() for token in written]):
-        for start, code in enumerate(hasher.windows(hasher.codes(tokens), width).tolist()):
-            slots = templates.slots(tokens[start : start + width])
-            if width - len(slots) >= matching.min_literals:
-                yield code, start, width, len(tokens), slots
+        for start, code in enumerate(hasher.windows(tokens, hasher.codes(tokens), width).tolist()):
+            yield code, start, width, len(tokens), hasher.slots(tokens[start : start + width])
 
 
 def _suspect_windows(
@@ -218,9 +217,9 @@ def _suspect_windows(
     """Starts count from the first suspect, so that they do not depend on the text around."""
     codes, origin = hasher.codes(tokens), None
     for width in widths:
-        hashes = hasher.windows(codes, width)
+        hashes = hasher.windows(tokens, codes, width)
         passes = bits.value[hashes >> 32 & _FILTER_WORDS - 1] >> (hashes >> 58 & 63) & 1
         for start in np.flatnonzero(passes).tolist():
             origin = start if origin is None else origin
-            slots = templates.slots(tokens[start : start + width])
+            slots = hasher.slots(tokens[start : start + width])
             yield int(hashes[start]), start - origin, width, None, slots

@@ -66,30 +66,45 @@ def slot_type(token: str) -> str | None:
     return None
 
 
-def slots(tokens: list[str]) -> list[str]:
-    """The values that fill the placeholders, each prefixed with its type."""
-    return [kind + token.casefold() for token in tokens if (kind := slot_type(token))]
-
-
 class WindowHasher(dict):
-    """Hashes the windows of templates, remembering the codes of a bounded number of tokens."""
+    """Hashes the windows of templates, remembering the codes of a bounded number of tokens.
+
+    A window with fewer than ``min_literals`` tokens outside its placeholders would match any list
+    of names or numbers. It keeps its values, and so has no slots.
+    """
 
-    def __init__(self, longest: int) -> None:
-        factors = [xxhash.xxh3_64_intdigest(str(place)) | 1 for place in range(longest)]
-        self.factors = np.array(factors, np.uint64)
+    def __init__(self, longest: int, min_literals: int) -> None:
+        self.factors = np.array([_literal_code(str(n)) | 1 for n in range(longest)], np.uint64)
+        self.min_literals = min_literals
 
     def __missing__(self, token: str) -> int:
         if len(self) >= _REMEMBERED_TOKENS:
             self.clear()
-        code = self[token] = xxhash.xxh3_64_intdigest(slot_type(token) or token.casefold())
+        kind = slot_type(token)
+        code = self[token] = _literal_code(kind) | 1 if kind else _literal_code(token)
         return code
 
     def codes(self, tokens: list[str]) -> np.ndarray:
-        """A 64-bit code for each token of the template."""
+        """A 64-bit code for each token of the template; those of placeholders are odd."""
         return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
 
-    def windows(self, codes: np.ndarray, width: int) -> np.ndarray:
+    def windows(self, tokens: list[str], codes: np.ndarray, width: int) -> np.ndarray:
         """The signed hash of each window of ``width`` tokens."""
-        if not 0 < width <= len(codes):
+        if not max(self.min_literals, 1) <= width <= len(tokens):
             return np.empty(0, np.int64)
-        return np.correlate(codes, self.factors[:width]).view(np.int64)
+        hashes = np.correlate(codes, self.factors[:width])
+        thin = np.correlate(codes & 1, np.ones(width)) > width - self.min_literals
+        if thin.any():
+            filled, places = codes.copy(), np.flatnonzero(codes & 1).tolist()
+            filled[places] = np.array([_literal_code(tokens[at]) for at in places], np.uint64)
+            hashes[thin] = np.correlate(filled, self.factors[:width])[thin]
+        return hashes.view(np.int64)
+
+    def slots(self, window: list[str]) -> list[str]:
+        """The values that fill a window's placeholders, each prefixed with its type."""
+        values = [kind + token.casefold() for token in window if (kind := slot_type(token))]
+        return values if len(window) - len(values) >= self.min_literals else []
+
+
+def _literal_code(token: str) -> int:
+    return xxhash.xxh3_64_intdigest(token.casefold()) & ~1

@@ -44,7 +44,8 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, as_if_large):
         " ".join(words[10:25]): (True, 2, 2, 0.25, False),
         " ".join(words[10:20]): clean,
         "why is wet sand darker": (True, 1, None, 1.0, False),
-        "Yes " + " ".join(map(str, range(40))): clean,
+        "Yes " + " ".join(map(str, range(20, 60))): clean,
+        " ".join(map(str, range(40))): (True, 1, 5, 1.0, False),
         f"{corpus.prose(25, 50_000)} {renamed}": (True, 1, 1, 1.0, True),
     }
     verdicts = {f"Some opening words. {text} And closing ones.": v for text, v in cases.items()}
@@ -55,6 +56,17 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, as_if_large):
     corpus.assert_rows(drop_leaks(docs, benchmark), kept)
 
 
+def test_every_sample_item_is_found_inside_other_text(spark, data_dir):
+    benchmark = queries.read(spark, str(data_dir / "sf0.1"), "benchmark")
+    rows = [
+        (n, f"{corpus.prose(n, 30)} {text} {corpus.prose(n, 9)}") for n, text in benchmark.collect()
+    ]
+    judged = find_leaks(corpus.table(spark, rows), benchmark).select(
+        "doc_id", "item_id", "coverage"
+    )
+    corpus.assert_rows(judged, [(n, n, 1.0) for n, _ in rows])
+
+
 def test_an_instruction_shared_by_items_and_documents_is_no_leak(spark, as_if_large):
     instruction = "read the question below and choose the best answer"
     items = [(n, f"{instruction} {corpus.prose(n, 9)}") for n in range(40)]
