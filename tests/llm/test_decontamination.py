@@ -61,10 +61,9 @@ def test_every_sample_item_is_found_inside_other_text(spark, data_dir):
     rows = [
         (n, f"{corpus.prose(n, 30)} {text} {corpus.prose(n, 9)}") for n, text in benchmark.collect()
     ]
-    judged = find_leaks(corpus.table(spark, rows), benchmark).select(
-        "doc_id", "item_id", "coverage"
-    )
-    corpus.assert_rows(judged, [(n, n, 1.0) for n, _ in rows])
+    judged = find_leaks(corpus.table(spark, rows), benchmark)
+    expected = [(n, n, 1.0) for n, _ in rows]
+    corpus.assert_rows(judged.select("doc_id", "item_id", "coverage"), expected)
 
 
 def test_an_instruction_shared_by_items_and_documents_is_no_leak(spark, as_if_large):

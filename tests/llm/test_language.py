@@ -85,9 +85,8 @@ def test_l1_penalty_zeroes_weights(labelled, model):
 
 def test_the_sample_is_bounded(labelled):
     usable = labelled.where("lang in ('aa', 'bb', 'cc')")
-    assert language._sample(
-        usable, [1, 1, 1], tuple(SYLLABLES), Training(sample_rows=50)
-    ).count() == 50
+    sample = language._sample(usable, [1, 1, 1], tuple(SYLLABLES), Training(sample_rows=50))
+    assert sample.count() == 50
 
 
 @pytest.mark.parametrize(

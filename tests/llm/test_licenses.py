@@ -50,9 +50,7 @@ def test_markers_match_brute_force(spark, tmp_path):
 def test_every_notice_is_found_inside_prose(spark):
     texts = [f"{corpus.prose(8, 30)} {notice.text} {corpus.prose(9, 30)}" for notice in NOTICES]
     results = found(spark, [*texts, " ".join(texts)])
-    assert [
-        labels[notice.label] for notice, labels in zip(NOTICES, results)
-    ] == [1.0] * len(NOTICES)
+    assert {labels[notice.label] for notice, labels in zip(NOTICES, results)} == {1.0}
     assert set(results[-1]) == {notice.label for notice in NOTICES}
 
 

@@ -41,18 +41,16 @@ def brute_quotas(targets, settings):
 
 
 def check_usage(usage, rows):
-    assert Counter((r.doc_id, r.size) for r in usage) == Counter(
-        (r[0], len(words(r[1]))) for r in rows
-    )
+    expected = Counter((row[0], len(words(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in usage) == expected
     sizes, taken = defaultdict(int), Counter()
     for row in usage:
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = brute_targets(sizes)
     for row in usage:
-        assert (row.source_size, row.target) == (
-            sizes[row.source], pytest.approx(targets[row.source])
-        )
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         assert row.size * (row.target >= row.source_size) <= row.taken <= 2 * row.size
     return targets
@@ -71,9 +69,8 @@ def test_targets_quotas_and_passages(spark, as_if_large, rows):
     usage = mix.usage().collect()
     order = check_usage(usage, rows)
     targets = {source: next(r.target for r in usage if r.source == source) for source in order}
-    assert {(q.shard, q.source): q.blocks for q in mix.quotas().collect()} == brute_quotas(
-        targets, SMALL
-    )
+    quotas = {(row.shard, row.source): row.blocks for row in mix.quotas().collect()}
+    assert quotas == brute_quotas(targets, SMALL)
 
     blocks = defaultdict(list)
     for piece in mix.passages().orderBy("offset").collect():

@@ -89,6 +89,5 @@ def test_agrees_with_human_labels(spark, ordinary):
 
 
 def test_empty_table(spark):
-    assert assess(
-        corpus.table(spark, [])
-    ).count() == keep_good(corpus.table(spark, [])).count() == 0
+    nothing = corpus.table(spark, [])
+    assert assess(nothing).count() == keep_good(nothing).count() == 0

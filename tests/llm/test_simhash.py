@@ -80,9 +80,8 @@ def test_groups_and_survivors_with_odd_rows(spark, as_if_large, tmp_path):
     survivors = drop_near_duplicates(docs).collect()
     root = brute_roots([brute_fingerprint(text) for _, text in rows], 3)
     assert set(survivors) <= set(docs.collect())
-    assert sorted(root[brute_fingerprint(row.text)] for row in survivors) == sorted(
-        set(root.values())
-    )
+    groups_left = sorted(root[brute_fingerprint(row.text)] for row in survivors)
+    assert groups_left == sorted(set(root.values()))
     assert {row.doc_id for row in survivors} == {row[2] for row in expected}
 
 
