@@ -13,7 +13,7 @@ can exceed memory. The files are nameless spill of a single task; a retried task
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -23,7 +23,10 @@ BLOCK = 1 << BLOCK_BITS
 _EMPTY = -1
 # Marks an LCP that cannot be induced: between the falling and rising suffixes of one symbol.
 _SEAM = -2
+# Up to this many entries walk back through their runs together, by up to this many symbols at once.
+_FEW = 64
 
+KeyAt = Callable[[np.ndarray], np.ndarray]
 Sorted = tuple[np.ndarray, np.ndarray | None]
 
 
@@ -138,7 +141,9 @@ class _Level:
         downwards = self._sweep(valleys, lcp, self.seed_counts, lambda at: self.codes.take(at))
         return self._sweep(*downwards, self.code_counts[::-1], lambda at: top - self.codes.take(at))
 
-    def _sweep(self, seeds: np.ndarray, seed_lcp: np.ndarray | None, capacity, key_at) -> Sorted:
+    def _sweep(
+        self, seeds: np.ndarray, seed_lcp: np.ndarray | None, capacity: np.ndarray, key_at: KeyAt
+    ) -> Sorted:
         """Queue the seeds that have odd keys, and induce all suffixes with even keys from them.
 
         Whenever a suffix leaves the queue, the one that starts a symbol earlier enters it. Its LCP
@@ -160,19 +165,29 @@ class _Level:
             keys = key_at(earlier)
             wanted = np.flatnonzero((keys & 1 == 0) & (earlier >= 0))
             chosen, keys, slots, edges = queue.push(keys, wanted, earlier)
-            if queue.lcp is None:
-                continue
-            if len(seams := taken.start + np.flatnonzero(queue.lcp[taken] == _SEAM)):
-                pairs = queue.positions[seams - 1], queue.positions[seams]
-                queue.lcp[seams] = self.common_prefix(*pairs)
-            until, firsts = taken.start + chosen, edges[:-1]
-            since = np.empty_like(until)
-            since[1:] = until[:-1] + 1
-            since[firsts] = resume[keys[firsts]]
-            resume[keys[firsts]] = until[edges[1:] - 1] + 1
-            queue.lcp[slots] = 1 + minima.advance(taken, queue.lcp[taken], since, until)
+            if queue.lcp is not None:
+                self._join_seams(queue, taken)
+                until, firsts = taken.start + chosen, edges[:-1]
+                since = np.empty_like(until)
+                since[1:] = until[:-1] + 1
+                since[firsts] = resume[keys[firsts]]
+                resume[keys[firsts]] = until[edges[1:] - 1] + 1
+                queue.lcp[slots] = 1 + minima.advance(taken, queue.lcp[taken], since, until)
+
+            # Within runs of one symbol, a few entries induce nothing but their own successors.
+            feeds_itself = len(slots) and slots[0] == taken.stop and edges[1] <= _FEW
+            if feeds_itself and chosen[edges[1] - 1] == len(earlier) - 1:
+                skipped = queue.walk_runs(keys[0], key_at)
+                if queue.lcp is not None and skipped.stop > skipped.start:
+                    resume[keys[0]] = skipped.stop
+                    minima.skip(skipped, queue.lcp[skipped].min())
         return queue.positions[-2:0:-1], None if queue.lcp is None else queue.lcp[:1:-1]
 
+    def _join_seams(self, queue: "_Queue", taken: slice) -> None:
+        if len(seams := taken.start + (queue.lcp[taken] == _SEAM).nonzero()[0]):
+            pairs = queue.positions[seams - 1], queue.positions[seams]
+            queue.lcp[seams] = self.common_prefix(*pairs)
+
     def common_prefix(self, first: np.ndarray, second: np.ndarray, limit=None) -> np.ndarray:
         """Compare pairs of suffixes symbol by symbol. Callers know these matches to be short."""
         room = len(self.text) - np.maximum(first, second)
@@ -202,7 +217,7 @@ class _Queue:
             ends = size + np.cumsum(capacity[block])
             self.starts[block] = self.tails[block] = ends - capacity[block]
             size = int(ends[-1])
-        self.positions = disk_array(size + 1, index)
+        self.head, self.positions = 0, disk_array(size + 1, index)
         self.positions[0], self.positions[1:] = text_length, _EMPTY
         self.lcp = disk_array(size + 1, index) if with_lcp else None
         if with_lcp:
@@ -229,12 +244,30 @@ class _Queue:
 
     def drain(self) -> Iterator[slice]:
         """Take the entries out in order, as many at a time as no later push can come before."""
-        head, reach = 0, BLOCK
-        while head < len(self.positions) - 1:
-            ahead = self.positions[head : head + reach]
+        reach = BLOCK
+        while self.head < len(self.positions) - 1:
+            ahead = self.positions[self.head : self.head + reach]
             ready = int((ahead == _EMPTY).argmax()) or len(ahead)
-            yield slice(head, head + ready)
-            head, reach = head + ready, min(BLOCK, 4 * ready + 4096)
+            self.head, reach = self.head + ready, min(BLOCK, 4 * ready + 4096)
+            yield slice(self.head - ready, self.head)
+
+    def walk_runs(self, key: int, key_at: KeyAt) -> slice:
+        """Let the next entries, all under ``key``, step back while they all stay under it.
+
+        Each step takes them out and puts in their predecessors, whose LCPs are one longer. Returns
+        the entries that were taken out.
+        """
+        first, tail = self.head, int(self.tails[key])
+        steps = np.arange(1, _FEW + 1)[:, None]
+        earlier = self.positions[first:tail] - steps
+        stays = ((key_at(np.maximum(earlier, 0)) == key) & (earlier >= 0)).all(axis=1)
+        count = _FEW if stays.all() else int(stays.argmin())
+        added = slice(tail, tail + count * (tail - first))
+        self.positions[added] = earlier[:count].ravel()
+        if self.lcp is not None:
+            self.lcp[added] = (self.lcp[first:tail] + steps[:count]).ravel()
+        self.tails[key], self.head = added.stop, added.stop - (tail - first)
+        return slice(first, self.head)
 
 
 class _RunningMinima:
@@ -243,6 +276,12 @@ class _RunningMinima:
     def __init__(self, dtype) -> None:
         self.places, self.values = np.empty(0, np.int64), np.empty(0, dtype)
 
+    def skip(self, new: slice, least: int) -> None:
+        """Take in values among which no range will start, so that only their minimum matters."""
+        kept = self.values.searchsorted(least)
+        self.places = np.append(self.places[:kept], new.stop - 1)
+        self.values = np.append(self.values[:kept], least)
+
     def advance(self, new: slice, values: np.ndarray, since: np.ndarray, until: np.ndarray):
         """Take in the values at ``new``; return the minima of inclusive ranges that end in it."""
         low = self.places.searchsorted(since) + np.maximum(since - new.start, 0)
