@@ -113,7 +113,7 @@ def _repeated_spans(texts: DataFrame, length: int, crowded: int, shard_segments:
             f"{key_ddl}, start bigint, end bigint",
         )
     )
-    return functools.reduce(DataFrame.unionByName, [*spans, sorted_out])
+    return functools.reduce(DataFrame.unionByName, [*spans, store(sorted_out, "spans")])
 
 
 def _in_company(segments: DataFrame) -> DataFrame:
