@@ -12,7 +12,6 @@ The index is as small as the templates and is part of the plan, so the texts are
 import json
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -23,8 +22,8 @@ from rigtally.functions import named
 from rigtally.llm.columns import bind, text_of, words_of
 from rigtally.llm.license_templates import MARKERS, NOTICES, Template
 
-# Runs of digits, lower-case letters and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and anything beyond ASCII.
+LICENSE_WORD = "[0-9A-Za-z\x80-\U0010ffff]+"
 
 # Each template is indexed under RARE_WORDS words, of which QUORUM must agree on its start.
 RARE_WORDS = 8
@@ -32,7 +31,6 @@ QUORUM = 3
 # How many words beyond either end of an aligned template its key phrases may lie.
 SLACK = 6
 
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _CATALOG = """array<struct<label: string, quorum: int, phrases: array<string>,
     words: array<string>, weights: array<double>>>"""
@@ -50,7 +48,7 @@ def scan_licenses(
     A match has the ``template``'s place in ``templates``, its ``label``, the ``start`` word counted
     from 0, and a ``score``: the share of the template's IDF weight that stands in its place. A
     notice that lacks its first words can have a negative start. A template of up to ``QUORUM``
-    words is found exactly where its words stand in a row. ASCII case and punctuation are ignored.
+    words is found exactly where its words stand in a row. Case and ASCII punctuation are ignored.
 
     Null and empty texts have no words and no matches. Every place in a text is reported, however
     long it is. Null or repeated ids do not matter, other columns are ignored, and an empty table
@@ -59,8 +57,7 @@ def scan_licenses(
     spelled = [_split(template.text) for template in templates]
     if not spelled or not all(spelled):
         raise ValueError("There must be templates, and each must have a word")
-    lowered = F.translate(text_of(text_col), string.ascii_uppercase, string.ascii_lowercase)
-    all_words = words_of(lowered, LICENSE_WORD)
+    all_words = F.transform(words_of(text_of(text_col), LICENSE_WORD), lambda word: F.lower(word))
     idf = _idf(docs, all_words, sorted({word for words in spelled for word in words}))
     postings = _postings(spelled, idf)
     catalog = _constant([_catalog_entry(template, idf) for template in templates], _CATALOG)
@@ -75,7 +72,7 @@ def scan_licenses(
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(LICENSE_WORD, text.translate(_ASCII_LOWER))
+    return [word.lower() for word in re.findall(LICENSE_WORD, text)]
 
 
 def _constant(value: object, ddl: str) -> Column:
