@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def by_bytes(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:

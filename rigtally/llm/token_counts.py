@@ -203,6 +203,14 @@ def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
     return banded.where(F.col("band").isin(chosen)).select("pre_token", "pieces").toArrow()
 
 
+def _common_pieces(pre_tokens: pa.Array, common: pa.Table) -> np.ndarray:
+    """The pieces of distinct pre-tokens, 0 for the rare ones. The smaller side is hashed."""
+    places = pc.index_in(common["pre_token"], value_set=pre_tokens)
+    pieces = np.zeros(len(pre_tokens), np.int64)
+    pieces[places.drop_null().to_numpy()] = common["pieces"].filter(places.is_valid()).to_numpy()
+    return pieces
+
+
 def _join_common(
     splitter: PreTokenizer, common: Broadcast, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
@@ -213,8 +221,7 @@ def _join_common(
         pairs, frequency = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
         owner, code = pairs >> 32, pairs & 0xFFFFFFFF
 
-        found = pc.index_in(coded.dictionary, value_set=common.value["pre_token"])
-        pieces = common.value["pieces"].take(found).fill_null(0).to_numpy()[code]
+        pieces = _common_pieces(coded.dictionary, common.value)[code]
         known = np.bincount(owner, pieces * frequency, len(batch)).astype(np.int64) + specials
         is_rare = pieces == 0
         rare = pa.ListArray.from_arrays(
