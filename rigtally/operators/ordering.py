@@ -77,10 +77,9 @@ def with_ordered_sums(
         reach = F.sum(name).over(across_slices.rowsBetween(*frames[name]))
         return (reach - F.col(name)).alias(name)
 
-    def whole(name: str) -> Column:
-        here = F.sum(summed[name]).over(in_slice.rowsBetween(*frames[name]))
-        return here + F.coalesce(F.col("_carry")[name], F.lit(0))
-
+    here = {name: F.sum(summed[name]).over(in_slice.rowsBetween(*frames[name])) for name in summed}
+    if not last_slice:
+        return one_task_each.withColumns(here).drop(SLICE)
     carries = (
         sliced.groupBy(SLICE, group.alias("_group"))
         .agg(*[F.sum(value).alias(name) for name, value in summed.items()])
@@ -95,7 +94,7 @@ def with_ordered_sums(
     return (
         one_task_each.withColumn("_group", group)
         .join(F.broadcast(carries), [SLICE, "_group"], "left")
-        .withColumns({name: whole(name) for name in summed})
+        .withColumns({name: here[name] + F.zeroifnull(F.col("_carry")[name]) for name in summed})
         .drop(SLICE, "_group", "_carry", "_slices")
     )
 
