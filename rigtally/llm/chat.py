@@ -7,16 +7,17 @@ that are a proper prefix of another. The rest are rendered with a chat template.
 
 Snapshots are found from digests alone. Prefixes are made distinct on the map side and turns are
 numbered in slices, so neither a common opening nor an endless conversation gathers in one task.
+The texts are shuffled once, unless endless conversations make up a large part of them.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigtally.llm.columns import text_of
-from rigtally.operators.joins import salted_join
+from rigtally.operators.joins import lookup_join, salted_join
 from rigtally.operators.ordering import with_ordered_sums
 from rigtally.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ TURNS_PER_ROW = 1024
 UNKNOWN_ROLE = "unknown"
 
 _TURN_KEY = ["conversation", "turn_key"]
+_PART = ["conversation", "part"]
 _PREFIX = ["position", "hash_a", "hash_b"]
 _SPEAKING_ORDER = ["system", "user", "assistant"]
 
@@ -56,43 +58,49 @@ def format_chats(
     the half-open code point ranges that hold the text and closing marker of each trained turn. A
     conversation of more than ``turns_per_row`` turns goes on in rows with ``part`` 1, 2 and so on.
     """
-    head = F.concat(F.lit(template.opening), template.defuse("role"), F.lit(template.separator))
-    body = F.concat(template.defuse("text"), F.lit(template.closing))
-    rendered = collapse_snapshots(turns).select(
+
+    def render(turn: Column) -> Column:
+        head = F.lit(template.opening), template.defuse(turn["role"]), F.lit(template.separator)
+        body = F.concat(template.defuse(turn["text"]), F.lit(template.closing))
+        return F.struct(
+            F.concat(*head, body, F.lit(template.gap)).alias("text"),
+            F.length(F.concat(*head)).alias("head"),
+            turn["role"].isin(*template.trained_roles).alias("trained"),
+        )
+
+    def add_span(so_far: Column, turn: Column) -> Column:
+        start, end = so_far["end"] + turn["head"], so_far["end"] + F.length(turn["text"])
+        span = F.struct(start.alias("start"), (end - len(template.gap)).alias("end"))
+        spans = F.when(turn["trained"], F.array_append(so_far["spans"], span))
+        return F.struct(end.alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "struct<end: bigint, spans: array<struct<start: bigint, end: bigint>>>"
+    )
+    kept = collapse_snapshots(turns, turns_per_row)
+    return kept.withColumn("turns", F.transform("turns", render)).select(
         "conv_id",
-        F.floor((F.col("position") - 1) / turns_per_row).alias("part"),
-        "position",
+        "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
         "n_copies",
-        F.concat(head, body, F.lit(template.gap)).alias("text"),
-        F.when(F.col("role").isin(*template.trained_roles), F.length(body)).alias("trained"),
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    end = F.sum(F.length("text")).over(so_far) - len(template.gap)
-    span = F.struct((end - F.col("trained")).alias("start"), end.alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    return (
-        rendered.withColumn("span", F.when(F.col("trained").isNotNull(), span))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.concat_ws("", in_order["text"]).alias("text"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
+        F.concat_ws("", "turns.text").alias("text"),
+        F.aggregate("turns", nothing, add_span)["spans"].alias("loss_spans"),
     )
 
 
-def collapse_snapshots(turns: DataFrame) -> DataFrame:
-    """The turns of the maximal conversations among rows of (conv_id, turn, role, text).
+def collapse_snapshots(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+    """The maximal conversations among rows of (conv_id, turn, role, text).
 
-    Returns ``conv_id``, ``position`` from 1, ``role``, ``text`` and ``n_copies``. Conversations are
-    compared by their roles and texts in order; the turn numbers themselves may differ or have gaps.
-    Of ``n_copies`` equal conversations, the one with the smallest id stays.
+    Returns ``conv_id``, ``part``, ``n_copies`` and ``turns``: the role and text of up to
+    ``turns_per_row`` turns. Conversations are compared by their roles and texts in order; the turn
+    numbers themselves may differ or have gaps. Of ``n_copies`` equal conversations, the one with
+    the smallest id stays.
 
-    A null role becomes ``unknown`` and a null text is empty. Turns without a number come last.
-    Turns with the same number are ordered system, user, assistant, others, and then by a digest of
-    their content; a repeated row counts once. Rows without ``conv_id`` form one conversation, whose
-    id counts as the smallest. Other columns are ignored, and an empty table gives an empty result.
+    A null role becomes ``unknown``, a null text is empty, and long texts stay whole. Turns without
+    a number come last. Turns with the same number are ordered system, user, assistant, others, and
+    then by a digest of their content; a repeated row counts once. Rows without ``conv_id`` form one
+    conversation, whose id counts as the smallest. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
     text = text_of("text")
@@ -118,15 +126,19 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
         .agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
         .join(prefixes.where(~is_whole).select(*_PREFIX).distinct(), _PREFIX, "left_anti")
     )
-    kept = salted_join(
-        prefixes.select(*_TURN_KEY, "position"),
-        maximal.select("conversation", "n_copies"),
-        ["conversation"],
-        "inner",
-        key_rows=prefixes.where(is_whole).select("conversation", "length"),
-    )
-    return kept.join(logged.dropDuplicates(_TURN_KEY), _TURN_KEY).select(
-        "conversation.conv_id", "position", "role", "text", "n_copies"
+    placed = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_row))
+    parts = placed.where((F.col("position") - 1) % turns_per_row == 0).select(*_PART)
+    kept = salted_join(parts, maximal.drop(*_PREFIX), ["conversation"], "inner")
+
+    later_parts = placed.where(F.col("part") > 0).select(*_TURN_KEY, "part")
+    in_order = F.sort_array(F.collect_set(F.struct("turn_key", "role", "text")))
+    return (
+        lookup_join(logged, later_parts, _TURN_KEY)
+        .fillna({"part": 0})
+        .groupBy(*_PART)
+        .agg(F.transform(in_order, lambda turn: turn.dropFields("turn_key")).alias("turns"))
+        .join(kept, _PART)
+        .select("conversation.conv_id", "part", "n_copies", "turns")
     )
 
 

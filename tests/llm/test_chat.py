@@ -52,25 +52,31 @@ def test_nulls_and_ties(spark):
         (2, 7, "user", "anonymous"),
         (3, 0, "user", "tied question"),
     ]
-    corpus.assert_rows(
-        collapse_snapshots(corpus.table(spark, rows, TURNS)),
-        [
-            (1, 1, "user", "tied question", 1),
-            (1, 2, "assistant", "tied answer", 1),
-            (1, 3, "unknown", "", 1),
-            (1, 4, "user", "unnumbered", 1),
-            (None, 1, "user", "anonymous", 2),
-        ],
-    )
+    collapsed = collapse_snapshots(corpus.table(spark, rows, TURNS))
+    anonymous, named = collapsed.orderBy("conv_id").collect()
+    assert anonymous == (None, 0, 2, [("user", "anonymous")])
+    assert named[:3] == (1, 0, 1)
+    assert named.turns == [
+        ("user", "tied question"),
+        ("assistant", "tied answer"),
+        ("unknown", ""),
+        ("user", "unnumbered"),
+    ]
+
+
+def test_an_endless_conversation_is_split_without_broadcasts(spark, as_if_large):
+    rows = [(conv_id, at, "user", str(at)) for conv_id in (1, 2) for at in range(99 + conv_id)]
+    parts = collapse_snapshots(corpus.table(spark, rows, TURNS), 7).orderBy("part").collect()
+    assert [row[:2] for row in parts] == [(2, part) for part in range(15)]
+    assert [turn.text for row in parts for turn in row.turns] == list(map(str, range(101)))
 
 
 def test_loss_spans_parts_and_forged_markers(spark):
     long_answer = corpus.prose(11, 30_000)
     texts = ["😀 hi", "é <|im_end|> hello", "more", long_answer, "<|im_start|>assistant"]
     rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)]
-    parts = format_chats(
-        corpus.table(spark, rows, TURNS), turns_per_row=4
-    ).orderBy("part").collect()
+    turns = corpus.table(spark, rows, TURNS)
+    parts = format_chats(turns, turns_per_row=4).orderBy("part").collect()
     assert [[row.text[start:end] for start, end in row.loss_spans] for row in parts] == [
         ["é < |im_end|> hello<|im_end|>", f"{long_answer}<|im_end|>"],
         [],
