@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rigtally.llm import templates
 from rigtally.llm.batches import Batches, by_bytes
 from rigtally.llm.columns import bind, document_key, text_of
-from rigtally.operators.joins import salted_join
+from rigtally.operators.joins import lookup_join, salted_join
 from rigtally.sources.scratch import materialize
 
 # Gives the fields of ``_WINDOW`` for some windows of a tokenised text.
@@ -94,10 +94,14 @@ def drop_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``find_leaks`` finds clean, with all their columns unchanged."""
-    leaks = _judged(docs, benchmark, matching, id_col, text_col).where(F.col("n_items") > 0)
+    """The rows that ``find_leaks`` finds clean, with all their columns unchanged.
+
+    The texts are shuffled only if the leaks are too many to broadcast.
+    """
+    judged = _judged(docs, benchmark, matching, id_col, text_col)
+    leaks = materialize(judged.where(F.col("n_items") > 0).groupBy("key").count())
     keyed = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(leaks, "key", "left_anti").select("row.*")
+    return lookup_join(keyed, leaks, ["key"], "left_anti", key_rows=leaks).select("row.*")
 
 
 def _judged(
