@@ -5,9 +5,9 @@ as a series of growing snapshots. Training on all of them would overweight the o
 rolling hash names every prefix of every conversation, and an anti-join removes the conversations
 that are a proper prefix of another. The rest are rendered with a chat template.
 
-Snapshots are found from digests alone. Prefixes are made distinct on the map side and turns are
-numbered in slices, so neither a common opening nor an endless conversation gathers in one task.
-The texts are shuffled once, unless endless conversations make up a large part of them.
+Snapshots are found from digests alone. Prefixes are made distinct on the map side and endless
+conversations are cut into parts, so neither those nor a common opening gather in one task. The
+texts are shuffled once, unless endless conversations make up a large part of them.
 """
 
 import re
@@ -26,7 +26,8 @@ UNKNOWN_ROLE = "unknown"
 
 _TURN_KEY = ["conversation", "turn_key"]
 _PART = ["conversation", "part"]
-_PREFIX = ["position", "hash_a", "hash_b"]
+# The two 64-bit halves of a hash.
+_HASH = ["hash_a", "hash_b"]
 _SPEAKING_ORDER = ["system", "user", "assistant"]
 
 
@@ -103,56 +104,100 @@ def collapse_snapshots(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
     gives an empty result.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    text = text_of("text")
-    turn_key = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        (-F.array_position(F.lit(_SPEAKING_ORDER[::-1]), role)).alias("speaker"),
-        F.xxhash64(role, text).alias("digest_a"),
-        F.xxhash64(text, role, F.length(role)).alias("digest_b"),
-    )
     logged = turns.select(
         F.struct("conv_id").alias("conversation"),
-        turn_key.alias("turn_key"),
-        role.alias("role"),
-        text.alias("text"),
+        F.struct("turn", role.alias("role"), text_of("text").alias("text")).alias("said"),
+    ).withColumn("turn_key", _turn_key(F.col("said")))
+    sizes = logged.groupBy("conversation").count()
+    endless = materialize(sizes.where(F.col("count") > turns_per_row))
+    placed = _with_part(logged, endless, turns_per_row)
+
+    keys = F.sort_array(F.collect_set("turn_key"))
+    parts = materialize(
+        placed.groupBy(*_PART).agg(*[_rolling(keys[half]).alias(half) for half in _HASH])
     )
-    prefixes = materialize(_with_prefix_hashes(logged.select(*_TURN_KEY).distinct()))
-
-    is_whole = F.col("position") == F.col("length")
+    prefixes = _prefixes(parts, turns_per_row)
     maximal = (
-        prefixes.where(is_whole)
-        .groupBy(*_PREFIX)
+        prefixes.where("is_whole")
+        .groupBy(*_HASH)
         .agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
-        .join(prefixes.where(~is_whole).select(*_PREFIX).distinct(), _PREFIX, "left_anti")
+        .join(prefixes.where("NOT is_whole").select(*_HASH).distinct(), _HASH, "left_anti")
+        .drop(*_HASH)
     )
-    placed = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_row))
-    parts = placed.where((F.col("position") - 1) % turns_per_row == 0).select(*_PART)
-    kept = salted_join(parts, maximal.drop(*_PREFIX), ["conversation"], "inner")
-
-    later_parts = placed.where(F.col("part") > 0).select(*_TURN_KEY, "part")
-    in_order = F.sort_array(F.collect_set(F.struct("turn_key", "role", "text")))
+    n_parts = endless.select("conversation", F.col("count") / turns_per_row)
+    kept = salted_join(parts.select(*_PART), maximal, ["conversation"], "inner", key_rows=n_parts)
     return (
-        lookup_join(logged, later_parts, _TURN_KEY)
-        .fillna({"part": 0})
-        .groupBy(*_PART)
-        .agg(F.transform(in_order, lambda turn: turn.dropFields("turn_key")).alias("turns"))
+        placed.groupBy(*_PART)
+        .agg(F.collect_set("said").alias("said"))
         .join(kept, _PART)
-        .select("conversation.conv_id", "part", "n_copies", "turns")
+        .select("conversation.conv_id", "part", "n_copies", _in_order(F.col("said")).alias("turns"))
     )
 
 
-def _with_prefix_hashes(turn_keys: DataFrame) -> DataFrame:
-    """Add ``position``, the conversation's ``length``, and a 128-bit hash of the turns so far.
+def _turn_key(said: Column) -> Column:
+    """What orders the turns of a conversation, ending with a hash of the role and the text."""
+    number, role, text = said["turn"], said["role"], said["text"]
+    return F.struct(
+        number.isNull().alias("unnumbered"),
+        number.alias("turn"),
+        (-F.array_position(F.lit(_SPEAKING_ORDER[::-1]), role)).alias("speaker"),
+        F.xxhash64(role, text).alias("hash_a"),
+        F.xxhash64(text, role, F.length(role)).alias("hash_b"),
+    )
 
-    The hash rolls by adding one term per turn, which depends on its content and its position.
-    """
-    one = F.lit(1)
+
+def _in_order(said: Column) -> Column:
+    keyed = F.transform(said, lambda turn: F.struct(_turn_key(turn), turn.alias("said")))
+    return F.transform(F.sort_array(keyed), lambda entry: entry["said"].dropFields("turn"))
+
+
+def _with_part(logged: DataFrame, endless: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add each turn's ``part``. Only the ``endless`` conversations need a sort to find it."""
+    keys = lookup_join(
+        logged.select(*_TURN_KEY), endless, ["conversation"], "left_semi", key_rows=endless
+    )
     numbered = with_ordered_sums(
-        turn_keys, ["turn_key"], {"position": one}, {"length": one}, by=["conversation"]
+        keys.distinct(), ["turn_key"], {"position": F.lit(1)}, by=["conversation"]
+    )
+    part = F.floor((F.col("position") - 1) / turns_per_row)
+    later = materialize(numbered.where(part > 0).select(*_TURN_KEY, part.alias("part")))
+    return lookup_join(logged, later, _TURN_KEY).fillna({"part": 0})
+
+
+def _rolling(hashes: Column) -> Column:
+    """For each turn of a part, a hash of the part's number and its turns up to that one."""
+    rolled = F.aggregate(
+        hashes,
+        F.array("part").cast("array<bigint>"),
+        lambda so_far, turn: F.array_append(so_far, F.xxhash64(F.element_at(so_far, -1), turn)),
+    )
+    return F.slice(rolled, 2, F.size(hashes))
+
+
+def _prefixes(parts: DataFrame, turns_per_row: int) -> DataFrame:
+    """The hash of every prefix of every ``conversation``, and whether it ``is_whole``.
+
+    A part learns of the parts before it through the sum of their last hashes.
+    """
+    last = {f"before_{half}": F.element_at(half, -1).cast("decimal(28,0)") for half in _HASH}
+    is_alone = (F.col("part") == 0) & (F.size("hash_a") < turns_per_row)
+    one_part = {"n_parts": F.lit(1)}
+    alone = parts.where(is_alone).withColumns(dict.fromkeys(last, F.lit(0)) | one_part)
+    chained = with_ordered_sums(
+        parts.where(~is_alone), ["part"], last, one_part, by=["conversation"]
+    ).withColumns({name: F.col(name) - own for name, own in last.items()})
+    ends_at = F.when(F.col("part") == F.col("n_parts") - 1, F.size("hash_a") - 1)
+    return (
+        alone.unionByName(chained)
+        .select(
+            "conversation",
+            *last,
+            ends_at.alias("ends_at"),
+            F.posexplode(F.arrays_zip(*_HASH)).alias("at", "rolled"),
+        )
+        .select(
+            "conversation",
+            F.col("at").eqNullSafe(F.col("ends_at")).alias("is_whole"),
+            *[F.xxhash64(f"before_{half}", f"rolled.{half}").alias(half) for half in _HASH],
+        )
     )
-    terms = {
-        f"hash_{lane}": F.xxhash64("position", f"turn_key.digest_{lane}").cast("decimal(28,0)")
-        for lane in "ab"
-    }
-    return with_ordered_sums(numbered, ["position"], terms, by=["conversation"])

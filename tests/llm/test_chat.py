@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from rigtally.llm import queries
 from rigtally.llm.chat import ChatTemplate, collapse_snapshots, format_chats
 from tests.llm import corpus
@@ -35,6 +37,18 @@ def test_matches_brute_force(spark, as_if_large):
     corpus.assert_rows(rendered.drop("loss_spans"), expected)
 
 
+@pytest.mark.parametrize("turns_per_row", [1, 3])
+def test_snapshots_are_found_across_the_ends_of_parts(spark, turns_per_row):
+    rng = random.Random(turns_per_row)
+    rows = [(n, at, "user", rng.choice("ab")) for n in range(150) for at in range(1 + n % 7)]
+    rendered = format_chats(corpus.table(spark, rows * 2, TURNS), turns_per_row=turns_per_row)
+    found = defaultdict(str)
+    for row in rendered.orderBy("part").collect():
+        assert row.n_turns <= turns_per_row
+        found[row.conv_id, row.n_copies] += row.text
+    assert found == {(first, copies): text for first, _, _, copies, text in brute_force(rows)}
+
+
 def test_sample_conversations(spark, ordinary):
     rows = queries.read(spark, ordinary, "conversations").collect()
     corpus.assert_rows(
