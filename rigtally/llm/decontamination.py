@@ -21,14 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigtally.llm import templates
 from rigtally.llm.batches import Batches, by_bytes
 from rigtally.llm.columns import bind, document_key, text_of
+from rigtally.llm.templates import NAME, Template, WindowHasher
 from rigtally.operators.joins import lookup_join, salted_join
 from rigtally.sources.scratch import materialize
 
-# Gives the fields of ``_WINDOW`` for some windows of a tokenised text.
-WindowFinder = Callable[[templates.WindowHasher, list[str]], Iterator[tuple]]
+# Gives the fields of ``_WINDOW`` for some windows of a template.
+WindowFinder = Callable[[WindowHasher, Template], Iterator[tuple]]
 
 _FILTER_WORDS = 1 << 21
 _WINDOW = pa.struct(
@@ -162,7 +162,7 @@ def _consistent(windows: Column) -> Column:
 
     def contradict(one: Column, other: Column) -> Column:
         same_old, same_new = one["old"] == other["old"], one["new"] == other["new"]
-        merges_names = same_new & ~same_old & one["old"].startswith(templates.NAME)
+        merges_names = same_new & ~same_old & one["old"].startswith(NAME)
         return (same_old & ~same_new) | merges_names
 
     def offenders(fills: Column) -> Column:
@@ -191,9 +191,9 @@ def _windows(
     """Each row's ``key``, and the ``windows`` that ``find`` picks from its text."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hasher = templates.WindowHasher(matching.window, matching.min_literals)
+        hasher = WindowHasher(matching.window, matching.min_literals)
         for batch in by_bytes(batches, "text"):
-            found = [list(find(hasher, templates.tokenize(text.as_py()))) for text in batch["text"]]
+            found = [list(find(hasher, text)) for text in hasher.read(batch["text"].to_pylist())]
             windows = pa.array(found, pa.list_(_WINDOW))
             yield pa.record_batch([batch["key"], windows], ["key", "windows"])
 
@@ -205,25 +205,24 @@ def _windows(
     return texts.mapInArrow(run, f"{key_ddl}, windows array<{_WINDOW_DDL}>")
 
 
-def _item_windows(
-    matching: Matching, hasher: templates.WindowHasher, written: list[str]
-) -> Iterator[tuple]:
+def _item_windows(matching: Matching, hasher: WindowHasher, written: Template) -> Iterator[tuple]:
     """An item is indexed as written and in lower case, where its names are ordinary words."""
-    width = min(matching.window, len(written))
-    for tokens in (written, [token.casefold() for token in written]):
-        for start, code in enumerate(hasher.windows(tokens, hasher.codes(tokens), width).tolist()):
-            yield code, start, width, len(tokens), hasher.slots(tokens[start : start + width])
+    folded = pa.array([token.casefold() for token in written.tokens.to_pylist()], pa.string())
+    width = min(matching.window, len(folded))
+    for template in (written, hasher.template(folded)):
+        for start, code in enumerate(hasher.windows(template, width).tolist()):
+            yield code, start, width, len(folded), hasher.slots(template, start, width)
 
 
 def _suspect_windows(
-    widths: list[int], bits: Broadcast, hasher: templates.WindowHasher, tokens: list[str]
+    widths: list[int], bits: Broadcast, hasher: WindowHasher, template: Template
 ) -> Iterator[tuple]:
     """Starts count from the first suspect, so that they do not depend on the text around."""
-    codes, origin = hasher.codes(tokens), None
+    origin = None
     for width in widths:
-        hashes = hasher.windows(tokens, codes, width)
+        hashes = hasher.windows(template, width)
         passes = bits.value[hashes >> 32 & _FILTER_WORDS - 1] >> (hashes >> 58 & 63) & 1
         for start in np.flatnonzero(passes).tolist():
             origin = start if origin is None else origin
-            slots = hasher.slots(tokens[start : start + width])
+            slots = hasher.slots(template, start, width)
             yield int(hashes[start]), start - origin, width, None, slots

@@ -5,10 +5,15 @@ punctuation and spacing play no part. A token's type depends on the token alone,
 the same template wherever it is pasted.
 """
 
+import itertools
 import re
+import sys
 import unicodedata
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from rigtally.llm.quality import STOP_WORDS
@@ -45,19 +50,45 @@ SENTENCE_OPENERS = frozenset(STOP_WORDS) | frozenset(
     """.split()
 )
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]")
-_REMEMBERED_TOKENS = 300_000
+_GAP, _POINT, _LETTER, _DIGIT, _SIGN = range(5)
+_CHARACTERS = {_POINT: "[.,]", _LETTER: r"[^\W\d_]", _DIGIT: r"\d", _SIGN: "[$€£¥%°]"}
 
 
-def tokenize(text: str) -> list[str]:
-    """The words, numbers and unit signs of a text, after Unicode compatibility normalisation."""
-    return _TOKEN.findall(unicodedata.normalize("NFKC", text))
+class Tokenizer:
+    """Cuts many texts at once into words, numbers and unit signs.
+
+    Texts first get Unicode compatibility normalisation. A point or comma between two digits is
+    part of their number.
+    """
+
+    def __init__(self) -> None:
+        points = np.arange(sys.maxunicode + 1, dtype="<u4")
+        every_character = points.tobytes().decode("utf-32-le", "replace")
+        self.kinds = np.full(len(points), _GAP, np.uint8)
+        for kind, pattern in _CHARACTERS.items():
+            for run in re.finditer(f"{pattern}+", every_character):
+                self.kinds[run.start() : run.end()] = kind
+
+    def split(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+        """The tokens of all texts, end to end, and the bounds of each text among them."""
+        spaced = [" ", *(unicodedata.normalize("NFKC", text) + " " for text in texts)]
+        joined = "".join(spaced)
+        kind = self.kinds.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
+        kind[1:-1][(kind[:-2] == _DIGIT) & (kind[1:-1] == _POINT) & (kind[2:] == _DIGIT)] = _DIGIT
+        cuts = np.flatnonzero(np.append(True, (kind[1:] != kind[:-1]) | (kind[1:] == _SIGN)))
+        is_token = kind[cuts[:-1]] >= _LETTER
+
+        data = joined.encode()
+        offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[cuts]
+        runs = pa.LargeStringArray.from_buffers(len(is_token), *map(pa.py_buffer, (offsets, data)))
+        bounds = np.searchsorted(cuts[:-1][is_token], np.cumsum([*map(len, spaced)]))
+        return runs.filter(is_token), bounds
 
 
 def slot_type(token: str) -> str | None:
     """The placeholder that stands for a token, or None if it is literal."""
     folded = token.casefold()
-    if token[0].isdigit() or folded in NUMBER_WORDS:
+    if token[0].isdecimal() or folded in NUMBER_WORDS:
         return NUMBER
     if folded in UNITS or folded.removesuffix("s") in UNITS:
         return UNIT
@@ -66,45 +97,66 @@ def slot_type(token: str) -> str | None:
     return None
 
 
-class WindowHasher(dict):
-    """Hashes the windows of templates, remembering the codes of a bounded number of tokens.
+class Template(NamedTuple):
+    """A text's tokens, with a 64-bit hash of each one's value and of what the template has for it.
+
+    The ``codes`` of placeholders are odd; all other codes equal the ``values`` and are even.
+    """
+
+    tokens: pa.Array
+    values: np.ndarray
+    codes: np.ndarray
+
+
+class WindowHasher:
+    """Turns texts into templates, and hashes their windows.
 
     A window with fewer than ``min_literals`` tokens outside its placeholders would match any list
     of names or numbers. It keeps its values, and so has no slots.
     """
 
     def __init__(self, longest: int, min_literals: int) -> None:
-        self.factors = np.array([_literal_code(str(n)) | 1 for n in range(longest)], np.uint64)
         self.min_literals = min_literals
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= _REMEMBERED_TOKENS:
-            self.clear()
-        kind = slot_type(token)
-        code = self[token] = _literal_code(kind) | 1 if kind else _literal_code(token)
-        return code
-
-    def codes(self, tokens: list[str]) -> np.ndarray:
-        """A 64-bit code for each token of the template; those of placeholders are odd."""
-        return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
-
-    def windows(self, tokens: list[str], codes: np.ndarray, width: int) -> np.ndarray:
+        self.tokenizer = Tokenizer()
+        self.factors = _hashes(map(str, range(longest))) | 1
+        self.listed = _hashes([*NUMBER_WORDS, *UNITS, *(f"{unit}s" for unit in UNITS)])
+        self.placeholders = {kind: int(_hashes([kind])[0]) | 1 for kind in (NUMBER, NAME, UNIT)}
+
+    def read(self, texts: Sequence[str]) -> Iterator[Template]:
+        """The template of each text."""
+        tokens, bounds = self.tokenizer.split(texts)
+        whole = self.template(tokens)
+        for start, end in itertools.pairwise(bounds.tolist()):
+            yield Template(*[field[start:end] for field in whole])
+
+    def template(self, tokens: pa.Array) -> Template:
+        """The template of a run of tokens. Each distinct one is hashed and typed once."""
+        coded = tokens.dictionary_encode()
+        distinct, which = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        values = _hashes(distinct)
+        is_plain = np.fromiter(map(str.islower, distinct), bool) & ~np.isin(values, self.listed)
+        typed = np.zeros_like(values)
+        typed[~is_plain] = [self.placeholders.get(slot_type(t), 0) for t in distinct[~is_plain]]
+        return Template(tokens, values[which], np.where(typed, typed, values)[which])
+
+    def windows(self, template: Template, width: int) -> np.ndarray:
         """The signed hash of each window of ``width`` tokens."""
-        if not max(self.min_literals, 1) <= width <= len(tokens):
+        if not max(self.min_literals, 1) <= width <= len(template.codes):
             return np.empty(0, np.int64)
-        hashes = np.correlate(codes, self.factors[:width])
-        thin = np.correlate(codes & 1, np.ones(width)) > width - self.min_literals
+        hashes = np.correlate(template.codes, self.factors[:width])
+        thin = np.correlate(template.codes & 1, np.ones(width)) > width - self.min_literals
         if thin.any():
-            filled, places = codes.copy(), np.flatnonzero(codes & 1).tolist()
-            filled[places] = np.array([_literal_code(tokens[at]) for at in places], np.uint64)
-            hashes[thin] = np.correlate(filled, self.factors[:width])[thin]
+            hashes[thin] = np.correlate(template.values, self.factors[:width])[thin]
         return hashes.view(np.int64)
 
-    def slots(self, window: list[str]) -> list[str]:
+    def slots(self, template: Template, start: int, width: int) -> list[str]:
         """The values that fill a window's placeholders, each prefixed with its type."""
+        window = template.tokens[start : start + width].to_pylist()
         values = [kind + token.casefold() for token in window if (kind := slot_type(token))]
-        return values if len(window) - len(values) >= self.min_literals else []
+        return values if width - len(values) >= self.min_literals else []
 
 
-def _literal_code(token: str) -> int:
-    return xxhash.xxh3_64_intdigest(token.casefold()) & ~1
+def _hashes(tokens: Iterable[str]) -> np.ndarray:
+    """An even hash of each token that ignores its case."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.casefold, tokens)), np.uint64)
+    return hashes & ~np.uint64(1)

@@ -1,6 +1,11 @@
 """Benchmark leaks, verbatim and re-parameterised. The questions are made up for the tests."""
 
+import re
+import unicodedata
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rigtally.llm import queries, templates
 from rigtally.llm.decontamination import drop_leaks, find_leaks
@@ -23,8 +28,30 @@ BENCHMARK = [
 ]
 
 
-def test_template():
-    tokens = templates.tokenize("Then Ana paid $1,250.50 for twelve ＫＧ of TEA.")
+def brute_tokens(text):
+    return re.findall(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]", unicodedata.normalize("NFKC", text))
+
+
+@pytest.fixture(scope="module")
+def hasher():
+    return templates.WindowHasher(longest=8, min_literals=4)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("aZß1٣.,$€_ \n½ﬁ\u0301😀") | st.text()))
+def test_texts_read_together_have_the_tokens_of_each_alone(hasher, texts):
+    for text, template in zip(texts, hasher.read(texts), strict=True):
+        tokens = brute_tokens(text)
+        assert template.tokens.to_pylist() == tokens
+        assert list(template.codes & 1) == [bool(templates.slot_type(token)) for token in tokens]
+
+
+def test_template(hasher):
+    one, other = hasher.read(
+        ["Then Ana paid $1,250.50 for twelve ＫＧ of TEA.", "then Bo paid €2 for 3 cups of tea"]
+    )
+    assert list(one.codes) == list(other.codes)
+    tokens = one.tokens.to_pylist()
     shown = " ".join(templates.slot_type(token) or token.casefold() for token in tokens)
     assert shown == "then <name> paid <unit> <number> for <number> <unit> of tea"
 
@@ -77,7 +104,7 @@ def test_an_instruction_shared_by_items_and_documents_is_no_leak(spark, as_if_la
 
 def test_sample_corpus_matches_a_search_for_long_quotes(spark, ordinary):
     def quotes(text):
-        words = [token.casefold() for token in templates.tokenize(text)]
+        words = [token.casefold() for token in brute_tokens(text)]
         return set(zip(*[words[step:] for step in range(13)]))
 
     items = queries.read(spark, ordinary, "benchmark").collect()
