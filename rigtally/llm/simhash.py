@@ -7,7 +7,8 @@ are verified and linked. Copies share a fingerprint and enter only once.
 
 Variants are routed by their lowest bits. Those of one fingerprint that share a route travel as a
 single row and are spelled out on arrival: 137 rows instead of 2,081 at distance 3. A crowded route
-is split by further bits, at the last by the whole variant, which only a ball's worth can share.
+is split by further bits, at the last by the whole variant, which only a ball's worth can share. A
+corpus so large that the average route would be crowded starts with longer routes.
 """
 
 import functools
@@ -31,7 +32,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 CROWDED_ROUTE = 200_000
 
-_ROUTE_BITS = (0, 16, 24, 32, 48, 64)
+_SHORTEST_ROUTE = 16
+_SPLIT_BITS = (0, 8, 16, 32, 48)
 _LOT_ROWS = 50_000
 _AT_ONCE = 1 << 18
 
@@ -107,7 +109,8 @@ def link_fingerprints(
     radius = (max_distance + 1) // 2
     travelling = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("flips"))
     links = []
-    for known_bits, route_bits in itertools.pairwise(_ROUTE_BITS):
+    widths = route_widths(fingerprints.count(), radius, crowded_route)
+    for known_bits, route_bits in itertools.pairwise([0, *widths]):
         by_flips_spent = F.array(
             *[F.lit(_ball(known_bits, route_bits, radius - spent)) for spent in range(radius + 1)]
         )
@@ -126,6 +129,17 @@ def link_fingerprints(
     return functools.reduce(DataFrame.union, [*links, meet(routed)])
 
 
+def route_widths(n_prints: int, radius: int, crowded_route: int = CROWDED_ROUTE) -> list[int]:
+    """The bits of a route at first, and after each split.
+
+    The first width leaves the average route at most half crowded, so that only clusters are split.
+    """
+    first = _SHORTEST_ROUTE
+    while first < 64 and 2 * n_prints * len(_ball(0, first, radius)) > crowded_route << first:
+        first += 1
+    return sorted({min(first + more, 64) for more in _SPLIT_BITS})
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:

@@ -9,7 +9,12 @@ import xxhash
 
 from rigtally.llm import queries
 from rigtally.llm.components import connected_components
-from rigtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from rigtally.llm.simhash import (
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    route_widths,
+)
 from rigtally.sources.literals import literal_table
 from tests.llm import corpus
 
@@ -45,7 +50,16 @@ def brute_groups(rows):
         yield row[0], f"{own:016x}", min(set(ids) - {None}, default=None), len(ids)
 
 
-@pytest.mark.parametrize(("distance", "crowded"), [(0, 999), (1, 999), (3, 999), (3, 9), (4, 999)])
+def test_routes_start_as_long_as_the_corpus_needs():
+    assert route_widths(0, 2) == route_widths(15_000_000, 2) == [16, 24, 32, 48, 64]
+    assert route_widths(50_000_000_000, 2) == [28, 36, 44, 60, 64]
+    assert route_widths(260, 2, crowded_route=1)[0] == 17
+    assert route_widths(1, 2, crowded_route=0) == [64]
+
+
+@pytest.mark.parametrize(
+    ("distance", "crowded"), [(0, 999), (1, 999), (3, 999), (3, 9), (3, 1), (3, 0), (4, 999)]
+)
 def test_links_connect_what_all_pairs_connect(spark, distance, crowded):
     rng = random.Random(distance)
     prints = [0, ALL_BITS, *[rng.getrandbits(64) for _ in range(25)]]
