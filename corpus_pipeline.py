@@ -5,18 +5,23 @@ and read back, so a lost executor never sends the work back further than one sta
 the last return the columns they were given, extra ones included, and pass an empty table through.
 The operators' docstrings say how they treat nulls, long texts, ties and repeated rows.
 
-    spark-submit --py-files rigtally.zip corpus_pipeline.py --input corpus --output mix
+    spark-submit --py-files rigtally.zip corpus_pipeline.py --input corpus --output mix --work stages
 """
 
 import argparse
+import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rigtally.jobs.results import JobResult, finish
 from rigtally.llm import boilerplate, decontamination, mixing, quality, simhash
 from rigtally.llm.queries import SOURCE_WEIGHTS, read
-from rigtally.llm.storage import store
+from rigtally.llm.storage import store, store_once
 from rigtally.session import build_session
+from rigtally.sources import filesystem
+from rigtally.sources.scratch import fresh_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +61,9 @@ STAGES = [
     ("source_mixing", mix_sources),
 ]
 
+# The table of the input folder that a stage reads beside the documents.
+SIDE_INPUTS = {"benchmark_decontamination": "benchmark"}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of an input folder."""
@@ -65,13 +73,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_restartable(spark: SparkSession, input_dir: str, work_dir: str) -> JobResult:
+    """Like ``run``, but keep the stages in ``work_dir`` and report the rows that each one left.
+
+    A stage that has finished on the same input files is not run again. So a stopped run goes on
+    where it was, and a new benchmark repeats only the last two stages. Changes to the stages
+    themselves are not noticed; they need a new ``work_dir``.
+    """
+
+    def version_of(table: str) -> str:
+        return filesystem.fingerprint(spark, f"{input_dir}/{table}.parquet")
+
+    docs, version = read(spark, input_dir, "documents"), version_of("documents")
+    funnel = [Row(stage="input", rows=docs.count())]
+    for name, stage in STAGES:
+        if name in SIDE_INPUTS:
+            version += f"-{version_of(SIDE_INPUTS[name])}"
+        compute = partial(stage, spark, docs, input_dir)
+        docs = store_once(spark, compute, f"{work_dir}/{name}", version)
+        funnel.append(Row(stage=name, rows=docs.count()))
+    return finish("corpus pipeline", docs, funnel=funnel)
+
+
 def main() -> None:
     """Write the training mix of an input folder to a new folder, in reading order."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True, help="folder with documents and benchmark")
     parser.add_argument("--output", required=True, help="folder to create")
+    parser.add_argument("--work", help="folder that keeps finished stages for a later run")
     arguments = parser.parse_args()
-    mix = run(build_session(), arguments.input)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("rigtally").setLevel(logging.INFO)
+
+    spark = build_session()
+    if filesystem.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    work_dir = arguments.work or fresh_folder(spark, "stages")
+    mix = run_restartable(spark, arguments.input, work_dir).table
     mix.orderBy("shard", "slot", "offset").write.parquet(arguments.output)
 
 

@@ -1,7 +1,10 @@
 """Intermediate tables that are too large for an uncompressed checkpoint."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from rigtally.sources.datasets import PARQUET, CommitLog
 from rigtally.sources.scratch import fresh_folder
 
 
@@ -11,3 +14,17 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(spark, purpose)
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_once(
+    spark: SparkSession, compute: Callable[[], DataFrame], location: str, version: str
+) -> DataFrame:
+    """The rows stored at a location, computed first unless its last finished write has ``version``.
+
+    A write that was stopped does not count, and earlier ones stay where they are.
+    """
+    log = CommitLog(spark, location)
+    if version not in [commit.label for commit in log.commits()[-1:]]:
+        with log.writing(PARQUET, label=version) as folder:
+            compute().write.parquet(folder, compression="zstd")
+    return spark.read.parquet(log.latest().folder)

@@ -1,6 +1,10 @@
 """The five stages, one by one and together, on a made-up corpus with planted cases."""
 
+from functools import partial
+
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpus
@@ -59,3 +63,38 @@ def test_each_stage_takes_rows_that_the_first_would_drop(spark, tmp_path):
 
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_input(spark, tmp_path, [])).count() == 0
+
+
+def test_a_restart_repeats_only_the_stages_that_are_unfinished_or_stale(
+    spark, tmp_path, monkeypatch
+):
+    names, ran, failing = [name for name, _ in corpus_pipeline.STAGES], [], set()
+
+    def drop_one(number, spark, docs, sf_dir):
+        ran.append(names[number])
+        kept = docs.where(F.col("doc_id") != number)
+        stopped = kept.withColumn("text", F.raise_error("stopped").cast("string"))
+        return stopped if number in failing else kept
+
+    def restart():
+        ran.clear()
+        result = corpus_pipeline.run_restartable(spark, folder, str(tmp_path / "stages"))
+        return ran, [row.rows for row in result.reports["funnel"]]
+
+    def add_rows(table):
+        location = f"{folder}/{table}.parquet"
+        spark.read.parquet(location).write.parquet(location, mode="append")
+
+    stages = [(name, partial(drop_one, number)) for number, name in enumerate(names)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    folder = write_input(spark, tmp_path, [(n, "text", "en", "news", 4) for n in range(5)])
+    failing.add(2)
+    with pytest.raises(PySparkException, match="stopped"):
+        restart()
+    failing.clear()
+    assert restart() == (names[2:], [5, 4, 3, 2, 1, 0])
+    assert restart() == ([], [5, 4, 3, 2, 1, 0])
+    add_rows("benchmark")
+    assert restart() == (names[3:], [5, 4, 3, 2, 1, 0])
+    add_rows("documents")
+    assert restart() == (names, [10, 8, 6, 4, 2, 0])
