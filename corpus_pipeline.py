@@ -5,7 +5,9 @@ and read back, so a lost executor never sends the work back further than one sta
 the last return the columns they were given, extra ones included, and pass an empty table through.
 The operators' docstrings say how they treat nulls, long texts, ties and repeated rows.
 
-    spark-submit --py-files rigtally.zip corpus_pipeline.py --input corpus --output mix --work stages
+    spark-submit --py-files rigtally.zip corpus_pipeline.py --input corpus --output mix
+
+With ``--work``, finished stages are kept in that folder for a later run to go on from.
 """
 
 import argparse
