@@ -10,18 +10,20 @@ Whatever is collected or broadcast has at most ``FEATURES`` times ``MAX_LANGUAGE
 """
 
 import functools
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigtally.functions import named
 from rigtally.llm.batches import Batches
 from rigtally.llm.columns import text_of
+from rigtally.sources.datasets import CommitLog
 from rigtally.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -121,6 +123,29 @@ def train(
     return replace(model, temperature=_calibrate(model, examples.where("held_back")))
 
 
+def save_model(spark: SparkSession, model: LanguageModel, location: str) -> None:
+    """Store all that predicting needs, as the new current model at the location."""
+    offsets = np.arange(FEATURES + 1) * len(model.languages)
+    weights = pa.ListArray.from_arrays(offsets, model.weights.ravel())
+    features = pa.table({"feature": np.arange(FEATURES), "idf": model.idf, "weights": weights})
+    description = json.dumps({"languages": model.languages, "temperature": model.temperature})
+    with CommitLog(spark, location).writing("model") as folder:
+        spark.createDataFrame(features).write.parquet(f"{folder}/features")
+        one_row = spark.range(1, numPartitions=1)
+        one_row.select(F.lit(description)).write.text(f"{folder}/description")
+
+
+def load_model(spark: SparkSession, location: str) -> LanguageModel:
+    """The current model at the location, from storage alone."""
+    folder = CommitLog(spark, location).latest().folder
+    saved = json.loads(spark.read.text(f"{folder}/description").first().value)
+    features = spark.read.parquet(f"{folder}/features").toArrow().sort_by("feature")
+    languages = tuple(saved["languages"])
+    cells = features["weights"].combine_chunks().flatten().to_numpy()
+    weights = cells.reshape(FEATURES, len(languages))
+    return LanguageModel(languages, features["idf"].to_numpy(), weights, saved["temperature"])
+
+
 def _readable(text_col: str) -> Column:
     return F.make_valid_utf8(text_of(text_col)).alias("text")
 

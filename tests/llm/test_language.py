@@ -67,6 +67,14 @@ def test_odd_rows(spark, model):
     assert model.identify("") == model.identify("12 34 ... 😀") == ("und", 0.0)
 
 
+def test_the_last_saved_model_is_loaded_unchanged(spark, model, output_dir):
+    with pytest.raises(FileNotFoundError):
+        language.load_model(spark, output_dir)
+    for saved in (train(corpus.table(spark, [], LABELLED)), model):
+        language.save_model(spark, saved, output_dir)
+        np.testing.assert_equal(vars(language.load_model(spark, output_dir)), vars(saved))
+
+
 def test_long_texts_are_counted_like_short_ones(monkeypatch):
     text = corpus.prose(14, 300)
     whole = language._ngram_counts(text)
