@@ -5,8 +5,8 @@
 - Removing benchmark leaks: ``decontamination``.
 - Assembling training data: ``mixing`` and ``chat``.
 
-``queries`` applies each of them to the tables of an input folder. The rest of the library does not
-depend on this package.
+``queries`` applies each of them to the tables of an input folder, and ``jobs`` stores the results.
+The rest of the library does not depend on this package.
 """
 
 from pyspark import cloudpickle
