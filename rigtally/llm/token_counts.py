@@ -1,4 +1,4 @@
-"""Counting the tokens of a byte-level BPE tokenizer without encoding the corpus.
+"""Counting the tokens of a subword tokenizer without encoding the corpus.
 
 Such a tokenizer first cuts a text into pre-tokens, roughly words, and never merges across them. A
 corpus has far fewer distinct pre-tokens than words, so the merges run once per distinct pre-token.
@@ -9,9 +9,7 @@ be hot keys, are joined on the map side from a table of bounded size; only the r
 """
 
 import functools
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from rigtally.functions import named
 from rigtally.llm.batches import Batches, by_bytes
 from rigtally.llm.columns import text_of
+from rigtally.llm.pre_tokenizers import PreTokenizer, load_pre_tokenizer
 from rigtally.llm.storage import store
 from rigtally.operators.joins import salted_join
 
@@ -32,10 +29,6 @@ from rigtally.operators.joins import salted_join
 COMMON_PRE_TOKENS = 500_000
 COMMON_BYTES = 32
 
-_LETTER, _NUMBER, _OTHER, _SPACE = range(4)
-# The planes from here on hold no letters, numbers or white space.
-_LAST_PLANES = 0x40000
-
 
 def count_tokens(
     docs: DataFrame,
@@ -47,18 +40,17 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting
-    machine has to reach. Counts equal that library's without truncation, padding or added special
-    tokens; the string of a special token inside a text counts as one. ``common_pre_tokens`` only
-    moves work between the two halves of the join.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library or a SentencePiece ``.model``,
+    which only the submitting machine has to reach. Counts equal that library's without truncation,
+    padding or added special tokens. With a JSON file, the string of a special token inside a text
+    counts as one. ``common_pre_tokens`` only moves work between the two halves of the join.
 
     Null and empty texts count 0, and long ones are counted whole. Bytes that are not UTF-8 are
     tokenised as U+FFFD. Repeated rows each get their count, and ids may be null. Other columns are
     ignored, and an empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
-    tokenizer = _load(tokenizer_path)
-    splitter = PreTokenizer(context.broadcast(_character_classes()), _special_pattern(tokenizer))
+    splitter = load_pre_tokenizer(context, tokenizer_path)
     texts = docs.select(
         named(id_col).alias("doc_id"),
         F.octet_length(text_of(text_col)).cast("bigint").alias("n_bytes"),
@@ -70,7 +62,7 @@ def count_tokens(
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
         .mapInArrow(
-            functools.partial(_count_pieces, context.broadcast(tokenizer)),
+            functools.partial(_count_pieces, splitter),
             "pre_token string, uses bigint, pieces bigint",
         ),
         "pre-tokens",
@@ -101,95 +93,15 @@ def count_tokens(
     )
 
 
-@dataclass(frozen=True)
-class PreTokenizer:
-    """Cuts many texts at once where the byte-level pre-tokenizer cuts them.
-
-    A pre-token is a run of letters, numbers, other signs or white space, and a single space joins
-    the run after it. An apostrophe stays with the letters after it: whether they begin with a
-    contraction is left to the tokenizer, when it counts the pieces.
-    """
-
-    classes: Broadcast
-    special_pattern: str
-
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All pre-tokens, the index of each one's text, and the special tokens per text."""
-        parts_per_text = np.ones(len(texts), np.int64)
-        if self.special_pattern:
-            parts = pc.split_pattern_regex(texts, self.special_pattern)
-            texts, parts_per_text = parts.flatten(), pc.list_value_length(parts).to_numpy()
-        joined = "".join(texts.to_pylist())
-        part_ends = np.cumsum(pc.utf8_length(texts).to_numpy())
-        cuts = self._cuts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), part_ends)
-
-        data = (joined + " ").encode()
-        byte_of_character = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        offsets = pa.py_buffer(byte_of_character[cuts].astype(np.int32))
-        pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
-        text_ends = np.searchsorted(cuts, part_ends[np.cumsum(parts_per_text) - 1])
-        owners = np.repeat(np.arange(len(text_ends)), np.diff(text_ends, prepend=0))
-        return pre_tokens, owners, parts_per_text - 1
-
-    def _cuts(self, points: np.ndarray, part_ends: np.ndarray) -> np.ndarray:
-        kind = self.classes.value[points]
-        cut = np.zeros(len(points) + 1, bool)
-        cut[0] = cut[part_ends] = True
-        changes = (kind[1:] != kind[:-1]) & ~cut[1:-1]
-        joins_next = (points[:-1] == ord(" ")) | (points[:-1] == ord("'")) & (kind[1:] == _LETTER)
-        cut[1:-1] |= changes & ~joins_next
-        # The last character of inner white space is cut off from the rest of its run.
-        cut[:-2] |= changes & (kind[:-1] == _SPACE)
-        return np.flatnonzero(cut)
-
-
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    cutter, specials = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    if (
-        tokenizer.normalizer is not None
-        or not (isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space)
-        or any(token.lstrip or token.rstrip or token.single_word for token in specials)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return tokenizer
-
-
-def _special_pattern(tokenizer: Tokenizer) -> str:
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-
-
-@functools.cache
-def _character_classes() -> np.ndarray:
-    """The class of every code point, asked of the library so that its Unicode version applies."""
-    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    samples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-
-    def class_of(character: str) -> int:
-        return next((kind for kind, s in samples.items() if len(cut(s + character)) == 1), _SPACE)
-
-    classes = np.full(0x110000, _OTHER, np.uint8)
-    classes[:0x80] = [class_of(chr(point)) for point in range(0x80)]
-    for first in (*range(0x80, 0xD800, 0x80), *range(0xE000, _LAST_PLANES, 0x80)):
-        stretch = "".join(map(chr, range(first, first + 0x80)))
-        for _, (start, end) in cut(stretch):
-            classes[first + start : first + end] = class_of(stretch[start])
-    return classes
-
-
 def _tally(splitter: PreTokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text"):
         counts = pc.value_counts(splitter.split(batch["text"])[0])
         yield pa.record_batch(counts.flatten(), ["pre_token", "uses"])
 
 
-def _count_pieces(tokenizer: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_pieces(splitter: PreTokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        encode = functools.partial(tokenizer.value.encode, add_special_tokens=False)
-        pieces = [len(encode(pre_token)) for pre_token in batch["pre_token"].to_pylist()]
+        pieces = [splitter.pieces(pre_token) for pre_token in batch["pre_token"].to_pylist()]
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 

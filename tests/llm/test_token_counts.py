@@ -2,32 +2,42 @@
 
 import os
 import random
+from functools import partial
 
 import pytest
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import Metaspace, Whitespace
 
 from rigtally.llm import queries
 from rigtally.llm.token_counts import count_tokens
 from tests.llm import corpus
 
 
-@pytest.fixture(scope="module")
-def path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+def path_of(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@pytest.fixture(params=[queries.TOKENIZER_FILE, "word_bpe_49k.json", "piece_bpe_32k.model"])
+def path(request):
+    return path_of(request.param)
 
 
 def encoded(path, rows):
-    tokenizer = Tokenizer.from_file(path)
+    if path.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
     texts = [(row[0], row[1] or "") for row in rows]
-    return [
-        (n, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for n, t in texts
-    ]
+    return [(n, len(text.encode()), len(encode(text))) for n, text in texts]
 
 
 @pytest.mark.parametrize("common_pre_tokens", [0, 40, 100_000])
 def test_matches_the_tokenizer(spark, path, common_pre_tokens):
     rng = random.Random(12)
     stock = [*"  \n\n\t \x1c'''.!1²é😀́", "s", "ll", "re", "the", "The", "<|endoftext|>"]
+    stock += ["▁", "<s>", "<|startoftext|>", "<|STARTOFTEXT|>"]
     texts = ["".join(rng.choices(stock, k=n % 30)) for n in range(1500)]
     texts.append("".join(f"the{chr(point)}ing 1{chr(point)}" for point in range(0x80, 0xD800, 7)))
     texts.append(corpus.prose(13, 50_000, per_line=9))
@@ -36,7 +46,8 @@ def test_matches_the_tokenizer(spark, path, common_pre_tokens):
     corpus.assert_rows(counted, encoded(path, rows))
 
 
-def test_sample_corpus(spark, ordinary, path):
+def test_sample_corpus(spark, ordinary):
+    path = path_of(queries.TOKENIZER_FILE)
     expected = encoded(path, queries.read(spark, ordinary, "documents").collect())
     counted = queries.document_token_counts(spark, ordinary)
     corpus.assert_rows(counted, [(*row, row[2] > 512) for row in expected])
@@ -47,7 +58,18 @@ def test_tables_without_pre_tokens(spark, path, rows):
     corpus.assert_rows(count_tokens(corpus.table(spark, rows), path), encoded(path, rows))
 
 
-def test_other_kinds_of_tokenizer_are_refused(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with pytest.raises(ValueError, match="byte-level"):
+@pytest.mark.parametrize(
+    ("cutter", "specials", "reason"),
+    [
+        (None, [], "no pre-tokenizer"),
+        (Metaspace(prepend_scheme="first"), [], "no pre-tokenizer"),
+        (Whitespace(), [AddedToken("<mask>", lstrip=True)], "special tokens"),
+    ],
+)
+def test_counts_that_do_not_add_up_are_refused(spark, tmp_path, cutter, specials, reason):
+    tokenizer, path = Tokenizer(BPE()), str(tmp_path / "tokenizer.json")
+    tokenizer.pre_tokenizer = cutter
+    tokenizer.add_special_tokens(specials)
+    tokenizer.save(path)
+    with pytest.raises(ValueError, match=reason):
         count_tokens(corpus.table(spark, []), path)
