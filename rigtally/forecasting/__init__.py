@@ -1,5 +1,12 @@
-"""Boosted-tree forecasts on MLlib.
+"""Boosted-tree forecasts, kept and applied as MLlib models.
 
 The features describe the work done in the month that is predicted, so a forecast says what a given
 amount of activity should earn, and not how much activity there will be.
 """
+
+from pyspark import cloudpickle
+
+import rigtally
+
+# The code that runs inside tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(rigtally)

@@ -1,40 +1,51 @@
 """Squared-error boosted trees that stop after a number of rounds without gain.
 
-``GBTRegressor`` has no patience rule and cannot resume a fit, but it takes under half the time per
-tree of fitting trees singly. So it fits the opening rounds in one go. A model that is still gaining
-then grows by one regression tree per round, fitted to the residuals of the model as kept. The rows
-carry those residuals along, so no tree is fitted twice and earlier trees are not scored again.
+The rows are binned once and cached as blocks of arrays, which carry their predictions along. Each
+level of a tree is one Spark job: tasks sum histograms of their blocks, a shuffle adds those up, and
+only the best splits reach the driver. Fits of the same rows share these jobs.
+
+Cuts, subsamples and splits follow ``GBTRegressor``, which has no patience rule, cannot share work
+between fits, and caches several objects per row in every round.
 """
 
+import gc
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, cycle
+from types import SimpleNamespace
 
 import numpy as np
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rigtally.forecasting.blocks import advance, draw, histogram, pack
+from rigtally.forecasting.trees import Tree, as_one_model, best_splits, cut_points
 from rigtally.presets import SEED
-from rigtally.sources.scratch import materialize
+from rigtally.session import run_together
+from rigtally.sources.scratch import shared_folder
 
-# A fixed number, so that the validation rows have no say in how any tree is grown.
+# A fit that may stop early draws the subsamples of this many rounds in advance. It is a fixed
+# number, so that the validation rows have no say in how any tree is grown.
 OPENING_ROUNDS = 100
-# After the opening, the residuals are checkpointed at least this often.
-ROUNDS_PER_CHECKPOINT = 8
+ROUNDS_PER_CHECKPOINT = 25
+# The thresholds between bins are read off about this many rows. The trees learn from all rows.
+CUT_SAMPLE_ROWS = 10_000
+# A task is worth starting for this many rows, counted once for each fit. A core gets one at most.
+ROWS_PER_TASK = 600_000
 
 
 @dataclass(frozen=True)
 class BoostSettings:
     """How to boost. Without ``patience``, all ``max_rounds`` are fitted and kept.
 
-    The first tree is the starting model, and each later one is shrunk by ``learning_rate``. MLlib
-    has no L2 penalty on leaves; ``min_leaf_rows`` restrains them instead.
+    The first tree is the starting model, and each later one is shrunk by ``learning_rate``. There
+    is no L2 penalty on leaves; ``min_leaf_rows`` restrains them instead.
     """
 
     max_rounds: int
@@ -45,6 +56,11 @@ class BoostSettings:
     patience: int | None = None
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        counts = self.max_rounds >= 1 and self.min_leaf_rows >= 1 and self.tree_depth >= 0
+        if not (counts and 0 < self.learning_rate <= 2 and 0 < self.subsample <= 1):
+            raise ValueError(f"Boosting settings are out of range: {self}")
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -63,7 +79,7 @@ class BoostedTrees:
 class _Round:
     """A tree, and the mean squared errors of the model that ends with it."""
 
-    tree: DecisionTreeRegressionModel
+    tree: Tree
     train_mse: float
     validation_mse: float | None
 
@@ -82,121 +98,207 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, best + patience
 
 
-def fit_boosted(rows: DataFrame, settings: BoostSettings) -> BoostedTrees:
-    """Fit trees to materialized rows, of which at least one ``is_train``.
+def fit_boosted(rows: DataFrame, tried: Sequence[BoostSettings]) -> list[BoostedTrees]:
+    """Fit trees with each of the settings to materialized rows, of which at least one ``is_train``.
 
-    A row has ``features``, a ``label`` centred on the training mean, a number of ``copies`` and a
-    hash, ``place``. The other rows only decide how many rounds to keep; without any, the whole
-    budget is fitted and kept.
+    A row has ``features`` and a ``label`` centred on the training mean, all of single precision, a
+    number of ``copies`` and a hash, ``place``. The other rows only decide how many rounds to keep;
+    without any, the whole budget is fitted and kept.
     """
-    is_train = F.col("is_train")
-    first_place, variance, validated = rows.agg(
-        F.min(F.when(is_train, F.col("place"))), _mse("label", is_train), ~F.bool_and(is_train)
+    spark, is_train = rows.sparkSession, F.col("is_train")
+    copies = F.when(is_train, F.col("copies"))
+    totals = rows.agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_train).alias("train_rows"),
+        F.sum(copies).alias("train_weight"),
+        F.sum(F.when(~is_train, F.col("copies"))).alias("validation_weight"),
+        (F.sum(copies * F.pow("label", 2)) / F.sum(copies)).alias("variance"),
+        F.min(F.when(is_train, F.col("place"))).alias("first_place"),
     ).first()
-    if settings.patience is None or not validated:
-        _, rounds = _open(rows, settings, settings.max_rounds, validated)
-        kept = rounds
-    else:
-        kept, rounds = _until_patience_ends(rows, settings, first_place)
-
-    falls = np.maximum(-np.diff([variance, *(step.train_mse for step in kept)]), 0)
-    explained = falls @ np.array([step.tree.featureImportances.toArray() for step in kept])
-    return BoostedTrees(
-        _as_one_model(rows.sparkSession, [step.tree for step in kept], settings.learning_rate),
-        explained.tolist(),
-        [_root(step.train_mse) for step in rounds],
-        [_root(step.validation_mse) for step in rounds if validated],
+    rows = rows.withColumns(
+        {
+            "values": vector_to_array("features", "float32"),
+            "always_drawn": F.col("place") == totals.first_place,
+        }
     )
+    samples = {seed: _cut_sample(rows, totals, seed) for seed in {each.seed for each in tried}}
+    fits = {n: _Fit(settings, totals, samples[settings.seed]) for n, settings in enumerate(tried)}
+    shared_folder(spark)
+    _boost(_blocks(rows, fits, totals.rows), fits)
+    results = run_together(spark, {n: partial(fit.result, spark) for n, fit in fits.items()})
+    return list(results.values())
+
+
+class _Fit:
+    """What the driver knows of one model: its finished rounds and the tree that is growing."""
+
+    def __init__(self, settings: BoostSettings, totals: Row, sample: SimpleNamespace):
+        self.settings, self.totals, self.sample = settings, totals, sample
+        self.may_stop = settings.patience is not None and bool(totals.validation_weight)
+        self.opening = min(OPENING_ROUNDS if self.may_stop else math.inf, settings.max_rounds)
+        self.hashes = sample.hashes
+        self.rounds: list[_Round] = []
+        self.tree, self.last_tree = Tree(sample.cuts, settings.tree_depth), None
+
+    def draws(self, number: int) -> list[Column]:
+        """The columns from which ``pack`` takes this fit's subsamples."""
+        seed, share = self.settings.seed, float(self.settings.subsample)
+        if share == 1:
+            return []
+        bits = [
+            f"int(rand({seed + round_no + 1}) < {share!r}D) * {bit}"
+            for round_no, bit in zip(range(self.opening), cycle([1, 2, 4, 8, 16, 32, 64, -128]))
+        ]
+        packed = [" + ".join(bits[at : at + 8]) for at in range(0, len(bits), 8)]
+        # Only training rows use up random numbers.
+        drawn = F.array(*[F.expr(f"tinyint(if(is_train, {byte}, 0))") for byte in packed])
+        columns = [drawn.alias(f"drawn_{number}"), _first_hash(seed).alias(f"hash_{number}")]
+        return columns if self.opening < self.settings.max_rounds else columns[:1]
+
+    def next_tree(self) -> SimpleNamespace:
+        """Start another tree, and give the step by which the blocks ``advance`` to it."""
+        settings, sample, cuts = self.settings, self.sample, None
+        if settings.subsample < 1 and self.opening <= len(self.rounds) + 1 < settings.max_rounds:
+            drawn, self.hashes = draw(self.hashes, settings.subsample, sample.always_drawn)
+            copies = sample.copies[drawn]
+            cuts = [cut_points(column[drawn], copies, copies.sum()) for column in sample.values]
+        self.last_tree, self.tree = self.tree, Tree(cuts or self.tree.cuts, settings.tree_depth)
+        adds = self.last_tree.means() * (settings.learning_rate if self.rounds else 1)
+        return SimpleNamespace(
+            splits=self.last_tree.splits, adds=adds, cuts=cuts, subsample=settings.subsample
+        )
 
+    def end_round(self, train_squares: float, validation_squares: float) -> None:
+        """Record the errors of the model up to the last finished tree."""
+        weight = self.totals.validation_weight
+        errors = train_squares / self.totals.train_weight, weight and validation_squares / weight
+        self.rounds.append(_Round(self.last_tree, *errors))
+
+    def extent(self) -> tuple[int, int]:
+        """How many rounds to keep and how many to run, by the errors so far."""
+        budget = self.settings.max_rounds
+        if not self.may_stop:
+            return budget, budget
+        errors = [_root(step.validation_mse) for step in self.rounds]
+        best, last = stopping_point(errors, self.settings.patience)
+        return best + 1, min(last + 1, budget)
+
+    def result(self, spark: SparkSession) -> BoostedTrees:
+        """The finished model."""
+        kept = self.rounds[: self.extent()[0]]
+        falls = np.maximum(-np.diff([self.totals.variance, *(step.train_mse for step in kept)]), 0)
+        explained = falls @ np.array([step.tree.importances() for step in kept])
+        return BoostedTrees(
+            as_one_model(spark, [step.tree for step in kept], self.settings.learning_rate),
+            explained.tolist(),
+            [_root(step.train_mse) for step in self.rounds],
+            [_root(step.validation_mse) for step in self.rounds if self.totals.validation_weight],
+        )
 
-def _until_patience_ends(
-    rows: DataFrame, settings: BoostSettings, first_place: int
-) -> tuple[list[_Round], list[_Round]]:
-    """The rounds up to the best one, and those up to the one at which the fit stops."""
-    opening, rounds = _open(rows, settings, min(OPENING_ROUNDS, settings.max_rounds), True)
-    rows = opening.transform(rows).withColumns(
-        {
-            "label": F.col("label") - F.col("prediction"),
-            "draw": F.xxhash64("place", F.lit(settings.seed)),
-        }
+
+def _cut_sample(rows: DataFrame, totals: Row, seed: int) -> SimpleNamespace:
+    """A bounded sample of the training rows, and the ``cuts`` of each feature in it."""
+    spark, share = rows.sparkSession, min(CUT_SAMPLE_ROWS / totals.train_rows, 1.0)
+    some = rows.where("is_train").select("values", "copies", "always_drawn", _first_hash(seed))
+    if share < 1:
+        # The rows that MLlib samples for this seed. ``DataFrame.sample`` would pick others.
+        start = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+        sampled = some._jdf.javaRDD().sample(False, share, start)
+        some = DataFrame(spark._jsparkSession.createDataFrame(sampled, some._jdf.schema()), spark)
+    values, copies, always_drawn, hashes = map(np.array, zip(*some.collect()))
+    cuts = [cut_points(column, copies, share * totals.train_weight) for column in values.T]
+    return SimpleNamespace(
+        values=values.T, copies=copies, always_drawn=always_drawn, hashes=hashes, cuts=cuts
     )
-    # One row is in every subsample, as a single tree cannot be fitted to none.
-    drawn = F.shiftrightunsigned("draw", 11) / 2.0**53 < settings.subsample
-    in_sample = F.col("is_train") & (drawn | (F.col("place") == first_place))
-    while True:
-        errors = [_root(step.validation_mse) for step in rounds]
-        best, last = stopping_point(errors, settings.patience)
-        certain = min(last + 1, settings.max_rounds) - len(rounds)
-        if certain <= 0:
-            return rounds[: best + 1], rounds[: last + 1]
-        rows, more = _go_on(rows, in_sample, settings, min(certain, ROUNDS_PER_CHECKPOINT))
-        rounds += more
-
-
-def _tree_options(settings: BoostSettings) -> dict:
-    return {
-        "weightCol": "copies",
-        "maxDepth": settings.tree_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "seed": settings.seed,
-    }
-
-
-def _open(
-    rows: DataFrame, settings: BoostSettings, count: int, validated: bool
-) -> tuple[GBTRegressionModel, list[_Round]]:
-    train, validation = rows.where("is_train"), rows.where("NOT is_train")
-    model = GBTRegressor(
-        maxIter=count,
-        # MLlib fits its trees to the gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.subsample,
-        **_tree_options(settings),
-    ).fit(train)
-    train_mse = model.evaluateEachIteration(train, "squared")
-    validation_mse = model.evaluateEachIteration(validation, "squared") if validated else None
-    return model, list(map(_Round, model.trees, train_mse, validation_mse or [None] * count))
-
-
-def _go_on(
-    rows: DataFrame, in_sample: Column, settings: BoostSettings, count: int
-) -> tuple[DataFrame, list[_Round]]:
-    """Run more rounds on rows whose ``label`` is their residual, and bring that up to date."""
-    learner = DecisionTreeRegressor(labelCol="gradient", **_tree_options(settings))
-    carried, residuals, trees = ["place", "is_train", "copies", "features"], ["label"], []
-    rows = rows.select(*carried, "label", "draw")
-    for number in range(count):
-        residual = F.col(residuals[-1])
-        trees.append(learner.fit(rows.where(in_sample).withColumn("gradient", 2 * residual)))
-        left = residual - F.col("prediction") * (settings.learning_rate / 2)
-        changed = left.alias(f"left_{number}"), F.xxhash64("draw").alias("draw")
-        rows = trees[-1].transform(rows).select(*carried, *residuals, *changed)
-        residuals.append(f"left_{number}")
-    rows, sides = materialize(rows), (F.col("is_train"), ~F.col("is_train"))
-    errors = rows.agg(*[F.array(*[_mse(name, side) for name in residuals[1:]]) for side in sides])
-    return rows.withColumn("label", F.col(residuals[-1])), list(map(_Round, trees, *errors.first()))
-
-
-def _mse(residual: str, side: Column) -> Column:
-    copies = F.when(side, F.col("copies"))
-    return F.sum(copies * F.pow(residual, 2)) / F.sum(copies)
+
+
+def _blocks(rows: DataFrame, fits: Mapping[int, _Fit], row_count: int) -> RDD:
+    """The rows as blocks, in a fixed order within each task so that reruns add up alike."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(math.ceil(row_count * len(fits) / ROWS_PER_TASK), cores))
+    label = F.col("label").cast("float")
+    rows = rows.select("values", label, "copies", "is_train", "always_drawn", "place")
+    # The draws of all fits in one projection would be more code than a Java method can hold.
+    for number, fit in fits.items():
+        rows = rows.select("*", *fit.draws(number))
+    return (
+        rows.mapInArrow(partial(pack, [fit.tree.cuts for fit in fits.values()]), "block binary")
+        .withColumns({"part": F.spark_partition_id(), "order": F.monotonically_increasing_id()})
+        .repartitionById(tasks, "part")
+        .sortWithinPartitions("order")
+        .rdd.map(lambda row: pickle.loads(row.block))
+    )
+
+
+def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
+    """Run the fits round by round. The job for a tree's root also brings the errors before it."""
+    cached = []
+    try:
+        for round_no in count():
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            errors = _add_level(blocks, fits)
+            if round_no:
+                cached.pop(0).unpersist()
+                for number, fit in fits.items():
+                    fit.end_round(*errors[number])
+            fits = {n: fit for n, fit in fits.items() if len(fit.rounds) < fit.extent()[1]}
+            if not fits:
+                return
+            while growing := {n: fit for n, fit in fits.items() if fit.tree.growing}:
+                _add_level(blocks, growing)
+            blocks = blocks.map(partial(advance, {n: fit.next_tree() for n, fit in fits.items()}))
+    finally:
+        for left in cached:
+            left.unpersist()
+
+
+def _add_level(blocks: RDD, fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
+    """Grow each fit's tree by a level in one job. Returns the squared errors before that tree."""
+    shapes, rules = {}, {}
+    for number, fit in fits.items():
+        cut_counts = list(map(len, fit.tree.cuts))
+        shapes[number] = fit.tree.splits, fit.tree.first_open, max(cut_counts) + 1
+        rules[number] = cut_counts, fit.settings.min_leaf_rows
+
+    def summed(task: int, some: Iterable[SimpleNamespace]) -> Iterator[tuple]:
+        _spare_loaded_modules()
+        sums, errors = dict.fromkeys(shapes, 0), dict.fromkeys(shapes, 0)
+        for block in some:
+            for number, shape in shapes.items():
+                sums[number] += histogram(block, number, *shape)
+                errors[number] += block.fits[number].errors
+        return ((number, (task, sums[number], errors[number])) for number in shapes)
+
+    def decided(parts: Iterable[tuple]) -> Iterator[tuple]:
+        by_fit = {}
+        for number, part in parts:
+            by_fit.setdefault(number, []).append(part)
+        for number, by_task in by_fit.items():
+            _, sums, errors = zip(*sorted(by_task))
+            yield number, best_splits(sum(sums), *rules[number]), sum(errors).tolist()
+
+    parts, tasks = blocks.mapPartitionsWithIndex(summed), blocks.getNumPartitions()
+    if tasks > 1:
+        parts = parts.partitionBy(min(len(fits), tasks), list(fits).index)
+    found = parts.mapPartitions(decided).collect()
+    for number, level, _ in found:
+        fits[number].tree.add_level(*level)
+    return {number: errors for number, _, errors in found}
+
+
+def _spare_loaded_modules() -> None:
+    """Keep them out of the garbage collection after each task, which outlasts these short tasks."""
+    if len(gc.get_objects(generation=2)) > 10_000:
+        gc.collect()
+        gc.freeze()
+
+
+def _first_hash(seed: int) -> Column:
+    return F.xxhash64("place", F.lit(seed))
 
 
 def _root(squared_error: float) -> float:
     """The error to nine digits, so that rounding noise does not pass for gain."""
     return float(f"{math.sqrt(squared_error):.9g}")
-
-
-def _as_one_model(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], learning_rate: float
-) -> GBTRegressionModel:
-    """An ordinary MLlib model of the trees, by a public constructor that PySpark does not wrap."""
-    jvm, to_array = spark._jvm, GBTRegressionModel._new_java_array
-    regression = jvm.org.apache.spark.ml.regression
-    return GBTRegressionModel(
-        regression.GBTRegressionModel(
-            f"boosted_{trees[0].uid}",
-            to_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel),
-            to_array([1.0, *[learning_rate / 2] * (len(trees) - 1)], jvm.double),
-        )
-    )

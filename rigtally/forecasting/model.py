@@ -18,7 +18,7 @@ from rigtally.schemas import FACT_KEYS
 from rigtally.sources.datasets import CommitLog
 from rigtally.sources.scratch import materialize
 
-# Every level of every tree is a Spark stage. Its tasks should be large enough to be worth starting,
+# The tasks that sample and pack the training rows should be large enough to be worth starting,
 # and no more than PREFERRED_TASKS until they would get too large.
 PREFERRED_TASKS = 64
 MIN_ROWS_PER_TASK = 20_000
@@ -129,8 +129,14 @@ class TrainingSet:
 
     def fit(self, settings: BoostSettings) -> Forecaster:
         """Fit one model. The validation rows only pick the number of rounds."""
-        trees = fit_boosted(self.rows, settings)
-        return Forecaster(self.target, self.space, settings, trees, self.train_rows)
+        return self.fit_each([settings])[0]
+
+    def fit_each(self, tried: Sequence[BoostSettings]) -> list[Forecaster]:
+        """Fit one model for each of the settings, all in the same passes over the rows."""
+        return [
+            Forecaster(self.target, self.space, settings, trees, self.train_rows)
+            for settings, trees in zip(tried, fit_boosted(self.rows, tried))
+        ]
 
 
 def prepare(
@@ -191,7 +197,7 @@ def score(model: Forecaster | None, facts: DataFrame, target: str) -> DataFrame:
 def _lay_out(vectorized: DataFrame, label: Column, train_rows: int) -> DataFrame:
     """Place the rows by their key and number alone, so that every cluster fits the same model.
 
-    MLlib picks its candidate splits from a sample of each partition.
+    Candidate splits and opening subsamples are drawn partition by partition.
     """
     fewest = math.ceil(train_rows / MAX_ROWS_PER_TASK)
     most = math.ceil(train_rows / MIN_ROWS_PER_TASK)
