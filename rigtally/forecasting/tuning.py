@@ -104,7 +104,7 @@ def select_features(train: DataFrame, search: Search = SEARCH) -> Selection:
 def run_trials(train: DataFrame, features: Sequence[str], search: Search = SEARCH) -> list[Trial]:
     """Try random settings, fitting on the first 80% of the facts and validating on the rest.
 
-    The trials share one encoded copy of the facts and run side by side. There are none if a side
+    The trials share one encoded copy of the facts and every pass over it. There are none if a side
     of the holdout is empty.
     """
     holdout = ordered_holdout(train, FACT_KEYS)
@@ -113,15 +113,11 @@ def run_trials(train: DataFrame, features: Sequence[str], search: Search = SEARC
         return []
     fit_mean = F.lit(prepared.space.encoder.mean)
     baseline_rmse = side(holdout, VALIDATE).agg(rmse(TARGET, fit_mean)).first()[0]
-
-    def run(settings: BoostSettings) -> Trial:
-        model = prepared.fit(settings)
-        error = min(model.trees.validation_rmse)
-        sizes = (prepared.train_rows, prepared.validation_rows)
-        return Trial(settings, *sizes, model.rounds, error, baseline_rmse)
-
-    runs = {number: partial(run, settings) for number, settings in enumerate(search.draw())}
-    return list(run_together(train.sparkSession, runs).values())
+    sizes = (prepared.train_rows, prepared.validation_rows)
+    return [
+        Trial(model.settings, *sizes, model.rounds, min(model.trees.validation_rmse), baseline_rmse)
+        for model in prepared.fit_each(search.draw())
+    ]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -72,3 +72,24 @@ def test_tasks_per_level_do_not_follow_the_partitions_of_the_rows(spark, monkeyp
     short = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=1)))
     long = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=5)))
     assert 0 < (long - short)[1] <= 2 * 4 * SETTINGS.tree_depth
+
+
+def test_fits_of_the_same_rows_share_their_jobs(spark):
+    prepared = prepared_rows(spark, 1_000)
+
+    def jobs(rounds):
+        tried = [replace(SETTINGS, max_rounds=rounds, learning_rate=r) for r in (0.1, 0.2, 0.3)]
+        return jobs_and_tasks(spark, lambda: prepared.fit_each(tried))[0]
+
+    assert 0 < jobs(5) - jobs(1) < 2 * 4 * SETTINGS.tree_depth
+
+
+def test_fits_that_share_jobs_equal_single_ones(spark, monkeypatch):
+    monkeypatch.setattr("rigtally.forecasting.model.MIN_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1_000)
+    prepared = prepared_rows(spark, 1_000)
+    tried = [SETTINGS, BoostSettings(max_rounds=5, tree_depth=1, patience=1, seed=7)]
+    for together, settings in zip(prepared.fit_each(tried), tried, strict=True):
+        alone = prepared.fit(settings)
+        assert together.trees.validation_rmse == pytest.approx(alone.trees.validation_rmse)
+        assert together.importances() == pytest.approx(alone.importances())
