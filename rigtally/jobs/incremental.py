@@ -24,7 +24,7 @@ from rigtally.functions.calendar import cell_months, month_start, months_apart
 from rigtally.functions.money import money_total, total
 from rigtally.jobs.results import JobResult
 from rigtally.operators import facts, intervals
-from rigtally.operators.joins import lookup_join
+from rigtally.operators.joins import lookup_join, row_bytes
 from rigtally.schemas import (
     ACTIVITIES,
     FACT_KEY_FIELDS,
@@ -127,8 +127,8 @@ def merge_journal(journal: DataFrame, output_dir: str, label: str) -> None:
     if _is_applied(label, activities, homes, days):
         return
     arrived = materialize(intervals.summarize_days(journal))
-    month = month_start("day")
-    seen = arrived.groupBy("activity_id").agg(_home(F.min(month), F.max(month)).alias("new_home"))
+    new_home = _home(month_start(F.min("day")), month_start(F.max("day"))).alias("new_home")
+    seen = materialize(arrived.groupBy("activity_id").agg(new_home))
     known = homes.read_before(label, _near(seen, homes)).withColumn("known", F.lit(True))
     home = F.when(F.col("known"), F.col("home")).otherwise(F.col("new_home"))
     touched = materialize(seen.join(known, "activity_id", "left").withColumn("home", home))
@@ -170,11 +170,19 @@ def merge_tickets(
         .agg(F.count("*").alias("rows"), money_total("net_value").alias("tickets_revenue"))
     )
     touched = _new_shares(arrived, changed_activities, activities, shares, label)
-    with_shares = partial(lookup_join, lookup=touched, on=["activity_id"], how="inner")
+    with_shares = partial(
+        lookup_join,
+        lookup=touched,
+        on=["activity_id"],
+        how="inner",
+        lookup_bytes=touched.agg(F.sum(row_bytes(touched))).first()[0] or 0,
+        # An activity has no more links than ticket rows, so these find every hot key.
+        key_rows=touched.select("activity_id", "ticket_rows"),
+    )
 
     dated = arrived.where(F.col("fiscal_month").isNotNull())
     known_wells = wells.read_before(label, _among(dated, "fiscal_month"))
-    new_wells = materialize(dated.select(*FACT_WELLS.columns).distinct().subtract(known_wells))
+    new_wells = materialize(_unseen(dated.select(*FACT_WELLS.columns), known_wells))
     new_links = with_shares(dated)
     old_links = with_shares(links.read_before(label, _among(touched, "home")).drop("home"))
     changes = run_together(
@@ -252,9 +260,8 @@ def _new_shares(
     news = arrived.select("activity_id", "rows", month)
     if changed_activities is not None:
         news = news.unionByName(changed_activities.select("activity_id"), allowMissingColumns=True)
-    news = news.groupBy("activity_id").agg(
-        F.sum("rows").alias("rows"), F.min(month).alias("earliest"), F.max(month).alias("latest")
-    )
+    span = F.min(month).alias("earliest"), F.max(month).alias("latest")
+    news = materialize(news.groupBy("activity_id").agg(F.sum("rows").alias("rows"), *span))
     near = _near(news, activities)
     first, last = F.least("first_month", "earliest"), F.greatest("last_month", "latest")
     ticket_rows = F.zeroifnull("ticket_rows") + F.zeroifnull("rows")
@@ -277,6 +284,12 @@ def _new_shares(
     )
 
 
+def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that are not known, in one shuffle and without the sorts of a join."""
+    marked = rows.withColumn("known", F.lit(False)).union(known.withColumn("known", F.lit(True)))
+    return marked.groupBy(*rows.columns).agg(_any("known")).where("NOT known").drop("known")
+
+
 def _fact_changes(new_links: DataFrame, old_links: DataFrame, new_wells: DataFrame) -> DataFrame:
     """What a delivery adds to each fact, and whether that fact is known to have been standing."""
     rows, share = F.col("rows"), F.col("share")

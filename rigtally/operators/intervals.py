@@ -65,9 +65,10 @@ def summarize_days(
 def merge_days(summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Combine day summaries of separate parts of a journal into those of the whole.
 
-    ``keep`` names further columns, which must be constant within an activity.
+    ``keep`` names further columns, which must be constant within an activity. An activity has one
+    summary per day and part at most, so they are shuffled by activity, as linking them needs too.
     """
-    return summaries.groupBy("day", "activity_id", *keep).agg(
+    return summaries.repartition("activity_id").groupBy("day", "activity_id", *keep).agg(
         F.min("first_row").alias("first_row"),
         F.max("last_row").alias("last_row"),
         F.sum("days").alias("days"),

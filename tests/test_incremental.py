@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from rigtally.jobs import incremental, ledger_merge, operations
+from rigtally.operators import intervals
 from rigtally.operators.deliveries import rejected
 from rigtally.plans import deliveries_sql, inputs_sql, updates_sql
 from rigtally.schemas import ACTIVITIES, EXPORT_LINES, FACTS, JOURNAL, LEDGER, TICKETS
@@ -96,6 +97,34 @@ def test_a_small_delivery_reads_no_files_of_other_months(spark, output_dir, as_i
     )
 
 
+def shuffles(rows, capsys):
+    rows.explain()
+    return capsys.readouterr().out.count("Exchange")
+
+
+def test_day_summaries_are_merged_and_linked_in_one_shuffle(spark, capsys):
+    rows = [
+        interval(1, "a", "2023-01-10", "2023-01-10"),
+        interval(2, "a", "2023-01-10", "2023-01-13"),
+        interval(3, "a", "2023-01-13", "2023-01-14"),
+    ]
+    early, late = (intervals.summarize_days(frame(spark, JOURNAL, p)) for p in (rows[:1], rows[1:]))
+    stored = spark.createDataFrame(early.union(late).collect(), early.schema)
+    merged = intervals.activities_from_days(intervals.merge_days(stored))
+    assert shuffles(merged, capsys) == 1
+    assert merged.select("activity_id", "operating_days").collect() == [("a", 5)]
+
+
+def test_new_wells_are_found_in_one_shuffle(spark, capsys, as_if_large):
+    arrived, known = (
+        spark.createDataFrame([(well,) for well in wells], "well_name string")
+        for wells in (["a", "a", "b", None], ["b", "c", None])
+    )
+    unseen = incremental._unseen(arrived, known)
+    assert shuffles(unseen, capsys) == 1
+    assert unseen.collect() == [("a",)]
+
+
 def test_a_stopped_delivery_must_be_finished_first(spark, output_dir):
     with stopped_before_commit(ACTIVITIES.name):
         deliver(spark, output_dir, "monday")
