@@ -13,6 +13,8 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
+from rigtally.forecasting.trees import Tree
+
 Splits = Sequence[tuple[int, int, int]]
 
 # Arrow batches have 10,000 rows by default, so the arrays of a block fit a processor's cache.
@@ -87,13 +89,15 @@ def advance(steps: Mapping[int, SimpleNamespace], block: SimpleNamespace) -> Sim
     return SimpleNamespace(**vars(block) | {"fits": fits})
 
 
-def histogram(
-    block: SimpleNamespace, number: int, splits: Splits, first_open: int, width: int
-) -> np.ndarray:
-    """The sums of a fit's current subsample by open node, feature and each of ``width`` bins."""
-    fit = block.fits[number]
+def histogram(block: SimpleNamespace, number: int, tree: Tree) -> np.ndarray:
+    """The sums of a fit's current subsample by open node, feature and bin; 0 for inferred nodes."""
+    fit, splits, first_open = block.fits[number], tree.splits, tree.first_open
+    width = max(map(len, tree.cuts)) + 1
     nodes = _nodes(fit.bins, splits)
     counted = block.is_train & (nodes >= first_open)
+    for node in tree.inferred:
+        if node >= first_open:
+            counted &= nodes != node
     if len(fit.drawn):
         counted &= np.unpackbits(fit.drawn[0], count=len(nodes)).view(bool)
     rows = np.flatnonzero(counted)

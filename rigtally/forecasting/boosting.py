@@ -2,7 +2,8 @@
 
 The rows are binned once and cached as blocks of arrays, which carry their predictions along. Each
 level of a tree is one Spark job: tasks sum histograms of their blocks, a shuffle adds those up, and
-only the best splits reach the driver. Fits of the same rows share these jobs.
+only the best splits reach the driver. Fits of the same rows share these jobs. Of a large split only
+the smaller side is summed; the other is what remains of its parent's histogram.
 
 Cuts, subsamples and splits follow ``GBTRegressor``, which has no patience rule, cannot share work
 between fits, and caches several objects per row in every round.
@@ -13,7 +14,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count, cycle
 from types import SimpleNamespace
 
@@ -39,6 +40,9 @@ CUT_SAMPLE_ROWS = 10_000
 # A task is worth starting for this many rows, counted once for each fit. A core gets one at most.
 ROWS_PER_TASK = 600_000
 
+# What tasks know of each fit: its growing tree, and the fewest rows that a leaf may have.
+_Shapes = Mapping[int, tuple[Tree, int]]
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -238,7 +242,8 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            errors = _add_level(blocks, fits)
+            levels = _Levels(blocks, list(fits))
+            errors = levels.add(fits)
             if round_no:
                 cached.pop(0).unpersist()
                 for number, fit in fits.items():
@@ -247,45 +252,61 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
             if not fits:
                 return
             while growing := {n: fit for n, fit in fits.items() if fit.tree.growing}:
-                _add_level(blocks, growing)
+                levels.add(growing)
             blocks = blocks.map(partial(advance, {n: fit.next_tree() for n, fit in fits.items()}))
     finally:
         for left in cached:
             left.unpersist()
 
 
-def _add_level(blocks: RDD, fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
-    """Grow each fit's tree by a level in one job. Returns the squared errors before that tree."""
-    shapes, rules = {}, {}
-    for number, fit in fits.items():
-        cut_counts = list(map(len, fit.tree.cuts))
-        shapes[number] = fit.tree.splits, fit.tree.first_open, max(cut_counts) + 1
-        rules[number] = cut_counts, fit.settings.min_leaf_rows
-
-    def summed(task: int, some: Iterable[SimpleNamespace]) -> Iterator[tuple]:
-        _spare_loaded_modules()
-        sums, errors = dict.fromkeys(shapes, 0), dict.fromkeys(shapes, 0)
-        for block in some:
-            for number, shape in shapes.items():
-                sums[number] += histogram(block, number, *shape)
-                errors[number] += block.fits[number].errors
-        return ((number, (task, sums[number], errors[number])) for number in shapes)
-
-    def decided(parts: Iterable[tuple]) -> Iterator[tuple]:
-        by_fit = {}
-        for number, part in parts:
-            by_fit.setdefault(number, []).append(part)
-        for number, by_task in by_fit.items():
+class _Levels:
+    """The jobs of one round. Each also reads the histograms that the earlier ones shuffled."""
+
+    def __init__(self, blocks: RDD, numbers: list[int]):
+        self.blocks, self.shuffled = blocks, []
+        self.by_fit = min(len(numbers), blocks.getNumPartitions()), numbers.index
+
+    def add(self, fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
+        """Grow each fit's tree by a level. Returns the squared errors before that tree."""
+        shapes = {n: (fit.tree, fit.settings.min_leaf_rows) for n, fit in fits.items()}
+        parts = self.blocks.mapPartitionsWithIndex(partial(_summed, shapes))
+        self.shuffled.append(parts.partitionBy(*self.by_fit))
+        # A union of parts that are partitioned alike stays so, and is not shuffled again.
+        so_far = reduce(RDD.union, self.shuffled).partitionBy(*self.by_fit)
+        found = so_far.mapPartitions(partial(_decided, shapes)).collect()
+        for number, level, _ in found:
+            fits[number].tree.add_level(*level)
+        return {number: errors for number, _, errors in found}
+
+
+def _summed(shapes: _Shapes, task: int, blocks: Iterable[SimpleNamespace]) -> Iterator[tuple]:
+    """One task's part of each fit's histogram and squared errors."""
+    _spare_loaded_modules()
+    sums, errors = dict.fromkeys(shapes, 0), dict.fromkeys(shapes, 0)
+    for block in blocks:
+        for number, (tree, _) in shapes.items():
+            sums[number] += histogram(block, number, tree)
+            errors[number] += block.fits[number].errors
+    return ((n, (tree.first_open, task, sums[n], errors[n])) for n, (tree, _) in shapes.items())
+
+
+def _decided(shapes: _Shapes, parts: Iterable[tuple]) -> Iterator[tuple]:
+    """Each fit's next level and squared errors, from the parts of all its levels so far."""
+    _spare_loaded_modules()
+    by_fit = {}
+    for number, (first_open, *part) in parts:
+        if number in shapes:
+            by_fit.setdefault(number, {}).setdefault(first_open, []).append(part)
+    for number, by_level in by_fit.items():
+        levels = []
+        for _, by_task in sorted(by_level.items()):
             _, sums, errors = zip(*sorted(by_task))
-            yield number, best_splits(sum(sums), *rules[number]), sum(errors).tolist()
-
-    parts, tasks = blocks.mapPartitionsWithIndex(summed), blocks.getNumPartitions()
-    if tasks > 1:
-        parts = parts.partitionBy(min(len(fits), tasks), list(fits).index)
-    found = parts.mapPartitions(decided).collect()
-    for number, level, _ in found:
-        fits[number].tree.add_level(*level)
-    return {number: errors for number, _, errors in found}
+            levels.append(sum(sums))
+        yield number, _next_level(*shapes[number], levels), sum(errors).tolist()
+
+
+def _next_level(tree: Tree, min_leaf_rows: int, levels: Sequence[np.ndarray]) -> tuple:
+    return best_splits(tree.open_histogram(levels), list(map(len, tree.cuts)), min_leaf_rows)
 
 
 def _spare_loaded_modules() -> None:

@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 from rigtally.sources.scratch import fresh_folder
 
 BINS = 32
+# From this many rows on, the larger child of a split is not summed but found by subtraction.
+MIN_INFERRED_ROWS = 20_000
+# Below this share of the root's squared residuals, a difference would lose too many digits.
+MIN_INFERRED_SHARE = 1e-4
 
 _SAVED_NODE = (
     "treeID int, nodeData struct<id:int, prediction:double, impurity:double, "
@@ -28,7 +32,8 @@ class Tree:
     """A tree over features binned at ``cuts``. Its nodes are numbered as they are added.
 
     A split is a node, a feature and the last bin that goes left; the children of split ``k`` are
-    the nodes ``2k + 1`` and ``2k + 2``. Nodes from ``first_open`` on may still be split.
+    the nodes ``2k + 1`` and ``2k + 2``. Nodes from ``first_open`` on may still be split. The
+    histogram of an ``inferred`` node is that of its parent less that of its sibling.
     """
 
     cuts: Sequence[np.ndarray]
@@ -37,6 +42,7 @@ class Tree:
     splits: list[tuple[int, int, int]] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
     sums: list[list[float]] = field(default_factory=list)
+    inferred: dict[int, tuple[int, int]] = field(default_factory=dict)
 
     @property
     def growing(self) -> bool:
@@ -51,8 +57,22 @@ class Tree:
             self.splits.append((first + node, feature, last_bin))
             self.gains.append(gain)
             self.sums += [left, right]
+            children = len(self.sums) - 2, len(self.sums) - 1
+            smaller, larger = sorted(children, key=lambda child: self.sums[child][3])
+            _, _, squares, rows = self.sums[larger]
+            if rows >= MIN_INFERRED_ROWS and squares >= MIN_INFERRED_SHARE * self.sums[0][2]:
+                self.inferred[larger] = first + node, smaller
         self.levels_left -= 1
 
+    def open_histogram(self, levels: Sequence[np.ndarray]) -> np.ndarray:
+        """The histogram of all open nodes, from what was summed for each level so far."""
+        sums = np.concatenate(levels, axis=1)
+        for node, (parent, sibling) in self.inferred.items():
+            rest = sums[:, parent] - sums[:, sibling]
+            # Rounding noise in an empty bin would decide between cuts that part the rows alike.
+            sums[:, node] = np.where(rest[3] > 0, rest, 0)
+        return sums[:, self.first_open :]
+
     def means(self) -> np.ndarray:
         """Each node's mean residual; 0 if it has no rows."""
         return np.array([total / weight if weight else 0.0 for weight, total, *_ in self.sums])

@@ -3,13 +3,14 @@
 import time
 import uuid
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rigtally.forecasting import blocks, boosting
+from rigtally.forecasting import blocks, boosting, trees
 from rigtally.forecasting.boosting import BoostSettings
 from rigtally.forecasting.model import prepare
 
@@ -40,6 +41,19 @@ def jobs_and_tasks(spark, action):
     return np.array([len(jobs), sum(stage.numCompletedTasks for stage in known)])
 
 
+def block_of(bins, label):
+    fit = SimpleNamespace(bins=np.array(bins, np.uint8), prediction=0.0, drawn=())
+    is_train = np.ones(len(label), bool)
+    return SimpleNamespace(label=label, copies=None, is_train=is_train, fits={0: fit})
+
+
+def first_two_levels(block):
+    tree = trees.Tree([np.arange(9.0)] * 2, 2)
+    root = blocks.histogram(block, 0, tree)
+    tree.add_level(*trees.best_splits(root, [9, 9], 1))
+    return tree, [root, blocks.histogram(block, 0, tree)]
+
+
 @pytest.mark.parametrize("count", [500, 30_000])
 def test_trees_summed_over_tasks_equal_those_of_mllib(spark, monkeypatch, count):
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10_000)
@@ -93,3 +107,31 @@ def test_fits_that_share_jobs_equal_single_ones(spark, monkeypatch):
         alone = prepared.fit(settings)
         assert together.trees.validation_rmse == pytest.approx(alone.trees.validation_rmse)
         assert together.importances() == pytest.approx(alone.importances())
+
+
+def test_only_the_smaller_side_of_a_large_split_is_summed():
+    ids = np.arange(50_000)
+    block = block_of([ids % 10, ids % 7], 5.0 * (ids % 10 == 0) + np.sin(ids))
+    tree, levels = first_two_levels(block)
+    assert levels[1][3, :, 0].sum(axis=1).tolist() == [5_000, 0]
+    every_row = blocks.histogram(block, 0, replace(tree, inferred={}))
+    np.testing.assert_allclose(tree.open_histogram(levels), every_row, rtol=1e-8)
+
+
+def test_outliers_do_not_drown_the_sums_of_their_sibling():
+    ids = np.arange(50_000)
+    block = block_of([ids % 10, ids % 7], 1e12 * (ids % 10 == 0) + np.sin(ids))
+    tree, levels = first_two_levels(block)
+    every_row = blocks.histogram(block, 0, replace(tree, inferred={}))
+    np.testing.assert_array_equal(tree.open_histogram(levels), every_row)
+
+
+def test_subtracted_histograms_give_the_same_trees_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("rigtally.forecasting.model.MIN_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 500)
+    prepared = prepared_rows(spark, 1_000)
+    summed = prepared.fit(SETTINGS).trees
+    monkeypatch.setattr(trees, "MIN_INFERRED_ROWS", 1)
+    subtracted = prepared.fit(SETTINGS).trees
+    assert subtracted.validation_rmse == pytest.approx(summed.validation_rmse, rel=1e-8)
+    assert subtracted.explained == pytest.approx(summed.explained, rel=1e-8)
