@@ -39,6 +39,8 @@ ROUNDS_PER_CHECKPOINT = 25
 CUT_SAMPLE_ROWS = 10_000
 # A task is worth starting for this many rows, counted once for each fit. A core gets one at most.
 ROWS_PER_TASK = 600_000
+# One task picks the splits of this many fits, as every task also sends its metrics to the driver.
+FITS_PER_TASK = 4
 
 # What tasks know of each fit: its growing tree, and the fewest rows that a leaf may have.
 _Shapes = Mapping[int, tuple[Tree, int]]
@@ -264,7 +266,8 @@ class _Levels:
 
     def __init__(self, blocks: RDD, numbers: list[int]):
         self.blocks, self.shuffled = blocks, []
-        self.by_fit = min(len(numbers), blocks.getNumPartitions()), numbers.index
+        tasks = min(math.ceil(len(numbers) / FITS_PER_TASK), blocks.getNumPartitions())
+        self.by_fit = tasks, numbers.index
 
     def add(self, fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
         """Grow each fit's tree by a level. Returns the squared errors before that tree."""

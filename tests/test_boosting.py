@@ -135,3 +135,16 @@ def test_subtracted_histograms_give_the_same_trees_across_tasks(spark, monkeypat
     subtracted = prepared.fit(SETTINGS).trees
     assert subtracted.validation_rmse == pytest.approx(summed.validation_rmse, rel=1e-8)
     assert subtracted.explained == pytest.approx(summed.explained, rel=1e-8)
+
+
+def test_one_task_picks_the_splits_of_several_fits(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "as_one_model", lambda *_: None)
+    prepared = prepared_rows(spark, 1_000)
+
+    def work(depth):
+        tried = [BoostSettings(1, tree_depth=depth, min_leaf_rows=n) for n in range(1, 6)]
+        return jobs_and_tasks(spark, lambda: prepared.fit_each(tried))
+
+    assert (work(2) - work(1)).tolist() == [1, 3 + 2]
