@@ -3,7 +3,8 @@
 The rows are binned once and cached as blocks of arrays, which carry their predictions along. Each
 level of a tree is one Spark job: tasks sum histograms of their blocks, a shuffle adds those up, and
 only the best splits reach the driver. Fits of the same rows share these jobs. Of a large split only
-the smaller side is summed; the other is what remains of its parent's histogram.
+the smaller side is summed; the other is what remains of its parent's histogram. Rows that are too
+few for a second task need no shuffle, so one job grows a whole tree from them.
 
 Cuts, subsamples and splits follow ``GBTRegressor``, which has no patience rule, cannot share work
 between fits, and caches several objects per row in every round.
@@ -12,7 +13,7 @@ between fits, and caches several objects per row in every round.
 import gc
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, cycle
@@ -130,7 +131,7 @@ def fit_boosted(rows: DataFrame, tried: Sequence[BoostSettings]) -> list[Boosted
     samples = {seed: _cut_sample(rows, totals, seed) for seed in {each.seed for each in tried}}
     fits = {n: _Fit(settings, totals, samples[settings.seed]) for n, settings in enumerate(tried)}
     shared_folder(spark)
-    _boost(_blocks(rows, fits, totals.rows), fits)
+    _boost(_blocks(rows, fits, totals.rows), fits, totals.rows * len(fits) <= ROWS_PER_TASK)
     results = run_together(spark, {n: partial(fit.result, spark) for n, fit in fits.items()})
     return list(results.values())
 
@@ -236,7 +237,7 @@ def _blocks(rows: DataFrame, fits: Mapping[int, _Fit], row_count: int) -> RDD:
     )
 
 
-def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
+def _boost(blocks: RDD, fits: Mapping[int, _Fit], few_rows: bool) -> None:
     """Run the fits round by round. The job for a tree's root also brings the errors before it."""
     cached = []
     try:
@@ -244,8 +245,8 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            levels = _Levels(blocks, list(fits))
-            errors = levels.add(fits)
+            job = partial(_whole_trees, blocks) if few_rows else _Levels(blocks, list(fits)).add
+            errors = _grow(job, fits)
             if round_no:
                 cached.pop(0).unpersist()
                 for number, fit in fits.items():
@@ -254,13 +255,39 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit]) -> None:
             if not fits:
                 return
             while growing := {n: fit for n, fit in fits.items() if fit.tree.growing}:
-                levels.add(growing)
+                _grow(job, growing)
             blocks = blocks.map(partial(advance, {n: fit.next_tree() for n, fit in fits.items()}))
     finally:
         for left in cached:
             left.unpersist()
 
 
+def _grow(job: Callable[[_Shapes], RDD], fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
+    """Add the levels that a job finds to each fit's tree. Returns the squared errors before it."""
+    found = job({n: (fit.tree, fit.settings.min_leaf_rows) for n, fit in fits.items()}).collect()
+    for number, levels, _ in found:
+        for level in levels:
+            fits[number].tree.add_level(*level)
+    return {number: errors for number, _, errors in found}
+
+
+def _whole_trees(blocks: RDD, shapes: _Shapes) -> RDD:
+    """The job that finds all levels at once, for one partition of ``ROWS_PER_TASK`` at most."""
+
+    def grown(some: Iterable[SimpleNamespace]) -> Iterator[tuple]:
+        _spare_loaded_modules()
+        some = list(some)
+        for number, (tree, min_leaf_rows) in shapes.items():
+            sums, levels = [], []
+            while not levels or tree.growing:
+                sums.append(sum(histogram(block, number, tree) for block in some))
+                levels.append(_next_level(tree, min_leaf_rows, sums))
+                tree.add_level(*levels[-1])
+            yield number, levels, sum(block.fits[number].errors for block in some).tolist()
+
+    return blocks.mapPartitions(grown)
+
+
 class _Levels:
     """The jobs of one round. Each also reads the histograms that the earlier ones shuffled."""
 
@@ -269,17 +296,13 @@ class _Levels:
         tasks = min(math.ceil(len(numbers) / FITS_PER_TASK), blocks.getNumPartitions())
         self.by_fit = tasks, numbers.index
 
-    def add(self, fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
-        """Grow each fit's tree by a level. Returns the squared errors before that tree."""
-        shapes = {n: (fit.tree, fit.settings.min_leaf_rows) for n, fit in fits.items()}
+    def add(self, shapes: _Shapes) -> RDD:
+        """The job that finds the next level of each tree."""
         parts = self.blocks.mapPartitionsWithIndex(partial(_summed, shapes))
         self.shuffled.append(parts.partitionBy(*self.by_fit))
         # A union of parts that are partitioned alike stays so, and is not shuffled again.
         so_far = reduce(RDD.union, self.shuffled).partitionBy(*self.by_fit)
-        found = so_far.mapPartitions(partial(_decided, shapes)).collect()
-        for number, level, _ in found:
-            fits[number].tree.add_level(*level)
-        return {number: errors for number, _, errors in found}
+        return so_far.mapPartitions(partial(_decided, shapes))
 
 
 def _summed(shapes: _Shapes, task: int, blocks: Iterable[SimpleNamespace]) -> Iterator[tuple]:
@@ -305,7 +328,7 @@ def _decided(shapes: _Shapes, parts: Iterable[tuple]) -> Iterator[tuple]:
         for _, by_task in sorted(by_level.items()):
             _, sums, errors = zip(*sorted(by_task))
             levels.append(sum(sums))
-        yield number, _next_level(*shapes[number], levels), sum(errors).tolist()
+        yield number, [_next_level(*shapes[number], levels)], sum(errors).tolist()
 
 
 def _next_level(tree: Tree, min_leaf_rows: int, levels: Sequence[np.ndarray]) -> tuple:

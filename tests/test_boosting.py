@@ -148,3 +148,10 @@ def test_one_task_picks_the_splits_of_several_fits(spark, monkeypatch):
         return jobs_and_tasks(spark, lambda: prepared.fit_each(tried))
 
     assert (work(2) - work(1)).tolist() == [1, 3 + 2]
+
+
+def test_rows_that_fit_one_task_take_one_job_per_tree(spark):
+    prepared = prepared_rows(spark, 1_000)
+    short = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=1)))
+    long = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=5)))
+    assert (long - short).tolist() == [4, 4]
