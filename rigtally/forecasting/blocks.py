@@ -143,9 +143,11 @@ def _nodes(bins: np.ndarray, splits: Splits) -> np.ndarray:
 
 
 def _binned(values: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """Bins of single-precision values, which exceed a cut just if they exceed it rounded down."""
     bins = np.zeros(values.shape, np.uint8)
-    for found, column, points in zip(bins, values.astype(np.float64), cuts):
-        for point in points:
+    for found, column, points in zip(bins, values, cuts):
+        nearest = points.astype(np.float32)
+        for point in np.where(nearest > points, np.nextafter(nearest, -np.inf), nearest):
             found += (column > point).view(np.uint8)
     return bins
 

@@ -1,6 +1,7 @@
 """Boosting on made-up rows: the trees are those of MLlib, for far fewer jobs and tasks."""
 
 import time
+import tracemalloc
 import uuid
 from dataclasses import replace
 from types import SimpleNamespace
@@ -47,6 +48,14 @@ def block_of(bins, label):
     return SimpleNamespace(label=label, copies=None, is_train=is_train, fits={0: fit})
 
 
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def first_two_levels(block):
     tree = trees.Tree([np.arange(9.0)] * 2, 2)
     root = blocks.histogram(block, 0, tree)
@@ -155,3 +164,13 @@ def test_rows_that_fit_one_task_take_one_job_per_tree(spark):
     short = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=1)))
     long = jobs_and_tasks(spark, lambda: prepared.fit(replace(SETTINGS, max_rounds=5)))
     assert (long - short).tolist() == [4, 4]
+
+
+def test_binning_is_exact_between_neighbouring_floats_without_widening_them():
+    steps = np.arange(-8, 9) * 2.0**-23
+    distinct = np.concatenate([steps - 1.5, [0], steps + 1.5])
+    cuts = (distinct[:-1] + distinct[1:]) / 2
+    values = np.tile(distinct.astype(np.float32), (5, 1_000))
+    bins, peak = with_peak_bytes(lambda: blocks._binned(values, [cuts] * 5))
+    np.testing.assert_array_equal(bins, np.searchsorted(cuts, values))
+    assert peak < values.nbytes
