@@ -243,7 +243,8 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit], few_rows: bool) -> None:
     try:
         for round_no in count():
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            if round_no and round_no % ROUNDS_PER_CHECKPOINT == 0:
+            # Round 0 cuts off the query behind the blocks, whose metrics every task would report.
+            if round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             job = partial(_whole_trees, blocks) if few_rows else _Levels(blocks, list(fits)).add
             errors = _grow(job, fits)

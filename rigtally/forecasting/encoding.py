@@ -46,15 +46,18 @@ class TargetEncoder:
         )
         return cls(columns, mean, materialize(book))
 
-    def transform(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
+    def transform(
+        self, rows: DataFrame, fold: Column | None = None, precision: str = "double"
+    ) -> DataFrame:
         """Add a column ``encoded_name(column)`` for each text column.
 
         Pass ``fold``, null for any other rows, to encode the training rows themselves. Otherwise a
         rare value would give away its row's own target, and the trees would trust it too much.
+        The encodings are cast to the type ``precision`` before they are broadcast or shuffled.
         """
-        entry, found = F.col("encoded"), F.col("_entry")
+        entry, found = F.col("encoded").cast(precision), F.col("_entry")
         if fold is not None:
-            entry = F.array_append("out_of_fold", entry)
+            entry = F.array_append(F.col("out_of_fold").cast(f"array<{precision}>"), entry)
             found = F.get(found, F.coalesce(fold, F.lit(FOLDS)))
         for column in self.columns:
             rows = look_up(rows, self.book, column, entry.alias("_entry"), self._sizes)

@@ -44,7 +44,7 @@ class FeatureSpace:
             for name in self.features
         ]
         return (
-            self.encoder.transform(facts, fold)
+            self.encoder.transform(facts, fold, "float")
             .withColumn("features", array_to_vector(F.array(*values)))
             .drop(*encoded.values())
         )

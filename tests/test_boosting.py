@@ -174,3 +174,28 @@ def test_binning_is_exact_between_neighbouring_floats_without_widening_them():
     bins, peak = with_peak_bytes(lambda: blocks._binned(values, [cuts] * 5))
     np.testing.assert_array_equal(bins, np.searchsorted(cuts, values))
     assert peak < values.nbytes
+
+
+def test_rounds_do_not_carry_the_query_that_made_their_blocks(spark, monkeypatch):
+    lineages, whole_trees = [], boosting._whole_trees
+
+    def traced(cached, shapes):
+        lineages.append(cached.toDebugString().decode())
+        return whole_trees(cached, shapes)
+
+    monkeypatch.setattr(boosting, "_whole_trees", traced)
+    prepared_rows(spark, 1_000).fit(SETTINGS)
+    assert ["ShuffledRowRDD" in lineage for lineage in lineages] == [True, False, False, False]
+
+
+@pytest.mark.parametrize("fold", [None, 2])
+def test_encodings_are_broadcast_in_the_precision_that_the_trees_use(spark, fold):
+    rows = spark.range(200).selectExpr("id", "string(id % 17) AS rig", "sqrt(id) AS y")
+    space = prepare(rows, None, ["rig"], "y", ["id"]).space
+    fold = None if fold is None else F.lit(fold)
+    vectors = space.vectorize(rows, fold)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert "as float" in plan.partition("BroadcastExchange")[2]
+    exact = space.encoder.transform(rows, fold).collect()
+    found = {row.id: row.features[0] for row in vectors.collect()}
+    assert found == {row.id: float(np.float32(row["_rig_encoded"])) for row in exact}
