@@ -2,9 +2,10 @@
 
 The rows are binned once and cached as blocks of arrays, which carry their predictions along. Each
 level of a tree is one Spark job: tasks sum histograms of their blocks, a shuffle adds those up, and
-only the best splits reach the driver. Fits of the same rows share these jobs. Of a large split only
-the smaller side is summed; the other is what remains of its parent's histogram. Rows that are too
-few for a second task need no shuffle, so one job grows a whole tree from them.
+only the best splits reach the driver. Fits of the same rows share these jobs. A lone fit skips the
+shuffle for the small histograms of its top levels, and collects them within a fixed budget. Of a
+large split only the smaller side is summed; the other is what remains of its parent's histogram.
+Rows that are too few for a second task need no shuffle, so one job grows a whole tree from them.
 
 Cuts, subsamples and splits follow ``GBTRegressor``, which has no patience rule, cannot share work
 between fits, and caches several objects per row in every round.
@@ -13,10 +14,11 @@ between fits, and caches several objects per row in every round.
 import gc
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, cycle
+from itertools import chain, count, cycle
 from types import SimpleNamespace
 
 import numpy as np
@@ -42,6 +44,8 @@ CUT_SAMPLE_ROWS = 10_000
 ROWS_PER_TASK = 600_000
 # One task picks the splits of this many fits, as every task also sends its metrics to the driver.
 FITS_PER_TASK = 4
+# A fit collects at most this many histogram bins, of 32 bytes each, over all its tasks and rounds.
+COLLECTED_BINS = 1_500_000
 
 # What tasks know of each fit: its growing tree, and the fewest rows that a leaf may have.
 _Shapes = Mapping[int, tuple[Tree, int]]
@@ -246,7 +250,7 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit], few_rows: bool) -> None:
             # Round 0 cuts off the query behind the blocks, whose metrics every task would report.
             if round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            job = partial(_whole_trees, blocks) if few_rows else _Levels(blocks, list(fits)).add
+            job = partial(_whole_trees, blocks) if few_rows else _Levels(blocks, fits).add
             errors = _grow(job, fits)
             if round_no:
                 cached.pop(0).unpersist()
@@ -263,16 +267,16 @@ def _boost(blocks: RDD, fits: Mapping[int, _Fit], few_rows: bool) -> None:
             left.unpersist()
 
 
-def _grow(job: Callable[[_Shapes], RDD], fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
+def _grow(job: Callable[[_Shapes], list], fits: Mapping[int, _Fit]) -> dict[int, list[float]]:
     """Add the levels that a job finds to each fit's tree. Returns the squared errors before it."""
-    found = job({n: (fit.tree, fit.settings.min_leaf_rows) for n, fit in fits.items()}).collect()
+    found = job({n: (fit.tree, fit.settings.min_leaf_rows) for n, fit in fits.items()})
     for number, levels, _ in found:
         for level in levels:
             fits[number].tree.add_level(*level)
     return {number: errors for number, _, errors in found}
 
 
-def _whole_trees(blocks: RDD, shapes: _Shapes) -> RDD:
+def _whole_trees(blocks: RDD, shapes: _Shapes) -> list[tuple]:
     """The job that finds all levels at once, for one partition of ``ROWS_PER_TASK`` at most."""
 
     def grown(some: Iterable[SimpleNamespace]) -> Iterator[tuple]:
@@ -286,24 +290,32 @@ def _whole_trees(blocks: RDD, shapes: _Shapes) -> RDD:
                 tree.add_level(*levels[-1])
             yield number, levels, sum(block.fits[number].errors for block in some).tolist()
 
-    return blocks.mapPartitions(grown)
+    return blocks.mapPartitions(grown).collect()
 
 
 class _Levels:
-    """The jobs of one round. Each also reads the histograms that the earlier ones shuffled."""
+    """The jobs of one round. Each also reads the histograms of the earlier ones."""
 
-    def __init__(self, blocks: RDD, numbers: list[int]):
-        self.blocks, self.shuffled = blocks, []
-        tasks = min(math.ceil(len(numbers) / FITS_PER_TASK), blocks.getNumPartitions())
-        self.by_fit = tasks, numbers.index
+    def __init__(self, blocks: RDD, fits: Mapping[int, _Fit]):
+        self.blocks, self.collected, self.shuffled = blocks, [], []
+        tasks = min(math.ceil(len(fits) / FITS_PER_TASK), blocks.getNumPartitions())
+        self.by_fit = tasks, list(fits).index
+        first, *others = fits.values()
+        self.bins_left = 0 if others else COLLECTED_BINS // (first.settings.max_rounds + 1)
 
-    def add(self, shapes: _Shapes) -> RDD:
+    def add(self, shapes: _Shapes) -> list[tuple]:
         """The job that finds the next level of each tree."""
         parts = self.blocks.mapPartitionsWithIndex(partial(_summed, shapes))
+        bins = sum(tree.summed_bins for tree, _ in shapes.values())
+        self.bins_left -= bins * self.blocks.getNumPartitions()
+        if self.bins_left >= 0:
+            packed = parts.map(lambda part: zlib.compress(pickle.dumps(part), 1)).collect()
+            self.collected += _added_up(pickle.loads(zlib.decompress(part)) for part in packed)
+            return list(_decided(shapes, self.collected))
         self.shuffled.append(parts.partitionBy(*self.by_fit))
         # A union of parts that are partitioned alike stays so, and is not shuffled again.
         so_far = reduce(RDD.union, self.shuffled).partitionBy(*self.by_fit)
-        return so_far.mapPartitions(partial(_decided, shapes))
+        return so_far.mapPartitions(partial(_decided_in_task, shapes, self.collected)).collect()
 
 
 def _summed(shapes: _Shapes, task: int, blocks: Iterable[SimpleNamespace]) -> Iterator[tuple]:
@@ -317,19 +329,29 @@ def _summed(shapes: _Shapes, task: int, blocks: Iterable[SimpleNamespace]) -> It
     return ((n, (tree.first_open, task, sums[n], errors[n])) for n, (tree, _) in shapes.items())
 
 
+def _added_up(parts: Iterable[tuple]) -> Iterator[tuple]:
+    """One part for each fit and level, added in the order of the tasks so that reruns agree."""
+    by_level = {}
+    for number, (first_open, *part) in parts:
+        by_level.setdefault((number, first_open), []).append(part)
+    for (number, first_open), by_task in sorted(by_level.items()):
+        _, sums, errors = zip(*sorted(by_task))
+        yield number, (first_open, 0, sum(sums), sum(errors))
+
+
 def _decided(shapes: _Shapes, parts: Iterable[tuple]) -> Iterator[tuple]:
     """Each fit's next level and squared errors, from the parts of all its levels so far."""
-    _spare_loaded_modules()
     by_fit = {}
-    for number, (first_open, *part) in parts:
-        if number in shapes:
-            by_fit.setdefault(number, {}).setdefault(first_open, []).append(part)
+    for number, (*_, sums, errors) in _added_up(part for part in parts if part[0] in shapes):
+        by_fit.setdefault(number, []).append((sums, errors))
     for number, by_level in by_fit.items():
-        levels = []
-        for _, by_task in sorted(by_level.items()):
-            _, sums, errors = zip(*sorted(by_task))
-            levels.append(sum(sums))
-        yield number, [_next_level(*shapes[number], levels)], sum(errors).tolist()
+        levels, errors = zip(*by_level)
+        yield number, [_next_level(*shapes[number], levels)], errors[-1].tolist()
+
+
+def _decided_in_task(shapes: _Shapes, *parts: Iterable[tuple]) -> Iterator[tuple]:
+    _spare_loaded_modules()
+    return _decided(shapes, chain(*parts))
 
 
 def _next_level(tree: Tree, min_leaf_rows: int, levels: Sequence[np.ndarray]) -> tuple:

@@ -49,6 +49,13 @@ class Tree:
         """Whether another level may follow."""
         return self.levels_left > 0 and self.first_open < len(self.sums)
 
+    @property
+    def summed_bins(self) -> int:
+        """How many bins a task can fill for the open nodes."""
+        open_nodes = range(self.first_open, 2 * len(self.splits) + 1)
+        summed = sum(node not in self.inferred for node in open_nodes)
+        return summed * sum(len(points) + 1 for points in self.cuts)
+
     def add_level(self, root: list[float], best: Sequence[tuple]) -> None:
         """Apply the ``best_splits`` of the open nodes."""
         self.sums = self.sums or [root]

@@ -1,8 +1,10 @@
 """Boosting on made-up rows: the trees are those of MLlib, for far fewer jobs and tasks."""
 
+import pickle
 import time
 import tracemalloc
 import uuid
+import zlib
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -199,3 +201,39 @@ def test_encodings_are_broadcast_in_the_precision_that_the_trees_use(spark, fold
     exact = space.encoder.transform(rows, fold).collect()
     found = {row.id: row.features[0] for row in vectors.collect()}
     assert found == {row.id: float(np.float32(row["_rig_encoded"])) for row in exact}
+
+
+@pytest.fixture
+def in_three_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr("rigtally.forecasting.model.MIN_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "as_one_model", lambda *_: None)
+    return prepared_rows(spark, 1_000)
+
+
+def test_a_small_level_of_a_lone_fit_needs_no_deciding_task(spark, in_three_tasks):
+    def work(depth):
+        return jobs_and_tasks(spark, lambda: in_three_tasks.fit(BoostSettings(1, tree_depth=depth)))
+
+    assert (work(2) - work(1)).tolist() == [1, 3]
+
+
+def test_collected_histograms_keep_their_budget_and_change_no_digit(in_three_tasks, monkeypatch):
+    filled, unpack = [], zlib.decompress
+
+    def counted(packed):
+        _, (_, _, sums, _) = pickle.loads(unpack(packed))
+        filled.append(np.count_nonzero(sums[3]))
+        return unpack(packed)
+
+    monkeypatch.setattr(trees, "MIN_INFERRED_ROWS", 1)
+    monkeypatch.setattr(zlib, "decompress", counted)
+    models, collected = [], []
+    for budget in (0, 500, 100_000):
+        filled.clear()
+        monkeypatch.setattr(boosting, "COLLECTED_BINS", budget)
+        models.append(in_three_tasks.fit(SETTINGS).trees)
+        collected.append(sum(filled))
+    assert models[0] == models[1] == models[2]
+    assert 0 == collected[0] < collected[1] <= 500 < collected[2]
