@@ -23,7 +23,6 @@ from types import SimpleNamespace
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,8 @@ from rigtally.presets import SEED
 from rigtally.session import run_together
 from rigtally.sources.scratch import shared_folder
 
+NUMBERS = "_numbers"
+
 # A fit that may stop early draws the subsamples of this many rounds in advance. It is a fixed
 # number, so that the validation rows have no say in how any tree is grown.
 OPENING_ROUNDS = 100
@@ -112,9 +113,9 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
 def fit_boosted(rows: DataFrame, tried: Sequence[BoostSettings]) -> list[BoostedTrees]:
     """Fit trees with each of the settings to materialized rows, of which at least one ``is_train``.
 
-    A row has ``features`` and a ``label`` centred on the training mean, all of single precision, a
-    number of ``copies`` and a hash, ``place``. The other rows only decide how many rounds to keep;
-    without any, the whole budget is fitted and kept.
+    A row has its features in the array ``NUMBERS`` and a ``label`` centred on the training mean,
+    all of single precision, a number of ``copies`` and a hash, ``place``. The other rows only
+    decide how many rounds to keep; without any, the whole budget is fitted and kept.
     """
     spark, is_train = rows.sparkSession, F.col("is_train")
     copies = F.when(is_train, F.col("copies"))
@@ -127,10 +128,7 @@ def fit_boosted(rows: DataFrame, tried: Sequence[BoostSettings]) -> list[Boosted
         F.min(F.when(is_train, F.col("place"))).alias("first_place"),
     ).first()
     rows = rows.withColumns(
-        {
-            "values": vector_to_array("features", "float32"),
-            "always_drawn": F.col("place") == totals.first_place,
-        }
+        {"values": F.col(NUMBERS), "always_drawn": F.col("place") == totals.first_place}
     )
     samples = {seed: _cut_sample(rows, totals, seed) for seed in {each.seed for each in tried}}
     fits = {n: _Fit(settings, totals, samples[settings.seed]) for n, settings in enumerate(tried)}

@@ -35,13 +35,18 @@ class TargetEncoder:
     ) -> "TargetEncoder":
         """Learn each value's encoding, and one for each fold from the rows of the other folds."""
         values = stack_columns(train.withColumn("_fold", fold), columns, keep=[target, "_fold"])
-        out_of_fold = [
-            _smoothed_mean(F.when(F.col("_fold") != left_out, F.col(target)), mean)
-            for left_out in range(FOLDS)
-        ]
-        book = values.groupBy("column_name", "column_value").agg(
-            F.count("*").alias("rows"),
-            _smoothed_mean(F.col(target), mean).alias("encoded"),
+        by_fold = values.groupBy("column_name", "column_value", "_fold").agg(
+            F.count("*").alias("rows"), total(target).alias("total"), F.count(target).alias("known")
+        )
+
+        def learned_from(folds: Column) -> Column:
+            sums = (total(F.when(folds, F.col(name))) for name in ("total", "known"))
+            return _smoothed_mean(*sums, mean)
+
+        out_of_fold = [learned_from(F.col("_fold") != left_out) for left_out in range(FOLDS)]
+        book = by_fold.groupBy("column_name", "column_value").agg(
+            F.sum("rows").alias("rows"),
+            learned_from(F.lit(True)).alias("encoded"),
             F.array(*out_of_fold).alias("out_of_fold"),
         )
         return cls(columns, mean, materialize(book))
@@ -88,11 +93,11 @@ def encoding_report(facts: DataFrame, columns: Sequence[str], target: str) -> Da
             F.avg("_known").alias("value_mean"),
             F.lit(mean).cast("double").alias("overall_mean"),
             F.lit(PRIOR_WEIGHT).alias("prior_weight"),
-            _smoothed_mean(F.col("_known"), mean).alias("encoded"),
+            _smoothed_mean(total("_known"), F.count("_known"), mean).alias("encoded"),
         )
     )
 
 
-def _smoothed_mean(target: Column, mean: float | None) -> Column:
+def _smoothed_mean(summed: Column, rows: Column, mean: float | None) -> Column:
     prior = F.lit(mean).cast("double") * PRIOR_WEIGHT
-    return (total(target) + prior) / (F.count(target) + PRIOR_WEIGHT)
+    return (summed + prior) / (rows + PRIOR_WEIGHT)

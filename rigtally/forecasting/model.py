@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigtally.forecasting.boosting import BoostedTrees, BoostSettings, fit_boosted
+from rigtally.forecasting.boosting import NUMBERS, BoostedTrees, BoostSettings, fit_boosted
 from rigtally.forecasting.encoding import FOLDS, TargetEncoder, encoded_name
 from rigtally.functions.stats import varies
 from rigtally.operators.cleaning import text_columns
@@ -38,14 +38,18 @@ class FeatureSpace:
 
     def vectorize(self, facts: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add the column ``features``."""
+        return _with_vectors(self.as_numbers(facts, fold)).drop(NUMBERS)
+
+    def as_numbers(self, facts: DataFrame, fold: Column | None = None) -> DataFrame:
+        """Add the features as ``NUMBERS``, an array of floats: half the size of a vector."""
         encoded = {name: encoded_name(name) for name in self.encoder.columns}
         values = [
-            F.lit(0.0) if name in self.ignored else _steady(F.col(encoded.get(name, name)))
+            F.lit(0.0) if name in self.ignored else F.col(encoded.get(name, name))
             for name in self.features
         ]
         return (
             self.encoder.transform(facts, fold, "float")
-            .withColumn("features", array_to_vector(F.array(*values)))
+            .withColumn(NUMBERS, F.array(*[value.cast("float") for value in values]))
             .drop(*encoded.values())
         )
 
@@ -169,8 +173,8 @@ def prepare(
     text = [name for name in features if name in text_columns(train) and name not in ignored]
     fold = F.when(F.col("is_train"), F.pmod("place", F.lit(FOLDS)).cast("int"))
     space = FeatureSpace(features, ignored, TargetEncoder.fit(train, text, target, mean, fold))
-    rows = _lay_out(space.vectorize(both, fold), F.col(target) - mean, train_rows)
-    return TrainingSet(target, space, rows, train_rows, all_rows - train_rows)
+    rows = _lay_out(space.as_numbers(both, fold), F.col(target) - mean, train_rows)
+    return TrainingSet(target, space, _with_vectors(rows), train_rows, all_rows - train_rows)
 
 
 def fit_forecaster(
@@ -194,7 +198,7 @@ def score(model: Forecaster | None, facts: DataFrame, target: str) -> DataFrame:
     return model.predict(scored).withColumn("baseline", F.lit(model.train_mean))
 
 
-def _lay_out(vectorized: DataFrame, label: Column, train_rows: int) -> DataFrame:
+def _lay_out(encoded: DataFrame, label: Column, train_rows: int) -> DataFrame:
     """Place the rows by their key and number alone, so that every cluster fits the same model.
 
     Candidate splits and opening subsamples are drawn partition by partition.
@@ -202,13 +206,17 @@ def _lay_out(vectorized: DataFrame, label: Column, train_rows: int) -> DataFrame
     fewest = math.ceil(train_rows / MAX_ROWS_PER_TASK)
     most = math.ceil(train_rows / MIN_ROWS_PER_TASK)
     return materialize(
-        vectorized.groupBy("place", "is_train", "features", _steady(label).alias("label"))
+        encoded.groupBy("place", "is_train", NUMBERS, _steady(label).alias("label"))
         .agg(F.count("*").cast("double").alias("copies"))
         .repartition(max(fewest, min(PREFERRED_TASKS, most)), "place")
         .sortWithinPartitions("place")
     )
 
 
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col(NUMBERS)))
+
+
 def _steady(value: Column) -> Column:
     """Drop the last digits, in which sums differ by the order of adding, lest they flip a split."""
     return value.cast("float").cast("double")

@@ -13,9 +13,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rigtally.forecasting import blocks, boosting, trees
+from rigtally.forecasting import blocks, boosting, encoding, trees
 from rigtally.forecasting.boosting import BoostSettings
 from rigtally.forecasting.model import prepare
+from rigtally.sources.scratch import materialize
 
 SETTINGS = BoostSettings(max_rounds=3, learning_rate=0.3, tree_depth=3, subsample=0.7)
 
@@ -237,3 +238,29 @@ def test_collected_histograms_keep_their_budget_and_change_no_digit(in_three_tas
         collected.append(sum(filled))
     assert models[0] == models[1] == models[2]
     assert 0 == collected[0] < collected[1] <= 500 < collected[2]
+
+
+def test_training_rows_are_shuffled_and_stored_as_plain_floats(spark, monkeypatch):
+    stored = []
+
+    def traced(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("rigtally.forecasting.model.materialize", traced)
+    prepared_rows(spark, 100)
+    kinds = {kind for _, kind in stored[-1].dtypes}
+    assert "array<float>" in kinds and "vector" not in kinds
+
+
+def test_encoding_adds_each_row_to_its_own_fold_only(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "materialize", lambda book: book)
+    known = [("a", 0, 1.0), ("a", 0, 2.0), ("a", 1, 7.0), ("a", 2, None), ("b", 3, 4.0)]
+    rows = spark.createDataFrame(known, "rig string, fold int, y double")
+    book = encoding.TargetEncoder.fit(rows, ["rig"], "y", 6.0, F.col("fold")).book
+    plan = book._jdf.queryExecution().executedPlan().toString()
+    assert plan.rpartition("HashAggregate")[2].count("partial_sum") == 1
+    assert sorted(map(tuple, book.drop("column_name").collect())) == [
+        ("a", 4, 4.0, [6.5, 3.0, 4.0, 4.0, 4.0]),
+        ("b", 1, 5.0, [5.0, 5.0, 5.0, 6.0, 5.0]),
+    ]
